@@ -1,0 +1,82 @@
+"""A folder on any file system that Spark can write to."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+class Folder:
+    """The few file operations that tables need beside Spark's readers and writers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._written_here = False
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+    def exists(self) -> bool:
+        """Whether anything is stored under this path."""
+        files, location = self._open()
+        return files.exists(location)
+
+    def create(self) -> "Folder":
+        """Make the folder and its parents unless they exist."""
+        files, location = self._open()
+        files.mkdirs(location)
+        return self
+
+    def qualified_path(self) -> str:
+        """The absolute path with its file system's scheme."""
+        files, location = self._open()
+        return files.makeQualified(location).toString()
+
+    def size(self) -> int:
+        """The bytes of all files below the folder, 0 if there is no such folder."""
+        files, location = self._open()
+        return files.getContentSummary(location).getLength() if files.exists(location) else 0
+
+    def glob(self, pattern: str) -> list["Folder"]:
+        """The children that lead to a match of the pattern, sorted by name."""
+        files, location = (self / pattern)._open()
+        depth = pattern.count("/") + 1
+        matches = files.globStatus(location) or []
+        names = {match.getPath().toString().split("/")[-depth] for match in matches}
+        return [self / name for name in sorted(names)]
+
+    def complete_children(self) -> list["Folder"]:
+        """The children that a call of ``write`` has finished."""
+        return self.glob(f"*/{SUCCESS_MARKER}")
+
+    def rename(self, target: "Folder") -> None:
+        """Publish the folder under another name, in one step where the file system allows it."""
+        files, location = self._open()
+        if not files.rename(location, target._open()[1]):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The Parquet files of the folder."""
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def write(self, rows: DataFrame) -> None:
+        """Make the folder, which must be new, from the rows. A marker is added once it is complete."""
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self.path)
+        self._written_here = True
+
+    def discard(self) -> None:
+        """Remove the folder again. Only the object that wrote a folder may remove it."""
+        if not self._written_here:
+            raise PermissionError(f"{self.path} was not written by this run")
+        files, location = self._open()
+        files.delete(location, True)
+
+    def _open(self):
+        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,103 @@
+"""Jobs that take each message once, however far apart its copies come.
+
+No watermark can bound that distance, so Spark's state store remembers one digest per message for good.
+It is a point lookup per row, which keeps a batch's cost independent of the history.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wordtide.functions.clock import utc_date
+from wordtide.functions.text import has_words, safe_name
+from wordtide.operators.counts import count_words
+from wordtide.schemas import DATE, LONG, MESSAGE_KEY, MESSAGES, PARTITION_KEY, STRING, TOPIC_WORD_COUNTS, schema_of
+from wordtide.settings import MAX_FILES_PER_BATCH
+from wordtide.sinks.batch_table import BatchTable
+from wordtide.sinks.folder import Folder
+from wordtide.sinks.writing import as_stored_counts, limit_files, replace_partitions
+from wordtide.streaming.base import StreamJob
+
+ARCHIVE_FOLDERS = schema_of(topic_folder=STRING, arrival_date=DATE, batch=LONG)
+
+
+def drop_copies(stream: DataFrame, identity: list[Column | str], keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of the first row with each identity, in which nulls equal each other."""
+
+    def drop_nearby_copies(batches):
+        import pyarrow.compute as arrow
+
+        for rows in batches:
+            yield rows.take(arrow.index_in(arrow.unique(rows["digest"]), rows["digest"]))
+
+    digested = stream.select(*keep, F.unhex(F.sha2(F.to_json(F.struct(*identity)), 256)).alias("digest"))
+    # A stream's dropDuplicates combines nothing before its shuffle, so a flood of copies would hit one task.
+    return digested.mapInArrow(drop_nearby_copies, digested.schema).dropDuplicates(["digest"]).drop("digest")
+
+
+class DeduplicatedCounts(StreamJob):
+    """Appends to ``counts`` the words of each message once, although brokers redeliver and senders retry.
+
+    Within a partition, a message with a ``ts`` is known by its time, key and payload, whatever its offset.
+    One without is known by its offset alone.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.counts = BatchTable(spark, self.table_path("counts"), TOPIC_WORD_COUNTS)
+
+    def totals(self) -> DataFrame:
+        """The ``total`` of each topic and word over all batches."""
+        return self.counts.read().groupBy("topic", "word").agg(F.sum("count").alias("total"))
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        sent = F.unix_micros("ts").alias("sent")
+        undated_offset = F.when(F.col("ts").isNull(), F.col("msg_offset")).alias("offset")
+        identity = [*PARTITION_KEY, sent, undated_offset, "msg_key", "payload"]
+        return drop_copies(source.where(has_words(F.col("payload"))), identity, ["topic", "payload"])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        totals = limit_files(count_words(batch, ["topic"]), MAX_FILES_PER_BATCH)
+        self.counts.write(batch_id, as_stored_counts(totals, TOPIC_WORD_COUNTS))
+
+
+class MessageArchive(StreamJob):
+    """Stores every message once and unchanged, in folders by topic and UTC arrival date.
+
+    A topic's folder has a safe name, so topics that differ only in case stay apart on any file system.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.archive = Folder(spark, self.table_path("messages")).create()
+
+    def messages(self, topic: str | None = None) -> DataFrame:
+        """The archived messages with their ``arrival_date``. With a topic, only its folder is read."""
+        rows = self.archive.read(StructType([*MESSAGES, *ARCHIVE_FOLDERS]))
+        if topic is not None:
+            rows = rows.where(F.col("topic_folder") == safe_name(F.lit(topic)))
+        return rows.select(*MESSAGES.names, "arrival_date")
+
+    def inventory(self) -> DataFrame:
+        """The messages, payloads and payload bytes of each topic and day."""
+        return (
+            self.messages()
+            .groupBy("topic", "arrival_date")
+            .agg(
+                F.count("*").alias("n_messages"),
+                F.count("payload").alias("n_payloads"),
+                F.zeroifnull(F.sum(F.octet_length("payload"))).alias("payload_bytes"),
+            )
+        )
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return drop_copies(source, list(MESSAGE_KEY), MESSAGES.names)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        folders = [safe_name(F.col("topic")), utc_date(F.col("arrived_at")), F.lit(batch_id)]
+        filed = (
+            batch.withColumns(dict(zip(ARCHIVE_FOLDERS.names, folders, strict=True)))
+            .hint("rebalance", "topic_folder", "arrival_date")
+            .sortWithinPartitions(*ARCHIVE_FOLDERS.names, "partition_id", "msg_offset")
+        )
+        replace_partitions(filed, self.archive.path, *ARCHIVE_FOLDERS.names)
