@@ -10,7 +10,8 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import filled_words, has_filled_words
+from wordtide.functions.text import has_filled_words
+from wordtide.operators.counts import worded_messages
 from wordtide.schemas import MESSAGE_KEY
 
 MAX_FEATURES = 1 << 16
@@ -19,12 +20,6 @@ MAX_WEIGHTS = 1 << 23
 SMOOTHING = 0.1
 
 
-def worded_messages(messages: DataFrame) -> DataFrame:
-    """The distinct messages that have a non-empty word, with those ``words``."""
-    distinct = messages.where(has_filled_words(F.col("payload"))).select(*MESSAGE_KEY, "payload").distinct()
-    return distinct.select(*MESSAGE_KEY, filled_words(F.col("payload")).alias("words"))
-
-
 def train_classifier(messages: DataFrame, path: str) -> bool:
     """Learn the topics of the messages and save the model to a new path. False if there is nothing to learn."""
     worded_rows = messages.where(has_filled_words(F.col("payload")))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import arrival_hour
-from wordtide.functions.text import fold_case, spellings, words
+from wordtide.functions.text import filled_words, fold_case, has_filled_words, spellings, words
 from wordtide.schemas import MESSAGE_KEY
 
 
@@ -32,6 +32,12 @@ def split_messages(messages: DataFrame) -> DataFrame:
     return distinct.select(*MESSAGE_KEY, F.posexplode(words(F.col("payload"))).alias("word_index", "word"))
 
 
+def worded_messages(messages: DataFrame) -> DataFrame:
+    """The distinct messages that have a non-empty word, with the array of those ``words``."""
+    distinct = messages.where(has_filled_words(F.col("payload"))).select(*MESSAGE_KEY, "payload").distinct()
+    return distinct.select(*MESSAGE_KEY, filled_words(F.col("payload")).alias("words"))
+
+
 def count_by_source(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Count words over named one-column tables of text in one shuffle: ``in_NAME`` each, and ``total``."""
     numbered = [

@@ -4,6 +4,7 @@ No watermark can bound that distance, so Spark's state store remembers one diges
 It is a point lookup per row, which keeps a batch's cost independent of the history.
 """
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,10 +26,8 @@ def drop_copies(stream: DataFrame, identity: list[Column | str], keep: list[str]
     """The ``keep`` columns of the first row with each identity, in which nulls equal each other."""
 
     def drop_nearby_copies(batches):
-        import pyarrow.compute as arrow
-
         for rows in batches:
-            yield rows.take(arrow.index_in(arrow.unique(rows["digest"]), rows["digest"]))
+            yield rows.take(pc.index_in(pc.unique(rows["digest"]), rows["digest"]))
 
     digested = stream.select(*keep, F.unhex(F.sha2(F.to_json(F.struct(*identity)), 256)).alias("digest"))
     # A stream's dropDuplicates combines nothing before its shuffle, so a flood of copies would hit one task.
