@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wordtide.schemas import LEDGER, MESSAGES
-from wordtide.sources.replay import stream_parquet
+from wordtide.sources.files import stream_parquet
 from wordtide.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2024, 3, 4, 20, tzinfo=UTC)

@@ -1,4 +1,4 @@
-"""From settings to a running job: validation, the broker's options, the command line, and many jobs at once.
+"""From settings to a running job: validation, the broker's options, and many jobs at once.
 
 All broker addresses are made up for the tests, and no broker is contacted.
 """
@@ -12,16 +12,17 @@ from pyspark.sql.types import StructType
 
 from tests.builders import START, Feed, frame, ledger_range, message
 from tests.compare import assert_rows
-from wordtide import cli
-from wordtide.schemas import JOB_SETTINGS, LEDGER, POSITIONS
+from wordtide.schemas import JOB_SETTINGS, LEDGER, MESSAGES, POSITIONS
 from wordtide.settings import JobSettings, SettingsError
 from wordtide.sources import kafka
 from wordtide.streaming.deployments import Deployments
-from wordtide.streaming.live import configured_job, start_live
+from wordtide.streaming.live import deployed_job, start_live
 from wordtide.workspace import unique_name
 
 BROKERS = "one.invalid:9092,two.invalid:9092"
-CONNECTOR_RECORDS = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+CONNECTOR_RECORDS = (
+    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+)
 
 
 def test_exactly_the_breaking_white_space_separates_topics():
@@ -55,10 +56,18 @@ def test_saved_positions_are_completed_for_all_partitions_of_the_subscribed_topi
     partitions = frame(spark, [("a", 2), ("a", 2), ("a", 10), ("b", 0), ("c", 0)], "topic string, partition_id long")
     assert kafka.starting_offsets(settings, positions, partitions) == '{"a":{"2":40,"10":7},"b":{"0":-2}}'
     assert kafka.starting_offsets(settings, positions) == "earliest"
+    assert kafka.starting_offsets(JobSettings(BROKERS, "b", "db"), positions, partitions) == "latest"
+
+
+def test_a_record_has_a_senders_time_only_if_the_sender_stamped_it(spark):
+    records = frame(spark, [(b"k", b"a", "t", 0, 1, START, 0), (None, None, "t", 0, 2, START, 1)], CONNECTOR_RECORDS)
+    messages = kafka.to_messages(records).select(*MESSAGES.names)
+    assert_rows(messages, [message(1, "a", ts=START, key="k"), message(2, None)])
 
 
 def test_ledger_ranges_become_a_bounded_fetch(spark):
-    ranges = [ledger_range(1, 5, 9), ledger_range(2, 9, 12), ledger_range(2, 0, 3, "u", 4), ledger_range(2, 8, 8, "idle")]
+    ranges = [ledger_range(1, 5, 9), ledger_range(2, 9, 12), ledger_range(2, 0, 3, "u", 4)]
+    ranges.append(ledger_range(2, 8, 8, "idle"))
     options = kafka.range_options(BROKERS, frame(spark, ranges, LEDGER))
     assert [json.loads(options[name]) for name in ("assign", "startingOffsets", "endingOffsets")] == [
         {"t": [0], "u": [4]},
@@ -82,12 +91,12 @@ def test_the_live_job_runs_until_stopped_and_resumes_from_its_ledger(spark, tmp_
         assert query.isActive
         query.stop()
 
-    feed.add((None, b"a \xff", "t", 0, 41, START))
-    first = configured_job(spark, settings, str(tmp_path / "state"))
+    feed.add((None, b"a \xff", "t", 0, 41, START, 1))
+    first = deployed_job(spark, settings.database, settings.table, str(tmp_path / "state"))
     run_until_caught_up(first)
 
-    feed.add((b"k", b"a", "t", 0, 42, START), (b"k", None, "t", 0, 43, START))
-    second = configured_job(spark, settings, str(tmp_path / "state"))
+    feed.add((b"k", b"a", "t", 0, 42, START, 1), (b"k", None, "t", 0, 43, START, 1))
+    second = deployed_job(spark, settings.database, settings.table, str(tmp_path / "state"))
     second.checkpoint = second.folder / "new checkpoint"
     run_until_caught_up(second)
 
@@ -95,32 +104,6 @@ def test_the_live_job_runs_until_stopped_and_resumes_from_its_ledger(spark, tmp_
     assert_rows(second.totals(), [("a", 2), ("\ufffd", 1)])
 
 
-@pytest.mark.parametrize("topics", [" ", "a,b"])
-def test_the_command_line_refuses_bad_settings_before_starting_spark(monkeypatch, capsys, topics):
-    monkeypatch.setattr(cli, "build_session", lambda *_: pytest.fail("a session was started"))
-    assert cli.main(["run", "--brokers", BROKERS, "--topics", topics, "--database", "db"]) == 1
-    assert "usage: wordtide run" in capsys.readouterr().err
-
-
-def test_the_command_line_counts_new_log_files_and_reports_failure(spark, tmp_path):
-    database = unique_name("test")
-    arguments = tmp_path / "job.args"
-    arguments.write_text(f"--brokers={BROKERS}\n--topics=t u\n--database={database}\n--state-dir={tmp_path}/state")
-    feed = Feed(spark, tmp_path / "log")
-    for offset in range(2):
-        feed.add(message(offset, "a"), message(offset, "other", topic="v"))
-        assert cli.main(["run", f"@{arguments}", "--log-dir", str(feed.folder)]) == 0
-    assert_rows(spark.sql(f"SELECT batch_id, word, count FROM {database}.word_counts"), [(0, "a", 1), (1, "a", 1)])
-    assert cli.main(["run", f"@{arguments}", "--log-dir", str(tmp_path / "no such log")]) == 1
-
-
-def test_the_command_line_lists_and_runs_queries(spark, small_dir, capsys):
-    assert cli.main(["list"]) == 0
-    assert "top_words: The ten most frequent words" in capsys.readouterr().out
-    assert cli.main(["query", "top_words", "--data-dir", small_dir]) == 0
-    assert "|place|" in capsys.readouterr().out
-
-
 def test_deployments_write_tables_of_their_own_and_report_each_outcome(spark, tmp_path):
     database = unique_name("test")
     settings = [("one", BROKERS, "t t", database), ("One", BROKERS, "t u", database), ("none", None, "t", database)]

@@ -27,7 +27,10 @@ def as_lines(spark, texts):
 
 # Deliberately corrupted lines, made up for the test.
 LINES_BY_REASON = {
-    None: [line(), f" \t{line()} ", line(ts=None, key=None, extra={"topic": 1}), spelled("-0"), spelled(str(2**63 - 1))],
+    None: [
+        *(line(), f" \t{line()} ", line(ts=None, key=None, extra={"topic": 1})),
+        *map(spelled, ("-0", str(2**63 - 1))),
+    ],
     "not_object": [
         *("", " ", "{", "null", "7", '"{}"', f"[{line()}]", "{'topic': 't'}", "{topic: 1}", f"\ufeff{line()}"),
         *(line() + rest for rest in (" x", "{}", ",{}", ",1", "]", ",1]", "}", " // note")),
@@ -75,10 +78,11 @@ def test_ingest_adds_only_unknown_messages_and_quarantines_each_bad_line_once(sp
 def test_a_scheduled_count_reads_every_wave_once_and_writes_nothing_without_new_files(spark, tmp_path):
     landing, folder = str(tmp_path / "landing"), str(tmp_path / "job")
     texts = [f"\ufeff{line(value='marked')}", *[line(value="a")] * 12]
-    seen = [DumpWordCount(spark, folder).load(landing).counts.last_batch_id() for _ in land_lines(as_lines(spark, texts), landing)]
+    waves = land_lines(as_lines(spark, texts), landing)
+    seen = [DumpWordCount(spark, folder).load(landing).counts.last_batch_id() for _ in waves]
     files = data_files(folder)
     job = DumpWordCount(spark, folder).load(landing)
     assert seen == [0, 1, 2]
     assert data_files(folder) == files
-    assert_rows(job.totals(), [("t", "a", 12)])
+    assert_rows(job.counts.totals(), [("t", "a", 12)])
     assert_rows(job.quarantine.read().select("reason"), [("not_object",)])

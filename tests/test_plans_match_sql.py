@@ -42,6 +42,11 @@ STATEMENTS = {
     monitoring.ledger_batch_summary: monitoring.LEDGER_BATCH_SUMMARY_SQL,
     monitoring.partition_skew: monitoring.PARTITION_SKEW_SQL,
     monitoring.batch_interval_sizing: monitoring.BATCH_INTERVAL_SIZING_SQL,
+    monitoring.retention_headroom: monitoring.RETENTION_HEADROOM_SQL,
+    monitoring.processing_latency: monitoring.PROCESSING_LATENCY_SQL,
+    monitoring.lateness_tolerance_sizing: monitoring.LATENESS_TOLERANCE_SIZING_SQL,
+    monitoring.sender_copies: monitoring.SENDER_COPIES_SQL,
+    monitoring.key_routing_audit: monitoring.KEY_ROUTING_AUDIT_SQL,
     offsets.minute_offset_ranges: offsets.MINUTE_OFFSET_RANGES_SQL,
     offsets.store_positions: offsets.STORE_POSITIONS_SQL,
     offsets.ledger_next_offsets: offsets.LEDGER_NEXT_OFFSETS_SQL,

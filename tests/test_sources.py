@@ -1,5 +1,6 @@
 """Replays, scans and working folders."""
 
+import os
 from math import ceil
 
 import pytest
@@ -12,8 +13,8 @@ from wordtide import workspace
 from wordtide.plans import counts, offsets
 from wordtide.schemas import MESSAGES
 from wordtide.session import overridden
-from wordtide.sources import replay
-from wordtide.sources.tables import stream_table
+from wordtide.sources import files, replay
+from wordtide.sources.tables import replay_table
 
 
 def batches_of(stream, checkpoint):
@@ -23,17 +24,20 @@ def batches_of(stream, checkpoint):
     return batches
 
 
-@given(n_files=st.integers(1, 100_000), min_batches=st.integers(1, 50))
-def test_files_are_cut_into_enough_bounded_batches(n_files, min_batches):
-    size = replay.files_per_trigger(n_files, min_batches)
-    assert 1 <= size <= replay.MAX_FILES_PER_TRIGGER
+@given(n_files=st.integers(1, 100_000), file_bytes=st.integers(1, 4 << 30), min_batches=st.integers(1, 50))
+def test_files_are_cut_into_enough_bounded_batches(n_files, file_bytes, min_batches):
+    size = replay.files_per_batch(n_files, n_files * file_bytes, min_batches)
+    assert 0 <= (size - 1) * file_bytes <= files.MAX_BYTES_PER_BATCH
     assert ceil(n_files / size) >= min(min_batches, n_files)
 
 
-def test_a_single_file_is_replayed_whole_in_several_batches(spark, awkward_dir, tmp_path):
-    batches = batches_of(stream_table(spark, awkward_dir, "topic_messages"), tmp_path)
+def test_a_single_file_is_replayed_whole_in_several_batches(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "new_folder", lambda *_: str(tmp_path / "copy"))
+    with replay_table(spark, awkward_dir, "topic_messages") as stream:
+        batches = batches_of(stream, tmp_path / "checkpoint")
     assert len(batches) >= replay.MIN_BATCHES and all(batches)
     assert_rows(frame(spark, read_rows(awkward_dir, "topic_messages")), [row for batch in batches for row in batch])
+    assert not (tmp_path / "copy").exists()
 
 
 def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path, monkeypatch):
@@ -41,8 +45,20 @@ def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path, monke
     for offset in range(6):
         feed.add(message(offset, "a"))
     monkeypatch.setattr(replay, "new_folder", lambda *_: pytest.fail("the table was copied"))
-    batches = batches_of(replay.replay_parquet(spark, str(feed.folder), MESSAGES), tmp_path / "checkpoint")
-    assert list(map(len, batches)) == [2, 2, 2]
+    with replay.replay_parquet(spark, str(feed.folder), MESSAGES) as stream:
+        assert list(map(len, batches_of(stream, tmp_path / "checkpoint"))) == [2, 2, 2]
+    assert len(list(feed.folder.iterdir())) == 6
+
+
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    stream = files.stream_lines(spark, str(landing)).select("raw_line")
+    (landing / "new.txt").write_text("new")
+    assert batches_of(stream, tmp_path / "checkpoint") == [[("new",)]]
+    (landing / "restored.txt").write_text("restored")
+    os.utime(landing / "restored.txt", (1e9, 1e9))
+    assert batches_of(stream, tmp_path / "checkpoint") == [[("restored",)]]
 
 
 def test_scans_read_only_the_columns_they_need(spark, small_dir):

@@ -10,16 +10,18 @@ from tests.builders import START, Feed, at, data_files, frame, message, read_row
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from wordtide.plans import jobs, streams
 from wordtide.schemas import STORED_COUNTS
+from wordtide.sinks import versioned
 from wordtide.sources.tables import read_table
+from wordtide.streaming.archive import MessageArchive
 from wordtide.streaming.base import UnsafeStartError
-from wordtide.streaming.copies import DeduplicatedCounts, MessageArchive
+from wordtide.streaming.dedup import DeduplicatedCounts
 from wordtide.streaming.positions import PositionCommits
 from wordtide.streaming.senders import KeySessions, LatestPerKeyCounts
 from wordtide.streaming.totals import HeavyWords, NewWords, TopicLeaderboard, WordTotals
 from wordtide.streaming.windows import EventMinuteCounts, SlidingCounts, SpikeAlerts
 
 RESULTS = {
-    DeduplicatedCounts: (lambda job: job.totals(), streams.DEDUPLICATED_TOTALS_SQL),
+    DeduplicatedCounts: (lambda job: job.counts.totals(), streams.DEDUPLICATED_TOTALS_SQL),
     EventMinuteCounts: (lambda job: job.counts.read(), streams.EVENT_MINUTE_COUNTS_SQL),
     KeySessions: (lambda job: job.sessions(), streams.KEY_SESSIONS_SQL),
     LatestPerKeyCounts: (lambda job: job.counts.read(), streams.LATEST_PER_KEY_TOTALS_SQL),
@@ -53,7 +55,9 @@ def _survive_a_crash(job_type, spark, data_dir, folder):
 
 @pytest.fixture(scope="module")
 def crash_runs(spark, awkward_dir, tmp_path_factory):
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+        # Tables behave as large ones do, whose versions are merged on reading.
+        patch.setattr(versioned, "ALWAYS_REWRITE_BYTES", 0)
         return {
             job_type: pool.submit(_survive_a_crash, job_type, spark, awkward_dir, tmp_path_factory.mktemp("crash"))
             for job_type in RESULTS
@@ -126,6 +130,19 @@ def test_the_archive_returns_every_message_unchanged_and_has_no_empty_files(spar
     assert len({path.parent for path in files}) == len({(row.topic, row.arrived_at.date()) for row in rows})
 
 
+def test_the_archive_doubles_nothing_after_a_crash_between_files_and_index(spark, feed, folder, monkeypatch):
+    def power_cut(*_):
+        raise OSError("power cut")
+
+    rows = [message(offset, "a") for offset in (63, 64, 65)]
+    MessageArchive(spark, folder).drain(feed.add(rows[0]).stream)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(versioned.UpsertTable, "upsert", power_cut)
+        MessageArchive(spark, folder).drain(feed.add(*rows[:2]).stream)
+    job = MessageArchive(spark, folder).drain(feed.add(*rows).stream)
+    assert_rows(job.messages().drop("arrival_date"), rows)
+
+
 def test_a_heavy_word_that_starts_late_is_found_with_a_summary_of_fixed_size(spark, feed, folder):
     payloads = [
         " ".join(f"w{batch}x{number}" for number in range(300)) + " late" * n_late + " steady" * 70

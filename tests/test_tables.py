@@ -1,6 +1,7 @@
 """Tables lose and double nothing when a write is repeated or interrupted."""
 
 from datetime import datetime
+from math import log2
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +14,7 @@ from wordtide.sinks import daily_counts, versioned
 from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.catalog import CatalogBatchTable, create_database, create_plain_counts_table, insert_counts
 from wordtide.sinks.daily_counts import DailyCounts
-from wordtide.sinks.folder import Folder
+from wordtide.folder import Folder
 from wordtide.sinks.versioned import SnapshotTable, UpsertTable, publish
 from wordtide.workspace import unique_name
 
@@ -118,9 +119,7 @@ def test_a_table_removes_only_old_versions_that_it_wrote_itself(spark, tmp_path)
 @pytest.mark.parametrize("large", [False, True])
 def test_upserts_apply_each_batch_once(spark, tmp_path, monkeypatch, large):
     if large:
-        monkeypatch.setattr(versioned, "ALWAYS_REWRITE_BYTES", 0)
-        monkeypatch.setattr(versioned, "REWRITE_SHARE", 1000)
-        monkeypatch.setattr(versioned, "MAX_WAITING_BATCHES", 2)
+        monkeypatch.setattr(versioned, "n_versions_left_alone", lambda sizes: 1 if len(sizes) == 3 else len(sizes))
 
     def reopened():
         return UpsertTable(spark, str(tmp_path), TOTALS, {"total": F.sum("total")}, keep=F.col("total") != 0)
@@ -137,7 +136,19 @@ def test_upserts_apply_each_batch_once(spark, tmp_path, monkeypatch, large):
         for repeated_id in (batch_id, batch_id, 0):
             reopened().upsert(totals(spark, **changes), repeated_id)
         assert_rows(reopened().read(), expected)
-    assert len(list(tmp_path.glob("merged/*/_SUCCESS"))) == (2 if large else 4)
+    parents = [int(marker.parent.name.split("_")[3]) for marker in sorted(tmp_path.glob("*/_SUCCESS"))]
+    assert parents == ([-1, 0, 1, 0] if large else [-1] * 4)
+
+
+def test_the_work_of_an_upsert_hardly_grows_with_the_history():
+    n_batches, batch_bytes = 10_000, 2 * versioned.ALWAYS_REWRITE_BYTES
+    sizes, written = [], 0
+    for _ in range(n_batches):
+        n_kept = versioned.n_versions_left_alone(sizes)
+        sizes[n_kept:] = [batch_bytes + sum(sizes[n_kept:])]
+        written += sizes[-1]
+        assert len(sizes) <= 1 + log2(n_batches)
+    assert written <= n_batches * batch_bytes * log2(n_batches)
 
 
 @pytest.fixture

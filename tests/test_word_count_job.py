@@ -11,6 +11,7 @@ from tests.compare import assert_rows
 from wordtide.schemas import LEDGER, POSITIONS, STORED_COUNTS, WORD_COUNTS
 from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.catalog import CatalogBatchTable, create_database
+from wordtide.sinks.ledger import Ledger
 from wordtide.streaming import word_count
 from wordtide.streaming.base import UnsafeStartError
 from wordtide.streaming.drill import crash_before_commit
@@ -29,7 +30,7 @@ def new_job(spark, tmp_path):
 
     def build(state="state", layout=WORD_COUNTS, **options):
         counts = BatchTable(spark, str(tmp_path / "counts"), layout)
-        ledger = BatchTable(spark, str(tmp_path / "ledger"), LEDGER)
+        ledger = Ledger(spark, str(tmp_path / "ledger"))
         return WordCountJob(spark, str(tmp_path / state), counts, ledger, **options)
 
     return build
@@ -62,14 +63,21 @@ def test_a_batch_writes_at_most_ten_files_and_prints_its_ten_top_counts(spark, t
     WordCountJob(session, str(tmp_path / "state"), counts).drain(feed.stream)
 
     assert len(data_files(tmp_path / "counts")) == 10
-    header, *shown = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
-    assert (header, shown[0], len(shown)) == ("|batch_id|word|count|", "|0|w499|501|", 10)
+    header, *shown = [line.strip() for line in capsys.readouterr().out.splitlines()]
+    assert (header, shown[0], len(shown)) == ("batch 0", "501 'w499'", 10)
+
+
+def test_a_batch_is_fetched_from_its_source_only_once(feed, new_job):
+    query = new_job().start(feed.add(*(message(offset, "a b") for offset in range(5))).stream, interval_seconds=1)
+    query.processAllAvailable()
+    query.stop()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 5
 
 
 def test_an_overflowing_count_fails_the_batch_and_saves_no_position(feed, new_job, monkeypatch):
-    count_words = word_count.count_words
+    tallied_words = word_count.tallied_words
     monkeypatch.setattr(
-        word_count, "count_words", lambda *args: count_words(*args).withColumn("total", F.col("total") * (1 << 31))
+        word_count, "tallied_words", lambda tally: tallied_words(tally).withColumn("total", F.col("total") * (1 << 31))
     )
     job = new_job()
     with pytest.raises(StreamingQueryException, match="does not fit 32 bits"):

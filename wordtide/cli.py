@@ -1,30 +1,53 @@
-"""The command line: run the word count job, or one of the ready-made queries."""
+"""Count the words of message streams, and look after the tables and offsets that this leaves behind."""
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wordtide import plans
-from wordtide.schemas import BROKER_POLLS, MESSAGES
+from wordtide.operators.repair import backfill_batches, rewrite_batches
+from wordtide.plans import available_queries
+from wordtide.schemas import BROKER_POLLS, JOB_SETTINGS, MESSAGES, POSITION_STORE
 from wordtide.session import build_session
-from wordtide.settings import JobSettings, SettingsError
+from wordtide.settings import DEFAULT_INTERVAL_SECONDS, JobSettings, SettingsError, Subscription
 from wordtide.sinks.versioned import publish
 from wordtide.sources import kafka
-from wordtide.sources.replay import stream_parquet
-from wordtide.streaming.live import configured_job, start_live
+from wordtide.sources.files import stream_parquet
+from wordtide.sources.position_store import load_positions
+from wordtide.streaming.archive import MessageArchive
+from wordtide.streaming.dedup import DeduplicatedCounts
+from wordtide.streaming.deployments import Deployments
+from wordtide.streaming.dumps import DumpIngest, DumpWordCount
+from wordtide.streaming.live import deployed_job, start_live
+from wordtide.streaming.positions import PositionCommits
+from wordtide.streaming.senders import KeySessions, LatestPerKeyCounts
+from wordtide.streaming.totals import HeavyWords, TopicLeaderboard, WordTotals
+from wordtide.streaming.windows import EventMinuteCounts, SlidingCounts
 
 log = logging.getLogger(__name__)
 
 SUCCESS = 0
 FAILURE = 1
 
+FOLLOWERS = {
+    "archive": MessageArchive,
+    "deduplicated-counts": DeduplicatedCounts,
+    "event-minute-counts": EventMinuteCounts,
+    "heavy-words": HeavyWords,
+    "key-sessions": KeySessions,
+    "latest-per-key-counts": LatestPerKeyCounts,
+    "leaderboard": TopicLeaderboard,
+    "positions": PositionCommits,
+    "sliding-counts": SlidingCounts,
+    "totals": WordTotals,
+}
+LOADERS = {"messages": DumpIngest, "counts": DumpWordCount}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status, which is 1 for a job that is refused or fails."""
@@ -42,72 +65,158 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return SUCCESS
 
 
-def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The ready-made queries by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and "data_dir" in inspect.signature(function).parameters
-    }
+def _run(options: argparse.Namespace) -> None:
+    settings = JobSettings(options.brokers, options.topics, options.database, options.table, **_pace(options))
+    spark = _subscribed_session(options, settings)
+    store = _optional_table(spark, options.store, POSITION_STORE)
+    saved = None if store is None else load_positions(store)
+    job = deployed_job(spark, settings.database, settings.table, options.state_dir, initial_positions=saved)
+    if options.view:
+        job.counts.create_view(options.view, ["word", "count"])
+    if options.log_dir:
+        job.drain(_log_stream(spark, options.log_dir, settings))
+    else:
+        start_live(job, settings, _optional_table(spark, options.polls, BROKER_POLLS)).awaitTermination()
 
 
-def _run_job(options: argparse.Namespace) -> None:
-    settings = JobSettings(
-        options.brokers, options.topics, options.database, options.table, options.interval, options.max_messages
-    )
-    if not options.log_dir:
-        log.info("subscribing to %s", kafka.subscription(settings))
-    spark = build_session(options.master)
-    job = configured_job(spark, settings, options.state_dir)
+def _run_all(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    jobs = Deployments(spark, options.state_dir, spark.read.schema(JOB_SETTINGS).parquet(options.settings))
+    outcomes = jobs.run(stream_parquet(spark, options.log_dir, MESSAGES))
+    for name, outcome in sorted(outcomes.items()):
+        print(f"{name}: {outcome.status}")
+    if unsuccessful := sorted(name for name, outcome in outcomes.items() if outcome.status != "ok"):
+        raise RuntimeError(f"refused or failed: {unsuccessful}")
+
+
+def _follow(options: argparse.Namespace) -> None:
+    subscription = Subscription(options.brokers, options.topics, **_pace(options))
+    spark = _subscribed_session(options, subscription)
+    job = FOLLOWERS[options.job](spark, options.state_dir)
+    if options.log_dir:
+        job.drain(_log_stream(spark, options.log_dir, subscription))
+    else:
+        records = kafka.open_stream(spark, kafka.stream_options(subscription, options.start))
+        job.start(kafka.to_messages(records), subscription.interval_seconds).awaitTermination()
+
+
+def _load(options: argparse.Namespace) -> None:
+    LOADERS[options.job](_session(options), options.state_dir).load(options.landing_dir)
+
+
+def _repair(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    job = deployed_job(spark, options.database, options.table, options.state_dir)
+    ledger = job.ledger.read().where(F.col("batch_id").between(*options.batches))
     if options.log_dir:
-        job.drain(stream_parquet(spark, options.log_dir, MESSAGES).where(F.col("topic").isin(settings.topic_names)))
+        messages = spark.read.schema(MESSAGES).parquet(options.log_dir)
     else:
-        polls = spark.read.schema(BROKER_POLLS).parquet(options.polls) if options.polls else None
-        start_live(job, settings, polls).awaitTermination()
+        messages = kafka.fetch_ranges(options.brokers, ledger)
+    if options.rewrite:
+        log.info("rewrote %d batches", rewrite_batches(job.counts, ledger, messages).count())
+    log.info("backfilled %d rows", backfill_batches(job.counts, ledger, messages).count())
 
 
-def _run_query(options: argparse.Namespace) -> None:
-    result = available_queries()[options.name](build_session(options.master), options.data_dir)
+def _query(options: argparse.Namespace) -> None:
+    result = available_queries()[options.name](_session(options), options.data_dir)
     if options.output:
         log.info("published %d rows to %s", publish(result, options.output).count(), options.output)
     else:
         result.show(truncate=60)
 
 
-def _list_queries(_options: argparse.Namespace) -> None:
+def _list(_options: argparse.Namespace) -> None:
     for name, function in sorted(available_queries().items()):
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(options.master, {"spark.sql.catalogImplementation": "hive"} if options.hive else {})
+
+
+def _subscribed_session(options: argparse.Namespace, subscription: Subscription) -> SparkSession:
+    """A session, once it is clear that the broker could be asked for these topics."""
+    if not options.log_dir:
+        log.info("subscribing to %s", kafka.topic_list(subscription))
+    return _session(options)
+
+
+def _pace(options: argparse.Namespace) -> dict[str, int | None]:
+    return {"interval_seconds": options.interval, "max_messages_per_batch": options.max_messages}
+
+
+def _optional_table(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame | None:
+    return spark.read.schema(schema).parquet(path) if path else None
+
+
+def _log_stream(spark: SparkSession, log_dir: str, subscription: Subscription) -> DataFrame:
+    return stream_parquet(spark, log_dir, MESSAGES).where(F.col("topic").isin(subscription.topic_names))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="wordtide", description=__doc__, fromfile_prefix_chars="@", epilog="@FILE reads one argument per line."
     )
-    commands = parser.add_subparsers(required=True, metavar="{run,query,list}")
-    session = argparse.ArgumentParser(add_help=False)
-    session.add_argument("--master", help="Spark master, such as local[4]; leave it out under spark-submit")
-
-    run = commands.add_parser("run", parents=[session], help="count the words of broker topics into a table")
-    run.add_argument("--brokers", help="broker addresses as host:port, separated by commas")
-    run.add_argument("--topics", help="topic names, separated by white space")
-    run.add_argument("--database", help="the database that receives the counts table")
-    run.add_argument("--table", default=JobSettings.table, help="the counts table (default: %(default)s)")
-    run.add_argument(
-        "--interval", type=int, default=JobSettings.interval_seconds, help="seconds per batch (default: %(default)s)"
-    )
-    run.add_argument("--max-messages", type=int, help="the most messages that one batch takes from the broker")
-    run.add_argument("--state-dir", help="folder for checkpoint and ledger (default: under spark.checkpoint.dir)")
-    run.add_argument("--polls", help="Parquet table of broker polls, to seek to the ledger without a checkpoint")
-    run.add_argument("--log-dir", help="instead of the broker, read the new files of this captured log, and stop")
-    run.set_defaults(command=_run_job)
-
-    query = commands.add_parser("query", parents=[session], help="run a ready-made query on a folder of tables")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, function, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.set_defaults(command=function)
+        added.add_argument("--master", help="Spark master, such as local[4]; leave it out under spark-submit")
+        added.add_argument("--hive", action="store_true", help="keep databases and tables in the Hive metastore")
+        return added
+
+    run = command("run", _run, "count the words of broker topics into a table")
+    _add_source_options(run)
+    _add_table_options(run)
+    run.add_argument("--view", help="also offer the table under this name with just the columns word and count")
+    run.add_argument("--store", help="Parquet export of a key/value store with the positions for a first start")
+    run.add_argument("--polls", help="Parquet table of broker polls, to seek to saved positions without a checkpoint")
+
+    run_all = command("run-all", _run_all, "run a table of deployments on the new files of a captured log")
+    run_all.add_argument("--settings", required=True, help="Parquet table of job_name, brokers, topics and db_name")
+    run_all.add_argument("--log-dir", required=True, help="folder of the captured log")
+
+    follow = command("follow", _follow, "keep another table current from the same topics")
+    follow.add_argument("job", choices=FOLLOWERS)
+    follow.add_argument("--start", choices=["earliest", "latest"], default="latest", help="where a first run begins")
+    _add_source_options(follow)
+
+    load = command("load", _load, "load the new JSON files of a folder as messages or as word counts")
+    load.add_argument("job", choices=LOADERS)
+    load.add_argument("--landing-dir", required=True, help="folder where the exported files land")
+
+    for stateful in (run_all, follow, load):
+        stateful.add_argument("--state-dir", required=True, help="folder for the job's checkpoint and tables")
+
+    repair = command("repair", _repair, "recount batches that a deployed table lacks or holds wrongly")
+    _add_table_options(repair, required=True)
+    repair.add_argument("--batches", required=True, type=int, nargs=2, metavar=("FIRST", "LAST"), help="both included")
+    repair.add_argument("--rewrite", action="store_true", help="also replace the batches that the table holds")
+    origin = repair.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--brokers", help="fetch the messages from these brokers")
+    origin.add_argument("--log-dir", help="read the messages from this captured log or archive")
+
+    query = command("query", _query, "run a ready-made query on a folder of tables")
     query.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="see 'wordtide list'")
     query.add_argument("--data-dir", required=True, help="the folder that holds the NAME.parquet tables")
     query.add_argument("--output", help="publish the result as a new version under this path instead of showing it")
-    query.set_defaults(command=_run_query)
 
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list_queries)
+    commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser
+
+
+def _add_source_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--brokers", help="broker addresses as host:port, separated by commas")
+    command.add_argument("--topics", help="topic names, separated by white space")
+    command.add_argument(
+        "--interval", type=int, default=DEFAULT_INTERVAL_SECONDS, help="seconds per batch (default: %(default)s)"
+    )
+    command.add_argument("--max-messages", type=int, help="the most messages that one batch takes from the broker")
+    command.add_argument("--log-dir", help="instead of the broker, read the new files of this captured log, and stop")
+
+
+def _add_table_options(command: argparse.ArgumentParser, required: bool = False) -> None:
+    command.add_argument("--database", required=required, help="the database that holds the counts table")
+    command.add_argument("--table", default=JobSettings.table, help="the counts table (default: %(default)s)")
+    command.add_argument("--state-dir", help="folder for checkpoint and ledger (default: under spark.checkpoint.dir)")

@@ -65,9 +65,10 @@ class Folder:
         """The Parquet files of the folder."""
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, **options: str) -> None:
         """Make the folder, which must be new, from the rows. A marker is added once it is complete."""
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self.path)
+        writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self.path)
         self._written_here = True
 
     def discard(self) -> None:

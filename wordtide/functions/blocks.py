@@ -58,6 +58,11 @@ def highest_slot(bitmap: Column) -> Column:
     return F.when(bitmap != 0, F.length(F.bin(bitmap)) - 1)
 
 
+def last_before(block: Column, bitmap: Column, slot: Column) -> Column:
+    """The highest offset that the block's bitmap holds before that slot, or null if there is none."""
+    return offset_at(block, highest_slot(bitmap.bitwiseAND(slots_before(slot))))
+
+
 def range_bitmap(block: Column, first_offset: Column, last_offset: Column) -> Column:
     """The part of an inclusive offset range that lies in the block, which the range must reach."""
     first = slot_of(F.greatest(first_offset, offset_at(block, 0)))

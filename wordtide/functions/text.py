@@ -65,5 +65,5 @@ def safe_name(name: Column) -> Column:
 
     The digest at the end keeps names apart that differ only in case or in replaced characters.
     """
-    readable = F.substring(fold_case(F.regexp_replace(name, "[^A-Za-z0-9]+", "_")), 1, 40)
-    return F.concat(readable, F.lit("_"), F.substring(F.sha2(name, 256), 1, 16))
+    readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9]+", "_"), 1, 40)
+    return F.lower(F.concat(readable, F.lit("_"), F.hex(F.xxhash64(name))))

@@ -33,9 +33,9 @@ def split_messages(messages: DataFrame) -> DataFrame:
 
 
 def worded_messages(messages: DataFrame) -> DataFrame:
-    """The distinct messages that have a non-empty word, with the array of those ``words``."""
+    """The distinct messages that have a non-empty word, with their payload and the array of those ``words``."""
     distinct = messages.where(has_filled_words(F.col("payload"))).select(*MESSAGE_KEY, "payload").distinct()
-    return distinct.select(*MESSAGE_KEY, filled_words(F.col("payload")).alias("words"))
+    return distinct.withColumn("words", filled_words(F.col("payload")))
 
 
 def count_by_source(sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -32,7 +32,10 @@ def covered_blocks(messages: DataFrame, ledger: DataFrame, batch: Sequence[str]
     )
     first, last = F.col("first"), F.col("last")
     short = _cell(last, F.lit(SEGMENT_BITS)) - _cell(first, F.lit(SEGMENT_BITS)) <= 1
-    pieces = ranges.where(short).unionByName(_occupied_parts(ranges.where(~short).distinct(), messages))
+    pieces, long_ranges = ranges.where(short), ranges.where(~short)
+    # Asking the ledger first usually saves a pass over the log.
+    if long_ranges.count():
+        pieces = pieces.unionByName(_occupied_parts(long_ranges.distinct(), messages))
     return (
         pieces.withColumn("block", F.explode(F.sequence(blocks.block_of(first), blocks.block_of(last))))
         .groupBy(*BLOCK_KEY, *batch)
@@ -40,11 +43,13 @@ def covered_blocks(messages: DataFrame, ledger: DataFrame, batch: Sequence[str]
     )
 
 
-def replay_ranges(messages: DataFrame, ledger: DataFrame, batch: Sequence[str] = ("batch_id",)) -> DataFrame:
-    """Each distinct message with its payload, once for every batch that covers it, after the ``batch`` columns."""
+def replay_ranges(
+    messages: DataFrame, ledger: DataFrame, batch: Sequence[str] = ("batch_id",), content: str = "payload"
+) -> DataFrame:
+    """Each distinct message and its ``content``, once for every batch that covers it, after the ``batch`` columns."""
     # Packing a block's messages drops their copies and partitions them for the join in the same shuffle.
     packed = messages.groupBy(*PARTITION_KEY, blocks.block_of(F.col("msg_offset")).alias("block")).agg(
-        F.collect_set(F.struct("msg_offset", "payload")).alias("messages")
+        F.collect_set(F.struct("msg_offset", content)).alias("messages")
     )
     return (
         packed.join(covered_blocks(messages, ledger, batch), list(BLOCK_KEY))

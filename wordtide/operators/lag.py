@@ -1,11 +1,12 @@
 """How far the consumer is behind the broker, now and over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import HOUR, bucket_number
+from wordtide.functions.clock import HOUR, MICROS_PER_SECOND, arrival_hour, bucket_number, micros_between
 from wordtide.functions.numbers import at_least_zero
 from wordtide.operators.chunked_window import ChunkedWindow
+from wordtide.operators.coverage import replay_ranges
 from wordtide.operators.positions import ledger_positions
 from wordtide.schemas import PARTITION_KEY
 
@@ -48,7 +49,7 @@ def lag_history(polls: DataFrame, ledger: DataFrame) -> DataFrame:
     Polls and commits are put on one time line per partition, along which the position is a running maximum.
     That avoids pairing each poll with all earlier commits.
     """
-    commits = ledger.select(*PARTITION_KEY, F.coalesce("committed_at", "batch_ts").alias("at"), "until_offset")
+    commits = ledger.select(*PARTITION_KEY, _saved_at().alias("at"), "until_offset")
     moments = (
         polls.select(*PARTITION_KEY, F.col("polled_at").alias("at"), "latest_offset")
         .unionByName(commits, allowMissingColumns=True)
@@ -68,3 +69,51 @@ def lag_history(polls: DataFrame, ledger: DataFrame) -> DataFrame:
             (F.col("latest_offset") - position).alias("backlog"),
         )
     )
+
+
+def time_until_expiry(polls: DataFrame, ledger: DataFrame) -> DataFrame:
+    """How long each partition's consumer may stand still before the broker drops messages that it has not read.
+
+    ``headroom`` counts the offsets between the broker's earliest and the position, and ``expiry_per_hour`` is how
+    fast the earliest rose from the first poll to the last. ``hours_left`` is 0 if messages are lost already, and
+    null if nothing was seen to expire.
+    """
+    earliest, headroom, rate = F.col("earliest_offset"), F.col("headroom"), F.col("expiry_per_hour")
+    hours = micros_between(F.min("polled_at"), F.max("polled_at")) / (HOUR * MICROS_PER_SECOND)
+    expired = at_least_zero(F.max_by(earliest, "polled_at") - F.min_by(earliest, "polled_at"))
+    return (
+        polls.where(earliest.isNotNull())
+        .groupBy(*PARTITION_KEY)
+        .agg(
+            F.max_by(earliest, "polled_at").alias("earliest_offset"),
+            F.try_divide(expired, hours).alias("expiry_per_hour"),
+        )
+        .join(ledger_positions(ledger), list(PARTITION_KEY))
+        .select(*PARTITION_KEY, (F.col("next_offset") - earliest).alias("headroom"), rate)
+        .withColumn("hours_left", F.when(headroom < 0, 0.0).otherwise(F.try_divide(headroom, rate)))
+    )
+
+
+def waiting_times(messages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """By topic and hour of arrival, how long the distinct messages waited until a batch first saved them as read.
+
+    Messages that no batch has read are left out.
+    """
+    saved = ledger.withColumn("saved_at", _saved_at())
+    waited = micros_between(F.col("arrived_at"), F.min("saved_at")) / MICROS_PER_SECOND
+    return (
+        replay_ranges(messages, saved, batch=["saved_at"], content="arrived_at")
+        .groupBy(*PARTITION_KEY, "msg_offset", "arrived_at")
+        .agg(waited.alias("seconds"))
+        .groupBy("topic", arrival_hour())
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.avg("seconds").alias("mean_seconds"),
+            F.max("seconds").alias("max_seconds"),
+        )
+    )
+
+
+def _saved_at() -> Column:
+    """When a ledger row took effect. Without a commit time, that of its batch stands in."""
+    return F.coalesce("committed_at", "batch_ts")

@@ -1,12 +1,13 @@
 """Words that stand next to each other: pair counts, and a ranking of the graph that the pairs form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import filled_words
 from wordtide.operators.lookup import Lookup
 from wordtide.workspace import materialize
 
+PAIR = ("first_word", "second_word")
 DAMPING = 0.85
 ITERATIONS = 10
 ITERATIONS_PER_SAVE = 5
@@ -17,76 +18,87 @@ def each_pair(rows: DataFrame, text: str = "payload") -> DataFrame:
     """One row per non-empty word and the next one in the same text: ``first_word``, ``second_word``."""
     sentences = rows.select(filled_words(F.col(text)).alias("words"))
     zipped = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
-    pairs = sentences.select(F.inline(zipped).alias("first_word", "second_word"))
-    return pairs.where(F.col("second_word").isNotNull())
+    return sentences.select(F.inline(zipped).alias(*PAIR)).where(F.col("second_word").isNotNull())
 
 
 def count_pairs(rows: DataFrame, text: str = "payload") -> DataFrame:
     """Each ordered pair's ``total``, and its ``lift``: how many times more frequent it is than by chance."""
-    pairs = materialize(each_pair(rows, text).groupBy("first_word", "second_word").agg(F.count("*").alias("total")))
-    firsts = Lookup(pairs.groupBy("first_word").agg(F.sum("total").alias("as_first")), ["first_word"])
-    seconds = Lookup(pairs.groupBy("second_word").agg(F.sum("total").alias("as_second")), ["second_word"])
-    with_first = firsts.attach(pairs)
-    with_both = seconds.attach(with_first if seconds.fits_broadcast else materialize(with_first))
-    all_pairs = firsts.table.agg(F.sum("as_first")).scalar()
-    lift = F.col("total").cast("double") * all_pairs / (F.col("as_first").cast("double") * F.col("as_second"))
-    return with_both.select("first_word", "second_word", "total", lift.alias("lift"))
+    pairs = materialize(each_pair(rows, text).groupBy(*PAIR).agg(F.count("*").alias("total")))
+    roles = F.stack(F.lit(2), "first_word", "total", F.lit(None), "second_word", F.lit(None), "total")
+    words = Lookup(
+        pairs.select(roles.alias("word", "leads", "follows"))
+        .groupBy("word")
+        .agg(F.sum("leads").alias("leads"), F.sum("follows").alias("follows")),
+        ["word"],
+    )
+    all_pairs = words.table.agg(F.sum("leads")).scalar()
+    lift = F.col("total").cast("double") * all_pairs / (F.col("first_leads").cast("double") * F.col("second_follows"))
+    return _with_both_words(pairs, words).select(*PAIR, "total", lift.alias("lift"))
 
 
 def rank_words(rows: DataFrame, text: str = "payload", iterations: int = ITERATIONS) -> DataFrame:
     """Weighted PageRank over neighbouring words (TextRank; Mihalcea and Tarau, 2004).
 
     Returns each word with a neighbour other than itself, its ``strength``, which is how often it has one,
-    and its ``score``. Scores start at 1 and keep that mean.
+    and its ``score``. Scores start at 1 and keep that mean. The iterations run on numbers instead of words.
     """
-    links = materialize(_links(rows, text))
+    pairs = materialize(_unordered_pairs(rows, text))
     sizes = [F.sum("weight").alias("strength"), F.count("*").alias("degree")]
-    nodes = Lookup(links.groupBy("word").agg(*sizes), ["word"])
-    spread = _BroadcastSpread(links) if nodes.fits_broadcast else _ShardedSpread(links, nodes)
-    scores = nodes.table.withColumn("score", F.lit(1.0))
+    ends = pairs.select(F.explode(F.array(*PAIR)).alias("word"), "weight")
+    words = Lookup(ends.groupBy("word").agg(*sizes).withColumn("node", F.monotonically_increasing_id()), ["word"])
+    links = materialize(_links(_with_both_words(pairs, words)))
+
+    scores = words.table.withColumn("score", F.lit(1.0))
+    new_score = 1 - DAMPING + DAMPING * F.sum(F.col("flow") * F.col("weight"))
     for done in range(iterations):
         if done and done % ITERATIONS_PER_SAVE == 0:
             scores = materialize(scores)
-        flows = scores.select("word", "degree", (F.col("score") / F.col("strength")).alias("flow"))
-        score = 1 - DAMPING + DAMPING * F.sum(F.col("flow") * F.col("weight"))
+        flowing = _with_flows(links, scores, words.fits_broadcast)
         # Links are symmetric, so a word's sizes can be summed again here instead of being joined back.
-        scores = spread(flows).groupBy(F.col("neighbour").alias("word")).agg(*sizes, score.alias("score"))
-    return scores.select("word", "strength", "score")
+        scores = flowing.groupBy(F.col("target").alias("node")).agg(*sizes, new_score.alias("score"))
+    return words.table.select("node", "word").join(scores, "node").select("word", "strength", "score")
+
+
+def _with_both_words(pairs: DataFrame, words: Lookup) -> DataFrame:
+    """Add the columns of each pair's two words, prefixed with ``first_`` and ``second_``."""
+
+    def prefixed(prefix: str) -> dict[str, str]:
+        return {name: f"{prefix}_{name}" for name in words.table.columns}
+
+    with_first = words.attach(pairs, names=prefixed("first"))
+    return words.attach(with_first if words.fits_broadcast else materialize(with_first), names=prefixed("second"))
 
 
-def _links(rows: DataFrame, text: str) -> DataFrame:
-    """Both directions of every link between two different words, with its ``weight``."""
-    ends = ("first_word", "second_word")
+def _unordered_pairs(rows: DataFrame, text: str) -> DataFrame:
     return (
         each_pair(rows, text)
         .where(F.col("first_word") != F.col("second_word"))
-        .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        .groupBy(F.least(*PAIR).alias("first_word"), F.greatest(*PAIR).alias("second_word"))
         .agg(F.count("*").alias("weight"))
-        .select(F.stack(F.lit(2), "low", "high", "high", "low").alias("word", "neighbour"), "weight")
     )
 
 
-class _BroadcastSpread:
-    """Puts each word's flow on its links, for a vocabulary that was measured to fit a broadcast."""
-
-    def __init__(self, links: DataFrame):
-        self._links = links
-
-    def __call__(self, flows: DataFrame) -> DataFrame:
-        return self._links.join(F.broadcast(flows.drop("degree")), "word")
+def _links(pairs: DataFrame) -> DataFrame:
+    """Both directions of every pair. The links that leave a hub are salted into shards of bounded size.
 
+    They are stored by target, so that a task adds up nearly all that flows to a word before the shuffle.
+    """
+    directions = ["first_node", "first_degree", "second_node", "second_node", "second_degree", "first_node"]
+    return (
+        pairs.select(F.stack(F.lit(2), *directions).alias("node", "degree", "target"), "weight")
+        .select("node", F.pmod(F.xxhash64("target"), _n_shards()).alias("shard"), "target", "weight")
+        .hint("rebalance", "target")
+    )
 
-class _ShardedSpread:
-    """Puts each word's flow on its links by a shuffle. A hub's links are salted into shards of bounded size.
 
-    The shuffle of the links is the same in every iteration, so Spark makes it once per saved step.
-    """
+def _with_flows(links: DataFrame, scores: DataFrame, fits_broadcast: bool) -> DataFrame:
+    """Put on each link the ``flow`` per unit of weight that leaves its word."""
+    flow = (F.col("score") / F.col("strength")).alias("flow")
+    if fits_broadcast:
+        return links.join(F.broadcast(scores.select("node", flow)), "node")
+    each_shard = F.explode(F.sequence(F.lit(0), _n_shards() - 1)).alias("shard")
+    return links.join(scores.select("node", flow, each_shard), ["node", "shard"])
 
-    def __init__(self, links: DataFrame, nodes: Lookup):
-        self._n_shards = F.ceil(F.col("degree") / LINKS_PER_SHARD)
-        shard = F.pmod(F.xxhash64("neighbour"), self._n_shards).alias("shard")
-        self._links = materialize(nodes.attach(links).select(*links.columns, shard))
 
-    def __call__(self, flows: DataFrame) -> DataFrame:
-        shard = F.explode(F.sequence(F.lit(0), self._n_shards - 1)).alias("shard")
-        return self._links.join(flows.select("word", "flow", shard), ["word", "shard"])
+def _n_shards() -> Column:
+    return F.ceil(F.col("degree") / LINKS_PER_SHARD)

@@ -13,6 +13,7 @@ from wordtide.functions import blocks
 from wordtide.functions.clock import arrival_hour, arrival_minute
 from wordtide.operators.chunked_window import ChunkedWindow
 from wordtide.schemas import PARTITION_KEY
+from wordtide.workspace import materialize
 
 BLOCK_KEY = (*PARTITION_KEY, "block")
 # 2^12 blocks, which are 262,144 offsets.
@@ -20,7 +21,7 @@ CHUNK_BITS = 12
 CATCH_UP_BATCH_SIZE = 100
 
 
-def present_blocks(messages: DataFrame, by: Sequence[Column] = (), extra: Sequence[Column] = ()) -> DataFrame:
+def present_blocks(messages: DataFrame, by: Sequence[Column | str] = (), extra: Sequence[Column] = ()) -> DataFrame:
     """One row per block that holds a message, with the bitmap of the offsets ``present``."""
     offset = F.col("msg_offset")
     present = F.bit_or(blocks.only_slot(blocks.slot_of(offset))).alias("present")
@@ -38,9 +39,8 @@ def each_present_offset(rows: DataFrame) -> DataFrame:
 
 def minute_ranges(messages: DataFrame) -> DataFrame:
     """The offset range and the number of distinct messages that each minute brought to each partition."""
-    ends = [F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")]
     return (
-        present_blocks(messages, [arrival_minute()], ends)
+        present_blocks(messages, [arrival_minute()], _ends())
         .groupBy("minute_ts", *PARTITION_KEY)
         .agg(
             F.min("lowest").alias("from_offset"),
@@ -55,7 +55,7 @@ def find_holes(messages: DataFrame) -> DataFrame:
     block, present = F.col("block"), F.col("present")
     last_in_block = blocks.offset_at(block, blocks.highest_slot(present))
     linked = _by_block().max_before(present_blocks(messages), last_in_block, "last_before")
-    previous = F.coalesce(blocks.offset_at(block, blocks.highest_slot(_present_before_slot())), "last_before")
+    previous = F.coalesce(blocks.last_before(block, present, F.col("slot")), "last_before")
     return (
         each_present_offset(linked)
         # Where the slot before is taken there is no hole, which settles nearly every message cheaply.
@@ -70,7 +70,7 @@ def cut_into_batches(messages: DataFrame, batch_size: int = CATCH_UP_BATCH_SIZE)
     """Cut each partition's distinct messages, in offset order, into ranges of ``batch_size`` messages."""
     batch_no = F.floor(_messages_before_slot() / batch_size) + 1
     return (
-        each_present_offset(_counted_blocks(messages))
+        each_present_offset(_with_count_before(present_blocks(messages)))
         .groupBy(*PARTITION_KEY, batch_no.alias("batch_no"))
         .agg(
             F.min("msg_offset").alias("from_offset"),
@@ -85,26 +85,26 @@ def rewind_points(messages: DataFrame) -> DataFrame:
 
     ``n_to_replay`` counts the messages from that offset on. A partition with nothing so late starts at its end.
     """
+    hourly = materialize(present_blocks(messages, [arrival_hour()], _ends()))
+    counted = _with_count_before(hourly.groupBy(*BLOCK_KEY).agg(F.bit_or("present").alias("present")))
     start = F.col("start_offset")
-    starts = _hourly_starts(messages).withColumns({"block": blocks.block_of(start), "slot": blocks.slot_of(start)})
-    return starts.join(_counted_blocks(messages), list(BLOCK_KEY), "left").select(
-        "hour_ts",
-        *PARTITION_KEY,
-        start,
-        F.zeroifnull(F.col("n_messages") - _messages_before_slot()).alias("n_to_replay"),
+    return (
+        _hourly_starts(hourly)
+        .withColumns({"block": blocks.block_of(start), "slot": blocks.slot_of(start)})
+        .join(counted, list(BLOCK_KEY), "left")
+        .withColumn("n_to_replay", F.zeroifnull(F.col("n_messages") - _messages_before_slot()))
+        .select("hour_ts", *PARTITION_KEY, start, "n_to_replay")
     )
 
 
-def _hourly_starts(messages: DataFrame) -> DataFrame:
+def _hourly_starts(hourly_blocks: DataFrame) -> DataFrame:
     """``start_offset`` for each hour and partition, with the partition's ``n_messages``."""
-    ends = [F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")]
-    # Copies of a message share its arrival time, so no message is in the blocks of two hours.
-    busy = present_blocks(messages, [arrival_hour()], ends)
-    all_hours = messages.select(arrival_hour()).distinct().agg(F.collect_list("hour_ts")).scalar()
-    partitions = messages.select(*PARTITION_KEY).distinct().withColumn("hours", all_hours)
+    all_hours = hourly_blocks.agg(F.collect_set("hour_ts")).scalar()
+    partitions = hourly_blocks.select(*PARTITION_KEY).distinct().withColumn("hours", all_hours)
     idle = partitions.select(F.explode("hours").alias("hour_ts"), *PARTITION_KEY)
+    # Copies of a message share its arrival time, so no message is in the blocks of two hours.
     hours = (
-        busy.unionByName(idle, allowMissingColumns=True)
+        hourly_blocks.unionByName(idle, allowMissingColumns=True)
         .groupBy("hour_ts", *PARTITION_KEY)
         .agg(
             F.min("lowest").alias("lowest"),
@@ -126,13 +126,13 @@ def _by_block() -> ChunkedWindow:
     return ChunkedWindow(PARTITION_KEY, ["block"], F.shiftright("block", CHUNK_BITS))
 
 
-def _counted_blocks(messages: DataFrame) -> DataFrame:
-    return _by_block().sum_before(present_blocks(messages), F.bit_count("present"), "n_before")
+def _ends() -> list[Column]:
+    return [F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")]
 
 
-def _present_before_slot() -> Column:
-    return F.col("present").bitwiseAND(blocks.slots_before(F.col("slot")))
+def _with_count_before(present: DataFrame) -> DataFrame:
+    return _by_block().sum_before(present, F.bit_count("present"), "n_before")
 
 
 def _messages_before_slot() -> Column:
-    return F.col("n_before") + F.bit_count(_present_before_slot())
+    return F.col("n_before") + F.bit_count(F.col("present").bitwiseAND(blocks.slots_before(F.col("slot"))))

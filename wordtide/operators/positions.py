@@ -46,6 +46,17 @@ def unread_rows(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     return from_positions(messages, position_lookup(ledger_positions(ledger)))
 
 
+def with_idle_ranges(ranges: DataFrame, positions: DataFrame) -> DataFrame:
+    """A batch's ranges, and an empty range at the position of every partition that the batch did not read."""
+    idle = positions.join(ranges, list(PARTITION_KEY), "anti").select(
+        *PARTITION_KEY,
+        F.col("next_offset").alias("from_offset"),
+        F.col("next_offset").alias("until_offset"),
+        F.current_timestamp().alias("batch_ts"),
+    )
+    return ranges.unionByName(idle, allowMissingColumns=True)
+
+
 def offsets_document(positions: DataFrame) -> DataFrame:
     """One row with the positions as the JSON that a Kafka source starts from, and the size of it.
 

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from math import gcd, lcm
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import DAY, MINUTE, arrival_minute, bucket_number, micros_between
-from wordtide.functions.text import has_words
+from wordtide.functions import blocks
+from wordtide.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, arrival_minute, bucket_number, micros_between
+from wordtide.functions.text import has_words, word_total
 from wordtide.operators.chunked_window import ChunkedWindow
 from wordtide.operators.counts import count_words, each_word
 from wordtide.schemas import MESSAGE_KEY, PARTITION_KEY
@@ -15,6 +16,7 @@ from wordtide.settings import MAX_FILES_PER_BATCH
 from wordtide.workspace import materialize
 
 CANDIDATE_INTERVALS = (10, 60, 300, 3600)
+CANDIDATE_TOLERANCES = (10, MINUTE, 10 * MINUTE, HOUR, DAY)
 DELAY_QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 # An estimated quantile is off by at most one in this many ranks.
 QUANTILE_ACCURACY = 10_000
@@ -104,30 +106,55 @@ def interval_costs(
 ) -> DataFrame:
     """The batches, rows and files that the word count job would write at each interval, given in seconds.
 
-    The words are shuffled once for all intervals: each word collects the ticks at which it occurs within a
-    period that every interval divides. The default intervals have at most 360 ticks in a period.
+    The words are split and shuffled once for all intervals. Time is cut into ticks that divide every interval,
+    and a word adds a row to a batch at each tick whose previous sighting lies in another batch.
     """
-    tick, period = gcd(*intervals), lcm(*intervals)
+    candidates = sorted(set(intervals))
+    tick_seconds = gcd(*candidates)
     interval = F.col("interval_seconds")
-    each_interval = F.explode(F.lit(sorted(set(intervals)))).alias("interval_seconds")
-    batches = F.array_distinct(F.transform("ticks", lambda number: F.floor(number * tick / interval)))
+
+    def batch_of(tick: str, seconds: Column | int) -> Column:
+        return F.floor(F.col(tick) * tick_seconds / seconds)
+
+    def rows_added(seconds: int) -> Column:
+        opens_row = ~batch_of("previous", seconds).eqNullSafe(batch_of("tick", seconds))
+        return F.struct(F.lit(seconds).alias("interval_seconds"), F.count_if(opens_row).alias("n_rows"))
+
     costs = (
-        each_word(messages, [bucket_number(F.col("arrived_at"), tick).alias("tick")])
-        .groupBy(F.floor(F.col("tick") / (period // tick)), "word")
-        .agg(F.collect_set("tick").alias("ticks"))
-        .select("ticks", each_interval)
-        .select(interval, F.explode(batches).alias("batch"))
-        .groupBy(interval, "batch")
-        .count()
+        _sightings(messages, tick_seconds, lcm(*candidates) // tick_seconds)
+        .groupBy("tick")
+        .agg(F.array(*map(rows_added, candidates)).alias("by_interval"))
+        .select("tick", F.inline("by_interval"))
+        .groupBy(interval, batch_of("tick", interval))
+        .agg(F.sum("n_rows").alias("n_rows"))
         .groupBy(interval)
         .agg(
             F.count("*").alias("n_batches"),
-            F.sum("count").alias("n_rows"),
-            F.sum(F.least("count", F.lit(max_files))).alias("n_files"),
-            F.max("count").alias("max_rows"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.least("n_rows", F.lit(max_files))).alias("n_files"),
+            F.max("n_rows").alias("max_rows"),
         )
     )
-    return messages.sparkSession.range(1).select(each_interval).join(costs, "interval_seconds", "left").fillna(0)
+    every_interval = messages.sparkSession.range(1).select(F.explode(F.lit(candidates)).alias("interval_seconds"))
+    return every_interval.join(costs, "interval_seconds", "left").fillna(0)
+
+
+def _sightings(messages: DataFrame, tick_seconds: int, ticks_per_period: int) -> DataFrame:
+    """Once for each word and ``tick`` at which it occurs, its ``previous`` tick within the same period.
+
+    A word's ticks are shuffled as bitmaps, of which even the most frequent word has only a few per period.
+    """
+    tick, slot = F.col("tick"), blocks.slot_of(F.col("tick"))
+    earlier_in_block = blocks.last_before(F.col("block"), F.col("present"), slot)
+    return (
+        each_word(messages, [bucket_number(F.col("arrived_at"), tick_seconds).alias("tick")])
+        .groupBy("word", F.floor(tick / ticks_per_period).alias("period"), blocks.block_of(tick).alias("block"))
+        .agg(F.bit_or(blocks.only_slot(slot)).alias("present"), F.min(tick).alias("first"), F.max(tick).alias("last"))
+        .withColumn("earlier", F.lag("last").over(Window.partitionBy("word", "period").orderBy("block")))
+        .withColumn("tick", F.explode(F.sequence("first", "last")))
+        .where(blocks.has_slot(F.col("present"), slot))
+        .select(tick, F.coalesce(earlier_in_block, "earlier").alias("previous"))
+    )
 
 
 def delay_quantiles(messages: DataFrame) -> DataFrame:
@@ -140,3 +167,30 @@ def delay_quantiles(messages: DataFrame) -> DataFrame:
         for index, name in enumerate(DELAY_QUANTILES)
     ]
     return messages.where(F.col("ts").isNotNull()).groupBy("topic").agg(F.count("*").alias("n_rows"), *quantiles)
+
+
+def tolerance_costs(messages: DataFrame, tolerances: Sequence[int] = CANDIDATE_TOLERANCES) -> DataFrame:
+    """What counting by the sender's clock would set aside on each topic, at each tolerance given in seconds.
+
+    A row is ``late`` or ``early`` if its ``ts`` lies more than the tolerance before or after its arrival.
+    ``word_share`` is their share of the words in the topic's rows with a ``ts``, or null if those have none.
+    """
+    delay, n_words = F.col("delay"), F.col("n_words")
+
+    def set_aside(seconds: int) -> Column:
+        late, early = delay > seconds * MICROS_PER_SECOND, delay < -seconds * MICROS_PER_SECOND
+        return F.struct(
+            F.lit(seconds).alias("tolerance_seconds"),
+            F.count_if(late).alias("n_late"),
+            F.count_if(early).alias("n_early"),
+            F.try_divide(F.sum(F.when(late | early, n_words).otherwise(0)), F.sum(n_words)).alias("word_share"),
+        )
+
+    return (
+        messages.where(F.col("ts").isNotNull())
+        .withColumn("delay", micros_between(F.col("ts"), F.col("arrived_at")))
+        .withColumn("n_words", word_total(F.col("payload")))
+        .groupBy("topic")
+        .agg(F.array(*map(set_aside, sorted(set(tolerances)))).alias("by_tolerance"))
+        .select("topic", F.inline("by_tolerance"))
+    )

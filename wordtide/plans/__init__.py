@@ -3,3 +3,21 @@
 Whatever a query writes goes to a fresh working folder; the data folder is only read. Where a result can be
 stated exactly, a ``*_SQL`` constant beside the query states it in plain DuckDB SQL for the tests.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of all modules in this package, by name."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and "data_dir" in inspect.signature(function).parameters
+    }

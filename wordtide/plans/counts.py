@@ -20,7 +20,7 @@ from wordtide.plans.sql import (
 )
 from wordtide.sinks.catalog import create_database, create_plain_counts_table, insert_counts
 from wordtide.sinks.versioned import publish
-from wordtide.sources.tables import read_table
+from wordtide.sources.tables import read_spread, read_table
 from wordtide.workspace import new_folder, unique_name
 
 CORPUS_WORD_COUNT_SQL = f"""
@@ -31,7 +31,7 @@ def corpus_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of the documents into a new two-column table, and return that table."""
     database = create_database(spark, unique_name("corpus"), new_folder(spark, "corpus"))
     table = create_plain_counts_table(spark, database, "word_counts")
-    insert_counts(count_words(read_table(spark, data_dir, "documents"), text="text"), table)
+    insert_counts(count_words(read_spread(spark, data_dir, "documents"), text="text"), table)
     return spark.table(table)
 
 
@@ -71,7 +71,7 @@ def multi_source_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by_source(
         {
             "messages": read_table(spark, data_dir, "topic_messages").select("payload"),
-            "documents": read_table(spark, data_dir, "documents"),
+            "documents": read_spread(spark, data_dir, "documents"),
             "conversations": read_table(spark, data_dir, "conversations"),
         }
     )

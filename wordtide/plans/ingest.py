@@ -6,7 +6,7 @@ from wordtide.plans.sql import totals_sql
 from wordtide.sinks.versioned import publish
 from wordtide.sources.dumps import parse_lines, rejected_lines
 from wordtide.sources.replay import land_lines
-from wordtide.sources.tables import read_table
+from wordtide.sources.tables import read_spread, read_table
 from wordtide.sources.wire import decode_records
 from wordtide.streaming.dumps import DumpIngest, DumpWordCount
 from wordtide.workspace import new_folder
@@ -43,7 +43,7 @@ DUMP_REJECTS_SQL = f"SELECT line_id, file_name, reason FROM {JUDGED_LINES_SQL} W
 
 def dump_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines that break the message schema to a quarantine table, and list them with the reason."""
-    rejected = rejected_lines(parse_lines(read_table(spark, data_dir, "dump_lines")))
+    rejected = rejected_lines(parse_lines(read_spread(spark, data_dir, "dump_lines")))
     return publish(rejected, new_folder(spark, "quarantine")).select("line_id", "file_name", "reason")
 
 
@@ -54,7 +54,7 @@ def dump_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exported files into a message table that holds each distinct message once."""
     job = DumpIngest(spark, new_folder(spark, "dump_ingest"))
     landing = new_folder(spark, "landing")
-    for _ in land_lines(read_table(spark, data_dir, "dump_lines"), landing, n_waves=1):
+    for _ in land_lines(read_spread(spark, data_dir, "dump_lines"), landing, n_waves=1):
         job.load(landing)
     return job.messages.read().drop("batch_id")
 
@@ -66,6 +66,6 @@ def dump_folder_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the exported files land in waves, run the scheduled count after each, and add up its table."""
     job = DumpWordCount(spark, new_folder(spark, "dump_word_count"))
     landing = new_folder(spark, "landing")
-    for _ in land_lines(read_table(spark, data_dir, "dump_lines"), landing):
+    for _ in land_lines(read_spread(spark, data_dir, "dump_lines"), landing):
         job.load(landing)
-    return job.totals()
+    return job.counts.totals()

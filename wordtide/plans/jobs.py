@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.positions import latest_positions
 from wordtide.plans.sql import MESSAGE_WORDS, STORE_ENTRIES, UNREAD_ROWS, pieces_sql, totals_sql
-from wordtide.schemas import LEDGER, STORED_COUNTS, TOPIC_WORD_COUNTS, WORD_COUNTS
+from wordtide.schemas import STORED_COUNTS, TOPIC_WORD_COUNTS, WORD_COUNTS
 from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.catalog import CatalogBatchTable, create_database
+from wordtide.sinks.ledger import Ledger
 from wordtide.sources.position_store import load_positions
-from wordtide.sources.tables import read_table, stream_table
+from wordtide.sources.tables import read_table, replay_table
 from wordtide.sources.wire import decode_records
 from wordtide.streaming.deployments import Deployments
 from wordtide.streaming.drill import run_recovery_drill
@@ -29,7 +30,7 @@ def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "word_count")
     database = create_database(spark, unique_name("words"), f"{folder}/database")
     job = WordCountJob(spark, folder, CatalogBatchTable(spark, database, "word_counts", WORD_COUNTS))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).totals()
+    return job.drain_log(data_dir).totals()
 
 
 def stream_restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +40,16 @@ def stream_restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     def new_job() -> WordCountJob:
         return WordCountJob(spark, folder, BatchTable(spark, f"{folder}/counts", WORD_COUNTS))
 
-    return run_recovery_drill(new_job, stream_table(spark, data_dir, "topic_messages")).totals()
+    with replay_table(spark, data_dir, "topic_messages", WordCountJob.columns) as messages:
+        return run_recovery_drill(new_job, messages).totals()
 
 
 def wire_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job on undecoded records. Bytes that are no text become U+FFFD and stop nothing."""
     folder = new_folder(spark, "wire_word_count")
     job = WordCountJob(spark, folder, BatchTable(spark, f"{folder}/counts", WORD_COUNTS))
-    return job.drain(decode_records(stream_table(spark, data_dir, "wire_records"))).totals()
+    with replay_table(spark, data_dir, "wire_records") as records:
+        return job.drain(decode_records(records)).totals()
 
 
 FIRST_START_TOTALS_SQL = totals_sql(
@@ -64,7 +67,7 @@ def stream_first_start(spark: SparkSession, data_dir: str, started_at: datetime
     latest = latest_positions(read_table(spark, data_dir, "topic_messages"), started_at)
     counts = BatchTable(spark, f"{folder}/counts", TOPIC_WORD_COUNTS)
     job = WordCountJob(spark, folder, counts, initial_positions=latest)
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).totals()
+    return job.drain_log(data_dir).totals()
 
 
 STORE_RESUME_TOTALS_SQL = totals_sql(
@@ -82,7 +85,7 @@ def stream_resume_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = BatchTable(spark, f"{folder}/counts", TOPIC_WORD_COUNTS)
     job = WordCountJob(spark, folder, counts, initial_positions=saved)
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).totals()
+    return job.drain_log(data_dir).totals()
 
 
 LEDGER_RESUME_TOTALS_SQL = f"""
@@ -97,10 +100,10 @@ def stream_resume_from_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "resume_from_ledger")
     counts = BatchTable(spark, f"{folder}/counts", STORED_COUNTS)
     counts.add_batches(read_table(spark, data_dir, "stored_counts"))
-    ledger = BatchTable(spark, f"{folder}/ledger", LEDGER)
+    ledger = Ledger(spark, f"{folder}/ledger")
     ledger.add_batches(read_table(spark, data_dir, "offset_ledger"))
     job = WordCountJob(spark, folder, counts, ledger, trust_ledger=True)
-    job.drain(stream_table(spark, data_dir, "topic_messages"))
+    job.drain_log(data_dir)
     count, is_new = F.col("word_count"), F.col("batch_id") >= job.first_batch_id
     return counts.read().groupBy("word").agg(
         F.sum(F.when(is_new, 0).otherwise(count)).alias("stored_total"),
@@ -118,7 +121,7 @@ READ_POSITIONS_SQL = """
 def stream_position_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit every batch's offset ranges, and return the final position of each partition."""
     job = PositionCommits(spark, new_folder(spark, "position_commits"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).positions.read()
+    return job.drain_log(data_dir).positions.read()
 
 
 JOB_WORD_TOTALS_SQL = f"""
@@ -132,7 +135,8 @@ def configured_word_count_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every valid deployment on its topics of the log, each into its own table. The others are refused."""
     settings = read_table(spark, data_dir, "job_settings")
     jobs = Deployments(spark, new_folder(spark, "deployments"), settings, namespace=unique_name("trial"))
-    outcomes = jobs.run(stream_table(spark, data_dir, "topic_messages"))
+    with replay_table(spark, data_dir, "topic_messages", jobs.columns) as messages:
+        outcomes = jobs.run(messages)
     if failures := {name: outcome.message for name, outcome in outcomes.items() if outcome.status == "failed"}:
         raise RuntimeError(f"jobs failed: {failures}")
     return jobs.totals()

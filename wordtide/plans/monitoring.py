@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.operators.deployments import check_deployments
-from wordtide.operators.lag import current_lag, lag_history
+from wordtide.operators.lag import current_lag, lag_history, time_until_expiry, waiting_times
 from wordtide.operators.ledger import summarize_batches
-from wordtide.operators.traffic import interval_costs, minute_metrics, partition_load, wordless_stretches
+from wordtide.operators.senders import count_copies, scattered_keys
+from wordtide.operators.traffic import (
+    interval_costs,
+    minute_metrics,
+    partition_load,
+    tolerance_costs,
+    wordless_stretches,
+)
 from wordtide.plans.sql import (
+    ARRIVAL_HOUR,
     ARRIVAL_MINUTE,
     DISTINCT_MESSAGES,
     LEDGER_POSITIONS,
@@ -14,6 +22,7 @@ from wordtide.plans.sql import (
     bucket_sql,
     pieces_sql,
     utc_sql,
+    words_sql,
 )
 from wordtide.sources.tables import read_table
 
@@ -143,3 +152,77 @@ CONSUMER_LAG_HISTORY_SQL = f"""
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's backlog at every broker poll, against the position saved by then."""
     return lag_history(read_table(spark, data_dir, "broker_offsets"), read_table(spark, data_dir, "offset_ledger"))
+
+
+RETENTION_HEADROOM_SQL = f"""
+    SELECT topic, partition_id, next_offset - newest AS headroom,
+           greatest(newest - oldest, 0) / nullif(hours, 0) AS expiry_per_hour,
+           if(headroom < 0, 0, headroom / nullif(expiry_per_hour, 0)) AS hours_left
+    FROM (SELECT topic, partition_id, first(earliest_offset ORDER BY polled_at) AS oldest,
+                 last(earliest_offset ORDER BY polled_at) AS newest,
+                 (epoch_us(max(polled_at)) - epoch_us(min(polled_at))) / 3.6e9 AS hours
+          FROM broker_offsets WHERE earliest_offset IS NOT NULL GROUP BY topic, partition_id)
+    JOIN {LEDGER_POSITIONS} USING (topic, partition_id)"""
+
+
+def retention_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours the job may stay down on each partition before unread messages expire at the broker."""
+    polls = read_table(spark, data_dir, "broker_offsets")
+    return time_until_expiry(polls, read_table(spark, data_dir, "offset_ledger"))
+
+
+PROCESSING_LATENCY_SQL = f"""
+    SELECT topic, {ARRIVAL_HOUR} AS hour_ts, count(*) AS n_messages, avg(seconds) AS mean_seconds,
+           max(seconds) AS max_seconds
+    FROM (SELECT topic, arrived_at,
+                 (min(epoch_us(coalesce(committed_at, batch_ts))) - epoch_us(arrived_at)) / 1e6 AS seconds
+          FROM topic_messages JOIN offset_ledger USING (topic, partition_id)
+          WHERE from_offset <= msg_offset AND msg_offset < until_offset
+          GROUP BY topic, partition_id, msg_offset, arrived_at)
+    GROUP BY 1, 2"""
+
+
+def processing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fresh the counts are: the time from a message's arrival until a batch had processed it."""
+    messages = read_table(spark, data_dir, "topic_messages")
+    return waiting_times(messages, read_table(spark, data_dir, "offset_ledger"))
+
+
+LATENESS_TOLERANCE_SIZING_SQL = f"""
+    SELECT topic, tolerance_seconds, count(*) FILTER (delay > allowed) AS n_late,
+           count(*) FILTER (-delay > allowed) AS n_early,
+           coalesce(sum(n) FILTER (abs(delay) > allowed), 0) / nullif(sum(n), 0) AS word_share
+    FROM (SELECT *, tolerance_seconds * 1000000::BIGINT AS allowed
+          FROM (SELECT topic, epoch_us(arrived_at) - epoch_us(ts) AS delay, len({words_sql("payload")}) AS n,
+                       unnest([10, 60, 600, 3600, 86400]) AS tolerance_seconds
+                FROM topic_messages WHERE ts IS NOT NULL))
+    GROUP BY 1, 2"""
+
+
+def lateness_tolerance_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how many messages and words each candidate tolerance for the sender's clock would set aside."""
+    return tolerance_costs(read_table(spark, data_dir, "topic_messages"))
+
+
+SENDER_COPIES_SQL = """
+    SELECT topic, msg_key, count(*) AS n_rows, count(*) - count(DISTINCT (partition_id, msg_offset)) AS n_redelivered,
+           count(DISTINCT (partition_id, msg_offset)) FILTER (ts IS NOT NULL)
+               - count(DISTINCT (partition_id, ts, payload)) FILTER (ts IS NOT NULL) AS n_retried
+    FROM topic_messages GROUP BY topic, msg_key HAVING n_redelivered + n_retried > 0"""
+
+
+def sender_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose messages inflate the counts, and whether the broker redelivers them or the sender retries."""
+    return count_copies(read_table(spark, data_dir, "topic_messages"))
+
+
+KEY_ROUTING_AUDIT_SQL = """
+    SELECT topic, msg_key, count(*) AS n_partitions,
+           first(partition_id ORDER BY n DESC, partition_id) AS home_partition, (sum(n) - max(n))::BIGINT AS n_astray
+    FROM (SELECT topic, msg_key, partition_id, count(*) AS n FROM topic_messages WHERE msg_key IS NOT NULL GROUP BY ALL)
+    GROUP BY topic, msg_key HAVING n_partitions > 1"""
+
+
+def key_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that are spread over several partitions of a topic, and so have no single latest message."""
+    return scattered_keys(read_table(spark, data_dir, "topic_messages"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.plans.sql import DISTINCT_MESSAGES, MESSAGE_WORDS, bucket_sql, totals_sql, utc_sql, words_sql
-from wordtide.sources.tables import read_table, stream_table
-from wordtide.streaming.copies import DeduplicatedCounts, MessageArchive
+from wordtide.sources.tables import read_table
+from wordtide.streaming.archive import MessageArchive
+from wordtide.streaming.dedup import DeduplicatedCounts
 from wordtide.streaming.senders import KeySessions, LatestPerKeyCounts
 from wordtide.streaming.totals import HeavyWords, NewWords, TopicLeaderboard, WordTotals
 from wordtide.streaming.windows import EventMinuteCounts, SlidingCounts, SpikeAlerts
@@ -19,7 +20,7 @@ WORD_LIFETIMES_SQL = f"""
 def stream_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one up-to-date row per word by merging every batch into a totals table."""
     job = WordTotals(spark, new_folder(spark, "word_totals"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).totals.read()
+    return job.drain_log(data_dir).totals.read()
 
 
 EVENT_MINUTE_COUNTS_SQL = totals_sql(
@@ -31,7 +32,7 @@ EVENT_MINUTE_COUNTS_SQL = totals_sql(
 def stream_event_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words by the minute in which they were sent, setting badly timed messages aside."""
     job = EventMinuteCounts(spark, new_folder(spark, "event_minutes"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).counts.read()
+    return job.drain_log(data_dir).counts.read()
 
 
 SLIDING_COUNTS_SQL = f"""
@@ -44,7 +45,7 @@ SLIDING_COUNTS_SQL = f"""
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep word counts over the last ten minutes, moving on every five."""
     job = SlidingCounts(spark, new_folder(spark, "sliding_counts"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).windows()
+    return job.drain_log(data_dir).windows()
 
 
 DEDUPLICATED_TOTALS_SQL = totals_sql(
@@ -57,7 +58,7 @@ DEDUPLICATED_TOTALS_SQL = totals_sql(
 def stream_dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each message only once, although the broker delivers some again and senders retry."""
     job = DeduplicatedCounts(spark, new_folder(spark, "deduplicated_counts"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).totals()
+    return job.drain_log(data_dir).counts.totals()
 
 
 TOPIC_LEADERBOARD_SQL = f"""
@@ -68,7 +69,7 @@ TOPIC_LEADERBOARD_SQL = f"""
 def stream_topic_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live list of each topic's ten most frequent words since the start of the stream."""
     job = TopicLeaderboard(spark, new_folder(spark, "leaderboard"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).leaders.read()
+    return job.drain_log(data_dir).leaders.read()
 
 
 NEW_WORDS_SQL = f"""
@@ -81,7 +82,7 @@ NEW_WORDS_SQL = f"""
 def stream_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch for words that the stored counts have never seen, and point to where each first appeared."""
     job = NewWords(spark, new_folder(spark, "new_words"), known=read_table(spark, data_dir, "stored_counts"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).new_words.read()
+    return job.drain_log(data_dir).new_words.read()
 
 
 SPIKE_ALERTS_SQL = f"""
@@ -99,7 +100,7 @@ SPIKE_ALERTS_SQL = f"""
 def stream_word_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on words that take ten times the share of a quarter hour that they have in the stored history."""
     job = SpikeAlerts(spark, new_folder(spark, "spike_alerts"), read_table(spark, data_dir, "stored_counts"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).alerts.read()
+    return job.drain_log(data_dir).alerts.read()
 
 
 KEY_SESSIONS_SQL = f"""
@@ -117,7 +118,7 @@ KEY_SESSIONS_SQL = f"""
 def stream_key_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each sender's messages into bursts and count their words, to see who floods the stream and when."""
     job = KeySessions(spark, new_folder(spark, "key_sessions"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).sessions()
+    return job.drain_log(data_dir).sessions()
 
 
 LATEST_PER_KEY_TOTALS_SQL = totals_sql(
@@ -130,7 +131,7 @@ LATEST_PER_KEY_TOTALS_SQL = totals_sql(
 def stream_latest_per_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each key's current message, taking counts back when it is replaced or deleted."""
     job = LatestPerKeyCounts(spark, new_folder(spark, "latest_per_key"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).counts.read()
+    return job.drain_log(data_dir).counts.read()
 
 
 ARCHIVE_INVENTORY_SQL = f"""
@@ -142,10 +143,10 @@ ARCHIVE_INVENTORY_SQL = f"""
 def stream_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive each message once in folders by topic and day, and take stock of the archive."""
     job = MessageArchive(spark, new_folder(spark, "archive"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).inventory()
+    return job.drain_log(data_dir).inventory()
 
 
 def stream_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the words with 0.2% of the stream or more, in a summary that does not grow with the vocabulary."""
     job = HeavyWords(spark, new_folder(spark, "heavy_words"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).heavy_words()
+    return job.drain_log(data_dir).heavy_words()

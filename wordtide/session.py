@@ -1,21 +1,28 @@
 """Spark sessions and their settings."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Spark's default for timestamps is slower to write and has no statistics by which a reader could skip.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # No result depends on these, so the library also runs in a session that was built elsewhere.
 DEFAULT_SETTINGS = {
+    **PARQUET_SETTINGS,
     "spark.app.name": "wordtide",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_settings_locks: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` out under spark-submit, which supplies it."""
@@ -31,16 +38,21 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put the earlier ones back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def overridden(spark: SparkSession, settings: Mapping[str, str], only_unset: bool = False) -> Iterator[None]:
+    """Apply session settings for the length of a block, then put the earlier ones back.
+
+    With ``only_unset``, values that the session has of its own win. Threads that share a session take turns.
+    """
+    with _settings_locks.setdefault(spark, threading.RLock()):
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                if earlier[key] is None or not only_unset:
+                    spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -1,7 +1,7 @@
 """The settings of one deployment of the word count job."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass, fields
 
 DEFAULT_INTERVAL_SECONDS = 60
 MAX_FILES_PER_BATCH = 10
@@ -29,25 +29,32 @@ def _pieces(setting: str | None) -> set[str]:
 
 
 @dataclass(frozen=True)
-class JobSettings:
-    """What one job reads and where it writes. Invalid settings cannot be constructed."""
+class Subscription:
+    """What a job reads, and at what pace. Invalid settings cannot be constructed."""
 
     brokers: str
     topics: str
-    database: str
-    table: str = "word_counts"
+    _: KW_ONLY
     interval_seconds: int = DEFAULT_INTERVAL_SECONDS
     max_messages_per_batch: int | None = None
 
     def __post_init__(self) -> None:
-        for name in ("brokers", "topics", "database", "table"):
-            if not _pieces(getattr(self, name)):
-                raise SettingsError(f"the setting '{name}' is missing or blank")
-        for name in ("interval_seconds", "max_messages_per_batch"):
-            if getattr(self, name) is not None and getattr(self, name) < 1:
-                raise SettingsError(f"the setting '{name}' must be at least 1")
+        for field in fields(self):
+            value = getattr(self, field.name)
+            if field.type is str and not _pieces(value):
+                raise SettingsError(f"the setting '{field.name}' is missing or blank")
+            if isinstance(value, int) and value < 1:
+                raise SettingsError(f"the setting '{field.name}' must be at least 1")
 
     @property
     def topic_names(self) -> list[str]:
         """The distinct topics, sorted. Only white space separates them; a comma is part of a name."""
         return sorted(_pieces(self.topics))
+
+
+@dataclass(frozen=True)
+class JobSettings(Subscription):
+    """A subscription, and the table that receives its word counts."""
+
+    database: str
+    table: str = "word_counts"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtide.sinks.folder import Folder
+from wordtide.folder import Folder
 from wordtide.sinks.writing import replace_partitions
 from wordtide.workspace import unique_name
 

@@ -1,13 +1,16 @@
 """Counts tables in a named database of the session's catalog, such as a Hive metastore."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wordtide.folder import Folder
 from wordtide.functions.numbers import checked_int32
 from wordtide.settings import MAX_FILES_PER_BATCH
 from wordtide.sinks.batch_table import BatchTable
-from wordtide.sinks.folder import Folder
 from wordtide.sinks.writing import limit_files, replace_partitions
 from wordtide.workspace import materialize
 
@@ -45,11 +48,13 @@ class CatalogBatchTable(BatchTable):
     def __init__(
         self, spark: SparkSession, database: str, table: str, schema: StructType, location: str | None = None
     ):
+        self.database = database
         self.name = _identifier(database, table)
         if spark.catalog.tableExists(self.name):
             path = self._checked_location(spark, schema)
         else:
-            path = location or f"{_described(spark, 'DATABASE', _identifier(database))['Location']}/{table.lower()}"
+            database_folder = unquote(spark.catalog.getDatabase(_identifier(database)).locationUri)
+            path = location or f"{database_folder}/{table.lower()}"
             self._create(spark, schema, path, external=location is not None)
         super().__init__(spark, path, schema)
 
@@ -86,6 +91,11 @@ class CatalogBatchTable(BatchTable):
             listed = ", ".join(partitions[start : start + PARTITIONS_PER_STATEMENT])
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {listed}")
 
+    def create_view(self, name: str, columns: Sequence[str]) -> None:
+        """Offer some columns under another name in the same database, for readers that know nothing of batches."""
+        view, selected = _identifier(self.database, name), ", ".join(map(_identifier, columns))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {selected} FROM {self.name}")
+
     def _partition(self, batch_id: int) -> Folder:
         return self.folder / f"batch_id={batch_id}"
 
@@ -99,7 +109,7 @@ class CatalogBatchTable(BatchTable):
             spark.catalog.recoverPartitions(self.name)
 
     def _checked_location(self, spark: SparkSession, schema: StructType) -> str:
-        details = _described(spark, "TABLE EXTENDED", self.name)
+        details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
         found = {(c.name, c.dataType, c.isPartition) for c in spark.catalog.listColumns(self.name)}
         wanted = {(f.name, f.dataType.simpleString(), f.name == "batch_id") for f in schema}
         if found != wanted or details.get("Provider", "").lower() != "parquet":
@@ -116,7 +126,3 @@ def _location_clause(spark: SparkSession, path: str | None) -> str:
         return ""
     escaped = Folder(spark, path).qualified_path().replace("\\", "\\\\").replace("'", "\\'")
     return f"LOCATION '{escaped}'"
-
-
-def _described(spark: SparkSession, kind: str, name: str) -> dict[str, str]:
-    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE {kind} {name}").collect()}

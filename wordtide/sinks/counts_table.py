@@ -1,0 +1,24 @@
+"""Per-batch word counts by topic."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wordtide.operators.history import add_up_batches
+from wordtide.schemas import TOPIC_WORD_COUNTS
+from wordtide.settings import MAX_FILES_PER_BATCH
+from wordtide.sinks.batch_table import BatchTable
+from wordtide.sinks.writing import as_stored_counts, limit_files
+
+
+class TopicCountsTable(BatchTable):
+    """A batch table with each batch's own 32-bit count of every topic and word."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, TOPIC_WORD_COUNTS)
+
+    def append(self, batch_id: int, totals: DataFrame) -> None:
+        """Store a batch's ``topic``, ``word`` and ``total`` in a bounded number of files."""
+        self.write(batch_id, as_stored_counts(limit_files(totals, MAX_FILES_PER_BATCH), self.schema))
+
+    def totals(self) -> DataFrame:
+        """The ``total`` of each topic and word over all batches."""
+        return add_up_batches(self.read())

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.folder import Folder
 from wordtide.functions.clock import DAY, bucket_start, utc_date
 from wordtide.schemas import DATE, LONG, STRING, TIMESTAMP, schema_of
-from wordtide.sinks.folder import Folder
 from wordtide.sinks.writing import replace_partitions
 from wordtide.workspace import unique_name
 

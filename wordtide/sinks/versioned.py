@@ -1,78 +1,86 @@
-"""Tables whose rows change from batch to batch.
+"""Parquet tables whose rows change from batch to batch.
 
 Every write goes to a new folder, numbered by its batch, that counts only once it is complete. So readers
 see a batch whole or not at all, a failed write harms nothing, and a batch that comes again is recognised.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtide.sinks.folder import Folder
+from wordtide.folder import Folder
 from wordtide.workspace import unique_name
 
 NO_VERSION = -1
-# An upsert table up to this size is rewritten by every batch.
+# Up to this size, a version of an upsert table is rewritten together with the next batch.
 ALWAYS_REWRITE_BYTES = 64 << 20
-# A larger one is rewritten once the waiting changes have reached this share of its size.
-REWRITE_SHARE = 0.25
-MAX_WAITING_BATCHES = 64
 
 
-class _Versions:
-    """The numbered folders under one path."""
-
-    def __init__(self, root: Folder):
-        self._root = root
-        self._written: dict[int, Folder] = {}
-
-    def complete(self) -> dict[int, Folder]:
-        return {int(folder.name.split("_")[1]): folder for folder in self._root.complete_children()}
-
-    def write(self, version: int, rows: DataFrame) -> None:
-        folder = self._root / unique_name(f"version_{version}")
-        folder.write(rows)
-        self._written[version] = folder
-
-    def discard_before(self, version: int) -> None:
-        """Remove older versions, as far as this object wrote them. Those of earlier runs stay."""
-        for older in [number for number in self._written if number < version]:
-            self._written.pop(older).discard()
-
+class _Version(NamedTuple):
+    number: int
+    # The version to whose content this one adds its rows, or NO_VERSION if it stands alone.
+    parent: int
+    folder: Folder
 
-def _read(spark: SparkSession, schema: StructType, folders: Sequence[Folder]) -> DataFrame:
-    if not folders:
-        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-    return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
 
-
-class SnapshotTable:
-    """A table that each write replaces as a whole."""
+class _VersionedTable:
+    """The numbered folders under one path."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.schema = schema
-        self._versions = _Versions(Folder(spark, path))
+        self._root = Folder(spark, path)
+        self._written: dict[int, Folder] = {}
 
     def version(self) -> int | None:
-        """The number of the newest complete content, or None before the first write."""
-        return max(self._versions.complete(), default=None)
+        """The number of the newest complete version, or None before the first write."""
+        return max((version.number for version in self._live()), default=None)
+
+    def _live(self) -> list[_Version]:
+        """The newest complete version and those that it builds on, oldest first."""
+        complete = {}
+        for folder in self._root.complete_children():
+            _, number, _, parent, _ = folder.name.split("_")
+            complete[int(number)] = _Version(int(number), int(parent), folder)
+        live = []
+        number = max(complete, default=NO_VERSION)
+        while number != NO_VERSION:
+            live.insert(0, complete[number])
+            number = complete[number].parent
+        return live
+
+    def _read(self, versions: Sequence[_Version]) -> DataFrame:
+        if not versions:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+        return self.spark.read.schema(self.schema).parquet(*(version.folder.path for version in versions))
+
+    def _write(self, rows: DataFrame, batch_id: int | None, live: Sequence[_Version], n_kept: int) -> None:
+        """Publish the rows on top of the first ``n_kept`` live versions, unless the batch is published already."""
+        numbers = [NO_VERSION, *(version.number for version in live)]
+        number = numbers[-1] + 1 if batch_id is None else batch_id
+        if number <= numbers[-1]:
+            return
+        folder = self._root / unique_name(f"version_{number}_on_{numbers[n_kept]}")
+        folder.write(rows)
+        # What was live until now stays for readers that are still at work on it. So does what earlier runs wrote.
+        for outdated in self._written.keys() - numbers:
+            self._written.pop(outdated).discard()
+        self._written[number] = folder
+
+
+class SnapshotTable(_VersionedTable):
+    """A table that each write replaces as a whole."""
 
     def read(self) -> DataFrame:
         """The newest complete content, which is empty before the first write."""
-        versions = self._versions.complete()
-        return _read(self.spark, self.schema, [versions[max(versions)]] if versions else [])
+        return self._read(self._live())
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Publish new content, which may be derived from ``read``. A batch already published is ignored."""
-        current = max(self._versions.complete(), default=NO_VERSION)
-        version = current + 1 if batch_id is None else batch_id
-        if version > current:
-            self._versions.write(version, rows.select(*self.schema.names))
-            # The content just replaced stays for readers that are still at work on it.
-            self._versions.discard_before(current)
+        self._write(rows.select(*self.schema.names), batch_id, self._live(), n_kept=0)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -82,15 +90,15 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-class UpsertTable:
+class UpsertTable(_VersionedTable):
     """A table with one row per key, into which each batch merges its changes exactly once.
 
     ``merge`` holds one aggregate per other column, such as a sum or a maximum, that gives the same result
     however the rows are grouped beforehand. Merged rows that fail ``keep`` are deleted.
 
-    Parquet cannot be updated in place, and rewriting a huge table for every small batch would make the
-    work grow with the history. So once the table dwarfs its batches their changes wait beside it, ``read``
-    merges them in, and the table is rewritten when enough have gathered to be worth it.
+    Parquet cannot be updated in place, and rewriting a huge table for every small batch would make the work
+    grow with the history. So a large version is left alone until the later ones together have reached its
+    size, and ``read`` merges them. A row is thus rewritten only each time that the table has doubled.
     """
 
     def __init__(
@@ -102,19 +110,15 @@ class UpsertTable:
         keep: Column | None = None,
         sort_by: str | None = None,
     ):
-        self.spark = spark
-        self.schema = schema
+        super().__init__(spark, path, schema)
         self._merge = merge
         self._keep = keep
         self._sort_by = sort_by
-        self._merged = _Versions(Folder(spark, path) / "merged")
-        self._waiting = _Versions(Folder(spark, path) / "waiting")
 
     def read(self) -> DataFrame:
         """One up-to-date row per key."""
-        _, base, waiting = self._state()
-        rows = _read(self.spark, self.schema, [*base, *waiting.values()])
-        return self.reduce(rows) if waiting else rows
+        live = self._live()
+        return self.reduce(self._read(live)) if len(live) > 1 else self._read(live)
 
     def reduce(self, changes: DataFrame) -> DataFrame:
         """Merge rows with the table's columns into one per key."""
@@ -125,35 +129,18 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Merge the changes in, all together or not at all. A batch already merged is ignored."""
-        base_version, base, waiting = self._state()
-        current = max(waiting, default=base_version)
-        version = current + 1 if batch_id is None else batch_id
-        if version <= current:
-            return
+        live = self._live()
+        n_kept = n_versions_left_alone([version.folder.size() for version in live])
         changes = changes.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self._worth_rewriting(base, list(waiting.values())):
-            stored = _read(changes.sparkSession, self.schema, [*base, *waiting.values()])
-            self._merged.write(version, self._arranged(changes.unionByName(stored)))
-            self._merged.discard_before(base_version)
-            self._waiting.discard_before(base_version)
-        else:
-            self._waiting.write(version, self._arranged(changes))
-
-    def _state(self) -> tuple[int, list[Folder], dict[int, Folder]]:
-        merged = self._merged.complete()
-        version = max(merged, default=NO_VERSION)
-        waiting = {number: folder for number, folder in self._waiting.complete().items() if number > version}
-        return version, [merged[version]] if merged else [], waiting
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        reduced = self.reduce(rows)
-        return reduced.sortWithinPartitions(self._sort_by) if self._sort_by else reduced
-
-    @staticmethod
-    def _worth_rewriting(base: Sequence[Folder], waiting: Sequence[Folder]) -> bool:
-        base_bytes = sum(folder.size() for folder in base)
-        return (
-            base_bytes <= ALWAYS_REWRITE_BYTES
-            or len(waiting) >= MAX_WAITING_BATCHES
-            or sum(folder.size() for folder in waiting) >= REWRITE_SHARE * base_bytes
-        )
+        if rewritten := live[n_kept:]:
+            changes = changes.unionByName(self._read(rewritten))
+        merged = self.reduce(changes)
+        self._write(merged.sortWithinPartitions(self._sort_by) if self._sort_by else merged, batch_id, live, n_kept)
+
+
+def n_versions_left_alone(sizes: Sequence[int]) -> int:
+    """How many of the oldest versions are each large, and larger than all later ones together."""
+    for index, size in enumerate(sizes):
+        if size <= max(ALWAYS_REWRITE_BYTES, sum(sizes[index + 1 :])):
+            return index
+    return len(sizes)

@@ -1,15 +1,13 @@
 """Exported message files: one JSON object per line, checked strictly against a declared schema."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from wordtide.schemas import LONG, STRING, TIMESTAMP, schema_of
 
 # The fields of a line, and the columns of the message table that they become.
-LINE_SCHEMA = schema_of(
-    topic=STRING, partition_id=LONG, msg_offset=LONG, ts=TIMESTAMP, key=STRING, value=STRING
-)
+LINE_SCHEMA = schema_of(topic=STRING, partition_id=LONG, msg_offset=LONG, ts=TIMESTAMP, key=STRING, value=STRING)
 DUMP_MESSAGES = schema_of(
     topic=STRING, partition_id=LONG, msg_offset=LONG, ts=TIMESTAMP, msg_key=STRING, payload=STRING
 )
@@ -17,16 +15,6 @@ DUMP_MESSAGES = schema_of(
 # The only accepted spelling of an instant, as in 2024-03-03T18:00:05.120Z. There is no year 0.
 INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 OPENS_OBJECT = r"\A[ \t\r\n]*\{"
-MAX_BYTES_PER_TRIGGER = 64 << 30
-
-
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream ``file_name`` and ``raw_line`` from the text files in a folder and its subfolders."""
-    return (
-        spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
-        .text(folder, lineSep="\n", recursiveFileLookup=True)
-        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw_line"))
-    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -36,26 +24,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     'bad_text'. Lines are parsed as variants because these keep the JSON type of each value, whereas
     ``from_json`` would take a number or an object for a string.
     """
-    # Behind a generator, later filters cannot be rewritten into expressions that parse the line again.
-    parsed = lines.select("*", F.explode(F.array(_strict_object(F.col("raw_line")))).alias("document"))
-    raw = {name: F.try_variant_get("document", f"$.{name}", "variant") for name in LINE_SCHEMA.names}
-    typed = {field.name: _typed(raw[field.name], field) for field in LINE_SCHEMA}
-
-    def given_but_wrong(name: str) -> Column:
-        return raw[name].isNotNull() & ~F.is_variant_null(raw[name]) & typed[name].isNull()
-
-    def no_position(name: str) -> Column:
-        return typed[name].isNull() | (typed[name] < 0)
-
-    reason = (
-        F.when(F.col("document").isNull(), "not_object")
-        .when(typed["topic"].isNull() | (typed["topic"] == ""), "bad_topic")
-        .when(no_position("partition_id") | no_position("msg_offset"), "bad_position")
-        .when(given_but_wrong("ts"), "bad_ts")
-        .when(given_but_wrong("key") | given_but_wrong("value"), "bad_text")
+    fields = F.struct(*(_typed(field).alias(field.name) for field in LINE_SCHEMA))
+    parsed = (
+        lines.withColumn("document", _computed_once(_strict_object(F.col("raw_line"))))
+        .withColumn("fields", _computed_once(fields))
+        .withColumn("reason", _reason(F.col("fields")))
     )
-    columns = [value.alias(name) for value, name in zip(typed.values(), DUMP_MESSAGES.names, strict=True)]
-    return parsed.select(*lines.columns, *columns, reason.alias("reason"))
+    renamed = zip(LINE_SCHEMA.names, DUMP_MESSAGES.names, strict=True)
+    return parsed.select(*lines.columns, *(F.col("fields")[old].alias(new) for old, new in renamed), "reason")
 
 
 def good_messages(parsed: DataFrame) -> DataFrame:
@@ -68,6 +44,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop(*DUMP_MESSAGES.names)
 
 
+def _computed_once(value: Column) -> Column:
+    """The same value from a generator, which Spark does not copy into every later filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def _strict_object(line: Column) -> Column:
     """The line as a variant if it is exactly one JSON object, else null.
 
@@ -84,12 +65,33 @@ def _strict_object(line: Column) -> Column:
     return F.transform(F.array(sealed), unseal)[0]
 
 
-def _typed(value: Column, field: StructField) -> Column:
-    """The value as the field's type, or null unless JSON spells it as that type."""
+def _given(name: str) -> Column:
+    return F.try_variant_get("document", f"$.{name}", "variant")
+
+
+def _typed(field: StructField) -> Column:
+    """The field's value, or null unless JSON spells it as the field's type."""
+    value = _given(field.name)
     json_type = F.schema_of_variant(value)
     if field.dataType == LONG:
         return F.when(json_type == "BIGINT", value.try_cast(LONG))
     text = F.when(json_type == "STRING", value.try_cast(STRING))
     if field.dataType == TIMESTAMP:
-        return F.when(text.rlike(INSTANT), text.try_cast(TIMESTAMP))
+        return F.regexp_extract(text, INSTANT, 0).try_cast(TIMESTAMP)
     return text
+
+
+def _reason(fields: Column) -> Column:
+    def given_but_wrong(name: str) -> Column:
+        return fields[name].isNull() & _given(name).isNotNull() & ~F.is_variant_null(_given(name))
+
+    def no_position(name: str) -> Column:
+        return fields[name].isNull() | (fields[name] < 0)
+
+    return (
+        F.when(F.col("document").isNull(), "not_object")
+        .when(fields["topic"].isNull() | (fields["topic"] == ""), "bad_topic")
+        .when(no_position("partition_id") | no_position("msg_offset"), "bad_position")
+        .when(given_but_wrong("ts"), "bad_ts")
+        .when(given_but_wrong("key") | given_but_wrong("value"), "bad_text")
+    )

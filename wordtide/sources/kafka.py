@@ -8,27 +8,29 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.positions import offsets_document
 from wordtide.schemas import PARTITION_KEY
-from wordtide.settings import JobSettings, SettingsError
+from wordtide.settings import SettingsError, Subscription
 from wordtide.sources.wire import decode_records
 
 # In an offsets document, this stands for the oldest message that the broker still holds.
 EARLIEST_OFFSET = -2
+# The timestamp type of a record that was stamped by its sender rather than by the broker.
+CREATE_TIME = 0
 
 
-def subscription(settings: JobSettings) -> str:
+def topic_list(subscription: Subscription) -> str:
     """The topics as the connector takes them.
 
     The connector splits at commas, so a name with a comma would subscribe to topics that were never named.
     No topic can have such a name, and it is refused.
     """
-    for name in settings.topic_names:
+    for name in subscription.topic_names:
         if "," in name:
             raise SettingsError(f"{name!r} is not a topic name: white space separates topics, commas do not")
-    return ",".join(settings.topic_names)
+    return ",".join(subscription.topic_names)
 
 
 def starting_offsets(
-    settings: JobSettings, positions: DataFrame | None, partitions: DataFrame | None = None
+    subscription: Subscription, positions: DataFrame | None, partitions: DataFrame | None = None
 ) -> str:
     """Where a new checkpoint starts reading: at the saved positions, or without any at the latest offsets.
 
@@ -36,24 +38,25 @@ def starting_offsets(
     instance from broker polls. Without it the source starts at the earliest offsets, and the job skips
     what lies below its positions.
     """
-    if positions is None:
+    subscribed = F.col("topic").isin(subscription.topic_names)
+    if positions is None or positions.where(subscribed).isEmpty():
         return "latest"
     if partitions is None:
         return "earliest"
-    subscribed = partitions.where(F.col("topic").isin(settings.topic_names)).select(*PARTITION_KEY).distinct()
-    complete = subscribed.join(positions, list(PARTITION_KEY), "left")
+    wanted = partitions.where(subscribed).select(*PARTITION_KEY).distinct()
+    complete = wanted.join(positions, list(PARTITION_KEY), "left")
     return _document(complete.fillna({"next_offset": EARLIEST_OFFSET}), "next_offset")
 
 
-def stream_options(settings: JobSettings, start: str) -> dict[str, str]:
+def stream_options(subscription: Subscription, start: str) -> dict[str, str]:
     """Connector options for reading a job's topics without end."""
     options = {
-        "kafka.bootstrap.servers": settings.brokers,
-        "subscribe": subscription(settings),
+        "kafka.bootstrap.servers": subscription.brokers,
+        "subscribe": topic_list(subscription),
         "startingOffsets": start,
     }
-    if settings.max_messages_per_batch:
-        options["maxOffsetsPerTrigger"] = str(settings.max_messages_per_batch)
+    if subscription.max_messages_per_batch:
+        options["maxOffsetsPerTrigger"] = str(subscription.max_messages_per_batch)
     return options
 
 
@@ -90,13 +93,17 @@ def fetch_ranges(brokers: str, ranges: DataFrame) -> DataFrame:
 
 
 def to_messages(records: DataFrame) -> DataFrame:
-    """Turn the connector's records into decoded messages."""
+    """Turn the connector's records into decoded messages.
+
+    A record has a single timestamp. It stands in for the arrival, and is also the ``ts`` if the sender set it.
+    """
     return decode_records(
         records.select(
             "topic",
             F.col("partition").cast("long").alias("partition_id"),
             F.col("offset").alias("msg_offset"),
             F.col("timestamp").alias("arrived_at"),
+            F.when(F.col("timestampType") == CREATE_TIME, F.col("timestamp")).alias("ts"),
             F.col("key").alias("key_bytes"),
             F.col("value").alias("payload_bytes"),
         )

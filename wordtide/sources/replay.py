@@ -1,60 +1,50 @@
 """Play captured tables back, so that a streaming job can run on them without a broker."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtide.sinks.folder import Folder
+from wordtide.folder import Folder
+from wordtide.session import PARQUET_SETTINGS, overridden
+from wordtide.sources.files import MAX_BYTES_PER_BATCH, stream_parquet
 from wordtide.workspace import new_folder
 
 MIN_BATCHES = 3
-# Bounds the batches of a large log, and with them the 32-bit counts that one batch can reach.
-MAX_FILES_PER_TRIGGER = 256
 # Below this many rows, one more file costs more than the task that it adds can save.
 MIN_ROWS_PER_FILE = 16_000
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def stream_parquet(
-    spark: SparkSession, folder: str, schema: StructType, max_files: int = MAX_FILES_PER_TRIGGER
-) -> DataFrame:
-    """Stream the Parquet files that lie in a folder or land there later."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(folder)
-
-
+@contextmanager
 def replay_parquet(
     spark: SparkSession, path: str, schema: StructType, min_batches: int = MIN_BATCHES
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """Stream every row of a Parquet table once, in at least ``min_batches`` batches if it has that many rows.
 
-    A table of many files is read where it lies. Spark cuts batches only between files, so a table of too
-    few files is first copied into more. Restart a job with the same returned stream, not with a new copy.
+    A table of many files is read where it lies. Spark cuts batches only between files, so with too few files
+    the schema's columns are first copied into more. That copy is removed when the block ends.
     """
-    table = spark.read.schema(schema).parquet(path)
-    n_files = len(table.inputFiles())
-    if n_files < max(min_batches, 2):
-        path = _copy_into_more_files(table, min_batches)
-        n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return stream_parquet(spark, path, schema, files_per_trigger(n_files, min_batches))
-
-
-def files_per_trigger(n_files: int, min_batches: int) -> int:
-    """The batch size that spreads the files evenly over ``min_batches`` batches, and never over fewer."""
-    even = ceil(n_files / min_batches)
-    leaves_last_batch_empty = even * (min_batches - 1) >= n_files
-    return max(1, min(even - leaves_last_batch_empty, MAX_FILES_PER_TRIGGER))
+    table = Folder(spark, path)
+    if len(table.read(schema).inputFiles()) >= max(min_batches, 2):
+        yield _stream_evenly(table, schema, min_batches)
+        return
+    copy = _copy_into_more_files(table.read(schema), min_batches)
+    try:
+        yield _stream_evenly(copy, schema, min_batches)
+    finally:
+        copy.discard()
 
 
-def _copy_into_more_files(table: DataFrame, min_batches: int) -> str:
-    spark = table.sparkSession
-    rows_per_batch = max(1, table.count() // min_batches)
-    files_per_batch = min(ceil(rows_per_batch / MIN_ROWS_PER_FILE), spark.sparkContext.defaultParallelism)
-    folder = new_folder(spark, "replay")
-    table.write.option("maxRecordsPerFile", ceil(rows_per_batch / files_per_batch)).parquet(folder)
-    return folder
+def files_per_batch(n_files: int, n_bytes: int, min_batches: int) -> int:
+    """How many files a batch may take, so that there are enough batches and none is too large on average."""
+    n_batches = max(min_batches, ceil(n_bytes / MAX_BYTES_PER_BATCH))
+    even = ceil(n_files / n_batches)
+    leaves_last_batch_empty = even * (n_batches - 1) >= n_files
+    return max(1, even - leaves_last_batch_empty)
 
 
 def land_lines(lines: DataFrame, landing: str, n_waves: int = MIN_BATCHES) -> Iterator[str]:
@@ -75,3 +65,20 @@ def land_lines(lines: DataFrame, landing: str, n_waves: int = MIN_BATCHES) -> It
         landed = target / f"{waiting.name}_{number}"
         wave.rename(landed)
         yield landed.path
+
+
+def _stream_evenly(table: Folder, schema: StructType, min_batches: int) -> DataFrame:
+    max_files = files_per_batch(len(table.read(schema).inputFiles()), table.size(), min_batches)
+    return stream_parquet(table.spark, table.path, schema, max_files)
+
+
+def _copy_into_more_files(rows: DataFrame, min_batches: int) -> Folder:
+    spark = rows.sparkSession
+    rows_per_batch = max(1, rows.count() // min_batches)
+    n_files = min(ceil(rows_per_batch / MIN_ROWS_PER_FILE), spark.sparkContext.defaultParallelism)
+    # The copy is read once, so building dictionaries would cost more than they save.
+    options = {"maxRecordsPerFile": str(ceil(rows_per_batch / n_files)), "parquet.enable.dictionary": "false"}
+    copy = Folder(spark, new_folder(spark, "replay"))
+    with overridden(spark, PARQUET_SETTINGS):
+        copy.write(rows, **options)
+    return copy

@@ -1,8 +1,13 @@
 """The Parquet tables of a data folder, each stored as ``NAME.parquet``: one file or a folder of files."""
 
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wordtide import schemas
+from wordtide.folder import Folder
 from wordtide.sources.replay import replay_parquet
 
 TABLE_SCHEMAS = {
@@ -18,9 +23,8 @@ TABLE_SCHEMAS = {
     "wire_records": schemas.WIRE_RECORDS,
 }
 
-
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+# The usual size of a Parquet row group, which is the smallest part that a task can read.
+ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +32,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table from its beginning as a stream of several batches."""
-    return replay_parquet(spark, _path(data_dir, name), TABLE_SCHEMAS[name])
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows each take much work. If it may be a single row group, it is dealt out to all cores."""
+    rows = read_table(spark, data_dir, name)
+    if Folder(spark, _path(data_dir, name)).size() > ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism)
+
+
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
+) -> AbstractContextManager[DataFrame]:
+    """A table, or some of its columns, as a stream of several batches that lasts for a ``with`` block."""
+    schema = TABLE_SCHEMAS[name]
+    wanted = StructType([schema[column] for column in columns or schema.names])
+    return replay_parquet(spark, _path(data_dir, name), wanted)
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

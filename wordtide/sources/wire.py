@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import decode_utf8, is_ill_formed
-from wordtide.schemas import MESSAGE_KEY
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -13,10 +12,6 @@ def decode_records(records: DataFrame) -> DataFrame:
     No record is dropped: ill-formed bytes become U+FFFD and set ``damaged``.
     """
     key, payload = F.col("key_bytes"), F.col("payload_bytes")
-    return records.select(
-        *MESSAGE_KEY,
-        "arrived_at",
-        decode_utf8(key).alias("msg_key"),
-        decode_utf8(payload).alias("payload"),
-        (is_ill_formed(key) | is_ill_formed(payload)).alias("damaged"),
-    )
+    damaged = is_ill_formed(key) | is_ill_formed(payload)
+    decoded = records.withColumns({"msg_key": decode_utf8(key), "payload": decode_utf8(payload), "damaged": damaged})
+    return decoded.drop("key_bytes", "payload_bytes")

@@ -1,21 +1,27 @@
-"""What all streaming jobs share: a folder, a checkpoint, and the two ways to run."""
+"""What all streaming jobs share: a folder, a checkpoint, and the ways to run."""
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtide.session import is_local, overridden
+from wordtide.folder import Folder
+from wordtide.session import PARQUET_SETTINGS, is_local, overridden
 from wordtide.settings import DEFAULT_INTERVAL_SECONDS
-from wordtide.sinks.folder import Folder
+from wordtide.sources.tables import replay_table
 
-# Used for a job's stream wherever the session has no value of its own. RocksDB keeps state off the heap.
+# Used for a job's stream wherever the session has no value of its own.
 STREAM_DEFAULTS = {
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **PARQUET_SETTINGS,
+    # Otherwise every stream gets a class loader of its own and compiles all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A small batch that is cached for several writes is then still merged into few tasks and files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # RocksDB keeps state off the heap, and its changelog makes a commit as small as the batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,8 +29,6 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_session_settings_lock = threading.Lock()
-
 
 class UnsafeStartError(RuntimeError):
     """Starting would lose or double data, because output exists that the saved state does not account for."""
@@ -33,20 +37,22 @@ class UnsafeStartError(RuntimeError):
 class StreamJob(ABC):
     """A job that writes each micro-batch to tables in its folder, beside its checkpoint.
 
-    After a failure Spark hands the last batch over again under the same id, so ``process`` must be safe to
-    repeat. To restart, construct the job on the same folder and run it on the same source.
+    Only ``columns`` are read from the source. After a failure Spark hands the last batch over again under the
+    same id, so ``process`` must be safe to repeat. To restart, construct the job on the same folder and run it
+    on the same source.
     """
 
-    output_mode = "append"
+    columns: ClassVar[Sequence[str]]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.checkpoint = self.folder / "checkpoint"
 
-    @abstractmethod
     def prepare(self, source: DataFrame) -> DataFrame:
-        """The streaming part of the work. Only the columns that it keeps are read from the source."""
+        """The part of the work that must happen in the stream itself, such as keeping state."""
+        return source
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,6 +67,11 @@ class StreamJob(ABC):
         self._launch(source, availableNow=True).awaitTermination()
         return self
 
+    def drain_log(self, data_dir: str) -> Self:
+        """Work through the captured message log of a data folder from its beginning, as a job's only run."""
+        with replay_table(self.spark, data_dir, "topic_messages", self.columns) as log:
+            return self.drain(log)
+
     def table_path(self, name: str) -> str:
         """Where one of the job's tables lies."""
         return (self.folder / "tables" / name).path
@@ -77,20 +88,18 @@ class StreamJob(ABC):
     def _launch(self, source: DataFrame, **trigger) -> StreamingQuery:
         self.recover()
         writer = (
-            self.prepare(source)
+            self.prepare(source.select(*self.columns))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._process_adaptively)
             .option("checkpointLocation", self.checkpoint.path)
             .trigger(**trigger)
         )
-        with _session_settings_lock, overridden(self.spark, self._stream_settings()):
-            return writer.start()
-
-    def _stream_settings(self) -> dict[str, str]:
         defaults = dict(STREAM_DEFAULTS)
         if is_local(self.spark):
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        # A stream copies the session's settings when it starts and keeps them from then on.
+        with overridden(self.spark, defaults, only_unset=True):
+            return writer.start()
 
     def _process_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off around a stateful stream, but the writes are plain batch work.
@@ -98,6 +107,11 @@ class StreamJob(ABC):
             self.process(batch, batch_id)
 
 
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add ``batch_ts``, the time at which the row's batch was cut. A replayed batch gets the same one."""
+    return stream.withColumn("batch_ts", F.current_timestamp())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes of one batch use, and release them afterwards."""

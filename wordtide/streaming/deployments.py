@@ -10,16 +10,15 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from wordtide.folder import Folder
 from wordtide.functions.text import safe_name
-from wordtide.operators.counts import count_words
-from wordtide.operators.ledger import offset_ranges
-from wordtide.schemas import LEDGER, MESSAGE_KEY, STRING, WORD_COUNTS
+from wordtide.operators.tally import tallied_ranges, tallied_words, tally_batch
+from wordtide.schemas import MESSAGE_KEY, STRING, WORD_COUNTS
 from wordtide.settings import MAX_FILES_PER_BATCH, JobSettings, SettingsError
-from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.catalog import CatalogBatchTable, create_database
-from wordtide.sinks.folder import Folder
-from wordtide.sinks.writing import as_stored_counts, limit_files, replace_partitions
-from wordtide.streaming.base import StreamJob
+from wordtide.sinks.ledger import Ledger
+from wordtide.sinks.writing import as_stored_counts, replace_partitions
+from wordtide.streaming.base import StreamJob, cached, with_batch_time
 
 log = logging.getLogger(__name__)
 
@@ -44,11 +43,13 @@ class Deployments(StreamJob):
     keeps a trial run away from the real ones.
     """
 
+    columns = (*MESSAGE_KEY, "payload")
+
     def __init__(self, spark: SparkSession, folder: str, settings: DataFrame, namespace: str | None = None):
         super().__init__(spark, folder)
         self.outcomes: dict[str, Outcome] = {}
         self.tables: dict[str, CatalogBatchTable] = {}
-        self.ledger = BatchTable(spark, self.table_path("ledger"), LEDGER)
+        self.ledger = Ledger(spark, self.table_path("ledger"))
         self._namespace = namespace
         self._counts = Folder(spark, self.table_path("counts")).create()
         self._subscribers: dict[str, list[str]] = defaultdict(list)
@@ -74,28 +75,32 @@ class Deployments(StreamJob):
     def totals(self) -> DataFrame:
         """The ``total`` of each word for each job, read from the jobs' tables."""
         stored = self._counts.read(StructType([StructField("job", STRING), *WORD_COUNTS]))
+        # One short row per deployment, whose number was checked.
         names = F.broadcast(self._settings.select("job", "job_name", "db_name"))
         totals = stored.groupBy("job", "word").agg(F.sum("count").alias("total"))
         return totals.join(names, "job").select("job_name", "db_name", "word", "total")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        subscribed = source.where(F.col("topic").isin(list(self._subscribers)))
-        return subscribed.select(*MESSAGE_KEY, "payload", F.current_timestamp().alias("batch_ts"))
+        return with_batch_time(source.where(F.col("topic").isin(list(self._subscribers))))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(tally_batch(batch, by_topic=True)) as tally:
+            self._write_counts(tallied_words(tally), batch_id)
+            self.ledger.commit(batch_id, tallied_ranges(tally))
+
+    def _write_counts(self, topic_totals: DataFrame, batch_id: int) -> None:
+        # One shuffle both adds up each job's topics and deals its words out to a bounded number of files.
         totals = (
-            count_words(batch, ["topic"])
-            .withColumn("job", F.explode(self._jobs_of(F.col("topic"))))
-            .groupBy("job", "word")
+            topic_totals.withColumn("job", F.explode(self._jobs_of(F.col("topic"))))
+            .withColumn("file", F.pmod(F.xxhash64("word"), F.lit(MAX_FILES_PER_BATCH)))
+            .repartition("job", "file")
+            .groupBy("job", "file", "word")
             .agg(F.sum("total").alias("total"))
-            .withColumn("batch_id", F.lit(batch_id))
+            .select("job", F.lit(batch_id).alias("batch_id"), "word", "total")
         )
-        counts = as_stored_counts(limit_files(totals, MAX_FILES_PER_BATCH), WORD_COUNTS)
-        replace_partitions(counts, self._counts.path, "job", "batch_id")
+        replace_partitions(as_stored_counts(totals, WORD_COUNTS), self._counts.path, "job", "batch_id")
         for table in self.tables.values():
             table.register(batch_id)
-        ranges = offset_ranges(batch, by=["batch_ts"])
-        self.ledger.write(batch_id, ranges.withColumn("committed_at", F.current_timestamp()))
 
     def _admit(self, job: Row) -> None:
         try:

@@ -5,23 +5,23 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from wordtide.sinks.batch_table import BatchTable
+from wordtide.sinks.ledger import Ledger
 from wordtide.streaming.word_count import WordCountJob
 
 
-class _FailingLedger(BatchTable):
+class _FailingLedger(Ledger):
     """The same ledger, but saving one chosen batch fails."""
 
-    def __init__(self, ledger: BatchTable, failing_batch_id: int):
-        super().__init__(ledger.spark, ledger.folder.path, ledger.schema)
+    def __init__(self, ledger: Ledger, failing_batch_id: int):
+        super().__init__(ledger.spark, ledger.folder.path)
         self._failing_batch_id = failing_batch_id
         self.has_failed = False
 
-    def write(self, batch_id: int, rows: DataFrame) -> None:
+    def commit(self, batch_id: int, ranges: DataFrame) -> None:
         if batch_id == self._failing_batch_id:
             self.has_failed = True
             raise RuntimeError(f"recovery drill: failing before the position of batch {batch_id} is saved")
-        super().write(batch_id, rows)
+        super().commit(batch_id, ranges)
 
 
 def crash_before_commit(job: WordCountJob, source: DataFrame, batch_id: int) -> bool:

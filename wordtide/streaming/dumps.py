@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wordtide.operators.counts import count_words
-from wordtide.schemas import LONG, STRING, TOPIC_WORD_COUNTS, schema_of
-from wordtide.settings import MAX_FILES_PER_BATCH
+from wordtide.operators.lookup import Lookup
+from wordtide.schemas import LONG, PARTITION_KEY, STRING, schema_of
 from wordtide.sinks.batch_table import BatchTable
-from wordtide.sinks.writing import as_stored_counts, limit_files
+from wordtide.sinks.counts_table import TopicCountsTable
 from wordtide.sources import dumps
+from wordtide.sources.files import stream_lines
 from wordtide.streaming.base import StreamJob, cached
 
 QUARANTINE = schema_of(batch_id=LONG, file_name=STRING, raw_line=STRING, reason=STRING)
@@ -25,23 +26,22 @@ LOADED_MESSAGES = StructType([StructField("batch_id", LONG), *dumps.DUMP_MESSAGE
 class DumpJob(StreamJob):
     """Validates every line, sets the bad ones aside in ``quarantine``, and passes the good ones on."""
 
+    columns = ("file_name", "raw_line")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.quarantine = BatchTable(spark, self.table_path("quarantine"), QUARANTINE)
 
     def load(self, landing: str) -> Self:
         """Work through the new files of the landing folder. Without any, nothing is written."""
-        return self.drain(dumps.stream_lines(self.spark, landing))
+        return self.drain(stream_lines(self.spark, landing))
 
     @abstractmethod
     def accept(self, messages: DataFrame, batch_id: int) -> None:
         """Write the messages of a batch's good lines."""
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return dumps.parse_lines(source)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
+        with cached(dumps.parse_lines(batch)) as parsed:
             self.quarantine.write(batch_id, dumps.rejected_lines(parsed).hint("rebalance"))
             self.accept(dumps.good_messages(parsed), batch_id)
 
@@ -54,8 +54,18 @@ class DumpIngest(DumpJob):
         self.messages = BatchTable(spark, self.table_path("messages"), LOADED_MESSAGES)
 
     def accept(self, messages: DataFrame, batch_id: int) -> None:
-        earlier = self.messages.read().where(F.col("batch_id") < batch_id).select(*messages.columns)
-        self.messages.write(batch_id, _without(messages, earlier))
+        unknown = _without(messages, self._loaded_nearby(messages, batch_id)) if batch_id else messages.distinct()
+        self.messages.write(batch_id, unknown)
+
+    def _loaded_nearby(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """The messages of earlier batches within the offsets that this batch spans. No others are shuffled."""
+        ends = [F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")]
+        return (
+            Lookup(messages.groupBy(*PARTITION_KEY).agg(*ends), PARTITION_KEY)
+            .attach(self.messages.read().where(F.col("batch_id") < batch_id))
+            .where(F.col("msg_offset").between(F.col("lowest"), F.col("highest")))
+            .select(*messages.columns)
+        )
 
 
 class DumpWordCount(DumpJob):
@@ -63,15 +73,10 @@ class DumpWordCount(DumpJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counts = BatchTable(spark, self.table_path("counts"), TOPIC_WORD_COUNTS)
-
-    def totals(self) -> DataFrame:
-        """The ``total`` of each topic and word over all runs."""
-        return self.counts.read().groupBy("topic", "word").agg(F.sum("count").alias("total"))
+        self.counts = TopicCountsTable(spark, self.table_path("counts"))
 
     def accept(self, messages: DataFrame, batch_id: int) -> None:
-        totals = limit_files(count_words(messages, ["topic"]), MAX_FILES_PER_BATCH)
-        self.counts.write(batch_id, as_stored_counts(totals, TOPIC_WORD_COUNTS))
+        self.counts.append(batch_id, count_words(messages, ["topic"]))
 
 
 def _without(messages: DataFrame, earlier: DataFrame) -> DataFrame:

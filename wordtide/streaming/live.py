@@ -1,4 +1,4 @@
-"""The main job on live broker topics."""
+"""The main job as it is deployed: on a catalog table, and on live broker topics."""
 
 from collections.abc import Callable, Mapping
 
@@ -6,36 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.schemas import WORD_COUNTS
-from wordtide.settings import JobSettings
+from wordtide.settings import Subscription
 from wordtide.sinks.catalog import CatalogBatchTable, create_database
 from wordtide.sources import kafka
 from wordtide.streaming.word_count import WordCountJob
 from wordtide.workspace import shared_folder
 
 
-def configured_job(spark: SparkSession, settings: JobSettings, folder: str | None = None) -> WordCountJob:
-    """The job that writes to the database and table of the settings, which are created if need be.
+def deployed_job(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    folder: str | None = None,
+    initial_positions: DataFrame | None = None,
+) -> WordCountJob:
+    """The job that writes to that database and table, which are created if need be.
 
     Its checkpoint and ledger lie in ``folder``, by default a fixed place in the shared folder, so the same
-    settings always resume the same job.
+    names always resume the same job.
     """
-    counts = CatalogBatchTable(spark, create_database(spark, settings.database), settings.table, WORD_COUNTS)
-    name = f"{settings.database}.{settings.table}".lower()
-    return WordCountJob(spark, folder or f"{shared_folder(spark)}/jobs/{name}", counts)
+    counts = CatalogBatchTable(spark, create_database(spark, database), table, WORD_COUNTS)
+    folder = folder or f"{shared_folder(spark)}/jobs/{database.lower()}.{table.lower()}"
+    return WordCountJob(spark, folder, counts, initial_positions=initial_positions)
 
 
 def start_live(
     job: WordCountJob,
-    settings: JobSettings,
+    subscription: Subscription,
     partitions: DataFrame | None = None,
     connect: Callable[[SparkSession, Mapping[str, str]], DataFrame] = kafka.open_stream,
 ) -> StreamingQuery:
     """Subscribe and run without end, from the saved positions or else from the latest offsets.
 
-    ``partitions`` lists the broker's partitions. It only matters when the checkpoint is lost, where it
-    lets the source seek to the ledger's positions instead of reading up to them.
+    ``partitions`` lists the broker's partitions. It only matters without a checkpoint, where it lets the
+    source seek to the saved positions instead of reading up to them.
     """
     job.recover()
     positions = job.start_positions.table if job.start_positions else None
-    options = kafka.stream_options(settings, kafka.starting_offsets(settings, positions, partitions))
-    return job.start(kafka.to_messages(connect(job.spark, options)), settings.interval_seconds)
+    options = kafka.stream_options(subscription, kafka.starting_offsets(subscription, positions, partitions))
+    return job.start(kafka.to_messages(connect(job.spark, options)), subscription.interval_seconds)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.ledger import offset_ranges
-from wordtide.schemas import LEDGER, LONG, MESSAGE_KEY, STRING, schema_of
-from wordtide.sinks.batch_table import BatchTable
+from wordtide.schemas import LONG, MESSAGE_KEY, STRING, schema_of
+from wordtide.sinks.ledger import Ledger
 from wordtide.sinks.versioned import UpsertTable
-from wordtide.streaming.base import StreamJob
+from wordtide.streaming.base import StreamJob, cached, with_batch_time
 
 READ_POSITIONS = schema_of(topic=STRING, partition_id=LONG, first_offset=LONG, next_offset=LONG, n_rows=LONG)
 
@@ -15,17 +15,19 @@ READ_POSITIONS = schema_of(topic=STRING, partition_id=LONG, first_offset=LONG, n
 class PositionCommits(StreamJob):
     """Appends each batch's ranges to ``ledger`` and upserts them into ``positions``, which never move back."""
 
+    columns = MESSAGE_KEY
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         merge = {"first_offset": F.min("first_offset"), "next_offset": F.max("next_offset"), "n_rows": F.sum("n_rows")}
-        self.ledger = BatchTable(spark, self.table_path("ledger"), LEDGER)
+        self.ledger = Ledger(spark, self.table_path("ledger"))
         self.positions = UpsertTable(spark, self.table_path("positions"), READ_POSITIONS, merge)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return source.select(*MESSAGE_KEY, F.current_timestamp().alias("batch_ts"))
+        return with_batch_time(source)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        ranges = offset_ranges(batch, by=["batch_ts"])
-        self.ledger.write(batch_id, ranges.withColumn("committed_at", F.current_timestamp()))
-        moved = ranges.withColumnsRenamed({"from_offset": "first_offset", "until_offset": "next_offset"})
-        self.positions.upsert(moved, batch_id)
+        with cached(offset_ranges(batch, by=["batch_ts"])) as ranges:
+            self.ledger.commit(batch_id, ranges)
+            moved = ranges.withColumnsRenamed({"from_offset": "first_offset", "until_offset": "next_offset"})
+            self.positions.upsert(moved, batch_id)

@@ -8,7 +8,7 @@ from wordtide.functions.text import word_total
 from wordtide.operators.counts import each_word
 from wordtide.schemas import LONG, PARTITION_KEY, STRING, TIMESTAMP, schema_of
 from wordtide.sinks.versioned import UpsertTable
-from wordtide.streaming.base import StreamJob
+from wordtide.streaming.base import StreamJob, cached
 
 ACTIVITY = schema_of(
     msg_key=STRING, slice=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, n_messages=LONG, n_words=LONG
@@ -24,6 +24,8 @@ class KeySessions(StreamJob):
     nothing is lost, a late row can still join two sessions, and the busiest key leaves one row per slice.
     """
 
+    columns = ("msg_key", "arrived_at", "payload")
+
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 5 * MINUTE):
         super().__init__(spark, folder)
         self._gap_seconds = gap_seconds
@@ -70,6 +72,8 @@ class LatestPerKeyCounts(StreamJob):
     is split again. A null payload deletes the key and is remembered, so a late older message cannot revive it.
     """
 
+    columns = tuple(CURRENT_MESSAGES.names)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         newest = {"msg_offset": F.max("msg_offset"), "payload": F.max_by("payload", "msg_offset")}
@@ -79,16 +83,17 @@ class LatestPerKeyCounts(StreamJob):
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return source.where(F.col("msg_key").isNotNull()).select(*CURRENT_MESSAGES.names)
+        return source.where(F.col("msg_key").isNotNull())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         held = self.current.read().withColumnsRenamed({"msg_offset": "held_offset", "payload": "held_payload"})
-        signed = (
+        replacements = (
             self.current.reduce(batch)
             .join(held, [*PARTITION_KEY, "msg_key"], "left")
             .where(F.col("held_offset").isNull() | (F.col("msg_offset") > F.col("held_offset")))
-            .select("topic", F.stack(F.lit(2), "payload", F.lit(1), "held_payload", F.lit(-1)).alias("payload", "total"))
         )
-        # The counts go first: they are derived from the messages that were current before this batch.
-        self.counts.upsert(each_word(signed, ["topic", "total"]), batch_id)
-        self.current.upsert(batch, batch_id)
+        signed = F.stack(F.lit(2), "payload", F.lit(1), "held_payload", F.lit(-1)).alias("payload", "total")
+        with cached(replacements):
+            # The counts go first: they are derived from the messages that were current before this batch.
+            self.counts.upsert(each_word(replacements.select("topic", signed), ["topic", "total"]), batch_id)
+            self.current.upsert(replacements, batch_id)

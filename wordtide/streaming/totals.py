@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import word_total
 from wordtide.operators.counts import count_words, each_word
 from wordtide.operators.lookup import Lookup
 from wordtide.operators.ranking import LIST_LENGTH, most_frequent
@@ -25,14 +24,13 @@ ORIGIN = ("arrived_at", *MESSAGE_KEY)
 class WordTotals(StreamJob):
     """Upserts every batch into ``totals``: each word's occurrences and when it was first and last seen."""
 
+    columns = ("arrived_at", "payload")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         merge = {"total": F.sum("total"), "first_seen": F.min("first_seen"), "last_seen": F.max("last_seen")}
         self.totals = UpsertTable(spark, self.table_path("totals"), WORD_TOTALS, merge)
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return source.select("arrived_at", "payload")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         seen = F.col("arrived_at")
         figures = [F.lit(1).alias("total"), seen.alias("first_seen"), seen.alias("last_seen")]
@@ -42,6 +40,8 @@ class WordTotals(StreamJob):
 class NewWords(StreamJob):
     """Keeps in ``new_words`` the words that ``known`` lacks, each with its total and its first message."""
 
+    columns = (*ORIGIN, "payload")
+
     def __init__(self, spark: SparkSession, folder: str, known: DataFrame):
         super().__init__(spark, folder)
         first = F.min(F.struct(*ORIGIN))
@@ -49,12 +49,13 @@ class NewWords(StreamJob):
         self.new_words = UpsertTable(spark, self.table_path("new_words"), NEW_WORDS, merge)
         self._known = Lookup(known.select("word").distinct(), ["word"])
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return source.select(*ORIGIN, "payload")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         occurrences = each_word(batch, [F.lit(1).alias("total"), *ORIGIN])
-        self.new_words.upsert(self._known.attach(occurrences, "anti"), batch_id)
+        if self._known.fits_broadcast:
+            unknown = self._known.attach(occurrences, "anti")
+        else:
+            unknown = self.new_words.reduce(occurrences).join(self._known.table, "word", "anti")
+        self.new_words.upsert(unknown, batch_id)
 
 
 class TopicLeaderboard(StreamJob):
@@ -64,6 +65,7 @@ class TopicLeaderboard(StreamJob):
     new list is found among these and the old list, without reading the rest of the vocabulary.
     """
 
+    columns = ("topic", "payload")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, k: int = LIST_LENGTH):
@@ -77,7 +79,8 @@ class TopicLeaderboard(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         contenders = most_frequent(batch, ["topic"], self._k).unionByName(self.leaders.read())
         current = contenders.groupBy("topic", "word").agg(F.max("total").alias("total"))
-        self.leaders.replace(most_frequent(current, ["topic"], self._k), batch_id)
+        # A replayed batch gives the same list, but must not be skipped: Spark saves state only as a batch is read.
+        self.leaders.replace(most_frequent(current, ["topic"], self._k))
 
 
 class HeavyWords(StreamJob):
@@ -88,6 +91,8 @@ class HeavyWords(StreamJob):
     too low by at most 1 / (k + 1) of all occurrences, which is set to an eighth of the share.
     """
 
+    columns = ("payload",)
+
     def __init__(self, spark: SparkSession, folder: str, share: float = 0.002):
         super().__init__(spark, folder)
         self.summary = SnapshotTable(spark, self.table_path("summary"), HEAVY_WORDS)
@@ -98,21 +103,18 @@ class HeavyWords(StreamJob):
         """Every word that has the share, and none with less than three quarters of it."""
         return self.summary.read().where(F.col("estimate") >= 0.75 * self._share * F.col("n_words"))
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return source.select("payload")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.summary.read()
-        sizes = batch.select(word_total(F.col("payload")).alias("n")).union(earlier.agg(F.max("n_words")))
         counters = (
             each_word(batch, [F.lit(1).alias("estimate")])
             .unionByName(earlier.drop("n_words"))
             .groupBy("word")
             .agg(F.sum("estimate").alias("estimate"))
-            .orderBy(F.desc("estimate"), "word")
-            .limit(self.n_counters + 1)
         )
+        # Every occurrence is either in the counters or was lowered away before, so the batch is not read again.
+        forgotten = earlier.agg(F.zeroifnull(F.max("n_words") - F.sum("estimate"))).scalar()
+        n_words = counters.agg(F.sum("estimate")).scalar() + forgotten
+        highest = counters.orderBy(F.desc("estimate"), "word").limit(self.n_counters + 1)
         kept = Window.partitionBy()
         floor = F.when(F.count("*").over(kept) > self.n_counters, F.min("estimate").over(kept)).otherwise(0)
-        lowered = {"estimate": F.col("estimate") - floor, "n_words": sizes.agg(F.sum("n")).scalar()}
-        self.summary.replace(counters.withColumns(lowered), batch_id)
+        self.summary.replace(highest.withColumns({"estimate": F.col("estimate") - floor, "n_words": n_words}), batch_id)

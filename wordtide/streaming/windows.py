@@ -15,7 +15,7 @@ from wordtide.operators.lookup import Lookup
 from wordtide.schemas import DOUBLE, LONG, MESSAGES, STRING, TIMESTAMP, schema_of
 from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.versioned import SnapshotTable, UpsertTable
-from wordtide.streaming.base import StreamJob
+from wordtide.streaming.base import StreamJob, cached
 
 UNTIMELY_MESSAGES = StructType([StructField("batch_id", LONG), *MESSAGES, StructField("timing", STRING)])
 ALERTS = schema_of(window_start=TIMESTAMP, word=STRING, total=LONG, ratio=DOUBLE)
@@ -43,6 +43,8 @@ class EventMinuteCounts(StreamJob):
     instead, with the ``timing`` 'undated', 'late' or 'early'.
     """
 
+    columns = tuple(MESSAGES.names)
+
     def __init__(self, spark: SparkSession, folder: str, tolerance_seconds: int = 10 * MINUTE):
         super().__init__(spark, folder)
         self.counts = WindowCounts(spark, self.table_path("counts"), "minute_ts", MINUTE)
@@ -57,12 +59,13 @@ class EventMinuteCounts(StreamJob):
             .when(sent < arrived - tolerance, "late")
             .when(sent > arrived + tolerance, "early")
         )
-        return source.select(*MESSAGES.names, timing.alias("timing"))
+        return source.withColumn("timing", timing)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         timely = F.col("timing").isNull()
-        self.untimely.write(batch_id, batch.where(~timely).hint("rebalance"))
-        self.counts.add(batch.where(timely), "ts", batch_id)
+        with cached(batch):
+            self.untimely.write(batch_id, batch.where(~timely).hint("rebalance"))
+            self.counts.add(batch.where(timely), "ts", batch_id)
 
 
 class SlidingCounts(StreamJob):
@@ -71,6 +74,8 @@ class SlidingCounts(StreamJob):
     A word is stored once, in a pane as long as the slide, however many windows share that pane.
     """
 
+    columns = ("arrived_at", "payload")
+
     def __init__(
         self, spark: SparkSession, folder: str, length_seconds: int = 10 * MINUTE, slide_seconds: int = 5 * MINUTE
     ):
@@ -87,9 +92,6 @@ class SlidingCounts(StreamJob):
         spread = self.panes.read().select(window, "word", "total")
         return spread.groupBy(*bounds, "word").agg(F.sum("total").alias("total"))
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return source.select("arrived_at", "payload")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.panes.add(batch, "arrived_at", batch_id)
 
@@ -101,6 +103,8 @@ class SpikeAlerts(StreamJob):
     word has one too. Each batch judges the span of windows that it touched anew, which may withdraw alerts.
     """
 
+    columns = ("arrived_at", "payload")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -118,16 +122,14 @@ class SpikeAlerts(StreamJob):
         self._min_total = min_total
         self._min_ratio = min_ratio
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return source.select("arrived_at", "payload")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         start = F.unix_seconds(bucket_start(F.col("arrived_at"), self.counts.seconds))
-        first, last = batch.agg(F.min(start), F.max(start)).first()
-        if first is None:
-            return
-        self.counts.add(batch, "arrived_at", batch_id)
-        touched = F.col("window_start").between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last)))
+        with cached(batch):
+            span = batch.agg(F.min(start), F.max(start)).first()
+            if None in tuple(span):
+                return
+            self.counts.add(batch, "arrived_at", batch_id)
+        touched = F.col("window_start").between(*(F.timestamp_seconds(F.lit(second)) for second in span))
         judged = self._spikes(self.counts.read().where(touched))
         self.alerts.replace(judged.unionByName(self.alerts.read().where(~touched)), batch_id)
 

@@ -1,20 +1,22 @@
 """The main job: count each batch's words, append the counts to a table, then save the read position."""
 
 import logging
+import reprlib
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.operators.counts import count_words
-from wordtide.operators.ledger import offset_ranges
+from wordtide.operators.history import add_up_batches
 from wordtide.operators.lookup import Lookup
-from wordtide.operators.positions import from_positions, ledger_positions, position_lookup
-from wordtide.schemas import LEDGER, MESSAGE_KEY, PARTITION_KEY, POSITIONS
+from wordtide.operators.positions import from_positions, ledger_positions, position_lookup, with_idle_ranges
+from wordtide.operators.tally import tallied_ranges, tallied_words, tally_batch
+from wordtide.schemas import MESSAGE_KEY, POSITIONS
 from wordtide.settings import MAX_FILES_PER_BATCH, PREVIEW_ROWS
 from wordtide.sinks.batch_table import BatchTable
+from wordtide.sinks.ledger import Ledger
 from wordtide.sinks.versioned import SnapshotTable
-from wordtide.sinks.writing import as_stored_counts, limit_files
-from wordtide.streaming.base import StreamJob, UnsafeStartError
+from wordtide.sinks.writing import as_stored_counts
+from wordtide.streaming.base import StreamJob, UnsafeStartError, cached, with_batch_time
 
 log = logging.getLogger(__name__)
 
@@ -30,33 +32,31 @@ class WordCountJob(StreamJob):
     again. ``trust_ledger`` starts it all the same, which is meant for taking over another job's tables.
     """
 
+    columns = (*MESSAGE_KEY, "payload")
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         counts: BatchTable,
-        ledger: BatchTable | None = None,
+        ledger: Ledger | None = None,
         *,
         initial_positions: DataFrame | None = None,
         trust_ledger: bool = False,
         max_files: int = MAX_FILES_PER_BATCH,
-        preview_rows: int = PREVIEW_ROWS,
     ):
         super().__init__(spark, folder)
         self.counts = counts
-        self.ledger = ledger or BatchTable(spark, self.table_path("ledger"), LEDGER)
+        self.ledger = ledger or Ledger(spark, self.table_path("ledger"))
+        self.first_batch_id = 0
         self.start_positions: Lookup | None = None
         self._initial_positions = initial_positions
         self._trust_ledger = trust_ledger
         self._max_files = max_files
-        self._preview_rows = preview_rows
-        self.first_batch_id = 0
 
     def totals(self) -> DataFrame:
         """The counts of all batches added up: ``total`` per word, or per topic and word."""
-        names = self.counts.schema.names
-        keys = [name for name in ("topic", "word") if name in names]
-        return self.counts.read().groupBy(*keys).agg(F.sum(names[-1]).alias("total"))
+        return add_up_batches(self.counts.read())
 
     def recover(self) -> None:
         """Settle the first batch id and the start positions.
@@ -74,14 +74,14 @@ class WordCountJob(StreamJob):
             self.start_positions = position_lookup(origin.read())
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        # In a stream this is the time at which the batch was cut, and a replay gets the same one.
-        return source.select(*MESSAGE_KEY, "payload", F.current_timestamp().alias("batch_ts"))
+        return with_batch_time(source)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.start_positions is not None:
             batch = from_positions(batch, self.start_positions)
-        self._write_counts(batch, self.first_batch_id + batch_id)
-        self._save_position(batch, self.first_batch_id + batch_id)
+        with cached(tally_batch(batch, by_topic="topic" in self.counts.schema.names)) as tally:
+            self._write_counts(tallied_words(tally), self.first_batch_id + batch_id)
+            self._save_position(tallied_ranges(tally), self.first_batch_id + batch_id)
 
     def _choose_origin(self) -> tuple[int, DataFrame | None]:
         last_counted, last_read = self.counts.last_batch_id(), self.ledger.last_batch_id()
@@ -97,30 +97,20 @@ class WordCountJob(StreamJob):
             return first_batch_id, None
         return first_batch_id, ledger_positions(self.ledger.read())
 
-    def _write_counts(self, batch: DataFrame, batch_id: int) -> None:
-        layout = self.counts.schema
-        size = Observation()
-        totals = count_words(batch, [name for name in layout.names if name in batch.columns])
-        totals = limit_files(totals, self._max_files).observe(
-            size, F.zeroifnull(F.sum("total")).alias("n_words"), F.count("*").alias("n_distinct_words")
-        )
-        self.counts.write(batch_id, as_stored_counts(totals, layout))
-        log.info("batch %d counted: %s", batch_id, size.get)
-        if self._preview_rows and size.get["n_words"]:
-            count = layout.names[-1]
-            written = self.counts.read_batch(batch_id).orderBy(F.desc(count), "word")
-            written.limit(self._preview_rows).show(self._preview_rows)
-
-    def _save_position(self, batch: DataFrame, batch_id: int) -> None:
-        ranges = offset_ranges(batch, by=["batch_ts"])
+    def _write_counts(self, totals: DataFrame, batch_id: int) -> None:
+        # The preview fills the cache with all cores, so the cap on files does not slow the counting.
+        preview = totals.orderBy(F.desc("total"), "word").take(PREVIEW_ROWS)
+        if not preview:
+            log.info("batch %d has no words", batch_id)
+            return
+        self.counts.write(batch_id, as_stored_counts(totals, self.counts.schema).coalesce(self._max_files))
+        print(f"batch {batch_id}", *(f"{row.total:>12} {reprlib.repr(row.word)}" for row in preview), sep="\n")
+
+    def _save_position(self, ranges: DataFrame, batch_id: int) -> None:
         if self.start_positions is not None and batch_id == 0:
-            # Partitions that stay idle get an empty range, so the ledger alone says where each one starts.
-            opening = self.start_positions.table.select(
-                *PARTITION_KEY,
-                F.col("next_offset").alias("from_offset"),
-                F.col("next_offset").alias("until_offset"),
-                F.current_timestamp().alias("batch_ts"),
-            )
-            idle = opening.join(ranges, list(PARTITION_KEY), "anti")
-            ranges = ranges.unionByName(idle, allowMissingColumns=True)
-        self.ledger.write(batch_id, ranges.withColumn("committed_at", F.current_timestamp()))
+            # From then on the ledger alone says where every partition goes on, also one that was idle.
+            ranges = with_idle_ranges(ranges, self.start_positions.table)
+        size = Observation()
+        figures = [F.zeroifnull(F.sum("n_rows")).alias("n_rows"), F.count("n_rows").alias("n_partitions")]
+        self.ledger.commit(batch_id, ranges.observe(size, *figures))
+        log.info("batch %d read %d rows of %d partitions", batch_id, size.get["n_rows"], size.get["n_partitions"])
