@@ -17,7 +17,8 @@ PARTITIONS = {
     ('тема/="\\', 3): 1 << 33,
     ("never read", 0): 63,
 }
-WORDS = ["the"] * 12 + ["", "a", "A", "b,", "null", "x\ty", "é", "e\u0301", "ΟΔΟΣ", "İ", "\uffee", "😀", "a\u00a0b", "\x00"]
+RARE_WORDS = ["", "a", "A", "b,", "null", "x\ty", "é", "e\u0301", "ΟΔΟΣ", "İ", "\uffee", "😀", "a\u00a0b", "\x00"]
+WORDS = ["the"] * 12 + RARE_WORDS
 BLANK_PAYLOADS = [None, "", " ", "    ", " a", "a  ", "  a  b  ", "a \n"]
 KEYS = [None, "", "k", "K", "relay", "relay", "relay"]
 TICK = timedelta(microseconds=1)
@@ -84,7 +85,8 @@ def _ledger(random: Random) -> list[Range]:
             start += random.choice([0] * 12 + [3, -4, -40])
             until = start + random.choice([0, 1, 5, 9, 20, 64, -2])
             cut = at(minutes=15 * step)
-            committed = random.choice([None, cut + timedelta(seconds=60), cut + timedelta(seconds=60) + TICK, at(hours=3)])
+            due = cut + timedelta(seconds=60)
+            committed = random.choice([None, due, due + TICK, at(hours=3)])
             rows.append(ledger_range(1015 + step, start, until, topic, partition, cut, committed))
             if random.random() < 0.1:
                 rows.append(rows[-1]._replace(until_offset=until + 2, batch_ts=cut + TICK))
@@ -125,7 +127,7 @@ def _polls(random: Random) -> list[tuple]:
 
 def _wire_records(random: Random) -> list[tuple]:
     # Deliberately corrupted text, made up for the test.
-    parts = [b"a", b" ", b"  ", b"\x00", b"\xff", b"\xc3", b"\xe2\x82", b"\xef\xbb\xbf", "\ufffd".encode(), "é".encode()]
+    parts = [b"a", b" ", b"  ", b"\x00", b"\xff", b"\xc3", b"\xe2\x82", *map(str.encode, "\ufeff\ufffdé")]
 
     def field() -> bytes | None:
         return None if random.random() < 0.15 else b"".join(random.choices(parts, k=random.randint(0, 5)))

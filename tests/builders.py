@@ -1,6 +1,5 @@
-"""Small rows, tables and streams for tests."""
+"""Small rows and tables for tests."""
 
-import os
 from collections import Counter, namedtuple
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -13,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wordtide.schemas import LEDGER, MESSAGES
-from wordtide.sources.files import stream_parquet
 from wordtide.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2024, 3, 4, 20, tzinfo=UTC)
@@ -75,22 +73,3 @@ def read_rows(data_dir: str, name: str) -> list:
 def data_files(folder: Path | str) -> dict[Path, int]:
     """The Parquet files below a folder, with their modification times."""
     return {path: path.stat().st_mtime_ns for path in Path(str(folder).removeprefix("file:")).rglob("*.parquet")}
-
-
-class Feed:
-    """A folder that streams as one batch per call of ``add``, in that order."""
-
-    def __init__(self, spark: SparkSession, folder: Path, schema: StructType = MESSAGES):
-        folder.mkdir()
-        self.folder = folder
-        self.stream = stream_parquet(spark, str(folder), schema, max_files=1)
-        self._schema = schema
-        self._n_files = 0
-
-    def add(self, *rows: Sequence) -> "Feed":
-        self._n_files += 1
-        hidden = self.folder / "_incoming"
-        pq.write_table(arrow_table(rows, self._schema), hidden)
-        os.utime(hidden, (START.timestamp() + self._n_files,) * 2)
-        hidden.rename(self.folder / f"{self._n_files}.parquet")
-        return self

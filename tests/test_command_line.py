@@ -7,8 +7,9 @@ import json
 
 import pytest
 
-from tests.builders import Feed, message, write_tables
+from tests.builders import message, write_tables
 from tests.compare import assert_rows
+from tests.streams import Feed
 from wordtide import cli
 from wordtide.streaming.dumps import DumpWordCount
 from wordtide.workspace import unique_name

@@ -10,8 +10,9 @@ import unicodedata
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.builders import START, Feed, frame, ledger_range, message
+from tests.builders import START, frame, ledger_range, message
 from tests.compare import assert_rows
+from tests.streams import Feed, crashing
 from wordtide.schemas import JOB_SETTINGS, LEDGER, MESSAGES, POSITIONS
 from wordtide.settings import JobSettings, SettingsError
 from wordtide.sources import kafka
@@ -121,3 +122,13 @@ def test_deployments_write_tables_of_their_own_and_report_each_outcome(spark, tm
     (feed.folder / "broken.parquet").write_text("no Parquet")
     statuses = {name: outcome.status for name, outcome in jobs.run(feed.stream).items()}
     assert statuses == {"one": "failed", "One": "failed", "none": "refused"}
+
+
+def test_deployments_that_crash_in_a_batch_count_it_once_after_a_restart(spark, tmp_path):
+    settings = frame(spark, [("one", BROKERS, "t", "db"), ("two", BROKERS, "t u", "db")], JOB_SETTINGS)
+    arguments = (spark, str(tmp_path / "jobs"), settings, unique_name("test"))
+    feed = Feed(spark, tmp_path / "feed").add(message(0, "a")).add(message(0, "a", topic="u"))
+    assert crashing(Deployments, batch_id=0)(*arguments).run(feed.stream)["one"].status == "failed"
+    restarted = Deployments(*arguments)
+    assert restarted.run(feed.stream)["one"].status == "ok"
+    assert_rows(restarted.totals(), [("one", "db", "a", 1), ("two", "db", "a", 2)])

@@ -4,9 +4,11 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import data_files, frame
 from tests.compare import assert_rows
+from tests.streams import crashing
 from wordtide.schemas import DUMP_LINES
 from wordtide.sources.dumps import good_messages, parse_lines
 from wordtide.sources.replay import land_lines
@@ -86,3 +88,17 @@ def test_a_scheduled_count_reads_every_wave_once_and_writes_nothing_without_new_
     assert data_files(folder) == files
     assert_rows(job.counts.totals(), [("t", "a", 12)])
     assert_rows(job.quarantine.read().select("reason"), [("not_object",)])
+
+
+@pytest.mark.parametrize(("job_type", "table"), [(DumpIngest, "messages"), (DumpWordCount, "counts")])
+def test_a_load_that_crashes_before_its_commit_doubles_nothing(spark, tmp_path, job_type, table):
+    landing, folder = tmp_path / "landing", str(tmp_path / "job")
+    landing.mkdir()
+    (landing / "first.jsonl").write_text(line(value="a"))
+    job_type(spark, folder).load(str(landing))
+    (landing / "second.jsonl").write_text(f"{line(value='b')}\ncut off")
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        crashing(job_type, batch_id=1)(spark, folder).load(str(landing))
+    job = job_type(spark, folder).load(str(landing))
+    assert_rows(getattr(job, table).read().select("batch_id"), [(0,), (1,)])
+    assert_rows(job.quarantine.read().select("batch_id", "raw_line"), [(1, "cut off")])

@@ -75,7 +75,8 @@ def test_time_buckets_are_utc_in_any_session_and_before_1970(strained_spark):
 def test_only_plain_integers_that_fit_are_parsed(spark):
     good = {"7": 7, "+007": 7, "-0": 0, "0" * 40 + "1": 1, "-2147483648": -(1 << 31)}
     bad = ["", "+", " 7", "7 ", "7\n", "7.0", "1e3", "0x7", "٣", "2147483648", None]
-    assert evaluate(spark, lambda c: numbers.parse_integer(c, "int"), [*good, *bad]) == [*good.values(), *[None] * len(bad)]
+    parsed = evaluate(spark, lambda value: numbers.parse_integer(value, "int"), [*good, *bad])
+    assert parsed == [*good.values(), *[None] * len(bad)]
 
 
 def test_a_count_beyond_32_bits_fails_even_without_ansi_mode(strained_spark):

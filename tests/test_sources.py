@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.builders import Feed, frame, message, read_rows
+from tests.builders import frame, message, read_rows
 from tests.compare import assert_rows, physical_plan, rows_of
+from tests.streams import Feed
 from wordtide import workspace
 from wordtide.plans import counts, offsets
 from wordtide.schemas import MESSAGES

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import START, Feed, at, data_files, frame, message, read_rows, word_counter
+from tests.builders import START, at, data_files, frame, message, read_rows, word_counter
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.streams import Feed, crashing, run_until_caught_up
 from wordtide.plans import jobs, streams
 from wordtide.schemas import STORED_COUNTS
 from wordtide.sinks import versioned
@@ -37,19 +38,14 @@ RESULTS = {
 
 def _survive_a_crash(job_type, spark, data_dir, folder):
     history = [read_table(spark, data_dir, "stored_counts")] if job_type in (NewWords, SpikeAlerts) else []
-
-    class Crashing(job_type):
-        def process(self, batch, batch_id):
-            super().process(batch, batch_id)
-            if batch_id == 1:
-                raise OSError("power cut")
-
     rows = read_rows(data_dir, "topic_messages")
     feed = Feed(spark, folder / "feed").add(*rows[:900]).add(*rows[900:1000]).add().add(*rows[1000:])
     with pytest.raises(StreamingQueryException, match="power cut"):
-        Crashing(spark, str(folder / "job"), *history).drain(feed.stream)
+        crashing(job_type, batch_id=1)(spark, str(folder / "job"), *history).drain(feed.stream)
     result_of, statement = RESULTS[job_type]
-    restarted = job_type(spark, str(folder / "job"), *history).drain(feed.stream)
+    restarted = job_type(spark, str(folder / "job"), *history)
+    n_fetched = sum(progress.numInputRows for progress in run_until_caught_up(restarted, feed.stream))
+    assert n_fetched <= len(rows[900:]), "a batch was fetched from the source more than once"
     assert_matches_sql(result_of(restarted), statement, data_dir)
 
 
@@ -143,14 +139,17 @@ def test_the_archive_doubles_nothing_after_a_crash_between_files_and_index(spark
     assert_rows(job.messages().drop("arrival_date"), rows)
 
 
-def test_a_heavy_word_that_starts_late_is_found_with_a_summary_of_fixed_size(spark, feed, folder):
+def test_a_heavy_word_that_starts_late_is_found_after_a_crash_with_a_summary_of_fixed_size(spark, feed, folder):
     payloads = [
         " ".join(f"w{batch}x{number}" for number in range(300)) + " late" * n_late + " steady" * 70
         for batch, n_late in enumerate([1, 1, 150])
     ]
     for offset, payload in enumerate(payloads):
         feed.add(message(offset, payload))
-    job = HeavyWords(spark, folder, share=0.1).drain(feed.stream)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        crashing(HeavyWords, batch_id=0)(spark, folder, share=0.1).drain(feed.stream)
+    job = HeavyWords(spark, folder, share=0.1)
+    assert [progress.numInputRows for progress in run_until_caught_up(job, feed.stream)] == [1, 1]
     truth = word_counter(payloads)
     reported = rows_of(job.heavy_words())
     assert [(word, n_words) for word, _, n_words in reported] == [("late", truth.total()), ("steady", truth.total())]

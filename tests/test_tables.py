@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, data_files, frame
 from tests.compare import assert_rows, rows_of
+from wordtide.folder import Folder
 from wordtide.schemas import LONG, STORED_COUNTS, STRING, WORD_COUNTS, schema_of
 from wordtide.sinks import daily_counts, versioned
 from wordtide.sinks.batch_table import BatchTable
-from wordtide.sinks.catalog import CatalogBatchTable, create_database, create_plain_counts_table, insert_counts
+from wordtide.sinks.catalog import CatalogBatchTable, create_database
+from wordtide.sinks.counts import PlainCountsTable
 from wordtide.sinks.daily_counts import DailyCounts
-from wordtide.folder import Folder
 from wordtide.sinks.versioned import SnapshotTable, UpsertTable, publish
 from wordtide.workspace import unique_name
 
@@ -53,7 +54,7 @@ def test_a_replayed_batch_replaces_only_itself(spark, batch_table):
     batch_table.write(4, counts(spark, a=5))
     batch_table.write(3, counts(spark, a=2))
     assert_rows(batch_table.read(), [(1, "old", 1), (2, "old", 2), (3, "a", 2), (4, "a", 5)])
-    assert_rows(batch_table.read_batch(3), [(3, "a", 2)])
+    assert batch_table.has_written(3) and not batch_table.has_written(5)
     assert batch_table.last_batch_id() == 4
 
 
@@ -72,7 +73,7 @@ def test_a_catalog_table_is_reopened_and_takes_over_existing_files(spark, databa
 
 
 def test_a_catalog_table_of_another_layout_is_refused(spark, database):
-    create_plain_counts_table(spark, database, "plain")
+    PlainCountsTable(spark, database, "plain")
     with pytest.raises(ValueError, match="partitioned by batch_id"):
         CatalogBatchTable(spark, database, "plain", WORD_COUNTS)
 
@@ -83,19 +84,19 @@ def test_counts_are_inserted_by_position_into_at_most_ten_files(spark, database,
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.sql(f"CREATE TABLE {database}.other_names (term STRING, n INT) USING parquet")
     words = session.range(500).groupBy(F.col("id").cast("string").alias("word")).agg(F.count("*").alias("total"))
-    insert_counts(words, f"{database}.other_names")
+    PlainCountsTable(session, database, "other_names").append(words)
     assert_rows(session.table(f"{database}.other_names"), [(str(number), 1) for number in range(500)])
     assert len(data_files(tmp_path)) == 10
 
 
 def test_an_overflowing_insert_leaves_the_table_unchanged(strained_spark, database, tmp_path):
-    table = create_plain_counts_table(strained_spark, database, "plain")
-    insert_counts(totals(strained_spark, a=1), table)
+    table = PlainCountsTable(strained_spark, database, "plain")
+    table.append(totals(strained_spark, a=1))
     files = data_files(tmp_path)
     with pytest.raises(PySparkException, match="does not fit 32 bits"):
-        insert_counts(totals(strained_spark, b=1, c=1 << 31), table)
+        table.append(totals(strained_spark, b=1, c=1 << 31))
     assert data_files(tmp_path) == files
-    assert_rows(strained_spark.table(table), [("a", 1)])
+    assert_rows(table.read(), [("a", 1)])
 
 
 def test_publishing_replaces_the_report_unless_it_fails(spark, tmp_path):

@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import START, Feed, data_files, frame, ledger_range, message
+from tests.builders import START, data_files, frame, ledger_range, message
 from tests.compare import assert_rows
+from tests.streams import Feed, crashing, run_until_caught_up
 from wordtide.schemas import LEDGER, POSITIONS, STORED_COUNTS, WORD_COUNTS
 from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.catalog import CatalogBatchTable, create_database
+from wordtide.sinks.counts import PlainCountsTable
 from wordtide.sinks.ledger import Ledger
 from wordtide.streaming import word_count
 from wordtide.streaming.base import UnsafeStartError
@@ -67,11 +69,20 @@ def test_a_batch_writes_at_most_ten_files_and_prints_its_ten_top_counts(spark, t
     assert (header, shown[0], len(shown)) == ("batch 0", "501 'w499'", 10)
 
 
-def test_a_batch_is_fetched_from_its_source_only_once(feed, new_job):
-    query = new_job().start(feed.add(*(message(offset, "a b") for offset in range(5))).stream, interval_seconds=1)
-    query.processAllAvailable()
-    query.stop()
-    assert sum(progress.numInputRows for progress in query.recentProgress) == 5
+def test_a_batch_is_fetched_only_once_and_reports_its_size(feed, new_job):
+    (progress,) = run_until_caught_up(new_job(), feed.add(message(0, "a b"), message(1, None), message(2, " ")).stream)
+    assert progress.numInputRows == 3
+    assert progress.observedMetrics["batch"].asDict() == {"n_messages": 3, "n_payloads": 2}
+
+
+def test_an_existing_two_column_table_is_appended_to_and_a_saved_batch_is_not_repeated(spark, feed, tmp_path):
+    database = create_database(spark, unique_name("test"), str(tmp_path / "database"))
+    spark.sql(f"CREATE TABLE {database}.old USING orc AS SELECT 'a' AS term, 5 AS n")
+    arguments = (spark, str(tmp_path / "state"), PlainCountsTable(spark, database, "old"))
+    feed.add(message(0, "a")).add(message(1, "a b")).add(message(2, "b"))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        crashing(WordCountJob, batch_id=1)(*arguments).drain(feed.stream)
+    assert_rows(WordCountJob(*arguments).drain(feed.stream).totals(), [("a", 7), ("b", 2)])
 
 
 def test_an_overflowing_count_fails_the_batch_and_saves_no_position(feed, new_job, monkeypatch):

@@ -70,7 +70,9 @@ def _run(options: argparse.Namespace) -> None:
     spark = _subscribed_session(options, settings)
     store = _optional_table(spark, options.store, POSITION_STORE)
     saved = None if store is None else load_positions(store)
-    job = deployed_job(spark, settings.database, settings.table, options.state_dir, initial_positions=saved)
+    job = deployed_job(
+        spark, settings.database, settings.table, options.state_dir, initial_positions=saved, plain=options.plain
+    )
     if options.view:
         job.counts.create_view(options.view, ["word", "count"])
     if options.log_dir:
@@ -169,7 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "count the words of broker topics into a table")
     _add_source_options(run)
     _add_table_options(run)
-    run.add_argument("--view", help="also offer the table under this name with just the columns word and count")
+    shape = run.add_mutually_exclusive_group()
+    shape.add_argument("--view", help="also offer the table under this name with just the columns word and count")
+    shape.add_argument("--plain", action="store_true", help="append to a two-column table; a crash may double a batch")
     run.add_argument("--store", help="Parquet export of a key/value store with the positions for a first start")
     run.add_argument("--polls", help="Parquet table of broker polls, to seek to saved positions without a checkpoint")
 

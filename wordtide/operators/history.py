@@ -11,12 +11,6 @@ from wordtide.workspace import materialize
 CONTENT = ("word", "word_count")
 
 
-def add_up_batches(stored: DataFrame) -> DataFrame:
-    """The ``total`` of each word, or of each topic and word, in a counts table of any layout."""
-    keys = [name for name in ("topic", "word") if name in stored.columns]
-    return stored.groupBy(*keys).agg(F.sum(stored.columns[-1]).alias("total"))
-
-
 def word_totals(stored: DataFrame) -> DataFrame:
     """Each word's total, the number of batches that hold it, and the first and last of their times."""
     return stored.groupBy("word").agg(

@@ -8,7 +8,7 @@ from wordtide.operators.coverage import replay_ranges
 from wordtide.operators.lookup import Lookup
 from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.catalog import CatalogBatchTable
-from wordtide.sinks.writing import as_stored_counts
+from wordtide.sinks.counts import as_stored_counts
 
 
 def recount(messages: DataFrame, ledger: DataFrame) -> DataFrame:

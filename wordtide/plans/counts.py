@@ -18,7 +18,8 @@ from wordtide.plans.sql import (
     with_words_sql,
     words_sql,
 )
-from wordtide.sinks.catalog import create_database, create_plain_counts_table, insert_counts
+from wordtide.sinks.catalog import create_database
+from wordtide.sinks.counts import PlainCountsTable
 from wordtide.sinks.versioned import publish
 from wordtide.sources.tables import read_spread, read_table
 from wordtide.workspace import new_folder, unique_name
@@ -30,9 +31,9 @@ CORPUS_WORD_COUNT_SQL = f"""
 def corpus_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of the documents into a new two-column table, and return that table."""
     database = create_database(spark, unique_name("corpus"), new_folder(spark, "corpus"))
-    table = create_plain_counts_table(spark, database, "word_counts")
-    insert_counts(count_words(read_spread(spark, data_dir, "documents"), text="text"), table)
-    return spark.table(table)
+    table = PlainCountsTable(spark, database, "word_counts")
+    table.append(count_words(read_spread(spark, data_dir, "documents"), text="text"))
+    return table.read()
 
 
 MESSAGE_WORDS_SQL = f"""

@@ -51,7 +51,8 @@ WIRE_RECORDS = schema_of(
 
 DUMP_LINES = schema_of(line_id=LONG, file_name=STRING, raw_line=STRING)
 
-# The three layouts of a per-batch counts table.
+# The layouts of a per-batch counts table.
+PLAIN_COUNTS = schema_of(word=STRING, count=INT)
 WORD_COUNTS = schema_of(batch_id=LONG, word=STRING, count=INT)
 TOPIC_WORD_COUNTS = schema_of(batch_id=LONG, topic=STRING, word=STRING, count=INT)
 STORED_COUNTS = schema_of(batch_id=LONG, batch_ts=TIMESTAMP, word=STRING, word_count=INT)

@@ -14,7 +14,6 @@ PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # No result depends on these, so the library also runs in a session that was built elsewhere.
 DEFAULT_SETTINGS = {
     **PARQUET_SETTINGS,
-    "spark.app.name": "wordtide",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -25,10 +24,10 @@ _settings_locks: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Leave ``master`` out under spark-submit, which supplies it."""
+    """Get or create a session. Leave ``master`` out under spark-submit, which supplies it and the name."""
     conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     if master:
-        conf.setMaster(master)
+        conf.setMaster(master).setAppName("wordtide")
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 

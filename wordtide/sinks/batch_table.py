@@ -12,6 +12,9 @@ from wordtide.workspace import unique_name
 class BatchTable:
     """An append-only table whose schema includes ``batch_id``. A replayed batch replaces its earlier rows."""
 
+    # The id is also stored inside the files, so that a folder can hold many batches.
+    partition_column = "batch"
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.folder = Folder(spark, path).create()
@@ -21,20 +24,21 @@ class BatchTable:
         """The rows of all batches."""
         return self.spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that ``write`` stored for one batch, found without listing the other batches."""
-        return (self.folder / f"batch={batch_id}").read(self.schema)
+    def has_written(self, batch_id: int) -> bool:
+        """Whether ``write`` has stored rows of that batch, found without listing the other batches."""
+        return (self.folder / f"{self.partition_column}={batch_id}").exists()
 
     def last_batch_id(self) -> int | None:
         """The highest batch id in the table, or None if it has no rows."""
-        if not self.folder.glob("batch*=*"):
+        if not self.folder.glob(f"{self.partition_column}=*"):
             return None
         return self.read().agg(F.max("batch_id")).first()[0]
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store one batch. A batch without rows leaves no file."""
-        stamped = self._stamped(batch_id, rows).withColumn("batch", F.col("batch_id"))
-        replace_partitions(stamped, self.folder.path, "batch")
+        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*self.schema.names)
+        filed = stamped.withColumn(self.partition_column, F.col("batch_id"))
+        replace_partitions(filed, self.folder.path, self.partition_column)
 
     def add_batches(self, rows: DataFrame) -> None:
         """Add any number of new batches at once. They share one folder, which appears whole or not at all."""
@@ -44,7 +48,4 @@ class BatchTable:
         if self.spark.read.schema(self.schema).parquet(f"{incoming.path}/*.parquet").isEmpty():
             incoming.discard()
         else:
-            incoming.rename(self.folder / f"batch={name}")
-
-    def _stamped(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*self.schema.names)
+            incoming.rename(self.folder / f"{self.partition_column}={name}")

@@ -1,43 +1,30 @@
-"""Counts tables in a named database of the session's catalog, such as a Hive metastore."""
+"""Tables in a named database of the session's catalog, such as a Hive metastore."""
 
 from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.folder import Folder
-from wordtide.functions.numbers import checked_int32
-from wordtide.settings import MAX_FILES_PER_BATCH
 from wordtide.sinks.batch_table import BatchTable
-from wordtide.sinks.writing import limit_files, replace_partitions
+from wordtide.sinks.writing import replace_partitions
 from wordtide.workspace import materialize
 
 PARTITIONS_PER_STATEMENT = 1000
 
 
-def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
-    """Create the database unless it exists, by default in the catalog's warehouse. Returns its name."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {_location_clause(spark, location)}")
-    return name
+def quoted(*parts: str) -> str:
+    """A name as SQL spells it, whatever characters its parts hold."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def create_plain_counts_table(spark: SparkSession, database: str, table: str) -> str:
-    """Create a table of just ``word`` and ``count`` unless it exists. Returns its qualified name."""
-    name = _identifier(database, table)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (word STRING NOT NULL, count INT NOT NULL) USING parquet")
+def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
+    """Create the database unless it exists, by default in the catalog's warehouse. Returns its name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {_location_clause(spark, location)}")
     return name
 
 
-def insert_counts(totals: DataFrame, table: str, max_files: int = MAX_FILES_PER_BATCH) -> None:
-    """Append ``word`` and ``total`` by position to a two-column table, whatever its columns are called.
-
-    A total beyond 32 bits fails the insert and leaves the table as it was.
-    """
-    limit_files(totals.select("word", checked_int32(F.col("total"))), max_files).write.insertInto(table)
-
-
 class CatalogBatchTable(BatchTable):
     """A batch table that SQL users can query: Parquet, with one catalog partition per ``batch_id``.
 
@@ -45,15 +32,17 @@ class CatalogBatchTable(BatchTable):
     taken over, so a job can also restart with a catalog that forgets its tables.
     """
 
+    partition_column = "batch_id"
+
     def __init__(
         self, spark: SparkSession, database: str, table: str, schema: StructType, location: str | None = None
     ):
         self.database = database
-        self.name = _identifier(database, table)
+        self.name = quoted(database, table)
         if spark.catalog.tableExists(self.name):
             path = self._checked_location(spark, schema)
         else:
-            database_folder = unquote(spark.catalog.getDatabase(_identifier(database)).locationUri)
+            database_folder = unquote(spark.catalog.getDatabase(quoted(database)).locationUri)
             path = location or f"{database_folder}/{table.lower()}"
             self._create(spark, schema, path, external=location is not None)
         super().__init__(spark, path, schema)
@@ -62,16 +51,13 @@ class CatalogBatchTable(BatchTable):
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).select(*self.schema.names)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._stamped(batch_id, self._partition(batch_id).read(self.schema))
-
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        replace_partitions(self._stamped(batch_id, rows), self.folder.path, "batch_id")
+        super().write(batch_id, rows)
         self.register(batch_id)
 
     def register(self, batch_id: int) -> None:
         """Tell the catalog about a batch's folder, if the batch wrote one."""
-        if self._partition(batch_id).exists():
+        if self.has_written(batch_id):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (batch_id = {batch_id})")
 
     def add_batches(self, rows: DataFrame) -> None:
@@ -93,12 +79,9 @@ class CatalogBatchTable(BatchTable):
 
     def create_view(self, name: str, columns: Sequence[str]) -> None:
         """Offer some columns under another name in the same database, for readers that know nothing of batches."""
-        view, selected = _identifier(self.database, name), ", ".join(map(_identifier, columns))
+        view, selected = quoted(self.database, name), ", ".join(map(quoted, columns))
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {selected} FROM {self.name}")
 
-    def _partition(self, batch_id: int) -> Folder:
-        return self.folder / f"batch_id={batch_id}"
-
     def _create(self, spark: SparkSession, schema: StructType, path: str, external: bool) -> None:
         taking_over = Folder(spark, path).exists()
         location = _location_clause(spark, path if external or taking_over else None)
@@ -117,10 +100,6 @@ class CatalogBatchTable(BatchTable):
         return details["Location"]
 
 
-def _identifier(*parts: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
 def _location_clause(spark: SparkSession, path: str | None) -> str:
     if path is None:
         return ""

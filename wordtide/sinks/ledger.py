@@ -15,4 +15,4 @@ class Ledger(BatchTable):
 
     def commit(self, batch_id: int, ranges: DataFrame) -> None:
         """Save a batch's ranges. They are one row per partition and share a file, so all appear at once."""
-        self.write(batch_id, ranges.withColumn("committed_at", F.current_timestamp()).coalesce(1))
+        self.write(batch_id, ranges.withColumn("committed_at", F.current_timestamp()).repartition(1))

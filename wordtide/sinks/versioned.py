@@ -16,7 +16,7 @@ from wordtide.workspace import unique_name
 
 NO_VERSION = -1
 # Up to this size, a version of an upsert table is rewritten together with the next batch.
-ALWAYS_REWRITE_BYTES = 64 << 20
+ALWAYS_REWRITE_BYTES = 8 << 20
 
 
 class _Version(NamedTuple):

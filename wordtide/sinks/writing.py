@@ -1,15 +1,6 @@
 """How rows are laid out in files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from wordtide.functions.numbers import checked_int32
-
-
-def as_stored_counts(totals: DataFrame, layout: StructType) -> DataFrame:
-    """Turn ``total`` into the 32-bit count that is the last column of every counts table."""
-    return totals.withColumn(layout.names[-1], checked_int32(F.col("total"))).drop("total")
 
 
 def limit_files(rows: DataFrame, max_files: int) -> DataFrame:

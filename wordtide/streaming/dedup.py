@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import has_words
 from wordtide.operators.counts import count_words
 from wordtide.schemas import MESSAGE_KEY, PARTITION_KEY
-from wordtide.sinks.counts_table import TopicCountsTable
+from wordtide.sinks.counts import TopicCountsTable
 from wordtide.streaming.base import StreamJob
 
 

@@ -16,8 +16,9 @@ from wordtide.operators.tally import tallied_ranges, tallied_words, tally_batch
 from wordtide.schemas import MESSAGE_KEY, STRING, WORD_COUNTS
 from wordtide.settings import MAX_FILES_PER_BATCH, JobSettings, SettingsError
 from wordtide.sinks.catalog import CatalogBatchTable, create_database
+from wordtide.sinks.counts import as_stored_counts
 from wordtide.sinks.ledger import Ledger
-from wordtide.sinks.writing import as_stored_counts, replace_partitions
+from wordtide.sinks.writing import replace_partitions
 from wordtide.streaming.base import StreamJob, cached, with_batch_time
 
 log = logging.getLogger(__name__)

@@ -14,7 +14,7 @@ from wordtide.operators.counts import count_words
 from wordtide.operators.lookup import Lookup
 from wordtide.schemas import LONG, PARTITION_KEY, STRING, schema_of
 from wordtide.sinks.batch_table import BatchTable
-from wordtide.sinks.counts_table import TopicCountsTable
+from wordtide.sinks.counts import TopicCountsTable
 from wordtide.sources import dumps
 from wordtide.sources.files import stream_lines
 from wordtide.streaming.base import StreamJob, cached

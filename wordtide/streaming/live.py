@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordtide.schemas import WORD_COUNTS
 from wordtide.settings import Subscription
 from wordtide.sinks.catalog import CatalogBatchTable, create_database
+from wordtide.sinks.counts import PlainCountsTable
 from wordtide.sources import kafka
 from wordtide.streaming.word_count import WordCountJob
 from wordtide.workspace import shared_folder
@@ -18,14 +19,21 @@ def deployed_job(
     database: str,
     table: str,
     folder: str | None = None,
+    *,
     initial_positions: DataFrame | None = None,
+    plain: bool = False,
 ) -> WordCountJob:
     """The job that writes to that database and table, which are created if need be.
 
     Its checkpoint and ledger lie in ``folder``, by default a fixed place in the shared folder, so the same
-    names always resume the same job.
+    names always resume the same job. A ``plain`` table has no batch ids, so a crash between a batch's counts
+    and its position appends that batch twice.
     """
-    counts = CatalogBatchTable(spark, create_database(spark, database), table, WORD_COUNTS)
+    create_database(spark, database)
+    if plain:
+        counts = PlainCountsTable(spark, database, table)
+    else:
+        counts = CatalogBatchTable(spark, database, table, WORD_COUNTS)
     folder = folder or f"{shared_folder(spark)}/jobs/{database.lower()}.{table.lower()}"
     return WordCountJob(spark, folder, counts, initial_positions=initial_positions)
 

@@ -3,19 +3,17 @@
 import logging
 import reprlib
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.operators.history import add_up_batches
 from wordtide.operators.lookup import Lookup
 from wordtide.operators.positions import from_positions, ledger_positions, position_lookup, with_idle_ranges
 from wordtide.operators.tally import tallied_ranges, tallied_words, tally_batch
 from wordtide.schemas import MESSAGE_KEY, POSITIONS
 from wordtide.settings import MAX_FILES_PER_BATCH, PREVIEW_ROWS
-from wordtide.sinks.batch_table import BatchTable
+from wordtide.sinks.counts import CountsTable, add_up_batches, as_stored_counts
 from wordtide.sinks.ledger import Ledger
 from wordtide.sinks.versioned import SnapshotTable
-from wordtide.sinks.writing import as_stored_counts
 from wordtide.streaming.base import StreamJob, UnsafeStartError, cached, with_batch_time
 
 log = logging.getLogger(__name__)
@@ -30,6 +28,8 @@ class WordCountJob(StreamJob):
 
     Without a checkpoint it refuses a table with batches newer than the ledger, whose messages it might count
     again. ``trust_ledger`` starts it all the same, which is meant for taking over another job's tables.
+
+    Spark's progress reports carry each batch's messages and payloads as the observed metric 'batch'.
     """
 
     columns = (*MESSAGE_KEY, "payload")
@@ -38,7 +38,7 @@ class WordCountJob(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        counts: BatchTable,
+        counts: CountsTable,
         ledger: Ledger | None = None,
         *,
         initial_positions: DataFrame | None = None,
@@ -56,7 +56,7 @@ class WordCountJob(StreamJob):
 
     def totals(self) -> DataFrame:
         """The counts of all batches added up: ``total`` per word, or per topic and word."""
-        return add_up_batches(self.counts.read())
+        return add_up_batches(self.counts)
 
     def recover(self) -> None:
         """Settle the first batch id and the start positions.
@@ -74,22 +74,24 @@ class WordCountJob(StreamJob):
             self.start_positions = position_lookup(origin.read())
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return with_batch_time(source)
+        sizes = [F.count("*").alias("n_messages"), F.count("payload").alias("n_payloads")]
+        return with_batch_time(source).observe("batch", *sizes)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        stored_id = self.first_batch_id + batch_id
+        if self.ledger.has_written(stored_id):
+            return
         if self.start_positions is not None:
             batch = from_positions(batch, self.start_positions)
         with cached(tally_batch(batch, by_topic="topic" in self.counts.schema.names)) as tally:
-            self._write_counts(tallied_words(tally), self.first_batch_id + batch_id)
-            self._save_position(tallied_ranges(tally), self.first_batch_id + batch_id)
+            self._write_counts(tallied_words(tally), stored_id)
+            self._save_position(tallied_ranges(tally), stored_id)
 
     def _choose_origin(self) -> tuple[int, DataFrame | None]:
         last_counted, last_read = self.counts.last_batch_id(), self.ledger.last_batch_id()
         unaccounted = last_counted is not None and (last_read is None or last_counted > last_read)
         if unaccounted and not self._trust_ledger:
-            raise UnsafeStartError(
-                f"{self.counts.folder.path} holds batch {last_counted}, but no saved position accounts for it"
-            )
+            raise UnsafeStartError(f"the table holds batch {last_counted}, but no saved position accounts for it")
         first_batch_id = 1 + max(last for last in (-1, last_counted, last_read) if last is not None)
         if last_read is None and self._initial_positions is not None:
             return first_batch_id, self._initial_positions
@@ -104,13 +106,12 @@ class WordCountJob(StreamJob):
             log.info("batch %d has no words", batch_id)
             return
         self.counts.write(batch_id, as_stored_counts(totals, self.counts.schema).coalesce(self._max_files))
-        print(f"batch {batch_id}", *(f"{row.total:>12} {reprlib.repr(row.word)}" for row in preview), sep="\n")
+        lines = [f"{row.total:>12} {reprlib.repr(row.word)}" for row in preview]
+        print(f"batch {batch_id}", *lines, sep="\n", flush=True)
 
     def _save_position(self, ranges: DataFrame, batch_id: int) -> None:
         if self.start_positions is not None and batch_id == 0:
             # From then on the ledger alone says where every partition goes on, also one that was idle.
             ranges = with_idle_ranges(ranges, self.start_positions.table)
-        size = Observation()
-        figures = [F.zeroifnull(F.sum("n_rows")).alias("n_rows"), F.count("n_rows").alias("n_partitions")]
-        self.ledger.commit(batch_id, ranges.observe(size, *figures))
-        log.info("batch %d read %d rows of %d partitions", batch_id, size.get["n_rows"], size.get["n_partitions"])
+        self.ledger.commit(batch_id, ranges)
+        log.info("saved the position after batch %d", batch_id)
