@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import data_files, frame
 from tests.compare import assert_rows, physical_plan, rows_of
 from wordtide.operators import components, lookup
 from wordtide.operators.chunked_window import ChunkedWindow
@@ -34,6 +34,17 @@ def test_lookup_measures_long_strings(spark):
     assert not Lookup(frame(session, [("x" * 20000,)], "key string"), ["key"]).fits_broadcast
 
 
+def test_a_lookup_removes_its_own_copy_but_never_a_stored_table(spark, tmp_path):
+    frame(spark, [("x",)], "key string").write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    with Lookup(table, ["key"]) as copied, Lookup(table, ["key"], stored=True) as stored:
+        assert copied.fits_broadcast and stored.fits_broadcast
+        copy = copied.table.inputFiles()[0].rpartition("/")[0]
+        assert data_files(copy)
+    assert not data_files(copy)
+    assert_rows(table, [("x",)])
+
+
 def test_chunked_window_carries_values_over_chunk_borders(spark):
     random = Random(1)
     groups = {key: sorted(random.sample(range(-200, 200), size)) for key, size in [("hot", 150), ("b", 4), ("c", 1)]}

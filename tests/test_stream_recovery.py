@@ -99,6 +99,13 @@ def test_late_rows_withdraw_an_alert_and_leave_other_windows_alone(spark, feed,
     assert_rows(job.alerts.read(), [(at(hours=1), "flood", 10, 10.0)])
 
 
+def test_the_known_words_stay_those_of_the_first_start(spark, feed, folder):
+    NewWords(spark, folder, frame(spark, [("old",)], "word string")).drain(feed.add(message(0, "old new")).stream)
+    grown = frame(spark, [("old",), ("new",)], "word string")
+    job = NewWords(spark, folder, grown).drain(feed.add(message(1, "new")).stream)
+    assert_rows(job.new_words.read().select("word", "total", "msg_offset"), [("new", 2, 0)])
+
+
 def test_counts_follow_each_keys_current_message_after_every_batch(spark, feed, folder):
     job = LatestPerKeyCounts(spark, folder)
     steps = [

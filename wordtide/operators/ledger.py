@@ -28,6 +28,15 @@ def offset_ranges(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def partition_spans(ledger: DataFrame) -> DataFrame:
+    """For each partition, the shortest range that holds all offsets that the ledger covers."""
+    return (
+        ledger.where(F.col("from_offset") < F.col("until_offset"))
+        .groupBy(*PARTITION_KEY)
+        .agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"))
+    )
+
+
 def summarize_batches(ledger: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """How many partitions and offsets each batch read, how long it took, and whether that was too long."""
     by_partition = ledger.groupBy("batch_id", *PARTITION_KEY).agg(

@@ -1,12 +1,14 @@
 """Join many rows to a table with one row per key, however large the table is and however hot a key."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from wordtide.workspace import materialize
+from wordtide.folder import Folder
+from wordtide.workspace import new_folder
 
 BROADCAST_LIMIT_SETTING = "spark.wordtide.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -15,19 +17,34 @@ N_HOT_KEYS = 4096
 
 
 class Lookup:
-    """A table of numbers and strings with one row per key, computed once and measured while it is written.
+    """A table of numbers and strings with one row per key, whose size has been measured.
 
     If it is small enough it is broadcast. Otherwise only its rows for the most frequent keys are, and the
     other keys meet in a shuffle that none of them can overload.
+
+    Unless it is ``stored`` already, the table is computed once into the shared folder. Used in a ``with``
+    block, the lookup removes that copy at the end.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        size = Observation()
+    def __init__(self, table: DataFrame, keys: Sequence[str], stored: bool = False):
+        spark = table.sparkSession
+        size = F.zeroifnull(F.sum(_row_bytes(table.schema))).alias("n_bytes")
         self.keys = list(keys)
-        self.table = materialize(table.observe(size, F.sum(_row_bytes(table.schema)).alias("n_bytes")))
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        self.n_bytes = size.get["n_bytes"] or 0
-        self.fits_broadcast = self.n_bytes <= limit
+        self._copy = None if stored else Folder(spark, new_folder(spark, "lookup"))
+        if self._copy is None:
+            self.table, n_bytes = table, table.agg(size).first().n_bytes
+        else:
+            measured = Observation()
+            self._copy.write(table.observe(measured, size))
+            self.table, n_bytes = self._copy.read(table.schema), measured.get["n_bytes"]
+        self.fits_broadcast = n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error) -> None:
+        if self._copy is not None:
+            self._copy.discard()
 
     def attach(self, rows: DataFrame, how: str = "inner", names: dict[str, str] | None = None) -> DataFrame:
         """Join the table to batch rows: 'inner', 'left', 'semi' or 'anti'. ``names`` renames its columns.

@@ -1,19 +1,26 @@
 """Check and mend a counts table by recounting the messages that the ledger says each batch read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.counts import count_words
 from wordtide.operators.coverage import replay_ranges
+from wordtide.operators.ledger import partition_spans
 from wordtide.operators.lookup import Lookup
+from wordtide.schemas import PARTITION_KEY
 from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.catalog import CatalogBatchTable
 from wordtide.sinks.counts import as_stored_counts
 
 
-def recount(messages: DataFrame, ledger: DataFrame) -> DataFrame:
+def recount(
+    messages: DataFrame, ledger: DataFrame, batch: Sequence[str] = ("batch_id",), by_topic: bool = False
+) -> DataFrame:
     """The ``total`` of each word in each batch of the ledger, taking every distinct message once."""
-    return count_words(replay_ranges(messages, ledger), ["batch_id"])
+    replayed = replay_ranges(_within_spans(messages, ledger), ledger, batch)
+    return count_words(replayed, [*batch, "topic"] if by_topic else batch)
 
 
 def reconcile(stored: DataFrame, ledger: DataFrame, messages: DataFrame) -> DataFrame:
@@ -57,9 +64,16 @@ def batch_sizes(stored: DataFrame, rows_name: str, words_name: str) -> DataFrame
 
 def _rebuilt(batches: Lookup, table: BatchTable, ledger: DataFrame, messages: DataFrame) -> DataFrame:
     """The recount of the chosen batches in the table's own layout."""
-    replayed = replay_ranges(messages, batches.attach(ledger.drop("batch_ts")), batch=["batch_id", "batch_ts"])
-    keys = [name for name in table.schema.names if name in replayed.columns]
-    return as_stored_counts(count_words(replayed, keys), table.schema)
+    chosen = batches.attach(ledger.drop("batch_ts"))
+    totals = recount(messages, chosen, ["batch_id", "batch_ts"], by_topic="topic" in table.schema.names)
+    return as_stored_counts(totals, table.schema)
+
+
+def _within_spans(messages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Drop what lies before or after all of a partition's ranges, so a small repair shuffles little of the log."""
+    offset = F.col("msg_offset")
+    spanned = Lookup(partition_spans(ledger), PARTITION_KEY).attach(messages)
+    return spanned.where((F.col("from_offset") <= offset) & (offset < F.col("until_offset"))).select(*messages.columns)
 
 
 def _batch_ids(rows: DataFrame) -> DataFrame:

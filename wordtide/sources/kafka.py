@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.operators.ledger import partition_spans
 from wordtide.operators.positions import offsets_document
 from wordtide.schemas import PARTITION_KEY
 from wordtide.settings import SettingsError, Subscription
@@ -62,11 +63,7 @@ def stream_options(subscription: Subscription, start: str) -> dict[str, str]:
 
 def range_options(brokers: str, ranges: DataFrame) -> dict[str, str]:
     """Connector options for fetching the stretch of each partition that spans the given ledger ranges."""
-    spans = (
-        ranges.where(F.col("from_offset") < F.col("until_offset"))
-        .groupBy(*PARTITION_KEY)
-        .agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"))
-    )
+    spans = partition_spans(ranges)
     start = _document(spans, "from_offset")
     assigned = {topic: [int(number) for number in offsets] for topic, offsets in json.loads(start).items()}
     if not assigned:

@@ -33,11 +33,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows each take much work. If it may be a single row group, it is dealt out to all cores."""
-    rows = read_table(spark, data_dir, name)
-    if Folder(spark, _path(data_dir, name)).size() > ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism)
+    """Read a table whose rows each take much work, dealing them out if it may have fewer row groups than cores."""
+    rows, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = Folder(spark, _path(data_dir, name)).size() < n_cores * ROW_GROUP_BYTES
+    return rows.repartition(n_cores) if is_small else rows
 
 
 def replay_table(

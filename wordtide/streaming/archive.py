@@ -63,9 +63,9 @@ class MessageArchive(StreamJob):
             if first_hour is None:
                 return
             indexed = self._index.read().where(F.col("hour").between(first_hour, last_hour))
-            archived = Lookup(indexed.join(arrived, list(INDEX_KEY), "semi"), INDEX_KEY)
+            with Lookup(indexed.join(arrived, list(INDEX_KEY), "semi"), INDEX_KEY) as archived:
+                self._store(_not_among(messages, archived).distinct(), batch_id)
             # The index goes last. Replayed before it, a batch replaces its folders; after it, it has nothing to add.
-            self._store(_not_among(messages, archived).distinct(), batch_id)
             self._index.upsert(arrived, batch_id)
 
     def _store(self, messages: DataFrame, batch_id: int) -> None:

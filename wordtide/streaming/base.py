@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.folder import Folder
+from wordtide.operators.lookup import Lookup
 from wordtide.session import PARQUET_SETTINGS, is_local, overridden
 from wordtide.settings import DEFAULT_INTERVAL_SECONDS
+from wordtide.sinks.versioned import SnapshotTable
 from wordtide.sources.tables import replay_table
 
 # Used for a job's stream wherever the session has no value of its own.
@@ -76,6 +78,12 @@ class StreamJob(ABC):
         """Where one of the job's tables lies."""
         return (self.folder / "tables" / name).path
 
+    def frozen_lookup(self, name: str, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """The table as it was at the job's first start. It is kept with the checkpoint, so replays see the same."""
+        snapshot = SnapshotTable(self.spark, (self.checkpoint / name).path, table.schema)
+        snapshot.replace(table, batch_id=0)
+        return Lookup(snapshot.read(), keys, stored=True)
+
     def has_checkpoint(self) -> bool:
         """Whether an earlier run has begun a batch."""
         return bool((self.checkpoint / "offsets").glob("[0-9]*"))

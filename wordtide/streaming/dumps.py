@@ -54,18 +54,12 @@ class DumpIngest(DumpJob):
         self.messages = BatchTable(spark, self.table_path("messages"), LOADED_MESSAGES)
 
     def accept(self, messages: DataFrame, batch_id: int) -> None:
-        unknown = _without(messages, self._loaded_nearby(messages, batch_id)) if batch_id else messages.distinct()
-        self.messages.write(batch_id, unknown)
-
-    def _loaded_nearby(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """The messages of earlier batches within the offsets that this batch spans. No others are shuffled."""
         ends = [F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")]
-        return (
-            Lookup(messages.groupBy(*PARTITION_KEY).agg(*ends), PARTITION_KEY)
-            .attach(self.messages.read().where(F.col("batch_id") < batch_id))
-            .where(F.col("msg_offset").between(F.col("lowest"), F.col("highest")))
-            .select(*messages.columns)
-        )
+        earlier = self.messages.read().where(F.col("batch_id") < batch_id)
+        with Lookup(messages.groupBy(*PARTITION_KEY).agg(*ends), PARTITION_KEY) as spans:
+            # Only earlier messages within the offsets that this batch spans can equal one of it, and are shuffled.
+            nearby = spans.attach(earlier).where(F.col("msg_offset").between(F.col("lowest"), F.col("highest")))
+            self.messages.write(batch_id, _without(messages, nearby.select(*messages.columns)))
 
 
 class DumpWordCount(DumpJob):

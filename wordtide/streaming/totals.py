@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.counts import count_words, each_word
-from wordtide.operators.lookup import Lookup
 from wordtide.operators.ranking import LIST_LENGTH, most_frequent
 from wordtide.schemas import INT, LONG, MESSAGE_KEY, STRING, TIMESTAMP, schema_of
 from wordtide.sinks.versioned import SnapshotTable, UpsertTable
@@ -47,7 +46,7 @@ class NewWords(StreamJob):
         first = F.min(F.struct(*ORIGIN))
         merge = {"total": F.sum("total"), **{name: first[name] for name in ORIGIN}}
         self.new_words = UpsertTable(spark, self.table_path("new_words"), NEW_WORDS, merge)
-        self._known = Lookup(known.select("word").distinct(), ["word"])
+        self._known = self.frozen_lookup("known_words", known.select("word").distinct(), ["word"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         occurrences = each_word(batch, [F.lit(1).alias("total"), *ORIGIN])

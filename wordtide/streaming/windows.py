@@ -11,7 +11,6 @@ from pyspark.sql.types import StructField, StructType
 from wordtide.functions.clock import MINUTE, bucket_start
 from wordtide.functions.numbers import at_least_zero
 from wordtide.operators.counts import each_word
-from wordtide.operators.lookup import Lookup
 from wordtide.schemas import DOUBLE, LONG, MESSAGES, STRING, TIMESTAMP, schema_of
 from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.versioned import SnapshotTable, UpsertTable
@@ -117,7 +116,8 @@ class SpikeAlerts(StreamJob):
         super().__init__(spark, folder)
         self.counts = WindowCounts(spark, self.table_path("counts"), "window_start", window_seconds)
         self.alerts = SnapshotTable(spark, self.table_path("alerts"), ALERTS)
-        self._history = Lookup(stored.groupBy("word").agg(F.sum("word_count").alias("stored")), ["word"])
+        stored_totals = stored.groupBy("word").agg(F.sum("word_count").alias("stored"))
+        self._history = self.frozen_lookup("history", stored_totals, ["word"])
         self._grand_total = self._history.table.agg(at_least_zero(F.sum("stored"))).first()[0]
         self._min_total = min_total
         self._min_ratio = min_ratio

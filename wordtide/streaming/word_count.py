@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.lookup import Lookup
-from wordtide.operators.positions import from_positions, ledger_positions, position_lookup, with_idle_ranges
+from wordtide.operators.positions import from_positions, ledger_positions, with_idle_ranges
 from wordtide.operators.tally import tallied_ranges, tallied_words, tally_batch
-from wordtide.schemas import MESSAGE_KEY, POSITIONS
+from wordtide.schemas import MESSAGE_KEY, PARTITION_KEY, POSITIONS
 from wordtide.settings import MAX_FILES_PER_BATCH, PREVIEW_ROWS
 from wordtide.sinks.counts import CountsTable, add_up_batches, as_stored_counts
 from wordtide.sinks.ledger import Ledger
@@ -71,7 +71,7 @@ class WordCountJob(StreamJob):
                 origin.replace(positions, first_batch_id)
         if (version := origin.version()) is not None:
             self.first_batch_id = version
-            self.start_positions = position_lookup(origin.read())
+            self.start_positions = Lookup(origin.read(), PARTITION_KEY, stored=True)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         sizes = [F.count("*").alias("n_messages"), F.count("payload").alias("n_payloads")]
