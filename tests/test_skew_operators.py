@@ -60,6 +60,13 @@ def test_chunked_window_carries_values_over_chunk_borders(spark):
     assert_rows(window.max_before(summed, F.col("value"), "max"), expected)
 
 
+def test_chunked_window_shuffles_an_aggregated_input_only_once(spark):
+    rows = spark.range(1000).groupBy((F.col("id") % 100).alias("step")).count()
+    summed = ChunkedWindow([], ["step"], F.shiftright("step", 3)).sum_before(rows, F.col("count"), "before")
+    assert sorted(summed.collect()) == [(step, 10, 10 * step) for step in range(100)]
+    assert "ReusedExchange" in physical_plan(summed)
+
+
 def test_components_of_a_long_chain_take_few_steps(spark, monkeypatch):
     chain, star, pair = range(500), range(1000, 1200), (-5, -4)
     links = [*pairwise(chain), *((star[7], leaf) for leaf in star), pair, pair[::-1], (2000, 2000)]

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 class ChunkedWindow:
     """Like ``Window.partitionBy(keys).orderBy(order)``, but a group is spread over one task per chunk.
 
-    Each chunk is scanned on its own, and what came before it is carried in from a much smaller window with
-    one row per chunk. ``chunk`` must not fall as ``order`` rises, ``order`` must be unique in a group, and
-    neither they nor the keys may be null.
+    Each chunk is scanned on its own, behind one extra row that stands for everything before it. Those rows
+    come from a much smaller window with one row per chunk. ``chunk`` must not fall as ``order`` rises, and
+    ``order`` must be unique in a group.
     """
 
     keys: Sequence[str]
@@ -22,31 +22,26 @@ class ChunkedWindow:
 
     def sum_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of ``value`` over the group's earlier rows, 0 if there are none."""
-        return self._before(rows, value, name, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+        return self._before(rows, value, name, F.sum).withColumn(name, F.zeroifnull(name))
 
     def max_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the highest ``value`` of the group's earlier rows, null if there is none."""
-        return self._before(rows, value, name, F.max, F.greatest)
-
-    def _before(
-        self,
-        rows: DataFrame,
-        value: Column,
-        name: str,
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
+        return self._before(rows, value, name, F.max)
+
+    def _before(self, rows: DataFrame, value: Column, name: str, aggregate: Callable[[str], Column]) -> DataFrame:
         chunk_key = [*self.keys, "_chunk"]
-        chunked = rows.withColumn("_chunk", self.chunk)
+        chunked = rows.withColumns({"_chunk": self.chunk, "_value": value, "_is_own": F.lit(True)})
         carried = (
             chunked.groupBy(*chunk_key)
-            .agg(aggregate(value).alias("_whole"))
-            .select(*chunk_key, aggregate(F.col("_whole")).over(_earlier(self.keys, ["_chunk"])).alias("_carried"))
+            .agg(aggregate("_value").alias("_value"), F.lit(False).alias("_is_own"))
+            .withColumn("_value", aggregate("_value").over(_earlier(self.keys, ["_chunk"])))
+            .where(F.col("_value").isNotNull())
         )
         return (
-            chunked.withColumn("_inside", aggregate(value).over(_earlier(chunk_key, self.order)))
-            .join(carried, chunk_key)
-            .select(*rows.columns, combine(F.col("_inside"), F.col("_carried")).alias(name))
+            chunked.unionByName(carried, allowMissingColumns=True)
+            .withColumn(name, aggregate("_value").over(_earlier(chunk_key, ["_is_own", *self.order])))
+            .where("_is_own")
+            .select(*rows.columns, name)
         )
 
 
