@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import groupby, pairwise
 from math import ceil, floor
@@ -12,10 +13,12 @@ import pytest
 
 from tests.builders import at, frame, message, read_rows, split_words, word_counter
 from tests.compare import assert_rows, assert_scalable_plan, rows_of
+from tests.test_plans_match_sql import STATEMENTS
 from wordtide.models.forecast import forecast_volume
 from wordtide.models.themes import discover_themes
 from wordtide.operators import neighbours
-from wordtide.plans import estimates, ingest, jobs, streams, vocabulary
+from wordtide.plans import available_queries, estimates, ingest, jobs, streams, vocabulary
+from wordtide.workspace import materialize
 
 MINUTE = timedelta(minutes=1)
 SCENARIOS = {
@@ -26,14 +29,16 @@ SCENARIOS = {
 
 
 class Scenario:
+    """One data folder, and the results on it of all queries without a statement, computed side by side."""
+
     def __init__(self, spark, data_dir):
-        self._spark = spark
         self._data_dir = data_dir
+        queries = [query for query in available_queries().values() if query not in STATEMENTS]
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            self._results = {query: pool.submit(self._compute, query, spark) for query in queries}
 
-    def run(self, query):
-        result = query(self._spark, self._data_dir)
-        assert_scalable_plan(result)
-        return result
+    def result(self, query):
+        return self._results[query].result()
 
     def rows(self, table="topic_messages"):
         return read_rows(self._data_dir, table)
@@ -41,10 +46,18 @@ class Scenario:
     def payloads(self):
         return [row.payload for row in self.rows()]
 
+    def _compute(self, query, spark):
+        result = query(spark, self._data_dir)
+        assert_scalable_plan(result)
+        return materialize(result)
+
 
-@pytest.fixture(params=SCENARIOS)
+@pytest.fixture(scope="module", params=SCENARIOS)
 def scenario(request):
-    return Scenario(*map(request.getfixturevalue, SCENARIOS[request.param]))
+    with pytest.MonkeyPatch.context() as patch:
+        # Even the hubs of a small word graph are split into shards.
+        patch.setattr(neighbours, "LINKS_PER_SHARD", 16)
+        return Scenario(*map(request.getfixturevalue, SCENARIOS[request.param]))
 
 
 def decoded(raw):
@@ -56,12 +69,12 @@ def test_wire_decode(scenario):
         damaged = any(raw is not None and decoded(raw).encode() != raw for raw in row[4:])
         return (*row[:4], *map(decoded, row[4:]), damaged)
 
-    assert_rows(scenario.run(ingest.wire_decode), map(expected, set(scenario.rows("wire_records"))))
+    assert_rows(scenario.result(ingest.wire_decode), map(expected, set(scenario.rows("wire_records"))))
 
 
 def test_wire_word_count_job(scenario):
     expected = word_counter(decoded(row.payload_bytes) for row in scenario.rows("wire_records"))
-    assert_rows(scenario.run(jobs.wire_word_count_job), expected.items())
+    assert_rows(scenario.result(jobs.wire_word_count_job), expected.items())
 
 
 def test_folded_word_counts(scenario):
@@ -72,13 +85,12 @@ def test_folded_word_counts(scenario):
                 spelling = "".join(letters)
                 terms[spelling.lower()][spelling] += 1
     expected = [(term, seen.total(), len(seen), max(sorted(seen), key=seen.get)) for term, seen in terms.items()]
-    result = scenario.run(vocabulary.folded_word_counts)
+    result = scenario.result(vocabulary.folded_word_counts)
     assert [data_type for _, data_type in result.dtypes] == ["string", "bigint", "bigint", "string"]
     assert_rows(result, expected)
 
 
-def test_word_graph_rank(scenario, monkeypatch):
-    monkeypatch.setattr(neighbours, "LINKS_PER_SHARD", 16)
+def test_word_graph_rank(scenario):
     weights = defaultdict(Counter)
     for payload in scenario.payloads():
         for first, second in pairwise(filter(None, split_words(payload))):
@@ -92,7 +104,7 @@ def test_word_graph_rank(scenario, monkeypatch):
             word: 0.15 + 0.85 * sum(scores[other] * weight / strength[other] for other, weight in links.items())
             for word, links in weights.items()
         }
-    assert_rows(scenario.run(vocabulary.word_graph_rank), [(word, strength[word], scores[word]) for word in weights])
+    assert_rows(scenario.result(vocabulary.word_graph_rank), [(word, strength[word], scores[word]) for word in weights])
 
 
 def test_delay_quantiles_are_within_two_ranks_in_a_thousand(scenario):
@@ -100,7 +112,7 @@ def test_delay_quantiles_are_within_two_ranks_in_a_thousand(scenario):
     for row in scenario.rows():
         if row.ts is not None:
             delays[row.topic].append((row.arrived_at - row.ts) // timedelta(microseconds=1))
-    found = rows_of(scenario.run(estimates.approx_delay_quantiles))
+    found = rows_of(scenario.result(estimates.approx_delay_quantiles))
     assert [row[:2] for row in found] == sorted((topic, len(values)) for topic, values in delays.items())
     for topic, n_rows, *quantiles in found:
         ordered = sorted(delays[topic])
@@ -116,14 +128,14 @@ def test_distinct_word_estimates_are_within_five_percent(scenario):
         for group in (("hour", row.topic, hour), ("topic", row.topic, None), ("all", None, None)):
             for word in split_words(row.payload):
                 groups[group].add(word)
-    found = rows_of(scenario.run(estimates.approx_distinct_words))
+    found = rows_of(scenario.result(estimates.approx_distinct_words))
     assert Counter(row[:3] for row in found) == Counter(list(groups))
     assert all(abs(row[3] - len(groups[row[:3]])) <= max(2, 0.05 * len(groups[row[:3]])) for row in found)
 
 
 def test_word_lookups_are_never_too_low_and_seldom_too_high(scenario):
     truth = word_counter(scenario.payloads())
-    found = rows_of(scenario.run(estimates.approx_word_lookup))
+    found = rows_of(scenario.result(estimates.approx_word_lookup))
     assert [word for word, _, _ in found] == sorted({row.word for row in scenario.rows("stored_counts")})
     assert all(n_words == truth.total() and estimate >= truth[word] for word, estimate, n_words in found)
     assert sum(estimate - truth[word] > ceil(0.0001 * n_words) for word, estimate, n_words in found) <= len(found) / 100
@@ -132,7 +144,7 @@ def test_word_lookups_are_never_too_low_and_seldom_too_high(scenario):
 def test_heavy_words_keep_their_bounds(scenario):
     truth = word_counter(scenario.payloads())
     total = truth.total()
-    found = rows_of(scenario.run(streams.stream_heavy_words))
+    found = rows_of(scenario.result(streams.stream_heavy_words))
     assert {word for word, count in truth.items() if count >= 0.002 * total} <= {word for word, _, _ in found}
     for word, estimate, n_words in found:
         assert n_words == total and truth[word] >= 0.001 * total and abs(estimate - truth[word]) <= 0.0005 * total
@@ -151,7 +163,7 @@ def ridge_forecasts(rows):
 
 
 def test_volume_forecast(scenario):
-    assert_rows(scenario.run(estimates.topic_volume_forecast), ridge_forecasts(scenario.rows()))
+    assert_rows(scenario.result(estimates.topic_volume_forecast), ridge_forecasts(scenario.rows()))
 
 
 @pytest.mark.parametrize("sizes", [[1, 2, 3], [5, 0, 0, 1], [7] * 9, list(range(10, 400, 10))])
@@ -164,7 +176,7 @@ def test_volume_forecast_of_short_steady_and_rising_series(spark, sizes):
 def test_classifier_predicts_every_later_message_from_its_words_alone(scenario):
     worded = {row for row in scenario.rows() if any(split_words(row.payload))}
     later = {row[:3]: row.payload for row in worded if row.arrived_at >= estimates.TRAIN_UNTIL}
-    found = rows_of(scenario.run(estimates.topic_classifier))
+    found = rows_of(scenario.result(estimates.topic_classifier))
     assert [row[:3] for row in found] == sorted(later)
     assert {row[3] for row in found} <= {row.topic for row in worded if row.arrived_at < estimates.TRAIN_UNTIL}
     assert len({(later[row[:3]], row[3]) for row in found}) == len(set(later.values()))
@@ -179,7 +191,7 @@ def test_classifier_beats_guessing_on_held_out_messages(request, spark, data_dir
 
 def test_theme_shares_of_every_topic_add_up_to_one(scenario):
     shares = Counter()
-    for topic, _, _, share in rows_of(scenario.run(estimates.message_themes)):
+    for topic, _, _, share in rows_of(scenario.result(estimates.message_themes)):
         shares[topic] += share
     assert shares == {row.topic: pytest.approx(1) for row in scenario.rows() if any(split_words(row.payload))}
 
