@@ -58,23 +58,19 @@ def test_a_first_run_takes_its_positions_from_a_store_export(spark, feed, databa
     assert_rows(spark.table(f"{database}.word_counts").select("word"), [("unread",), ("unsaved",)])
 
 
-def test_lost_and_wrong_batches_are_repaired_from_the_archive(spark, feed, database, run, tmp_path):
+def test_the_chosen_lost_batches_are_backfilled_from_the_archive(spark, feed, database, run, tmp_path):
     for offset, payload in enumerate(["a a", "b", "c"]):
         feed.add(message(offset, payload))
         assert run() == 0
     source = [f"--brokers={BROKERS}", "--topics=t", f"--log-dir={feed.folder}"]
     assert cli.main(["follow", "archive", *source, f"--state-dir={tmp_path}/archive"]) == 0
     table = f"{database}.word_counts"
-    spark.sql(f"ALTER TABLE {table} DROP PARTITION (batch_id = 0)")
-    spark.sql(f"INSERT INTO {table} (word, count, batch_id) VALUES ('stray', 1, 1), ('stray', 1, 2)")
-
-    repair = ["repair", f"--database={database}", f"--state-dir={tmp_path}/state", "--batches", "0", "1"]
-    repair.append(f"--log-dir={tmp_path}/archive/tables/messages")
-    right = [("a", 2, 0), ("b", 1, 1), ("c", 1, 2)]
-    assert cli.main(repair) == 0
-    assert_rows(spark.table(table), [*right, ("stray", 1, 1), ("stray", 1, 2)])
-    assert cli.main([*repair, "--rewrite"]) == 0
-    assert_rows(spark.table(table), [*right, ("stray", 1, 2)])
+    spark.sql(f"ALTER TABLE {table} DROP PARTITION (batch_id = 0), PARTITION (batch_id = 2)")
+    spark.sql(f"INSERT INTO {table} (word, count, batch_id) VALUES ('kept', 1, 1)")
+
+    paths = [f"--state-dir={tmp_path}/state", f"--log-dir={tmp_path}/archive/tables/messages"]
+    assert cli.main(["backfill", f"--database={database}", "--batches", "0", "1", *paths]) == 0
+    assert_rows(spark.table(table), [("a", 2, 0), ("b", 1, 1), ("kept", 1, 1)])
 
 
 @pytest.mark.parametrize(("brokers", "status", "exit_status"), [(BROKERS, "ok", 0), ("", "refused", 1)])

@@ -57,7 +57,9 @@ def test_saved_positions_are_completed_for_all_partitions_of_the_subscribed_topi
     partitions = frame(spark, [("a", 2), ("a", 2), ("a", 10), ("b", 0), ("c", 0)], "topic string, partition_id long")
     assert kafka.starting_offsets(settings, positions, partitions) == '{"a":{"2":40,"10":7},"b":{"0":-2}}'
     assert kafka.starting_offsets(settings, positions) == "earliest"
-    assert kafka.starting_offsets(JobSettings(BROKERS, "b", "db"), positions, partitions) == "latest"
+    only_b = JobSettings(BROKERS, "b", "db")
+    assert kafka.starting_offsets(only_b, positions, partitions) == "latest"
+    assert kafka.starting_offsets(only_b, frame(spark, [("b", 0, -1)], POSITIONS), partitions) == '{"b":{"0":-2}}'
 
 
 def test_a_record_has_a_senders_time_only_if_the_sender_stamped_it(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtide.operators.repair import backfill_batches, rewrite_batches
+from wordtide.operators.repair import backfill_batches
 from wordtide.plans import available_queries
 from wordtide.schemas import BROKER_POLLS, JOB_SETTINGS, MESSAGES, POSITION_STORE
 from wordtide.session import build_session
@@ -106,7 +106,7 @@ def _load(options: argparse.Namespace) -> None:
     LOADERS[options.job](_session(options), options.state_dir).load(options.landing_dir)
 
 
-def _repair(options: argparse.Namespace) -> None:
+def _backfill(options: argparse.Namespace) -> None:
     spark = _session(options)
     job = deployed_job(spark, options.database, options.table, options.state_dir)
     ledger = job.ledger.read().where(F.col("batch_id").between(*options.batches))
@@ -114,8 +114,6 @@ def _repair(options: argparse.Namespace) -> None:
         messages = spark.read.schema(MESSAGES).parquet(options.log_dir)
     else:
         messages = kafka.fetch_ranges(options.brokers, ledger)
-    if options.rewrite:
-        log.info("rewrote %d batches", rewrite_batches(job.counts, ledger, messages).count())
     log.info("backfilled %d rows", backfill_batches(job.counts, ledger, messages).count())
 
 
@@ -193,11 +191,10 @@ def _parser() -> argparse.ArgumentParser:
     for stateful in (run_all, follow, load):
         stateful.add_argument("--state-dir", required=True, help="folder for the job's checkpoint and tables")
 
-    repair = command("repair", _repair, "recount batches that a deployed table lacks or holds wrongly")
-    _add_table_options(repair, required=True)
-    repair.add_argument("--batches", required=True, type=int, nargs=2, metavar=("FIRST", "LAST"), help="both included")
-    repair.add_argument("--rewrite", action="store_true", help="also replace the batches that the table holds")
-    origin = repair.add_mutually_exclusive_group(required=True)
+    backfill = command("backfill", _backfill, "append the batches that a job's ledger records but its table lacks")
+    _add_table_options(backfill, required=True)
+    backfill.add_argument("--batches", required=True, type=int, nargs=2, metavar=("FIRST", "LAST"), help="ids to check")
+    origin = backfill.add_mutually_exclusive_group(required=True)
     origin.add_argument("--brokers", help="fetch the messages from these brokers")
     origin.add_argument("--log-dir", help="read the messages from this captured log or archive")
 

@@ -117,7 +117,9 @@ def _overlap_links(ledger: DataFrame) -> DataFrame:
     """
     ranges = ledger.where(F.col("from_offset") < F.col("until_offset"))
     by_start = ranges.groupBy(*START_KEY)
-    longest = F.max(F.struct("until_offset", "batch_id")).alias("longest")
+    # Of several that are equally long any will do, since all ranges with one start end up connected.
+    end, owner = F.max("until_offset"), F.max_by("batch_id", "until_offset")
+    longest = F.struct(end.alias("until_offset"), owner.alias("batch_id")).alias("longest")
     to_earlier = (
         _by_start()
         .max_before(by_start.agg(longest), F.col("longest"), "farthest")

@@ -68,6 +68,8 @@ class CatalogBatchTable(BatchTable):
 
     def replace_batches(self, batch_ids: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the listed batches. A listed batch without rows is dropped."""
+        if self.spark.catalog.getTable(self.name).tableType != "MANAGED":
+            raise ValueError(f"{self.name} is external, so the files of a dropped batch would stay and be found again")
         rows = materialize(rows)
         emptied = batch_ids.select("batch_id").subtract(rows.select("batch_id").distinct())
         # At most one id per partition of this table, all of which the catalog holds in memory anyway.

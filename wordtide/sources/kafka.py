@@ -46,7 +46,9 @@ def starting_offsets(
         return "earliest"
     wanted = partitions.where(subscribed).select(*PARTITION_KEY).distinct()
     complete = wanted.join(positions, list(PARTITION_KEY), "left")
-    return _document(complete.fillna({"next_offset": EARLIEST_OFFSET}), "next_offset")
+    # The connector gives negative offsets meanings of their own, and -1 would skip the whole backlog.
+    start = F.when(F.col("next_offset") >= 0, F.col("next_offset")).otherwise(EARLIEST_OFFSET)
+    return _document(complete.withColumn("start", start), "start")
 
 
 def stream_options(subscription: Subscription, start: str) -> dict[str, str]:

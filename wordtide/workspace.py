@@ -36,13 +36,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/runs/{unique_name(purpose)}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage and read them back.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once into shared storage and read them back. ``options`` go to the Parquet writer.
 
     This cuts lineage in a way that survives the loss of executors. Unlike a checkpoint, the result also
     prunes columns and reports its true size to the optimizer.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
