@@ -6,12 +6,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import data_files, frame
+from tests.builders import data_files, frame, ledger_range, message
 from tests.compare import assert_rows, physical_plan, rows_of
-from wordtide.operators import components, lookup
+from wordtide.operators import components, coverage, lookup
 from wordtide.operators.chunked_window import ChunkedWindow
 from wordtide.operators.lookup import Lookup
 from wordtide.operators.ranking import most_frequent
+from wordtide.schemas import LEDGER
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -67,6 +68,23 @@ def test_chunked_window_shuffles_an_aggregated_input_only_once(spark):
     assert "ReusedExchange" in physical_plan(summed)
 
 
+@pytest.mark.parametrize("n_stuck", [0, 30])
+def test_a_block_that_very_many_batches_read_is_replayed_in_shards(spark, monkeypatch, n_stuck):
+    monkeypatch.setattr(coverage, "BATCHES_PER_SHARD", 4)
+    messages = [message(offset, None if offset == 63 else f"m{offset}") for offset in range(0, 900, 3)]
+    ranges = [ledger_range(number, 100 * number, 100 * number + 110) for number in range(8)]
+    ranges += [ledger_range(100 + number, 58, 64 + number % 2 * 9) for number in range(n_stuck)]
+    replayed = coverage.replay_ranges(frame(spark, messages * 2), frame(spark, ranges * 2, LEDGER))
+    expected = [
+        (read.batch_id, *row[:3], row.payload)
+        for read in ranges
+        for row in messages
+        if read.from_offset <= row.msg_offset < read.until_offset
+    ]
+    assert ("shard" in physical_plan(replayed)) == bool(n_stuck)
+    assert_rows(replayed, expected)
+
+
 def test_components_of_a_long_chain_take_few_steps(spark, monkeypatch):
     chain, star, pair = range(500), range(1000, 1200), (-5, -4)
     links = [*pairwise(chain), *((star[7], leaf) for leaf in star), pair, pair[::-1], (2000, 2000)]

@@ -20,6 +20,8 @@ from wordtide.schemas import MESSAGE_KEY, PARTITION_KEY
 SEGMENT_BITS = 16
 LEVEL_BITS = 8
 LEVEL_SHIFTS = list(range(SEGMENT_BITS, 64, LEVEL_BITS))
+# A block that more batches than this have read, as a stuck consumer does, is split over several tasks.
+BATCHES_PER_SHARD = 10_000
 
 
 def covered_blocks(messages: DataFrame, ledger: DataFrame, batch: Sequence[str] = ("batch_id",)) -> DataFrame:
@@ -51,9 +53,13 @@ def replay_ranges(
     packed = messages.groupBy(*PARTITION_KEY, blocks.block_of(F.col("msg_offset")).alias("block")).agg(
         F.collect_set(F.struct("msg_offset", content)).alias("messages")
     )
+    covered = covered_blocks(messages, ledger, batch)
+    if ledger.agg(F.approx_count_distinct(batch[0])).first()[0] <= BATCHES_PER_SHARD:
+        joined = packed.join(covered, list(BLOCK_KEY))
+    else:
+        joined = _join_salting_crowded_blocks(packed, covered, batch)
     return (
-        packed.join(covered_blocks(messages, ledger, batch), list(BLOCK_KEY))
-        .select(*batch, *PARTITION_KEY, "covered", F.inline("messages"))
+        joined.select(*batch, *PARTITION_KEY, "covered", F.inline("messages"))
         .where(blocks.has_slot(F.col("covered"), blocks.slot_of(F.col("msg_offset"))))
         .drop("covered")
     )
@@ -103,6 +109,21 @@ def count_corrections(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def _join_salting_crowded_blocks(packed: DataFrame, covered: DataFrame, batch: Sequence[str]) -> DataFrame:
+    """Join by block. A crowded block's batches are dealt out to shards, and each shard gets the block's messages."""
+    n_shards = F.col("n_shards")
+    sizes = covered.groupBy(*BLOCK_KEY).agg(F.ceil(F.count("*") / BATCHES_PER_SHARD).alias("n_shards"))
+    crowded = Lookup(sizes.where(n_shards > 1), BLOCK_KEY)
+    usual = packed.join(crowded.attach(covered, "anti"), list(BLOCK_KEY))
+    if crowded.table.isEmpty():
+        return usual
+    copied = crowded.attach(packed).withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    dealt = crowded.attach(covered).withColumn("shard", F.pmod(F.xxhash64(*batch), n_shards))
+    # A broadcast would leave all copies in the task that made them.
+    sharded = copied.hint("shuffle_hash").join(dealt, [*BLOCK_KEY, "n_shards", "shard"])
+    return usual.unionByName(sharded.drop("n_shards", "shard"))
+
+
 def _occupied_parts(long_ranges: DataFrame, messages: DataFrame) -> DataFrame:
     """Cut long ranges down to the segments that hold messages.
 
