@@ -14,6 +14,7 @@ import pytest
 from tests.builders import at, frame, message, read_rows, split_words, word_counter
 from tests.compare import assert_rows, assert_scalable_plan, rows_of
 from tests.test_plans_match_sql import STATEMENTS
+from wordtide.models import classifier
 from wordtide.models.forecast import forecast_volume
 from wordtide.models.themes import discover_themes
 from wordtide.operators import neighbours
@@ -189,6 +190,13 @@ def test_classifier_beats_guessing_on_held_out_messages(request, spark, data_dir
     assert right - max(Counter(row[0] for row in found).values()) >= margin * len(found)
 
 
+def test_classifier_refuses_more_topics_than_a_model_can_hold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(classifier, "MAX_TOPICS", 2)
+    messages = frame(spark, [message(0, "word", topic) for topic in "abc"])
+    with pytest.raises(ValueError, match="more than 2 topics"):
+        classifier.train_classifier(messages, str(tmp_path / "model"))
+
+
 def test_theme_shares_of_every_topic_add_up_to_one(scenario):
     shares = Counter()
     for topic, _, _, share in rows_of(scenario.result(estimates.message_themes)):

@@ -17,13 +17,16 @@ from wordtide.schemas import MESSAGE_KEY
 MAX_FEATURES = 1 << 16
 # The model has one weight per topic and feature and is sent to every executor. Many topics get fewer features.
 MAX_WEIGHTS = 1 << 23
+MAX_TOPICS = 1 << 16
 SMOOTHING = 0.1
 
 
 def train_classifier(messages: DataFrame, path: str) -> bool:
     """Learn the topics of the messages and save the model to a new path. False if there is nothing to learn."""
     worded_rows = messages.where(has_filled_words(F.col("payload")))
-    topics = sorted(row.topic for row in worded_rows.select("topic").distinct().collect())
+    topics = sorted(row.topic for row in worded_rows.select("topic").distinct().take(MAX_TOPICS + 1))
+    if len(topics) > MAX_TOPICS:
+        raise ValueError(f"one model cannot tell more than {MAX_TOPICS} topics apart")
     if not topics:
         return False
     n_features = min(MAX_FEATURES, MAX_WEIGHTS // len(topics))
