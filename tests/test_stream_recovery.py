@@ -106,7 +106,9 @@ def test_the_known_words_stay_those_of_the_first_start(spark, feed, folder):
     assert_rows(job.new_words.read().select("word", "total", "msg_offset"), [("new", 2, 0)])
 
 
-def test_counts_follow_each_keys_current_message_after_every_batch(spark, feed, folder):
+@pytest.mark.parametrize("large", [False, True])
+def test_counts_follow_each_keys_current_message_after_every_batch(spark, feed, folder, monkeypatch, large):
+    monkeypatch.setattr(versioned.UpsertTable, "dwarfs_its_batches", lambda _table: large)
     job = LatestPerKeyCounts(spark, folder)
     steps = [
         ([message(1, "a b", key="k"), message(2, "b", key="")], [("t", "a", 1), ("t", "b", 2)]),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import MICROS_PER_SECOND, MINUTE, bucket_number, micros_between
 from wordtide.functions.text import word_total
 from wordtide.operators.counts import each_word
+from wordtide.operators.lookup import Lookup
 from wordtide.schemas import LONG, PARTITION_KEY, STRING, TIMESTAMP, schema_of
 from wordtide.sinks.versioned import UpsertTable
 from wordtide.streaming.base import StreamJob, cached
@@ -15,6 +16,7 @@ ACTIVITY = schema_of(
 )
 CURRENT_MESSAGES = schema_of(topic=STRING, partition_id=LONG, msg_key=STRING, msg_offset=LONG, payload=STRING)
 TOPIC_TOTALS = schema_of(topic=STRING, word=STRING, total=LONG)
+CURRENT_KEY = (*PARTITION_KEY, "msg_key")
 
 
 class KeySessions(StreamJob):
@@ -86,12 +88,18 @@ class LatestPerKeyCounts(StreamJob):
         return source.where(F.col("msg_key").isNotNull())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        held = self.current.read().withColumnsRenamed({"msg_offset": "held_offset", "payload": "held_payload"})
-        replacements = (
-            self.current.reduce(batch)
-            .join(held, [*PARTITION_KEY, "msg_key"], "left")
-            .where(F.col("held_offset").isNull() | (F.col("msg_offset") > F.col("held_offset")))
-        )
+        newest, held = self.current.reduce(batch), self.current.read()
+        if not self.current.dwarfs_its_batches():
+            self._replace(held, newest, batch_id)
+            return
+        # Of a large table, only the keys that the batch brings are shuffled.
+        with cached(newest), Lookup(newest.select(*CURRENT_KEY), CURRENT_KEY) as touched:
+            self._replace(touched.attach(held, "semi") if touched.fits_broadcast else held, newest, batch_id)
+
+    def _replace(self, held: DataFrame, newest: DataFrame, batch_id: int) -> None:
+        before = held.withColumnsRenamed({"msg_offset": "held_offset", "payload": "held_payload"})
+        is_newer = F.col("held_offset").isNull() | (F.col("msg_offset") > F.col("held_offset"))
+        replacements = newest.join(before, list(CURRENT_KEY), "left").where(is_newer)
         signed = F.stack(F.lit(2), "payload", F.lit(1), "held_payload", F.lit(-1)).alias("payload", "total")
         with cached(replacements):
             # The counts go first: they are derived from the messages that were current before this batch.
