@@ -74,11 +74,11 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 TEXT_MEASURES_SQL = r"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-        list_filter(string_split(coalesce(text, ''), chr(10)), l -> regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+        list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
-        unnest(list_transform(range(1, len(words) - 6), i -> array_to_string(words[i:i + 7], ' '))) AS phrase
+        unnest(list_transform(range(1, len(words) - 6), lambda i: array_to_string(words[i:i + 7], ' '))) AS phrase
     FROM texts
 ), repeated AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
@@ -105,7 +105,7 @@ WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 11)) AS start,
-        unnest(list_transform(range(1, len(words) - 11), i -> array_to_string(words[i:i + 12], ' '))) AS phrase
+        unnest(list_transform(range(1, len(words) - 11), lambda i: array_to_string(words[i:i + 12], ' '))) AS phrase
     FROM texts
 ), repeated AS (
     SELECT doc_id, start FROM windows QUALIFY min(doc_id) OVER (PARTITION BY phrase) < doc_id
