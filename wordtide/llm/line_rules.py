@@ -47,6 +47,8 @@ class Limits:
     # A line may have so many symbols per character, and so many stacked marks or menu separators per word.
     max_symbol_share: float = 0.1
     max_marks_per_word: float = 0.2
+    # Even the shortest line may have this many symbols, as a price or a percentage needs.
+    free_symbols: int = 4
     # A longer line is prose, even if it holds a boilerplate phrase.
     max_boilerplate_chars: int = 200
 
@@ -156,7 +158,8 @@ def _broken_rule(line: Column, limits: Limits) -> Column:
     allowed_marks = limits.max_marks_per_word * count(WORD)
     is_navigation = line.rlike(rf"(?i)^[\s\p{{Punct}}]*+(?:{any_of(NAVIGATION_LABELS)})[\s\p{{Punct}}]*+$")
     is_short = F.length(line) <= limits.max_boilerplate_chars
-    is_noisy = is_dense(SYMBOL, limits.max_symbol_share * F.length(line)) | is_dense(STACKED_MARKS, allowed_marks)
+    allowed_symbols = F.greatest(limits.max_symbol_share * F.length(line), F.lit(limits.free_symbols))
+    is_noisy = is_dense(SYMBOL, allowed_symbols) | is_dense(STACKED_MARKS, allowed_marks)
     return (
         F.when(~line.rlike(WORD), F.lit(None))
         .when(is_navigation | is_dense(MENU_SEPARATOR, allowed_marks), "navigation")
