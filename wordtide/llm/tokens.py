@@ -1,6 +1,7 @@
 """Token ids of whole texts by a ``tokenizers`` file, with each different word of a batch encoded only once."""
 
 import os
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
@@ -19,6 +20,8 @@ ENCODE_BYTES = 24 << 20
 
 # Every white space character begins with one of these bytes in UTF-8.
 MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+IS_MARK = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
 
 # No chunk can hold this, since it would be cut at the space.
 CHUNK_SEPARATOR = "\x01 ~"
@@ -35,8 +38,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def encode_by_chunks(texts: pa.Array, encode_chunks: Callable[[list[str]], pa.ListArray]) -> Iterator[pa.ListArray]:
     """Yield the ids of all texts in order, some texts at a time. A null text is empty.
 
-    Texts are cut before each space that a visible character follows, a place that no token spans.
-    ``encode_chunks`` gets the different chunks, and their ids are put together again.
+    Texts are cut at places that no token spans: before a space that a visible character follows, and between a
+    letter and a punctuation mark. ``encode_chunks`` gets the different chunks, and their ids are put together again.
     """
     for part in text_slices(texts, ENCODE_BYTES):
         cut = [_chunks(texts[part][piece]) for piece in text_slices(texts[part])]
@@ -53,6 +56,8 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == 0x20)
     is_cut[spaces] = ~MAY_BE_BLANK[data[spaces + 1]]
+    marks = np.flatnonzero(IS_MARK.take(data[1:])) + 1
+    is_cut[marks] = IS_LETTER[data[marks - 1]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return as_binaries(data, cuts), np.searchsorted(cuts, bounds)
