@@ -77,9 +77,10 @@ WITH texts AS (
         list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
-        unnest(list_transform(range(1, len(words) - 6), lambda i: array_to_string(words[i:i + 7], ' '))) AS phrase
-    FROM texts
+    SELECT doc_id, start, string_agg(word, ' ') OVER ahead AS phrase
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 8
 ), repeated AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ), covered AS (
@@ -103,19 +104,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 PASSAGE_REMOVAL_SQL = r"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), numbered AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 11)) AS start,
-        unnest(list_transform(range(1, len(words) - 11), lambda i: array_to_string(words[i:i + 12], ' '))) AS phrase
-    FROM texts
+    SELECT doc_id, place AS start, string_agg(word, ' ') OVER ahead AS phrase FROM numbered
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 13
 ), repeated AS (
     SELECT doc_id, start FROM windows QUALIFY min(doc_id) OVER (PARTITION BY phrase) < doc_id
 ), covered AS (
     SELECT DISTINCT doc_id, start + step AS place FROM repeated, range(13) steps(step)
 ), kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM texts)
-    ANTI JOIN covered USING (doc_id, place)
-    GROUP BY doc_id
+    FROM numbered ANTI JOIN covered USING (doc_id, place) GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
     sha256(coalesce(text, '')) AS kept_sha256
