@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# The folders that this process wrote, under their present names. No other is ever removed.
+_own_paths: set[str] = set()
+
 
 class Folder:
     """The few file operations that tables need beside Spark's readers and writers."""
@@ -12,7 +15,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._written_here = False
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -22,6 +24,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> "Folder":
+        """The folder that holds this one."""
+        return Folder(self.spark, (self.path if "/" in self.path else self.qualified_path()).rpartition("/")[0])
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         files, location = self._open()
@@ -43,13 +50,16 @@ class Folder:
         files, location = self._open()
         return files.getContentSummary(location).getLength() if files.exists(location) else 0
 
-    def glob(self, pattern: str) -> list["Folder"]:
-        """The children that lead to a match of the pattern, sorted by name."""
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that match the pattern, relative to it."""
         files, location = (self / pattern)._open()
         depth = pattern.count("/") + 1
-        matches = files.globStatus(location) or []
-        names = {match.getPath().toString().split("/")[-depth] for match in matches}
-        return [self / name for name in sorted(names)]
+        found = (match.getPath().toString() for match in files.globStatus(location) or [])
+        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
+    def glob(self, pattern: str) -> list["Folder"]:
+        """The children that lead to a match of the pattern, sorted by name."""
+        return [self / name for name in sorted({path.partition("/")[0] for path in self.matches(pattern)})]
 
     def complete_children(self) -> list["Folder"]:
         """The children that a call of ``write`` has finished."""
@@ -60,24 +70,37 @@ class Folder:
         files, location = self._open()
         if not files.rename(location, target._open()[1]):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+        if self.is_own():
+            _own_paths.add(target.path)
+        else:
+            _own_paths.discard(target.path)
+        _own_paths.discard(self.path)
 
     def read(self, schema: StructType) -> DataFrame:
         """The Parquet files of the folder."""
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def write(self, rows: DataFrame, **options: str) -> None:
+    def write(self, rows: DataFrame, *partition_by: str, file_format: str = "parquet", **options: str) -> None:
         """Make the folder, which must be new, from the rows. A marker is added once it is complete."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already")
+        _own_paths.add(self.path)
         writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.path)
-        self._written_here = True
+        writer.save(self.path, file_format, partitionBy=list(partition_by) or None)
+
+    def is_own(self) -> bool:
+        """Whether this run wrote the folder, or one that holds it."""
+        parts = self.path.split("/")
+        return any("/".join(parts[:length]) in _own_paths for length in range(1, len(parts) + 1))
 
     def discard(self) -> None:
-        """Remove the folder again. Only the object that wrote a folder may remove it."""
-        if not self._written_here:
+        """Remove the folder again. Only the run that wrote a folder may remove it."""
+        if self.path not in _own_paths:
             raise PermissionError(f"{self.path} was not written by this run")
         files, location = self._open()
         files.delete(location, True)
+        _own_paths.discard(self.path)
 
     def _open(self):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location

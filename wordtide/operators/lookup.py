@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from wordtide.folder import Folder
 from wordtide.workspace import new_folder
@@ -17,7 +17,7 @@ N_HOT_KEYS = 4096
 
 
 class Lookup:
-    """A table of numbers and strings with one row per key, whose size has been measured.
+    """A table of numbers, strings and arrays with one row per key, whose size has been measured.
 
     If it is small enough it is broadcast. Otherwise only its rows for the most frequent keys are, and the
     other keys meet in a shuffle that none of them can overload.
@@ -63,9 +63,11 @@ class Lookup:
 
 
 def _row_bytes(schema: StructType) -> Column:
-    """About the size of a row in memory: eight bytes per field and for the header, plus its strings."""
+    """About the size of a row in memory: eight bytes per field and for the header, plus strings and arrays."""
     size = F.lit(8 * (len(schema) + 1)).cast("long")
     for field in schema:
         if isinstance(field.dataType, StringType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")) + 32 * F.size(field.name))
     return size

@@ -68,6 +68,12 @@ LEDGER = schema_of(
     committed_at=TIMESTAMP,
 )
 
+# What the word count job adds to a range: the partition's position after the batch, and what the batch read from it.
+LEDGER_ENTRIES = StructType([*LEDGER, *schema_of(next_offset=LONG, n_rows=LONG, n_words=LONG)])
+
+# The offsets that a batch read exactly ``n_copies`` times, as a bitmap per block of offsets.
+BATCH_READS = schema_of(batch_id=LONG, topic=STRING, partition_id=LONG, block=LONG, covered=LONG, n_copies=LONG)
+
 POSITIONS = schema_of(topic=STRING, partition_id=LONG, next_offset=LONG)
 
 BROKER_POLLS = schema_of(

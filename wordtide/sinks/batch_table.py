@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.folder import Folder
-from wordtide.sinks.writing import replace_partitions
+from wordtide.sinks.staging import Staging
 from wordtide.workspace import unique_name
 
 
 class BatchTable:
-    """An append-only table whose schema includes ``batch_id``. A replayed batch replaces its earlier rows."""
+    """An append-only table whose schema includes ``batch_id``. A replayed batch replaces its earlier rows.
+
+    Batches are written beside the table, so even a killed process leaves nothing in it but whole batches.
+    """
 
     # The id is also stored inside the files, so that a folder can hold many batches.
     partition_column = "batch"
@@ -19,33 +22,54 @@ class BatchTable:
         self.spark = spark
         self.folder = Folder(spark, path).create()
         self.schema = schema
+        self.staging = Staging(self.folder)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self.spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that ``write`` stored for one batch, found without listing the other batches."""
+        return self._folder_of(batch_id).read(self.schema).withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+    def read_through(self, batch_id: int) -> DataFrame:
+        """The rows that ``retire_through`` would take out of the table."""
+        paths = [folder.path for folder, last_id in self._folders() if last_id <= batch_id]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(*self.schema.names) if paths else self.read().limit(0)
+
     def has_written(self, batch_id: int) -> bool:
         """Whether ``write`` has stored rows of that batch, found without listing the other batches."""
-        return (self.folder / f"{self.partition_column}={batch_id}").exists()
+        return self._folder_of(batch_id).exists()
 
     def last_batch_id(self) -> int | None:
         """The highest batch id in the table, or None if it has no rows."""
-        if not self.folder.glob(f"{self.partition_column}=*"):
-            return None
-        return self.read().agg(F.max("batch_id")).first()[0]
+        return max((last_id for _, last_id in self._folders()), default=None)
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store one batch. A batch without rows leaves no file."""
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*self.schema.names)
-        filed = stamped.withColumn(self.partition_column, F.col("batch_id"))
-        replace_partitions(filed, self.folder.path, self.partition_column)
+        self.staging.publish(stamped.withColumn(self.partition_column, F.col("batch_id")), self.partition_column)
 
     def add_batches(self, rows: DataFrame) -> None:
         """Add any number of new batches at once. They share one folder, which appears whole or not at all."""
-        name = unique_name("bulk")
-        incoming = self.folder / f"_{name}"
-        incoming.write(rows.select(*self.schema.names))
-        if self.spark.read.schema(self.schema).parquet(f"{incoming.path}/*.parquet").isEmpty():
-            incoming.discard()
-        else:
-            incoming.rename(self.folder / f"{self.partition_column}={name}")
+        filed = rows.select(*self.schema.names, F.lit(unique_name("bulk")).alias(self.partition_column))
+        self.staging.publish(filed, self.partition_column)
+
+    def retire_through(self, batch_id: int) -> None:
+        """Take out every folder that holds no later batch than that one."""
+        for folder, last_id in self._folders():
+            if last_id <= batch_id:
+                self.staging.retire(folder)
+
+    def _folder_of(self, batch_id: int) -> Folder:
+        return self.folder / f"{self.partition_column}={batch_id}"
+
+    def _folders(self) -> list[tuple[Folder, int]]:
+        """Each folder with its highest batch id. Only folders of many batches are opened for it."""
+
+        def last_id(folder: Folder) -> int:
+            label = folder.name.partition("=")[2]
+            return folder.read(self.schema).agg(F.max("batch_id")).first()[0] if label[0].isalpha() else int(label)
+
+        return [(folder, last_id(folder)) for folder in self.folder.glob(f"{self.partition_column}=*")]

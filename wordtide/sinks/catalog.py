@@ -1,6 +1,7 @@
 """Tables in a named database of the session's catalog, such as a Hive metastore."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,18 +73,25 @@ class CatalogBatchTable(BatchTable):
             raise ValueError(f"{self.name} is external, so the files of a dropped batch would stay and be found again")
         rows = materialize(rows)
         emptied = batch_ids.select("batch_id").subtract(rows.select("batch_id").distinct())
-        # At most one id per partition of this table, all of which the catalog holds in memory anyway.
-        partitions = [f"PARTITION (batch_id = {row.batch_id})" for row in emptied.collect()]
         self.add_batches(rows)
-        for start in range(0, len(partitions), PARTITIONS_PER_STATEMENT):
-            listed = ", ".join(partitions[start : start + PARTITIONS_PER_STATEMENT])
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {listed}")
+        self._drop_partitions(row.batch_id for row in emptied.toLocalIterator())
+
+    def retire_through(self, batch_id: int) -> None:
+        super().retire_through(batch_id)
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").toLocalIterator()
+        listed = (int(row.partition.partition("=")[2]) for row in partitions)
+        self._drop_partitions(listed_id for listed_id in listed if listed_id <= batch_id)
 
     def create_view(self, name: str, columns: Sequence[str]) -> None:
         """Offer some columns under another name in the same database, for readers that know nothing of batches."""
         view, selected = quoted(self.database, name), ", ".join(map(quoted, columns))
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {selected} FROM {self.name}")
 
+    def _drop_partitions(self, batch_ids: Iterator[int]) -> None:
+        while chunk := list(islice(batch_ids, PARTITIONS_PER_STATEMENT)):
+            listed = ", ".join(f"PARTITION (batch_id = {batch_id})" for batch_id in chunk)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {listed}")
+
     def _create(self, spark: SparkSession, schema: StructType, path: str, external: bool) -> None:
         taking_over = Folder(spark, path).exists()
         location = _location_clause(spark, path if external or taking_over else None)

@@ -1,18 +1,50 @@
 """The ledger: which offsets of which partition each batch has read."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.schemas import LEDGER
+from wordtide.schemas import LEDGER_ENTRIES, PARTITION_KEY
 from wordtide.sinks.batch_table import BatchTable
 
+log = logging.getLogger(__name__)
+
 
 class Ledger(BatchTable):
-    """A batch table with one offset range per batch and partition."""
+    """A batch table with one offset range per batch and partition. Columns that a writer lacks stay null."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, LEDGER)
+        super().__init__(spark, path, LEDGER_ENTRIES)
 
     def commit(self, batch_id: int, ranges: DataFrame) -> None:
-        """Save a batch's ranges. They are one row per partition and share a file, so all appear at once."""
-        self.write(batch_id, ranges.withColumn("committed_at", F.current_timestamp()).repartition(1))
+        """Save and log a batch's ranges. They are one row per partition and share a file, so all appear at once."""
+        self.write(batch_id, self._completed(ranges.withColumn("committed_at", F.current_timestamp())).coalesce(1))
+        if log.isEnabledFor(logging.INFO) and self.has_written(batch_id):
+            saved = self.read_batch(batch_id).select("batch_id", *PARTITION_KEY, "from_offset", "until_offset")
+            for row in saved.toLocalIterator():
+                log.info("batch %d saved %r partition %d from offset %d until %d", *row)
+
+    def add_batches(self, rows: DataFrame) -> None:
+        super().add_batches(self._completed(rows))
+
+    def positions(self) -> DataFrame | None:
+        """The ``next_offset`` of every partition, or None if the ledger is empty.
+
+        If the last batch states the positions, it alone is read. Otherwise each is the highest ``until_offset``.
+        """
+        last_id = self.last_batch_id()
+        if last_id is None:
+            return None
+        if self.has_written(last_id) and self.read_batch(last_id).first().next_offset is not None:
+            return self.positions_after(last_id)
+        return self.read().groupBy(*PARTITION_KEY).agg(F.max("until_offset").alias("next_offset"))
+
+    def positions_after(self, batch_id: int) -> DataFrame:
+        """The positions that one batch states."""
+        stated = self.read_batch(batch_id).coalesce(1)
+        return stated.groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("next_offset"))
+
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        lacking = [field for field in self.schema if field.name not in rows.columns]
+        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
