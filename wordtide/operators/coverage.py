@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions import blocks
 from wordtide.operators.counts import each_word
+from wordtide.operators.ledger import partition_spans
 from wordtide.operators.lookup import Lookup
 from wordtide.operators.offsets import BLOCK_KEY, each_present_offset, present_blocks
 from wordtide.operators.positions import ledger_positions, position_lookup
@@ -45,6 +46,13 @@ def covered_blocks(messages: DataFrame, ledger: DataFrame, batch: Sequence[str]
     )
 
 
+def within_spans(messages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Drop what lies before or after all of a partition's ranges, so that a replay shuffles little else of the log."""
+    offset = F.col("msg_offset")
+    spanned = Lookup(partition_spans(ledger), PARTITION_KEY).attach(messages)
+    return spanned.where((F.col("from_offset") <= offset) & (offset < F.col("until_offset"))).select(*messages.columns)
+
+
 def replay_ranges(
     messages: DataFrame, ledger: DataFrame, batch: Sequence[str] = ("batch_id",), content: str = "payload"
 ) -> DataFrame:

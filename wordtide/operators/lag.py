@@ -7,7 +7,7 @@ from wordtide.functions.clock import HOUR, MICROS_PER_SECOND, arrival_hour, buck
 from wordtide.functions.numbers import at_least_zero
 from wordtide.operators.chunked_window import ChunkedWindow
 from wordtide.operators.coverage import replay_ranges
-from wordtide.operators.positions import ledger_positions
+from wordtide.operators.positions import last_polls, ledger_positions
 from wordtide.schemas import PARTITION_KEY
 
 
@@ -18,26 +18,11 @@ def current_lag(polls: DataFrame, ledger: DataFrame) -> DataFrame:
     dropped unread messages, else 'ok'. ``backlog`` is what can still be read and ``n_expired`` what is lost.
     """
     earliest, latest, position = F.col("earliest_offset"), F.col("latest_offset"), F.col("next_offset")
-    last_polls = (
-        polls.where(earliest.isNotNull() & latest.isNotNull())
-        .groupBy(*PARTITION_KEY)
-        .agg(
-            F.max("polled_at").alias("polled_at"),
-            F.max_by(earliest, "polled_at").alias("earliest_offset"),
-            F.max_by(latest, "polled_at").alias("latest_offset"),
-        )
-    )
-    status = (
-        F.when(position.isNull(), "unread")
-        .when(position > latest, "ahead")
-        .when(position < earliest, "expired")
-        .otherwise("ok")
-    )
-    return last_polls.join(ledger_positions(ledger), list(PARTITION_KEY), "left").select(
+    return last_polls(polls).join(ledger_positions(ledger), list(PARTITION_KEY), "left").select(
         *PARTITION_KEY,
         "polled_at",
         position,
-        status.alias("status"),
+        _status(),
         at_least_zero(latest - F.greatest(earliest, position)).alias("backlog"),
         at_least_zero(earliest - position).alias("n_expired"),
     )
@@ -74,22 +59,23 @@ def lag_history(polls: DataFrame, ledger: DataFrame) -> DataFrame:
 def time_until_expiry(polls: DataFrame, ledger: DataFrame) -> DataFrame:
     """How long each partition's consumer may stand still before the broker drops messages that it has not read.
 
-    ``headroom`` counts the offsets between the broker's earliest and the position, and ``expiry_per_hour`` is how
-    fast the earliest rose from the first poll to the last. ``hours_left`` is 0 if messages are lost already, and
-    null if nothing was seen to expire.
+    Every polled partition has a row, with a ``status`` as in ``current_lag``, or 'unknown' if no poll was complete.
+    ``headroom`` counts the offsets between the broker's earliest and the position. It is 0 where reading has to begin
+    at the earliest offset, as on a partition that is unread or ahead. ``expiry_per_hour`` is how fast the earliest
+    rose from the first poll to the last. ``hours_left`` is 0 if messages are lost already, and null if nothing was
+    seen to expire.
     """
     earliest, headroom, rate = F.col("earliest_offset"), F.col("headroom"), F.col("expiry_per_hour")
-    hours = micros_between(F.min("polled_at"), F.max("polled_at")) / (HOUR * MICROS_PER_SECOND)
-    expired = at_least_zero(F.max_by(earliest, "polled_at") - F.min_by(earliest, "polled_at"))
+    seen_at = F.when(earliest.isNotNull(), F.col("polled_at"))
+    hours = micros_between(F.min(seen_at), F.max(seen_at)) / (HOUR * MICROS_PER_SECOND)
+    expired = at_least_zero(F.max_by(earliest, seen_at) - F.min_by(earliest, seen_at))
+    start = F.when(F.col("next_offset") <= F.col("latest_offset"), F.col("next_offset")).otherwise(earliest)
     return (
-        polls.where(earliest.isNotNull())
-        .groupBy(*PARTITION_KEY)
-        .agg(
-            F.max_by(earliest, "polled_at").alias("earliest_offset"),
-            F.try_divide(expired, hours).alias("expiry_per_hour"),
-        )
-        .join(ledger_positions(ledger), list(PARTITION_KEY))
-        .select(*PARTITION_KEY, (F.col("next_offset") - earliest).alias("headroom"), rate)
+        polls.groupBy(*PARTITION_KEY)
+        .agg(F.try_divide(expired, hours).alias("expiry_per_hour"))
+        .join(last_polls(polls), list(PARTITION_KEY), "left")
+        .join(ledger_positions(ledger), list(PARTITION_KEY), "left")
+        .select(*PARTITION_KEY, _status(), (start - earliest).alias("headroom"), rate)
         .withColumn("hours_left", F.when(headroom < 0, 0.0).otherwise(F.try_divide(headroom, rate)))
     )
 
@@ -114,6 +100,18 @@ def waiting_times(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def _status() -> Column:
+    position = F.col("next_offset")
+    return (
+        F.when(F.col("earliest_offset").isNull(), "unknown")
+        .when(position.isNull(), "unread")
+        .when(position > F.col("latest_offset"), "ahead")
+        .when(position < F.col("earliest_offset"), "expired")
+        .otherwise("ok")
+        .alias("status")
+    )
+
+
 def _saved_at() -> Column:
     """When a ledger row took effect. Without a commit time, that of its batch stands in."""
     return F.coalesce("committed_at", "batch_ts")

@@ -97,7 +97,8 @@ def _with_flows(links: DataFrame, scores: DataFrame, fits_broadcast: bool) -> Da
     if fits_broadcast:
         return links.join(F.broadcast(scores.select("node", flow)), "node")
     each_shard = F.explode(F.sequence(F.lit(0), _n_shards() - 1)).alias("shard")
-    return links.join(scores.select("node", flow, each_shard), ["node", "shard"])
+    # Hashing the scores spares sorting the far more numerous links again in every iteration.
+    return links.join(scores.select("node", flow, each_shard).hint("shuffle_hash"), ["node", "shard"])
 
 
 def _n_shards() -> Column:

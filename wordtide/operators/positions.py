@@ -1,6 +1,7 @@
 """Read positions: for each partition the ``next_offset`` to read."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,15 +47,56 @@ def unread_rows(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     return from_positions(messages, position_lookup(ledger_positions(ledger)))
 
 
-def with_idle_ranges(ranges: DataFrame, positions: DataFrame) -> DataFrame:
-    """A batch's ranges, and an empty range at the position of every partition that the batch did not read."""
-    idle = positions.join(ranges, list(PARTITION_KEY), "anti").select(
-        *PARTITION_KEY,
-        F.col("next_offset").alias("from_offset"),
-        F.col("next_offset").alias("until_offset"),
-        F.current_timestamp().alias("batch_ts"),
+def rows_until(messages: DataFrame, moment: datetime) -> DataFrame:
+    """Each partition's rows up to the highest offset that had arrived before the moment."""
+    placed = position_lookup(latest_positions(messages, moment)).attach(messages)
+    return placed.where(F.col("msg_offset") < F.col("next_offset")).select(*messages.columns)
+
+
+def last_polls(polls: DataFrame) -> DataFrame:
+    """Each partition's latest poll that has both its offsets."""
+    return polls.dropna(subset=["earliest_offset", "latest_offset"]).groupBy(*PARTITION_KEY).agg(
+        F.max("polled_at").alias("polled_at"),
+        F.max_by("earliest_offset", "polled_at").alias("earliest_offset"),
+        F.max_by("latest_offset", "polled_at").alias("latest_offset"),
+    )
+
+
+def checked_positions(saved: DataFrame, polls: DataFrame) -> DataFrame:
+    """For every partition of either table, its ``saved_offset`` and the ``next_offset`` that can really be read.
+
+    That is the saved one if the last complete poll still holds it, else the earliest. Without such a poll it is the
+    saved one, or 0.
+    """
+    key, position, earliest = list(PARTITION_KEY), F.col("saved_offset"), F.col("earliest_offset")
+    valid = F.when(position.between(earliest, F.col("latest_offset")), position)
+    return (
+        saved.select(*key, F.col("next_offset").alias("saved_offset"))
+        .join(polls.select(*key).distinct(), key, "full")
+        .join(last_polls(polls), key, "left")
+        .select(*key, position, F.coalesce(valid, earliest, position, F.lit(0)).alias("next_offset"))
+    )
+
+
+def with_idle_ranges(ranges: DataFrame | None, positions: DataFrame | None) -> DataFrame:
+    """One ledger row for every partition that a batch read or that has a position, with its position afterwards.
+
+    An idle partition gets an empty range at its position. A batch of stragglers does not move a position back.
+    """
+    none, figures = F.lit(None).cast("long"), ["from_offset", "until_offset", "n_rows", "n_words"]
+    parts = [] if ranges is None else [ranges.withColumn("next_offset", F.col("until_offset"))]
+    if positions is not None:
+        idle = {**dict.fromkeys(figures, none), "batch_ts": F.current_timestamp()}
+        parts.append(positions.select(*POSITIONS.names).withColumns(idle))
+    position = F.max("next_offset")
+    return reduce(DataFrame.unionByName, parts).groupBy(*PARTITION_KEY).agg(
+        F.coalesce(F.min("from_offset"), position).alias("from_offset"),
+        F.coalesce(F.max("until_offset"), position).alias("until_offset"),
+        F.min("batch_ts").alias("batch_ts"),
+        position.alias("next_offset"),
+        F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+        F.zeroifnull(F.sum("n_words")).alias("n_words"),
     )
-    return ranges.unionByName(idle, allowMissingColumns=True)
 
 
 def offsets_document(positions: DataFrame) -> DataFrame:

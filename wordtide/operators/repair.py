@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.counts import count_words
-from wordtide.operators.coverage import replay_ranges
-from wordtide.operators.ledger import partition_spans
+from wordtide.operators.coverage import replay_ranges, within_spans
 from wordtide.operators.lookup import Lookup
-from wordtide.schemas import PARTITION_KEY
 from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.catalog import CatalogBatchTable
 from wordtide.sinks.counts import as_stored_counts
@@ -19,23 +17,20 @@ def recount(
     messages: DataFrame, ledger: DataFrame, batch: Sequence[str] = ("batch_id",), by_topic: bool = False
 ) -> DataFrame:
     """The ``total`` of each word in each batch of the ledger, taking every distinct message once."""
-    replayed = replay_ranges(_within_spans(messages, ledger), ledger, batch)
+    replayed = replay_ranges(within_spans(messages, ledger), ledger, batch)
     return count_words(replayed, [*batch, "topic"] if by_topic else batch)
 
 
 def reconcile(stored: DataFrame, ledger: DataFrame, messages: DataFrame) -> DataFrame:
     """The words whose stored total differs from the recount, in the batches that both tables know."""
     checked = Lookup(_batch_ids(stored).join(_batch_ids(ledger), "batch_id"), ["batch_id"])
-    return (
-        checked.attach(stored, "semi")
-        .unionByName(recount(messages, checked.attach(ledger, "semi")), allowMissingColumns=True)
-        .groupBy("batch_id", "word")
-        .agg(
-            F.zeroifnull(F.sum("word_count")).alias("stored_total"),
-            F.zeroifnull(F.sum("total")).alias("recount_total"),
-        )
-        .where(F.col("stored_total") != F.col("recount_total"))
-    )
+    return _differences(checked, stored, ledger, messages)
+
+
+def proven_batches(stored: DataFrame, ledger: DataFrame, messages: DataFrame) -> DataFrame:
+    """The ids of the ledger's batches whose stored total of every word equals the recount. Absent totals are 0."""
+    checked = Lookup(_batch_ids(ledger), ["batch_id"])
+    return checked.table.join(_batch_ids(_differences(checked, stored, ledger, messages)), "batch_id", "anti")
 
 
 def rewrite_batches(table: CatalogBatchTable, ledger: DataFrame, messages: DataFrame) -> DataFrame:
@@ -62,6 +57,19 @@ def batch_sizes(stored: DataFrame, rows_name: str, words_name: str) -> DataFrame
     return stored.groupBy("batch_id").agg(F.count("*").alias(rows_name), F.sum("word_count").alias(words_name))
 
 
+def _differences(checked: Lookup, stored: DataFrame, ledger: DataFrame, messages: DataFrame) -> DataFrame:
+    return (
+        checked.attach(stored, "semi")
+        .unionByName(recount(messages, checked.attach(ledger, "semi")), allowMissingColumns=True)
+        .groupBy("batch_id", "word")
+        .agg(
+            F.zeroifnull(F.sum("word_count")).alias("stored_total"),
+            F.zeroifnull(F.sum("total")).alias("recount_total"),
+        )
+        .where(F.col("stored_total") != F.col("recount_total"))
+    )
+
+
 def _rebuilt(batches: Lookup, table: BatchTable, ledger: DataFrame, messages: DataFrame) -> DataFrame:
     """The recount of the chosen batches in the table's own layout."""
     chosen = batches.attach(ledger.drop("batch_ts"))
@@ -69,13 +77,6 @@ def _rebuilt(batches: Lookup, table: BatchTable, ledger: DataFrame, messages: Da
     return as_stored_counts(totals, table.schema)
 
 
-def _within_spans(messages: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Drop what lies before or after all of a partition's ranges, so a small repair shuffles little of the log."""
-    offset = F.col("msg_offset")
-    spanned = Lookup(partition_spans(ledger), PARTITION_KEY).attach(messages)
-    return spanned.where((F.col("from_offset") <= offset) & (offset < F.col("until_offset"))).select(*messages.columns)
-
-
 def _batch_ids(rows: DataFrame) -> DataFrame:
     return rows.select("batch_id").distinct()
 

@@ -7,20 +7,30 @@ twice. A tally holds both, and is small enough to cache: one row per word, and o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions import blocks
 from wordtide.functions.text import words
+from wordtide.schemas import PARTITION_KEY
 
 
-def tally_batch(messages: DataFrame, by_topic: bool = False) -> DataFrame:
-    """Tally messages that have a ``batch_ts``. With ``by_topic``, the words of different topics stay apart."""
+def tally_batch(messages: DataFrame, by_topic: bool = False, by_offset: bool = False) -> DataFrame:
+    """Tally messages that have a ``batch_ts``.
+
+    With ``by_topic``, the words of different topics stay apart. With ``by_offset``, a partition has a row for each
+    of its messages instead of one for all.
+    """
     # Every message adds one null beside its words. The nulls are grouped by partition, and the words are not.
     items = F.concat(F.array(F.lit(None)), F.coalesce(words(F.col("payload")), F.array()))
     is_message = F.col("word").isNull()
     topic = F.col("topic") if by_topic else F.when(is_message, F.col("topic"))
+    place = ["partition_id", "msg_offset"] if by_offset else ["partition_id"]
     return (
-        messages.withColumn("word", F.explode(items))
-        .groupBy("word", topic.alias("topic"), F.when(is_message, F.col("partition_id")).alias("partition_id"))
+        messages.withColumn("items", items)
+        .withColumn("n_words", F.size("items") - 1)
+        .withColumn("word", F.explode_outer("items"))
+        .groupBy("word", topic.alias("topic"), *(F.when(is_message, F.col(name)).alias(name) for name in place))
         .agg(
             F.count("*").alias("total"),
+            F.sum("n_words").alias("n_words"),
             F.min("msg_offset").alias("from_offset"),
             (F.max("msg_offset") + 1).alias("until_offset"),
             F.max("batch_ts").alias("batch_ts"),
@@ -34,5 +44,16 @@ def tallied_words(tally: DataFrame) -> DataFrame:
 
 
 def tallied_ranges(tally: DataFrame) -> DataFrame:
-    """The offset range that the batch took from each partition, and its ``n_rows``."""
-    return tally.where(F.col("word").isNull()).drop("word").withColumnRenamed("total", "n_rows")
+    """The offset ranges that the batch took from each partition, with their ``n_rows`` and ``n_words``."""
+    ranges = tally.where(F.col("word").isNull()).withColumnRenamed("total", "n_rows")
+    return ranges.select(*PARTITION_KEY, "from_offset", "until_offset", "batch_ts", "n_rows", "n_words")
+
+
+def tallied_reads(tally: DataFrame) -> DataFrame:
+    """From a tally by offset: the bitmaps of the offsets ``covered``, by how many copies the batch held of each."""
+    offset = F.col("msg_offset")
+    return (
+        tally.where(F.col("word").isNull())
+        .groupBy(*PARTITION_KEY, blocks.block_of(offset).alias("block"), F.col("total").alias("n_copies"))
+        .agg(F.bit_or(blocks.only_slot(blocks.slot_of(offset))).alias("covered"))
+    )

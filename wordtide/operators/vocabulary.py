@@ -1,15 +1,16 @@
 """How the words of a log differ between hours and between topics.
 
-The windows by word run over counts, where a word has one row per hour or topic however frequent it is.
+The payloads are read once. All later steps work on their counts, where a word has one row per hour or topic however
+frequent it is.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import HOUR, arrival_hour, bucket_number
-from wordtide.functions.text import has_filled_words, has_words
 from wordtide.operators.counts import count_words
 from wordtide.operators.ranking import LIST_LENGTH, top_rows
+from wordtide.workspace import materialize
 
 
 def rising_words(messages: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -18,30 +19,28 @@ def rising_words(messages: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     An hour that follows one without any words is left out, since everything in it would seem to rise.
     """
     hour = bucket_number(F.col("arrived_at"), HOUR)
-    hour_before = Window.partitionBy("word").orderBy("hour").rangeBetween(-1, -1)
+    counts = materialize(count_words(messages, [hour.alias("hour")]))
+    an_hour_on = counts.select((F.col("hour") + 1).alias("hour"), "word", F.col("total").alias("previous"))
     rising = (
-        count_words(messages, [hour.alias("hour")])
-        .withColumn("previous", F.zeroifnull(F.sum("total").over(hour_before)))
+        counts.join(an_hour_on, ["hour", "word"], "left")
+        .fillna({"previous": 0})
         .where(F.col("total") > F.col("previous"))
         .withColumn("growth", F.col("total") / (F.col("previous") + 1))
     )
-    comparable = messages.where(has_words(F.col("payload"))).select((hour + 1).alias("hour")).distinct()
+    comparable = an_hour_on.select("hour").distinct()
     leaders = top_rows(rising, [F.desc("growth"), F.desc("total"), "word"], ["hour"], k).join(comparable, "hour")
     return leaders.select(F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_ts"), *leaders.columns[1:])
 
 
 def hourly_vocabulary(messages: DataFrame) -> DataFrame:
     """For each hour with words: how many there were, how many differed, how many were new, and all so far."""
-    is_new = F.col("hour_ts") == F.min("hour_ts").over(Window.partitionBy("word"))
+    counts = materialize(count_words(messages, [arrival_hour()]))
+    debuts = counts.groupBy("word").agg(F.min("hour_ts").alias("hour_ts"))
     hours = (
-        count_words(messages, [arrival_hour()])
-        .withColumn("is_new", is_new)
-        .groupBy("hour_ts")
-        .agg(
-            F.sum("total").alias("n_words"),
-            F.count("*").alias("n_distinct"),
-            F.count_if("is_new").alias("n_new"),
-        )
+        counts.groupBy("hour_ts")
+        .agg(F.sum("total").alias("n_words"), F.count("*").alias("n_distinct"))
+        .join(debuts.groupBy("hour_ts").agg(F.count("*").alias("n_new")), "hour_ts", "left")
+        .fillna({"n_new": 0})
     )
     # One row per hour is left, whatever the size of the log.
     return hours.withColumn("vocabulary", F.sum("n_new").over(Window.orderBy("hour_ts")))
@@ -49,11 +48,10 @@ def hourly_vocabulary(messages: DataFrame) -> DataFrame:
 
 def distinctive_words(messages: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each topic's ``k`` non-empty words with the highest TF-IDF ``score``, with topics as the documents."""
-    all_topics = messages.where(has_filled_words(F.col("payload"))).agg(F.count_distinct("topic")).scalar()
+    counts = materialize(count_words(messages, ["topic"]).where(F.col("word") != ""))
+    all_topics = counts.agg(F.count_distinct("topic")).scalar()
     scored = (
-        count_words(messages, ["topic"])
-        .where(F.col("word") != "")
-        .withColumn("n_topics", F.count("*").over(Window.partitionBy("word")))
+        counts.withColumn("n_topics", F.count("*").over(Window.partitionBy("word")))
         .withColumn("score", F.col("total") * F.ln(all_topics / F.col("n_topics")))
         .where(F.col("score") > 0)
     )

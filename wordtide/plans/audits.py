@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.operators.coverage import audit_delivery, count_corrections, replay_ranges
+from wordtide.operators.coverage import audit_delivery, count_corrections, replay_ranges, within_spans
 from wordtide.operators.history import find_duplicate_batches
 from wordtide.operators.ledger import find_breaks, group_overlapping_batches
 from wordtide.operators.repair import reconcile
@@ -14,7 +14,8 @@ RANGE_REPLAY_SQL = f"SELECT * FROM {REPLAYED_MESSAGES}"
 
 def range_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch exactly the payloads that each past batch read."""
-    return replay_ranges(read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "offset_ledger"))
+    ledger = read_table(spark, data_dir, "offset_ledger")
+    return replay_ranges(within_spans(read_table(spark, data_dir, "topic_messages"), ledger), ledger)
 
 
 LEDGER_GAPS_OVERLAPS_SQL = """

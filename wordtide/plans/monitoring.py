@@ -155,14 +155,22 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RETENTION_HEADROOM_SQL = f"""
-    SELECT topic, partition_id, next_offset - newest AS headroom,
+    SELECT topic, partition_id,
+           CASE WHEN earliest_offset IS NULL THEN 'unknown' WHEN next_offset IS NULL THEN 'unread'
+                WHEN next_offset > latest_offset THEN 'ahead' WHEN next_offset < earliest_offset THEN 'expired'
+                ELSE 'ok' END AS status,
+           if(status IN ('unread', 'ahead'), 0, next_offset - earliest_offset) AS headroom,
            greatest(newest - oldest, 0) / nullif(hours, 0) AS expiry_per_hour,
            if(headroom < 0, 0, headroom / nullif(expiry_per_hour, 0)) AS hours_left
-    FROM (SELECT topic, partition_id, first(earliest_offset ORDER BY polled_at) AS oldest,
-                 last(earliest_offset ORDER BY polled_at) AS newest,
-                 (epoch_us(max(polled_at)) - epoch_us(min(polled_at))) / 3.6e9 AS hours
-          FROM broker_offsets WHERE earliest_offset IS NOT NULL GROUP BY topic, partition_id)
-    JOIN {LEDGER_POSITIONS} USING (topic, partition_id)"""
+    FROM (SELECT DISTINCT topic, partition_id FROM broker_offsets)
+    LEFT JOIN (SELECT topic, partition_id, first(earliest_offset ORDER BY polled_at) AS oldest,
+                      last(earliest_offset ORDER BY polled_at) AS newest,
+                      (epoch_us(max(polled_at)) - epoch_us(min(polled_at))) / 3.6e9 AS hours
+               FROM broker_offsets WHERE earliest_offset IS NOT NULL GROUP BY ALL) USING (topic, partition_id)
+    LEFT JOIN (SELECT * FROM broker_offsets WHERE earliest_offset IS NOT NULL AND latest_offset IS NOT NULL
+               QUALIFY row_number() OVER (PARTITION BY topic, partition_id ORDER BY polled_at DESC) = 1)
+        USING (topic, partition_id)
+    LEFT JOIN {LEDGER_POSITIONS} USING (topic, partition_id)"""
 
 
 def retention_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
