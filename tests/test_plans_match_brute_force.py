@@ -190,11 +190,17 @@ def test_classifier_beats_guessing_on_held_out_messages(request, spark, data_dir
     assert right - max(Counter(row[0] for row in found).values()) >= margin * len(found)
 
 
-def test_classifier_refuses_more_topics_than_a_model_can_hold(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(classifier, "MAX_TOPICS", 2)
-    messages = frame(spark, [message(0, "word", topic) for topic in "abc"])
-    with pytest.raises(ValueError, match="more than 2 topics"):
-        classifier.train_classifier(messages, str(tmp_path / "model"))
+def test_classifier_tells_a_thousand_topics_apart(spark, tmp_path):
+    random = Random(4)
+
+    def sample(n_each):
+        topics = [f"t{number}" for number in range(1000)] * n_each
+        texts = [" ".join(["the", *(f"{topic}w{random.randrange(6)}" for _ in range(3))]) for topic in topics]
+        return frame(spark, [message(offset, *row) for offset, row in enumerate(zip(texts, topics, strict=True))])
+
+    assert classifier.train_classifier(sample(5), str(tmp_path / "model"))
+    found = rows_of(classifier.predict_topics(sample(1), str(tmp_path / "model")))
+    assert sum(topic == predicted for topic, _, _, predicted in found) >= 950
 
 
 def test_theme_shares_of_every_topic_add_up_to_one(scenario):
@@ -219,3 +225,13 @@ def test_planted_themes_are_recovered_with_their_shares(spark):
         ("sport", frozenset(wording["rain"])): 0.0,
         ("sport", frozenset(wording["ball"])): 1.0,
     }
+
+
+def test_a_theme_of_rare_words_is_found_behind_thousands_of_more_frequent_ones(spark):
+    random, rare = Random(5), [f"rare{number}" for number in range(8)]
+    common = [f"common{number}" for number in range(2500)] * 45
+    random.shuffle(common)
+    rows = [message(start, " ".join(common[start : start + 50]), "large") for start in range(0, len(common), 50)]
+    rows += [message(offset, " ".join(random.sample(rare, 6)), "small") for offset in range(40)]
+    themes = rows_of(discover_themes(frame(spark, rows), n_themes=2).where("topic = 'small' AND share > 0.99"))
+    assert [sorted(words.split()) for _, _, words, _ in themes] == [rare]

@@ -1,45 +1,65 @@
 """Predict a message's topic from its word counts with multinomial naive Bayes.
 
-Words are hashed into a fixed number of features. The model's size thus does not depend on the vocabulary,
-training is one aggregation, and predicting needs no shuffle.
+The model is two tables, so it is the same for any number of topics and words. A topic's score for a message is what
+it would get if it had never seen any of the words, plus a gain for each word that it has seen. Only those gains are
+stored. Scores are whole numbers, which makes their sums independent of the order of the rows.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import has_filled_words
+from wordtide.folder import Folder
 from wordtide.operators.counts import worded_messages
+from wordtide.operators.lookup import Lookup
 from wordtide.schemas import MESSAGE_KEY
+from wordtide.workspace import materialize
 
-MAX_FEATURES = 1 << 16
-# The model has one weight per topic and feature and is sent to every executor. Many topics get fewer features.
-MAX_WEIGHTS = 1 << 23
-MAX_TOPICS = 1 << 16
 SMOOTHING = 0.1
+UNITS_PER_NAT = 1 << 20
 
 
 def train_classifier(messages: DataFrame, path: str) -> bool:
     """Learn the topics of the messages and save the model to a new path. False if there is nothing to learn."""
-    worded_rows = messages.where(has_filled_words(F.col("payload")))
-    topics = sorted(row.topic for row in worded_rows.select("topic").distinct().take(MAX_TOPICS + 1))
-    if len(topics) > MAX_TOPICS:
-        raise ValueError(f"one model cannot tell more than {MAX_TOPICS} topics apart")
-    if not topics:
-        return False
-    n_features = min(MAX_FEATURES, MAX_WEIGHTS // len(topics))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features)
-    labelling = StringIndexerModel.from_labels(topics, inputCol="topic", outputCol="label")
-    examples = labelling.transform(hashing.transform(worded_messages(messages)))
-    bayes = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(examples)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics)
-    PipelineModel([hashing, bayes, naming]).save(path)
-    return True
+    occurrences = worded_messages(messages).select("topic", F.posexplode("words").alias("place", "word"))
+    counts = materialize(
+        occurrences.groupBy(F.col("topic").alias("candidate"), "word").agg(
+            F.count("*").alias("total"), F.count_if(F.col("place") == 0).alias("n_messages")
+        )
+    )
+    model, spark = Folder(messages.sparkSession, path), messages.sparkSession
+    gain = F.struct("candidate", _log(1 + F.col("total") / SMOOTHING).alias("gain"))
+    (model / "words").write(counts.groupBy("word").agg(F.collect_list(gain).alias("gains")))
+    n_words = spark.read.parquet((model / "words").path).count()
+    unseen = _log(SMOOTHING / (F.sum("total") + SMOOTHING * n_words)).alias("unseen")
+    (model / "topics").write(counts.groupBy("candidate").agg(_log(F.sum("n_messages")).alias("prior"), unseen))
+    return n_words > 0
 
 
 def predict_topics(messages: DataFrame, path: str) -> DataFrame:
-    """The ``predicted_topic`` of each distinct message with a non-empty word, by the model saved at the path."""
-    predictions = PipelineModel.load(path).transform(worded_messages(messages))
-    return predictions.select(*MESSAGE_KEY, F.col("predicted_topic").alias("predicted_topic", metadata={}))
+    """The ``predicted_topic`` of each distinct message with a non-empty word, by the model saved at the path.
+
+    It is the best of the topics that have seen one of the message's words, or else the most frequent topic.
+    """
+    spark = messages.sparkSession
+    words = Lookup(spark.read.parquet(f"{path}/words"), ["word"], stored=True)
+    topics = Lookup(spark.read.parquet(f"{path}/topics"), ["candidate"], stored=True)
+    worded = materialize(worded_messages(messages).select(*MESSAGE_KEY, "words"))
+    known = words.attach(worded.select(*MESSAGE_KEY, F.explode("words").alias("word")))
+    gains = known.select(*MESSAGE_KEY, F.inline("gains")).groupBy(*MESSAGE_KEY, "candidate").sum("gain")
+    score = F.col("prior") + F.col("count") * F.col("unseen") + F.col("sum(gain)")
+    best = (
+        topics.attach(gains)
+        .join(known.groupBy(*MESSAGE_KEY).count(), list(MESSAGE_KEY))
+        .groupBy(*MESSAGE_KEY)
+        .agg(_best_by(score).alias("best"))
+    )
+    predicted = F.coalesce("best", topics.table.agg(_best_by(F.col("prior"))).scalar())
+    return worded.join(best, list(MESSAGE_KEY), "left").select(*MESSAGE_KEY, predicted.alias("predicted_topic"))
+
+
+def _log(value: Column) -> Column:
+    return F.floor(F.ln(value) * UNITS_PER_NAT)
+
+
+def _best_by(score: Column) -> Column:
+    return F.min(F.struct(-score, "candidate"))["candidate"]
