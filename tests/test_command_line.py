@@ -73,6 +73,16 @@ def test_the_chosen_lost_batches_are_backfilled_from_the_archive(spark, feed, da
     assert_rows(spark.table(table), [("a", 2, 0), ("b", 1, 1), ("kept", 1, 1)])
 
 
+def test_a_stopped_jobs_batches_are_folded_and_exported(spark, feed, database, run, tmp_path):
+    feed.add(message(0, "a")).add(message(1, "a"))
+    assert run() == 0
+    job = [f"--database={database}", f"--state-dir={tmp_path}/state"]
+    assert cli.main(["fold", *job, f"--log-dir={feed.folder}"]) == 0
+    assert_rows(spark.table(f"{database}.word_counts"), [("a", 2, 1)])
+    assert cli.main(["export", *job, f"--output={tmp_path}/export"]) == 0
+    assert [path.read_text() for path in tmp_path.glob("export/*/*.csv")] == ['"word","total"\n"a","2"\n']
+
+
 @pytest.mark.parametrize(("brokers", "status", "exit_status"), [(BROKERS, "ok", 0), ("", "refused", 1)])
 def test_a_table_of_deployments_fails_if_any_of_them_does(feed, tmp_path, capsys, brokers, status, exit_status):
     database = unique_name("test")

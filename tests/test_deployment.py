@@ -8,14 +8,18 @@ import sys
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tests.builders import START, frame, ledger_range, message
+from tests.builders import START, at, frame, ledger_range, message, write_tables
 from tests.compare import assert_rows
 from tests.streams import Feed, crashing
-from wordtide.schemas import JOB_SETTINGS, LEDGER, MESSAGES, POSITIONS
+from wordtide.plans.jobs import live_broker_word_count
+from wordtide.schemas import BROKER_POLLS, JOB_SETTINGS, LEDGER, MESSAGES, POSITIONS
 from wordtide.settings import JobSettings, SettingsError
 from wordtide.sources import kafka
+from wordtide.streaming import deployments, word_count
 from wordtide.streaming.deployments import Deployments
 from wordtide.streaming.live import deployed_job, start_live
 from wordtide.workspace import unique_name
@@ -40,10 +44,10 @@ def test_blank_settings_are_refused_with_the_usage(name, blank):
         JobSettings(**{"brokers": BROKERS, "topics": "a", "database": "db", name: blank})
 
 
-def test_a_first_start_subscribes_at_the_latest_offsets_every_60_seconds():
+def test_the_settings_become_connector_options_and_a_batch_every_60_seconds():
     settings = JobSettings(BROKERS, "b a\tb", "db", max_messages_per_batch=500)
     assert settings.interval_seconds == 60
-    assert kafka.stream_options(settings, kafka.starting_offsets(settings, None)) == {
+    assert kafka.stream_options(settings, "latest") == {
         "kafka.bootstrap.servers": BROKERS,
         "subscribe": "a,b",
         "startingOffsets": "latest",
@@ -52,14 +56,9 @@ def test_a_first_start_subscribes_at_the_latest_offsets_every_60_seconds():
 
 
 def test_saved_positions_are_completed_for_all_partitions_of_the_subscribed_topics(spark):
-    settings = JobSettings(BROKERS, "a b", "db")
-    positions = frame(spark, [("a", 10, 7), ("a", 2, 40), ("retired", 0, 1)], POSITIONS)
-    partitions = frame(spark, [("a", 2), ("a", 2), ("a", 10), ("b", 0), ("c", 0)], "topic string, partition_id long")
-    assert kafka.starting_offsets(settings, positions, partitions) == '{"a":{"2":40,"10":7},"b":{"0":-2}}'
-    assert kafka.starting_offsets(settings, positions) == "earliest"
-    only_b = JobSettings(BROKERS, "b", "db")
-    assert kafka.starting_offsets(only_b, positions, partitions) == "latest"
-    assert kafka.starting_offsets(only_b, frame(spark, [("b", 0, -1)], POSITIONS), partitions) == '{"b":{"0":-2}}'
+    positions = frame(spark, [("a", 10, 7), ("a", 2, 40), ("b", 1, -1), ("retired", 0, 1)], POSITIONS)
+    partitions = frame(spark, [("a", 2), ("a", 2), ("a", 10), ("b", 0), ("b", 1)], "topic string, partition_id long")
+    assert kafka.starting_offsets(positions, partitions) == '{"a":{"2":40,"10":7},"b":{"0":-2,"1":-2}}'
 
 
 def test_a_record_has_a_senders_time_only_if_the_sender_stamped_it(spark):
@@ -79,32 +78,37 @@ def test_ledger_ranges_become_a_bounded_fetch(spark):
     ]
 
 
-def test_the_live_job_runs_until_stopped_and_resumes_from_its_ledger(spark, tmp_path):
+def test_the_live_job_starts_at_the_latest_offsets_and_seeks_to_its_ledger_later(spark, tmp_path, monkeypatch):
     feed = Feed(spark, tmp_path / "broker", StructType.fromDDL(CONNECTOR_RECORDS))
-    settings = JobSettings(BROKERS, "t", unique_name("test"), interval_seconds=1)
-    asked = []
-
-    def connect(_spark, options):
-        asked.append(options["startingOffsets"])
-        return feed.stream
-
-    def run_until_caught_up(job):
-        query = start_live(job, settings, frame(spark, [message(0, None)]), connect)
+    settings, asked = JobSettings(BROKERS, "t", unique_name("test")), []
+    monkeypatch.setattr(kafka, "open_stream", lambda _, options: asked.append(options["startingOffsets"]) or feed.stream)
+
+    def run_with_a_new_checkpoint(latest_offsets):
+        polls = [("t", number, START, 0, latest) for number, latest in enumerate(latest_offsets)]
+        monkeypatch.setattr(kafka, "poll_broker", lambda *_: frame(spark, polls, BROKER_POLLS))
+        job = deployed_job(spark, settings.database, settings.table, str(tmp_path / "state"))
+        job.checkpoint = job.folder / unique_name("checkpoint")
+        query = start_live(job, kafka.KafkaTopics(spark, settings), interval_seconds=1)
         query.processAllAvailable()
         assert query.isActive
         query.stop()
+        return job
 
     feed.add((None, b"a \xff", "t", 0, 41, START, 1))
-    first = deployed_job(spark, settings.database, settings.table, str(tmp_path / "state"))
-    run_until_caught_up(first)
+    run_with_a_new_checkpoint([41, 7])
+    feed.add((b"k", b"a", "t", 0, 42, START, 1), (b"k", None, "t", 0, 43, START, 1), (None, b"old", "t", 1, 6, START, 1))
+    assert_rows(run_with_a_new_checkpoint([44, 7]).totals(), [("a", 2), ("\ufffd", 1)])
+    assert asked == ['{"t":{"0":41,"1":7}}', '{"t":{"0":42,"1":7}}']
 
-    feed.add((b"k", b"a", "t", 0, 42, START, 1), (b"k", None, "t", 0, 43, START, 1))
-    second = deployed_job(spark, settings.database, settings.table, str(tmp_path / "state"))
-    second.checkpoint = second.folder / "new checkpoint"
-    run_until_caught_up(second)
 
-    assert asked == ["latest", '{"t":{"0":42}}']
-    assert_rows(second.totals(), [("a", 2), ("\ufffd", 1)])
+def test_the_live_query_counts_only_its_topics_from_its_start_every_60_seconds(spark, tmp_path, monkeypatch):
+    triggers, trigger = [], DataStreamWriter.trigger
+    monkeypatch.setattr(DataStreamWriter, "trigger", lambda self, **how: triggers.append(how) or trigger(self, **how))
+    later = at(hours=2)
+    rows = [message(5, "backlog"), message(4, "below", arrived=later), message(6, "counted", arrived=later)]
+    data_dir = write_tables(tmp_path, topic_messages=[*rows, message(0, "unsubscribed", topic="u", arrived=later)])
+    assert_rows(live_broker_word_count(spark, data_dir, topics=["t"]), [("counted", 1)])
+    assert triggers == [{"processingTime": "60 seconds"}]
 
 
 def test_deployments_write_tables_of_their_own_and_report_each_outcome(spark, tmp_path):
@@ -117,8 +121,8 @@ def test_deployments_write_tables_of_their_own_and_report_each_outcome(spark, tm
     statuses = {name: outcome.status for name, outcome in jobs.run(feed.stream).items()}
     assert statuses == {"one": "ok", "One": "ok", "none": "refused"}
     assert len(spark.catalog.listTables(database)) == 2
-    assert_rows(jobs.tables["one"].read(), [(0, "a", 1)])
-    assert_rows(jobs.tables["One"].read(), [(0, "a", 2), (0, "b", 1)])
+    assert_rows(jobs.jobs["one"].counts.read(), [(0, "a", 1)])
+    assert_rows(jobs.jobs["One"].counts.read(), [(0, "a", 2), (0, "b", 1)])
 
     # A deliberately corrupted file, made up for the test.
     (feed.folder / "broken.parquet").write_text("no Parquet")
@@ -126,11 +130,29 @@ def test_deployments_write_tables_of_their_own_and_report_each_outcome(spark, tm
     assert statuses == {"one": "failed", "One": "failed", "none": "refused"}
 
 
-def test_deployments_that_crash_in_a_batch_count_it_once_after_a_restart(spark, tmp_path):
+def test_deployments_that_crash_in_a_batch_count_it_once_after_a_restart(spark, tmp_path, monkeypatch):
     settings = frame(spark, [("one", BROKERS, "t", "db"), ("two", BROKERS, "t u", "db")], JOB_SETTINGS)
     arguments = (spark, str(tmp_path / "jobs"), settings, unique_name("test"))
     feed = Feed(spark, tmp_path / "feed").add(message(0, "a")).add(message(0, "a", topic="u"))
-    assert crashing(Deployments, batch_id=0)(*arguments).run(feed.stream)["one"].status == "failed"
+    with monkeypatch.context() as patch:
+        patch.setattr(deployments, "WordCountJob", crashing(word_count.WordCountJob, batch_id=0))
+        assert Deployments(*arguments).run(feed.stream)["one"].status == "failed"
     restarted = Deployments(*arguments)
     assert restarted.run(feed.stream)["one"].status == "ok"
     assert_rows(restarted.totals(), [("one", "db", "a", 1), ("two", "db", "a", 2)])
+
+
+def test_an_overflow_fails_one_deployment_and_mended_ones_read_from_the_beginning(spark, tmp_path, monkeypatch):
+    feed, namespace = Feed(spark, tmp_path / "feed"), unique_name("test")
+    feed.add(message(0, "a"), message(0, "huge", topic="u"))
+
+    def run(late_brokers):
+        rows = [("one", BROKERS, "t", "db"), ("two", BROKERS, "u", "db"), ("late", late_brokers, "t", "db")]
+        jobs = Deployments(spark, str(tmp_path / "jobs"), frame(spark, rows, JOB_SETTINGS), namespace)
+        return jobs, {name: outcome.status for name, outcome in jobs.run(feed.stream).items()}
+
+    tallied_words, inflated = word_count.tallied_words, F.expr("if(word = 'huge', 2147483648, total)")
+    with monkeypatch.context() as patch:
+        patch.setattr(word_count, "tallied_words", lambda tally: tallied_words(tally).withColumn("total", inflated))
+        assert run(None)[1] == {"one": "ok", "two": "failed", "late": "refused"}
+    assert_rows(run(BROKERS)[0].totals(), [("one", "db", "a", 1), ("two", "db", "huge", 1), ("late", "db", "a", 1)])

@@ -11,7 +11,7 @@ from tests.compare import assert_rows
 from tests.streams import crashing
 from wordtide.schemas import DUMP_LINES
 from wordtide.sources.dumps import good_messages, parse_lines
-from wordtide.sources.replay import land_lines
+from wordtide.sources.replay import captured_names, land_lines
 from wordtide.streaming.dumps import DumpIngest, DumpWordCount
 
 
@@ -90,6 +90,15 @@ def test_a_scheduled_count_reads_every_wave_once_and_writes_nothing_without_new_
     assert_rows(job.quarantine.read().select("reason"), [("not_object",)])
 
 
+def test_the_quarantine_holds_the_exact_text_and_the_captured_file_name(spark, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    rows = [(1, "día 1/a.jsonl", "\ufeffopens"), (2, "día 1/a.jsonl", "\ufefffollows"), (3, "", " cut ")]
+    lines, landing = frame(spark, rows, DUMP_LINES), str(tmp_path / "landing")
+    list(land_lines(lines, landing))
+    job = DumpWordCount(spark, str(tmp_path / "job"), captured_names(lines)).load(landing)
+    assert_rows(job.quarantine.read().select("file_name", "raw_line"), [row[1:] for row in rows])
+
+
 @pytest.mark.parametrize(("job_type", "table"), [(DumpIngest, "messages"), (DumpWordCount, "counts")])
 def test_a_load_that_crashes_before_its_commit_doubles_nothing(spark, tmp_path, job_type, table):
     landing, folder = tmp_path / "landing", str(tmp_path / "job")

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_matches_sql, assert_scalable_plan
-from wordtide.plans import audits, counts, ingest, jobs, monitoring, offsets, streams, upkeep, vocabulary
+from wordtide.plans import audits, counts, ingest, jobs, monitoring, offsets, restarts, streams, upkeep, vocabulary
 
 STATEMENTS = {
     audits.range_replay: audits.RANGE_REPLAY_SQL,
@@ -28,6 +28,7 @@ STATEMENTS = {
     ingest.dump_folder_word_count: ingest.DUMP_WORD_TOTALS_SQL,
     ingest.dump_rejects: ingest.DUMP_REJECTS_SQL,
     jobs.stream_word_count_job: jobs.LOG_WORD_TOTALS_SQL,
+    jobs.live_broker_word_count: jobs.LIVE_WORD_TOTALS_SQL,
     jobs.configured_word_count_jobs: jobs.JOB_WORD_TOTALS_SQL,
     jobs.stream_first_start: jobs.FIRST_START_TOTALS_SQL,
     jobs.stream_resume_from_store: jobs.STORE_RESUME_TOTALS_SQL,
@@ -56,6 +57,10 @@ STATEMENTS = {
     offsets.rewind_offsets: offsets.REWIND_OFFSETS_SQL,
     offsets.catch_up_plan: offsets.CATCH_UP_PLAN_SQL,
     offsets.log_offset_holes: offsets.LOG_OFFSET_HOLES_SQL,
+    restarts.stream_checkpoint_loss_recovery: restarts.CHECKPOINT_LOSS_PROGRESS_SQL,
+    restarts.stream_outage_catch_up: restarts.OUTAGE_PROGRESS_SQL,
+    restarts.stream_subscription_change: restarts.SUBSCRIPTION_CHANGE_TOTALS_SQL,
+    restarts.stream_table_upkeep: restarts.UPKEEP_TOTALS_SQL,
     streams.stream_totals_upsert: streams.WORD_LIFETIMES_SQL,
     streams.stream_event_minute_counts: streams.EVENT_MINUTE_COUNTS_SQL,
     streams.stream_sliding_counts: streams.SLIDING_COUNTS_SQL,
@@ -68,6 +73,9 @@ STATEMENTS = {
     streams.stream_message_archive: streams.ARCHIVE_INVENTORY_SQL,
     upkeep.batch_rewrite: upkeep.BATCH_REWRITE_SQL,
     upkeep.missing_batch_backfill: upkeep.MISSING_BATCH_BACKFILL_SQL,
+    upkeep.archive_backfill: upkeep.ARCHIVE_BACKFILL_SQL,
+    upkeep.archive_pruning: upkeep.PRUNED_ARCHIVE_SQL,
+    upkeep.counts_file_export: upkeep.DAILY_TOTALS_SQL,
     upkeep.ledger_compaction: upkeep.LEDGER_COMPACTION_SQL,
     upkeep.stored_counts_compaction: upkeep.STORED_COUNTS_COMPACTION_SQL,
     vocabulary.trending_words: vocabulary.TRENDING_WORDS_SQL,

@@ -11,11 +11,14 @@ from tests.builders import frame, message, read_rows
 from tests.compare import assert_rows, physical_plan, rows_of
 from tests.streams import Feed
 from wordtide import workspace
+from wordtide.folder import Folder
+from wordtide.operators.positions import position_lookup
 from wordtide.plans import counts, offsets
-from wordtide.schemas import MESSAGES
+from wordtide.schemas import MESSAGES, POSITIONS
 from wordtide.session import overridden
 from wordtide.sources import files, replay
 from wordtide.sources.tables import replay_table
+from wordtide.streaming.totals import WordTotals
 
 
 def batches_of(stream, checkpoint):
@@ -32,23 +35,38 @@ def test_files_are_cut_into_enough_bounded_batches(n_files, file_bytes, min_batc
     assert ceil(n_files / size) >= min(min_batches, n_files)
 
 
-def test_a_single_file_is_replayed_whole_in_several_batches(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(replay, "new_folder", lambda *_: str(tmp_path / "copy"))
-    with replay_table(spark, awkward_dir, "topic_messages") as stream:
-        batches = batches_of(stream, tmp_path / "checkpoint")
+def test_a_single_file_is_replayed_whole_in_several_batches(spark, awkward_dir, tmp_path):
+    stream = replay_table(spark, awkward_dir, "topic_messages", Folder(spark, f"{tmp_path}/spool"))
+    batches = batches_of(stream, tmp_path / "checkpoint")
     assert len(batches) >= replay.MIN_BATCHES and all(batches)
     assert_rows(frame(spark, read_rows(awkward_dir, "topic_messages")), [row for batch in batches for row in batch])
-    assert not (tmp_path / "copy").exists()
 
 
-def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path, monkeypatch):
-    feed = Feed(spark, tmp_path / "log")
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
+    feed, spool = Feed(spark, tmp_path / "log"), Folder(spark, f"{tmp_path}/spool")
     for offset in range(6):
         feed.add(message(offset, "a"))
-    monkeypatch.setattr(replay, "new_folder", lambda *_: pytest.fail("the table was copied"))
-    with replay.replay_parquet(spark, str(feed.folder), MESSAGES) as stream:
-        assert list(map(len, batches_of(stream, tmp_path / "checkpoint"))) == [2, 2, 2]
-    assert len(list(feed.folder.iterdir())) == 6
+    stream = replay.replay_parquet(spark, str(feed.folder), MESSAGES, spool)
+    assert list(map(len, batches_of(stream, tmp_path / "checkpoint"))) == [2, 2, 2]
+    assert len(list(feed.folder.iterdir())) == 6 and not spool.exists()
+
+
+@pytest.mark.parametrize("n_files", [1, 3])
+def test_draining_a_log_again_adds_nothing(spark, tmp_path, n_files):
+    feed = Feed(spark, tmp_path / "topic_messages.parquet")
+    for _ in range(n_files):
+        feed.add(*[message(0, "a")] * (3 // n_files))
+    for _ in range(2):
+        job = WordTotals(spark, f"{tmp_path}/job").drain_log(str(tmp_path))
+        assert_rows(job.totals.read().select("word", "total"), [("a", 3)])
+
+
+def test_a_captured_log_seeks_and_keeps_the_limit_on_a_batch(spark, tmp_path):
+    log = replay.CapturedLog(frame(spark, [message(offset, "a") for offset in range(30)]), max_messages_per_batch=4)
+    start = position_lookup(frame(spark, [("t", 0, 11)], POSITIONS))
+    batches = batches_of(log.open(start, Folder(spark, f"{tmp_path}/checkpoint")), tmp_path / "checkpoint")
+    assert max(map(len, batches)) <= 4
+    assert sorted(row[2] for batch in batches for row in batch) == list(range(11, 30))
 
 
 def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):

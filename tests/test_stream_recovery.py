@@ -12,6 +12,7 @@ from tests.streams import Feed, crashing, run_until_caught_up
 from wordtide.plans import jobs, streams
 from wordtide.schemas import STORED_COUNTS
 from wordtide.sinks import versioned
+from wordtide.sinks.sliced import SlicedTable
 from wordtide.sources.tables import read_table
 from wordtide.streaming.archive import MessageArchive
 from wordtide.streaming.base import UnsafeStartError
@@ -30,7 +31,7 @@ RESULTS = {
     NewWords: (lambda job: job.new_words.read(), streams.NEW_WORDS_SQL),
     PositionCommits: (lambda job: job.positions.read(), jobs.READ_POSITIONS_SQL),
     SlidingCounts: (lambda job: job.windows(), streams.SLIDING_COUNTS_SQL),
-    SpikeAlerts: (lambda job: job.alerts.read(), streams.SPIKE_ALERTS_SQL),
+    SpikeAlerts: (lambda job: job.alerts(), streams.SPIKE_ALERTS_SQL),
     TopicLeaderboard: (lambda job: job.leaders.read(), streams.TOPIC_LEADERBOARD_SQL),
     WordTotals: (lambda job: job.totals.read(), streams.WORD_LIFETIMES_SQL),
 }
@@ -94,9 +95,9 @@ def test_untimely_rows_are_set_aside_and_late_rows_correct_their_minute(spark, f
 def test_late_rows_withdraw_an_alert_and_leave_other_windows_alone(spark, feed, folder):
     job = SpikeAlerts(spark, folder, frame(spark, [(0, START, "usual", 9)], STORED_COUNTS))
     job.drain(feed.add(message(0, "fire " * 10), message(1, "flood " * 10, arrived=at(hours=1))).stream)
-    assert_rows(job.alerts.read(), [(START, "fire", 10, 10.0), (at(hours=1), "flood", 10, 10.0)])
+    assert_rows(job.alerts(), [(START, "fire", 10, 10.0), (at(hours=1), "flood", 10, 10.0)])
     job.drain(feed.add(message(2, "usual", arrived=at(minutes=14))).stream)
-    assert_rows(job.alerts.read(), [(at(hours=1), "flood", 10, 10.0)])
+    assert_rows(job.alerts(), [(at(hours=1), "flood", 10, 10.0)])
 
 
 def test_the_known_words_stay_those_of_the_first_start(spark, feed, folder):
@@ -142,7 +143,7 @@ def test_the_archive_doubles_nothing_after_a_crash_between_files_and_index(spark
     rows = [message(offset, "a") for offset in (63, 64, 65)]
     MessageArchive(spark, folder).drain(feed.add(rows[0]).stream)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(versioned.UpsertTable, "upsert", power_cut)
+        patch.setattr(SlicedTable, "write", power_cut)
         MessageArchive(spark, folder).drain(feed.add(*rows[:2]).stream)
     job = MessageArchive(spark, folder).drain(feed.add(*rows).stream)
     assert_rows(job.messages().drop("arrival_date"), rows)

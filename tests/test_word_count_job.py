@@ -1,5 +1,6 @@
 """The main job: what a batch writes, and where the job starts after a stop, a crash or a lost checkpoint."""
 
+import logging
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import START, data_files, frame, ledger_range, message
 from tests.compare import assert_rows
 from tests.streams import Feed, crashing, run_until_caught_up
-from wordtide.schemas import LEDGER, POSITIONS, STORED_COUNTS, WORD_COUNTS
+from wordtide.schemas import BROKER_POLLS, LEDGER, POSITIONS, STORED_COUNTS, TOPIC_WORD_COUNTS, WORD_COUNTS
 from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.catalog import CatalogBatchTable, create_database
 from wordtide.sinks.counts import PlainCountsTable
@@ -51,7 +52,8 @@ def test_each_batch_appends_its_own_counts_and_wordless_batches_only_move_the_po
 
     stored = spark.sql(f"SELECT batch_id, word, count FROM {database}.counts")
     assert_rows(stored, [(0, "", 1), (0, "a", 2), (0, "b", 1), (3, "a", 2)])
-    assert_rows(ranges(job), [(0, 0, 0, 1), (0, 1, 7, 8), (1, 0, 1, 3), (3, 0, 3, 4)])
+    idle = [(1, 1, 8, 8), (2, 0, 3, 3), (2, 1, 8, 8), (3, 1, 8, 8)]
+    assert_rows(ranges(job), [(0, 0, 0, 1), (0, 1, 7, 8), (1, 0, 1, 3), (3, 0, 3, 4), *idle])
     assert_rows(job.ledger.read().select(F.col("batch_ts") <= F.col("committed_at")).distinct(), [(True,)])
     assert sorted(path.name for path in (tmp_path / "database/counts").iterdir()) == ["batch_id=0", "batch_id=3"]
 
@@ -149,5 +151,36 @@ def test_taking_over_tables_extends_them_and_survives_a_crash(spark, feed, new_j
 
     files = data_files(tmp_path / "counts") | data_files(tmp_path / "ledger")
     successor().drain(feed.stream)
-    successor("lost").drain(feed.stream)
     assert data_files(tmp_path / "counts") | data_files(tmp_path / "ledger") == files
+    restarted = successor("lost").drain(feed.stream)
+    assert data_files(tmp_path / "counts").items() <= files.items()
+    assert_rows(ranges(restarted).where("batch_id > 53"), [(batch_id, 0, 32, 32) for batch_id in (54, 55, 56)])
+
+
+def test_a_takeover_keeps_the_position_of_an_idle_partition_through_a_lost_checkpoint(spark, feed, new_job):
+    job = new_job(initial_positions=frame(spark, [("t", 0, 5), ("t", 1, 5)], POSITIONS), trust_ledger=True)
+    job.counts.add_batches(frame(spark, [(50, "old", 1)], WORD_COUNTS))
+    job.drain(feed.add(message(5, "one")).stream)
+    resumed = new_job("lost").drain(feed.add(message(4, "read", partition=1), message(5, "woken", partition=1)).stream)
+    assert_rows(resumed.totals(), [("old", 1), ("one", 1), ("woken", 1)])
+
+
+def test_positions_that_the_broker_has_dropped_are_reset_and_all_are_logged(spark, feed, new_job, caplog):
+    job = new_job(topics=["t", "new"])
+    job.ledger.add_batches(frame(spark, [ledger_range(7, 0, 50, partition=number) for number in range(3)], LEDGER))
+    polls = frame(spark, [("t", 0, START, 0, 50), ("t", 1, START, 60, 90), ("t", 2, START, 0, 3)], BROKER_POLLS)
+    with caplog.at_level(logging.INFO, logger="wordtide"):
+        job.recover(polls)
+    logged = {record.args for record in caplog.records}
+    assert {("t", 1, 50, 60, 10), ("t", 2, 50, 0, 0), ("t", 0, 50), (8, "t", 2, 0, 0), ("new",)} <= logged
+
+    feed.add(message(49, "read"), message(59, "expired", partition=1), message(1, "anew", partition=2))
+    assert_rows(new_job("lost").drain(feed.stream).totals(), [("anew", 1)])
+
+
+def test_a_removed_topic_goes_on_where_it_stopped_when_it_comes_back(feed, new_job, capsys):
+    for offset, topics in enumerate([["t", "u"], ["t"], ["t", "u"]]):
+        feed.add(message(offset, "a"), message(offset, "a", topic="u"), message(offset, "a", topic="other"))
+        job = new_job(layout=TOPIC_WORD_COUNTS, topics=topics).drain(feed.stream)
+    assert_rows(job.totals(), [("t", "a", 3), ("u", "a", 3)])
+    assert "1 'a' in 'u'" in capsys.readouterr().out

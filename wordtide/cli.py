@@ -8,13 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wordtide.operators.repair import backfill_batches
 from wordtide.plans import available_queries
-from wordtide.schemas import BROKER_POLLS, JOB_SETTINGS, MESSAGES, POSITION_STORE
+from wordtide.schemas import JOB_SETTINGS, MESSAGES, POSITION_STORE
 from wordtide.session import build_session
 from wordtide.settings import DEFAULT_INTERVAL_SECONDS, JobSettings, SettingsError, Subscription
+from wordtide.sinks.export import export_daily_totals
 from wordtide.sinks.versioned import publish
 from wordtide.sources import kafka
 from wordtide.sources.files import stream_parquet
@@ -27,7 +26,9 @@ from wordtide.streaming.live import deployed_job, start_live
 from wordtide.streaming.positions import PositionCommits
 from wordtide.streaming.senders import KeySessions, LatestPerKeyCounts
 from wordtide.streaming.totals import HeavyWords, TopicLeaderboard, WordTotals
+from wordtide.streaming.upkeep import fold_closed_batches, restore_lost_batches, unfolded_entries
 from wordtide.streaming.windows import EventMinuteCounts, SlidingCounts
+from wordtide.streaming.word_count import WordCountJob
 
 log = logging.getLogger(__name__)
 
@@ -68,17 +69,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(options: argparse.Namespace) -> None:
     settings = JobSettings(options.brokers, options.topics, options.database, options.table, **_pace(options))
     spark = _subscribed_session(options, settings)
-    store = _optional_table(spark, options.store, POSITION_STORE)
-    saved = None if store is None else load_positions(store)
+    saved = load_positions(spark.read.schema(POSITION_STORE).parquet(options.store)) if options.store else None
     job = deployed_job(
-        spark, settings.database, settings.table, options.state_dir, initial_positions=saved, plain=options.plain
+        spark,
+        settings.database,
+        settings.table,
+        options.state_dir,
+        topics=settings.topic_names,
+        initial_positions=saved,
+        record_reads=bool(options.log_dir),
+        plain=options.plain,
     )
     if options.view:
         job.counts.create_view(options.view, ["word", "count"])
     if options.log_dir:
         job.drain(_log_stream(spark, options.log_dir, settings))
     else:
-        start_live(job, settings, _optional_table(spark, options.polls, BROKER_POLLS)).awaitTermination()
+        start_live(job, kafka.KafkaTopics(spark, settings), settings.interval_seconds).awaitTermination()
 
 
 def _run_all(options: argparse.Namespace) -> None:
@@ -93,6 +100,8 @@ def _run_all(options: argparse.Namespace) -> None:
 
 def _follow(options: argparse.Namespace) -> None:
     subscription = Subscription(options.brokers, options.topics, **_pace(options))
+    if FOLLOWERS[options.job] is EventMinuteCounts and not options.log_dir:
+        raise SettingsError("this job compares the sender's time with the arrival, but a broker's record has only one")
     spark = _subscribed_session(options, subscription)
     job = FOLLOWERS[options.job](spark, options.state_dir)
     if options.log_dir:
@@ -107,14 +116,31 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _backfill(options: argparse.Namespace) -> None:
-    spark = _session(options)
-    job = deployed_job(spark, options.database, options.table, options.state_dir)
-    ledger = job.ledger.read().where(F.col("batch_id").between(*options.batches))
+    job, among = _stopped_job(options), F.col("batch_id").between(*options.batches)
+    messages = _past_messages(options, unfolded_entries(job).where(among))
+    log.info("backfilled %d rows", restore_lost_batches(job, messages, among).count())
+
+
+def _fold(options: argparse.Namespace) -> None:
+    job = _stopped_job(options)
+    fold_closed_batches(job, _past_messages(options, unfolded_entries(job)))
+
+
+def _export(options: argparse.Namespace) -> None:
+    log.info("exported %d records", export_daily_totals(_stopped_job(options).stored_counts(), options.output).count())
+
+
+def _stopped_job(options: argparse.Namespace) -> WordCountJob:
+    return deployed_job(_session(options), options.database, options.table, options.state_dir)
+
+
+def _past_messages(options: argparse.Namespace, entries: DataFrame) -> DataFrame:
+    spark = entries.sparkSession
     if options.log_dir:
-        messages = spark.read.schema(MESSAGES).parquet(options.log_dir)
-    else:
-        messages = kafka.fetch_ranges(options.brokers, ledger)
-    log.info("backfilled %d rows", backfill_batches(job.counts, ledger, messages).count())
+        return spark.read.schema(MESSAGES).parquet(options.log_dir)
+    if entries.where(F.col("from_offset") < F.col("until_offset")).isEmpty():
+        return spark.createDataFrame([], MESSAGES)
+    return kafka.fetch_ranges(options.brokers, entries)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -145,10 +171,6 @@ def _pace(options: argparse.Namespace) -> dict[str, int | None]:
     return {"interval_seconds": options.interval, "max_messages_per_batch": options.max_messages}
 
 
-def _optional_table(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame | None:
-    return spark.read.schema(schema).parquet(path) if path else None
-
-
 def _log_stream(spark: SparkSession, log_dir: str, subscription: Subscription) -> DataFrame:
     return stream_parquet(spark, log_dir, MESSAGES).where(F.col("topic").isin(subscription.topic_names))
 
@@ -173,7 +195,6 @@ def _parser() -> argparse.ArgumentParser:
     shape.add_argument("--view", help="also offer the table under this name with just the columns word and count")
     shape.add_argument("--plain", action="store_true", help="append to a two-column table; a crash may double a batch")
     run.add_argument("--store", help="Parquet export of a key/value store with the positions for a first start")
-    run.add_argument("--polls", help="Parquet table of broker polls, to seek to saved positions without a checkpoint")
 
     run_all = command("run-all", _run_all, "run a table of deployments on the new files of a captured log")
     run_all.add_argument("--settings", required=True, help="Parquet table of job_name, brokers, topics and db_name")
@@ -192,11 +213,17 @@ def _parser() -> argparse.ArgumentParser:
         stateful.add_argument("--state-dir", required=True, help="folder for the job's checkpoint and tables")
 
     backfill = command("backfill", _backfill, "append the batches that a job's ledger records but its table lacks")
-    _add_table_options(backfill, required=True)
     backfill.add_argument("--batches", required=True, type=int, nargs=2, metavar=("FIRST", "LAST"), help="ids to check")
-    origin = backfill.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--brokers", help="fetch the messages from these brokers")
-    origin.add_argument("--log-dir", help="read the messages from this captured log or archive")
+    fold = command("fold", _fold, "check a stopped job's batches against a recount and merge them into few files")
+    for recounting in (backfill, fold):
+        _add_table_options(recounting, required=True)
+        origin = recounting.add_mutually_exclusive_group(required=True)
+        origin.add_argument("--brokers", help="fetch the messages from these brokers")
+        origin.add_argument("--log-dir", help="read the messages from this captured log or archive")
+
+    export = command("export", _export, "write a job's daily word totals as CSV files")
+    _add_table_options(export, required=True)
+    export.add_argument("--output", required=True, help="folder that gets one subfolder per day")
 
     query = command("query", _query, "run a ready-made query on a folder of tables")
     query.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="see 'wordtide list'")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.plans.sql import totals_sql
 from wordtide.sinks.versioned import publish
 from wordtide.sources.dumps import parse_lines, rejected_lines
-from wordtide.sources.replay import land_lines
+from wordtide.sources.replay import captured_names, land_lines
 from wordtide.sources.tables import read_spread, read_table
 from wordtide.sources.wire import decode_records
 from wordtide.streaming.dumps import DumpIngest, DumpWordCount
@@ -52,11 +52,11 @@ DUMP_MESSAGES_SQL = f"SELECT DISTINCT * FROM {GOOD_LINES_SQL}"
 
 def dump_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exported files into a message table that holds each distinct message once."""
-    job = DumpIngest(spark, new_folder(spark, "dump_ingest"))
-    landing = new_folder(spark, "landing")
-    for _ in land_lines(read_spread(spark, data_dir, "dump_lines"), landing, n_waves=1):
+    lines, landing = read_table(spark, data_dir, "dump_lines"), new_folder(spark, "landing")
+    job = DumpIngest(spark, new_folder(spark, "dump_ingest"), captured_names(lines))
+    for _ in land_lines(lines, landing, n_waves=1):
         job.load(landing)
-    return job.messages.read().drop("batch_id")
+    return job.messages.read().drop("slice", "batch_id")
 
 
 DUMP_WORD_TOTALS_SQL = totals_sql(GOOD_LINES_SQL, "topic, word")
@@ -64,8 +64,8 @@ DUMP_WORD_TOTALS_SQL = totals_sql(GOOD_LINES_SQL, "topic, word")
 
 def dump_folder_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the exported files land in waves, run the scheduled count after each, and add up its table."""
-    job = DumpWordCount(spark, new_folder(spark, "dump_word_count"))
-    landing = new_folder(spark, "landing")
-    for _ in land_lines(read_spread(spark, data_dir, "dump_lines"), landing):
+    lines, landing = read_table(spark, data_dir, "dump_lines"), new_folder(spark, "landing")
+    job = DumpWordCount(spark, new_folder(spark, "dump_word_count"), captured_names(lines))
+    for _ in land_lines(lines, landing):
         job.load(landing)
     return job.counts.totals()

@@ -1,21 +1,25 @@
 """The main word count job in each of the ways it can start, run on a captured log."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.operators.positions import latest_positions
+from wordtide.operators.positions import from_positions, latest_positions
 from wordtide.plans.sql import MESSAGE_WORDS, STORE_ENTRIES, UNREAD_ROWS, pieces_sql, totals_sql
 from wordtide.schemas import STORED_COUNTS, TOPIC_WORD_COUNTS, WORD_COUNTS
+from wordtide.settings import DEFAULT_INTERVAL_SECONDS
 from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.catalog import CatalogBatchTable, create_database
 from wordtide.sinks.ledger import Ledger
 from wordtide.sources.position_store import load_positions
-from wordtide.sources.tables import read_table, replay_table
+from wordtide.sources.replay import CapturedLog
+from wordtide.sources.tables import log_topics, read_table, replay_table
 from wordtide.sources.wire import decode_records
 from wordtide.streaming.deployments import Deployments
 from wordtide.streaming.drill import run_recovery_drill
+from wordtide.streaming.live import deployed_job, start_live, stop_after
 from wordtide.streaming.positions import PositionCommits
 from wordtide.streaming.word_count import WordCountJob
 from wordtide.workspace import new_folder, unique_name
@@ -40,16 +44,16 @@ def stream_restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     def new_job() -> WordCountJob:
         return WordCountJob(spark, folder, BatchTable(spark, f"{folder}/counts", WORD_COUNTS))
 
-    with replay_table(spark, data_dir, "topic_messages", WordCountJob.columns) as messages:
-        return run_recovery_drill(new_job, messages).totals()
+    messages = replay_table(spark, data_dir, "topic_messages", new_job().checkpoint / "spool", WordCountJob.columns)
+    return run_recovery_drill(new_job, messages).totals()
 
 
 def wire_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job on undecoded records. Bytes that are no text become U+FFFD and stop nothing."""
     folder = new_folder(spark, "wire_word_count")
     job = WordCountJob(spark, folder, BatchTable(spark, f"{folder}/counts", WORD_COUNTS))
-    with replay_table(spark, data_dir, "wire_records") as records:
-        return job.drain(decode_records(records)).totals()
+    records = replay_table(spark, data_dir, "wire_records", job.checkpoint / "spool")
+    return job.drain(decode_records(records)).totals()
 
 
 FIRST_START_TOTALS_SQL = totals_sql(
@@ -70,6 +74,32 @@ def stream_first_start(spark: SparkSession, data_dir: str, started_at: datetime
     return job.drain_log(data_dir).totals()
 
 
+LIVE_WORD_TOTALS_SQL = f"SELECT word, sum(total)::BIGINT AS total FROM ({FIRST_START_TOTALS_SQL}) GROUP BY word"
+
+
+def live_broker_word_count(
+    spark: SparkSession,
+    data_dir: str,
+    topics: Sequence[str] | None = None,
+    started_at: datetime = FIRST_START,
+    interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
+) -> DataFrame:
+    """Run the endless job on the captured log in place of a broker, and stop it once it has caught up.
+
+    It subscribes to ``topics``, by default all, and starts at the offsets that were the latest at ``started_at``.
+    """
+    folder, messages = new_folder(spark, "live"), read_table(spark, data_dir, "topic_messages")
+    topics = log_topics(messages) if topics is None else list(topics)
+    database = create_database(spark, unique_name("live"), f"{folder}/database")
+    job = deployed_job(spark, database, "word_counts", folder, topics=topics)
+    source = CapturedLog(messages, started_at, min_batches=1)
+    job.recover(source.poll())
+    due = from_positions(messages, job.start_positions) if job.start_positions else messages
+    n_due = due.where(F.col("topic").isin(topics)).count()
+    stop_after(start_live(job, source, interval_seconds), n_due)
+    return job.totals()
+
+
 STORE_RESUME_TOTALS_SQL = totals_sql(
     f"""(SELECT m.* FROM topic_messages m LEFT JOIN {STORE_ENTRIES} s USING (topic, partition_id)
          WHERE saved_offset IS NULL OR msg_offset >= saved_offset)""",
@@ -135,8 +165,7 @@ def configured_word_count_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every valid deployment on its topics of the log, each into its own table. The others are refused."""
     settings = read_table(spark, data_dir, "job_settings")
     jobs = Deployments(spark, new_folder(spark, "deployments"), settings, namespace=unique_name("trial"))
-    with replay_table(spark, data_dir, "topic_messages", jobs.columns) as messages:
-        outcomes = jobs.run(messages)
+    outcomes = jobs.run(replay_table(spark, data_dir, "topic_messages", jobs.folder / "spool", WordCountJob.columns))
     if failures := {name: outcome.message for name, outcome in outcomes.items() if outcome.status == "failed"}:
         raise RuntimeError(f"jobs failed: {failures}")
     return jobs.totals()

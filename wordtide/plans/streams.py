@@ -100,7 +100,7 @@ SPIKE_ALERTS_SQL = f"""
 def stream_word_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on words that take ten times the share of a quarter hour that they have in the stored history."""
     job = SpikeAlerts(spark, new_folder(spark, "spike_alerts"), read_table(spark, data_dir, "stored_counts"))
-    return job.drain_log(data_dir).alerts.read()
+    return job.drain_log(data_dir).alerts()
 
 
 KEY_SESSIONS_SQL = f"""

@@ -1,17 +1,21 @@
-"""Repair and compact the counts table and the ledger. Each query works on a copy of its own."""
+"""Repair, compact and export the counts table, the ledger and the archive. Each query works on a copy of its own."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.operators.coverage import times_read
 from wordtide.operators.ledger import join_ranges
+from wordtide.operators.lookup import Lookup
 from wordtide.operators.repair import backfill_batches, batch_sizes, rewrite_batches
-from wordtide.plans.sql import REPLAYED_MESSAGES, bucket_sql, totals_sql, utc_sql
-from wordtide.schemas import STORED_COUNTS
+from wordtide.plans.sql import DISTINCT_MESSAGES, REPLAYED_MESSAGES, bucket_sql, totals_sql, utc_sql
+from wordtide.schemas import MESSAGE_KEY, STORED_COUNTS
 from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.catalog import CatalogBatchTable, create_database
 from wordtide.sinks.daily_counts import DailyCounts
+from wordtide.sinks.export import export_daily_totals
 from wordtide.sinks.versioned import publish
 from wordtide.sources.tables import read_table
+from wordtide.streaming.archive import MessageArchive
 from wordtide.workspace import new_folder, unique_name
 
 RECOUNT_SQL = totals_sql(REPLAYED_MESSAGES, "batch_id, word")
@@ -59,6 +63,48 @@ def missing_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_batches(table, ledger, read_table(spark, data_dir, "topic_messages"))
 
 
+ARCHIVE_BACKFILL_SQL = f"""
+    SELECT batch_id, word, min({utc_sql("batch_ts")}) AS batch_ts, sum(word_count)::BIGINT AS total, false AS rebuilt
+    FROM stored_counts GROUP BY batch_id, word
+    UNION ALL SELECT batch_id, word, batch_ts, word_count, true FROM ({MISSING_BATCH_BACKFILL_SQL})"""
+
+
+def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the stream, rebuild the lost batches from the archive alone, and return the repaired table."""
+    archive = MessageArchive(spark, new_folder(spark, "archive")).drain_log(data_dir)
+    stored, ledger = read_table(spark, data_dir, "stored_counts"), read_table(spark, data_dir, "offset_ledger")
+    table = BatchTable(spark, new_folder(spark, "archive_backfill"), STORED_COUNTS)
+    table.add_batches(stored)
+    added = backfill_batches(table, archive.recountable(ledger), archive.messages())
+    rebuilt = Lookup(added.select("batch_id", F.lit(True).alias("rebuilt")).distinct(), ["batch_id"])
+    return rebuilt.attach(table.read(), "left").groupBy("batch_id", "word").agg(
+        F.min("batch_ts").alias("batch_ts"),
+        F.sum("word_count").alias("total"),
+        (F.count("rebuilt") > 0).alias("rebuilt"),
+    )
+
+
+PRUNED_ARCHIVE_SQL = f"""
+    WITH unproven AS (
+        SELECT batch_id FROM (SELECT batch_id, word, word_count AS n FROM stored_counts
+                              UNION ALL SELECT batch_id, word, -total FROM ({RECOUNT_SQL}))
+        GROUP BY batch_id, word HAVING sum(n) <> 0),
+    covered AS (
+        SELECT topic, partition_id, msg_offset, bool_or(batch_id IN (SELECT batch_id FROM unproven)) AS needed
+        FROM {REPLAYED_MESSAGES} GROUP BY topic, partition_id, msg_offset)
+    SELECT topic, partition_id, msg_offset, payload, if(needed, 'unproven', 'uncounted') AS reason
+    FROM {DISTINCT_MESSAGES} LEFT JOIN covered USING (topic, partition_id, msg_offset) WHERE needed IS NOT FALSE"""
+
+
+def archive_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete from the archive the messages whose counts are proven stored, and say why each other one stays."""
+    archive = MessageArchive(spark, new_folder(spark, "archive")).drain_log(data_dir)
+    ledger = read_table(spark, data_dir, "offset_ledger")
+    archive.prune(ledger, read_table(spark, data_dir, "stored_counts"))
+    left, reason = archive.messages(), F.when(F.col("n_reads") == 0, "uncounted").otherwise("unproven").alias("reason")
+    return left.join(times_read(left, ledger), list(MESSAGE_KEY)).select(*MESSAGE_KEY, "payload", reason)
+
+
 LEDGER_COMPACTION_SQL = """
     WITH ranges AS (SELECT * FROM offset_ledger WHERE from_offset <= until_offset),
     openings AS (
@@ -91,3 +137,13 @@ def stored_counts_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     table.append(read_table(spark, data_dir, "stored_counts"))
     table.fold_closed_days()
     return table.period_totals()
+
+
+DAILY_TOTALS_SQL = f"""
+    SELECT {utc_sql("batch_ts")}::DATE AS batch_date, word, sum(word_count)::BIGINT AS total
+    FROM stored_counts GROUP BY ALL"""
+
+
+def counts_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each day's word totals as CSV files, and return the records as they come back from those."""
+    return export_daily_totals(read_table(spark, data_dir, "stored_counts"), new_folder(spark, "export"))

@@ -2,13 +2,17 @@
 
 import json
 from collections.abc import Mapping
+from contextlib import closing
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.folder import Folder
 from wordtide.operators.ledger import partition_spans
+from wordtide.operators.lookup import Lookup
 from wordtide.operators.positions import offsets_document
-from wordtide.schemas import PARTITION_KEY
+from wordtide.schemas import BROKER_POLLS, PARTITION_KEY
 from wordtide.settings import SettingsError, Subscription
 from wordtide.sources.wire import decode_records
 
@@ -18,6 +22,36 @@ EARLIEST_OFFSET = -2
 CREATE_TIME = 0
 
 
+class KafkaTopics:
+    """A subscription as the source of a word count job."""
+
+    def __init__(self, spark: SparkSession, subscription: Subscription):
+        self._spark = spark
+        self._subscription = subscription
+
+    def poll(self) -> DataFrame:
+        """What the broker holds now."""
+        return poll_broker(self._spark, self._subscription)
+
+    def open(self, start: Lookup | None, _checkpoint: Folder) -> DataFrame:
+        """Seek to the start positions. There are none only if no subscribed topic exists yet, so none has a backlog."""
+        offsets = "earliest" if start is None else starting_offsets(start.table, self.poll())
+        return to_messages(open_stream(self._spark, stream_options(self._subscription, offsets)))
+
+
+def poll_broker(spark: SparkSession, subscription: Subscription) -> DataFrame:
+    """The earliest and latest offset of every subscribed partition, asked through the connector's own client."""
+    kafka = spark._jvm.org.apache.kafka
+    settings = {"bootstrap.servers": subscription.brokers, "allow.auto.create.topics": "false"}
+    as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+    with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as client:
+        found = [info for topic in subscription.topic_names for info in client.partitionsFor(topic) or []]
+        partitions = [kafka.common.TopicPartition(info.topic(), info.partition()) for info in found]
+        earliest, latest, now = client.beginningOffsets(partitions), client.endOffsets(partitions), datetime.now(UTC)
+        rows = [(key.topic(), key.partition(), now, earliest[key], latest[key]) for key in partitions]
+    return spark.createDataFrame(rows, BROKER_POLLS)
+
+
 def topic_list(subscription: Subscription) -> str:
     """The topics as the connector takes them.
 
@@ -30,22 +64,13 @@ def topic_list(subscription: Subscription) -> str:
     return ",".join(subscription.topic_names)
 
 
-def starting_offsets(
-    subscription: Subscription, positions: DataFrame | None, partitions: DataFrame | None = None
-) -> str:
-    """Where a new checkpoint starts reading: at the saved positions, or without any at the latest offsets.
+def starting_offsets(positions: DataFrame, partitions: DataFrame) -> str:
+    """The document that makes a new checkpoint seek to the positions.
 
-    The connector accepts explicit offsets only for all partitions at once. ``partitions`` lists them, for
-    instance from broker polls. Without it the source starts at the earliest offsets, and the job skips
-    what lies below its positions.
+    The connector wants an offset for exactly the subscribed ``partitions``. One without a position starts at its
+    earliest offset.
     """
-    subscribed = F.col("topic").isin(subscription.topic_names)
-    if positions is None or positions.where(subscribed).isEmpty():
-        return "latest"
-    if partitions is None:
-        return "earliest"
-    wanted = partitions.where(subscribed).select(*PARTITION_KEY).distinct()
-    complete = wanted.join(positions, list(PARTITION_KEY), "left")
+    complete = partitions.select(*PARTITION_KEY).distinct().join(positions, list(PARTITION_KEY), "left")
     # The connector gives negative offsets meanings of their own, and -1 would skip the whole backlog.
     start = F.when(F.col("next_offset") >= 0, F.col("next_offset")).otherwise(EARLIEST_OFFSET)
     return _document(complete.withColumn("start", start), "start")

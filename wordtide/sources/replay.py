@@ -1,42 +1,55 @@
 """Play captured tables back, so that a streaming job can run on them without a broker."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import datetime
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.folder import Folder
+from wordtide.functions.text import safe_name
+from wordtide.operators.lookup import Lookup
+from wordtide.operators.positions import from_positions
+from wordtide.schemas import MESSAGE_KEY, PARTITION_KEY
 from wordtide.session import PARQUET_SETTINGS, overridden
 from wordtide.sources.files import MAX_BYTES_PER_BATCH, stream_parquet
-from wordtide.workspace import new_folder
+from wordtide.workspace import new_folder, unique_name
 
 MIN_BATCHES = 3
+MAX_ROWS_PER_BATCH = 500_000_000
 # Below this many rows, one more file costs more than the task that it adds can save.
 MIN_ROWS_PER_FILE = 16_000
-BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# A captured file lands in parts of at most 2^20 lines.
+PART_BITS = 20
 
 
-@contextmanager
-def replay_parquet(
-    spark: SparkSession, path: str, schema: StructType, min_batches: int = MIN_BATCHES
-) -> Iterator[DataFrame]:
-    """Stream every row of a Parquet table once, in at least ``min_batches`` batches if it has that many rows.
+def replay_parquet(spark: SparkSession, path: str, schema: StructType, spool: Folder) -> DataFrame:
+    """Stream every row of a Parquet table once, in at least ``MIN_BATCHES`` batches if it has that many rows.
 
-    A table of many files is read where it lies. Spark cuts batches only between files, so with too few files
-    the schema's columns are first copied into more. That copy is removed when the block ends.
+    Spark cuts batches only between files, so a table of too few is first copied into more, under ``spool``. That
+    folder belongs with the job's checkpoint: a restart finds the copy there and reads nothing twice.
     """
     table = Folder(spark, path)
-    if len(table.read(schema).inputFiles()) >= max(min_batches, 2):
-        yield _stream_evenly(table, schema, min_batches)
-        return
-    copy = _copy_into_more_files(table.read(schema), min_batches)
-    try:
-        yield _stream_evenly(copy, schema, min_batches)
-    finally:
-        copy.discard()
+    n_files = len(table.read(schema).inputFiles())
+    if n_files < MIN_BATCHES or spool.complete_children():
+        return replay_rows(table.read(schema), spool)
+    return stream_parquet(spark, path, schema, files_per_batch(n_files, table.size(), MIN_BATCHES))
+
+
+def replay_rows(
+    rows: DataFrame, spool: Folder, min_batches: int = MIN_BATCHES, max_rows: int = MAX_ROWS_PER_BATCH
+) -> DataFrame:
+    """Stream rows in batches of at most ``max_rows``, from files under ``spool`` that the first call writes."""
+    if not spool.complete_children():
+        _fill_spool(rows, spool, max(1, min(rows.count() // min_batches, max_rows)))
+    files = spool.complete_children()[0]
+    rows_per_file = int(files.name.partition("_")[0])
+    even = files_per_batch(len(files.glob("*.parquet")), files.size(), min_batches)
+    return stream_parquet(rows.sparkSession, files.path, rows.schema, max(1, min(even, max_rows // rows_per_file)))
 
 
 def files_per_batch(n_files: int, n_bytes: int, min_batches: int) -> int:
@@ -47,38 +60,73 @@ def files_per_batch(n_files: int, n_bytes: int, min_batches: int) -> int:
     return max(1, even - leaves_last_batch_empty)
 
 
+def _fill_spool(rows: DataFrame, spool: Folder, rows_per_batch: int) -> None:
+    spark = rows.sparkSession
+    n_files = min(ceil(rows_per_batch / MIN_ROWS_PER_FILE), spark.sparkContext.defaultParallelism)
+    rows_per_file = str(ceil(rows_per_batch / n_files))
+    # The copy is read once, so building dictionaries would cost more than they save.
+    options = {"maxRecordsPerFile": rows_per_file, "parquet.enable.dictionary": "false"}
+    with overridden(spark, PARQUET_SETTINGS):
+        (spool / unique_name(rows_per_file)).write(rows, **options)
+
+
+@dataclass(frozen=True)
+class CapturedLog:
+    """Captured messages as the source of a word count job. What arrived before ``started_at`` is the backlog."""
+
+    messages: DataFrame
+    started_at: datetime | None = None
+    min_batches: int = MIN_BATCHES
+    max_messages_per_batch: int = MAX_ROWS_PER_BATCH
+
+    def poll(self) -> DataFrame | None:
+        """The offsets that each partition held at the start, or None if no start is given."""
+        if self.started_at is None:
+            return None
+        return self.messages.where(F.col("arrived_at") < self.started_at).groupBy(*PARTITION_KEY).agg(
+            F.lit(self.started_at).alias("polled_at"),
+            F.min("msg_offset").alias("earliest_offset"),
+            (F.max("msg_offset") + 1).alias("latest_offset"),
+        )
+
+    def open(self, start: Lookup | None, checkpoint: Folder) -> DataFrame:
+        """Stream the messages from the start positions on; earlier ones enter no batch."""
+        wanted = self.messages.select(*MESSAGE_KEY, "payload")
+        unread = wanted if start is None else from_positions(wanted, start)
+        return replay_rows(unread, checkpoint / "spool", self.min_batches, self.max_messages_per_batch)
+
+
 def land_lines(lines: DataFrame, landing: str, n_waves: int = MIN_BATCHES) -> Iterator[str]:
     """Deliver captured lines to a folder as text files, yielding the subfolder of each wave once it is there.
 
-    The lines of one captured file stay in one wave, and a wave appears all at once.
+    The lines of one captured file stay in order, in one folder of one wave, and a wave appears all at once.
     """
     spark = lines.sparkSession
     waiting = Folder(spark, new_folder(spark, "waves"))
     target = Folder(spark, landing).create()
-    line = F.col("raw_line")
-    lines.select(
-        # Readers drop a byte order mark that opens a file. Behind a space it stays part of its line.
-        F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(" "), line)).otherwise(line).alias("line"),
-        F.pmod(F.xxhash64("file_name"), F.lit(n_waves)).alias("wave"),
-    ).write.partitionBy("wave").text(waiting.path)
+    folders = {
+        "wave": F.pmod(F.xxhash64("file_name"), F.lit(n_waves)),
+        "origin": safe_name(F.col("file_name")),
+        "part": F.shiftright("line_id", PART_BITS),
+    }
+    line, is_first = F.col("raw_line"), F.row_number().over(Window.partitionBy(*folders).orderBy("line_id")) == 1
+    # Readers drop one byte order mark that opens a file, so a line that has its own there gets a second.
+    guarded = F.when(is_first & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line))
+    filed = lines.withColumns(folders).withColumn("line", guarded.otherwise(line))
+    in_order = filed.sortWithinPartitions(*folders, "line_id").select(*folders, "line")
+    waiting.write(in_order, *folders, file_format="text")
     for number, wave in enumerate(waiting.glob("wave=*")):
         landed = target / f"{waiting.name}_{number}"
         wave.rename(landed)
         yield landed.path
 
 
-def _stream_evenly(table: Folder, schema: StructType, min_batches: int) -> DataFrame:
-    max_files = files_per_batch(len(table.read(schema).inputFiles()), table.size(), min_batches)
-    return stream_parquet(table.spark, table.path, schema, max_files)
+def captured_names(lines: DataFrame) -> Lookup:
+    """The ``captured_name`` of each ``origin`` that ``land_lines`` makes a folder for."""
+    names = lines.select(F.col("file_name").alias("captured_name")).distinct()
+    return Lookup(names.withColumn("origin", safe_name(F.col("captured_name"))), ["origin"])
 
 
-def _copy_into_more_files(rows: DataFrame, min_batches: int) -> Folder:
-    spark = rows.sparkSession
-    rows_per_batch = max(1, rows.count() // min_batches)
-    n_files = min(ceil(rows_per_batch / MIN_ROWS_PER_FILE), spark.sparkContext.defaultParallelism)
-    # The copy is read once, so building dictionaries would cost more than they save.
-    options = {"maxRecordsPerFile": str(ceil(rows_per_batch / n_files)), "parquet.enable.dictionary": "false"}
-    copy = Folder(spark, new_folder(spark, "replay"))
-    with overridden(spark, PARQUET_SETTINGS):
-        copy.write(rows, **options)
-    return copy
+def origin_of(landed_path: Column) -> Column:
+    """The ``origin`` in the path of a landed file."""
+    return F.regexp_extract(landed_path, "/origin=([^/]*)/part=", 1)

@@ -1,7 +1,6 @@
 """The Parquet tables of a data folder, each stored as ``NAME.parquet``: one file or a folder of files."""
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,12 +39,17 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
-) -> AbstractContextManager[DataFrame]:
-    """A table, or some of its columns, as a stream of several batches that lasts for a ``with`` block."""
+    spark: SparkSession, data_dir: str, name: str, spool: Folder, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """A table, or some of its columns, as a stream of several batches. See ``replay_parquet`` for ``spool``."""
     schema = TABLE_SCHEMAS[name]
     wanted = StructType([schema[column] for column in columns or schema.names])
-    return replay_parquet(spark, _path(data_dir, name), wanted)
+    return replay_parquet(spark, _path(data_dir, name), wanted, spool)
+
+
+def log_topics(messages: DataFrame) -> list[str]:
+    """The names that a job must subscribe to in order to read all of a captured log."""
+    return sorted(row.topic for row in messages.select("topic").distinct().toLocalIterator())
 
 
 def _path(data_dir: str, name: str) -> str:

@@ -1,6 +1,6 @@
 """Archive the raw stream, so that batches can be recounted after the broker has dropped their messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,23 +8,27 @@ from wordtide.folder import Folder
 from wordtide.functions import blocks
 from wordtide.functions.clock import HOUR, bucket_number, utc_date
 from wordtide.functions.text import safe_name
+from wordtide.operators.coverage import covered_blocks
 from wordtide.operators.lookup import Lookup
 from wordtide.operators.offsets import BLOCK_KEY, present_blocks
+from wordtide.operators.repair import proven_batches
 from wordtide.schemas import DATE, LONG, MESSAGES, STRING, schema_of
-from wordtide.sinks.versioned import UpsertTable
-from wordtide.sinks.writing import replace_partitions
+from wordtide.sinks.sliced import SlicedTable, touched_slices
+from wordtide.sinks.staging import Journal, Staging
+from wordtide.sinks.versioned import SnapshotTable
 from wordtide.streaming.base import StreamJob, cached
 
 ARCHIVE_FOLDERS = schema_of(topic_folder=STRING, arrival_date=DATE, batch=LONG)
-ARCHIVED_BLOCKS = schema_of(hour=LONG, topic=STRING, partition_id=LONG, block=LONG, present=LONG)
-INDEX_KEY = ("hour", *BLOCK_KEY)
+FILED_MESSAGES = StructType([*MESSAGES, *ARCHIVE_FOLDERS])
+ARCHIVED_BLOCKS = schema_of(topic=STRING, partition_id=LONG, block=LONG, present=LONG)
 
 
 class MessageArchive(StreamJob):
     """Stores every message once and unchanged, in folders by topic and UTC arrival date.
 
     An index holds one bit for each archived message. Copies share their arrival time, so a batch consults
-    only the hours of the index that it spans, however long ago the first copy came.
+    only the hours of the index that its rows name, however long ago the first copy came. Pruning leaves the
+    index alone, so a late copy of a pruned message is not archived again.
 
     A topic's folder has a safe name, so topics that differ only in case stay apart on any file system.
     """
@@ -34,12 +38,15 @@ class MessageArchive(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.archive = Folder(spark, self.table_path("messages")).create()
-        merge = {"present": F.bit_or("present")}
-        self._index = UpsertTable(spark, self.table_path("index"), ARCHIVED_BLOCKS, merge, sort_by="hour")
+        self._staging = Staging(self.archive)
+        self._index = SlicedTable(spark, self.table_path("index"), ARCHIVED_BLOCKS)
+        self._proven = SnapshotTable(spark, self.table_path("proven_batches"), schema_of(batch_id=LONG))
+        self._prunings = Journal(self.folder / "prunings", self._apply_pruning)
 
     def messages(self, topic: str | None = None) -> DataFrame:
         """The archived messages with their ``arrival_date``. With a topic, only its folder is read."""
-        rows = self.archive.read(StructType([*MESSAGES, *ARCHIVE_FOLDERS]))
+        self._prunings.finish()
+        rows = self.archive.read(FILED_MESSAGES)
         if topic is not None:
             rows = rows.where(F.col("topic_folder") == safe_name(F.lit(topic)))
         return rows.select(*MESSAGES.names, "arrival_date")
@@ -56,17 +63,47 @@ class MessageArchive(StreamJob):
             )
         )
 
+    def recountable(self, ledger: DataFrame) -> DataFrame:
+        """The ledger without the proven batches, whose messages may be gone. Repairs must use only this part."""
+        return Lookup(self._proven.read(), ["batch_id"], stored=True).attach(ledger, "anti")
+
+    def prune(self, ledger: DataFrame, stored: DataFrame) -> None:
+        """Take out the messages that only batches cover whose ``stored`` counts equal a recount from the archive.
+
+        The proven batches are recorded first, and only folders that lose a message are written again. An interrupted
+        pruning is finished by the next use of the archive, and a repeated one changes nothing.
+        """
+        messages = self.messages()
+        self._proven.replace(self._proven.read().union(proven_batches(stored, self.recountable(ledger), messages)))
+        proven = Lookup(self._proven.read().withColumn("proven", F.lit(True)), ["batch_id"], stored=True)
+        covered = covered_blocks(messages, proven.attach(ledger, "left").fillna({"proven": False}), ["proven"])
+
+        def covered_by(batches: Column) -> Column:
+            return F.zeroifnull(F.bit_or(F.when(batches, F.col("covered"))))
+
+        spent = covered_by(F.col("proven")).bitwiseAND(F.bitwise_not(covered_by(~F.col("proven")))).alias("present")
+        name = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in ARCHIVE_FOLDERS.names))
+        with Lookup(covered.groupBy(*BLOCK_KEY).agg(spent).where(F.col("present") != 0), BLOCK_KEY) as going:
+            filed = self.archive.read(FILED_MESSAGES).withColumn("name", name)
+            with Lookup(_marked(filed, going).where("is_among").select("name").distinct(), ["name"]) as thinned:
+                if not thinned.table.isEmpty():
+                    staying = _marked(thinned.attach(filed, "semi"), going).where("NOT is_among")
+                    self._prunings.commit("pruning", folders=thinned.table, staying=staying)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("hour", bucket_number(F.col("arrived_at"), HOUR))
-        with cached(dated) as messages, cached(present_blocks(messages, ["hour"])) as arrived:
-            first_hour, last_hour = arrived.agg(F.min("hour"), F.max("hour")).first()
-            if first_hour is None:
-                return
-            indexed = self._index.read().where(F.col("hour").between(first_hour, last_hour))
-            with Lookup(indexed.join(arrived, list(INDEX_KEY), "semi"), INDEX_KEY) as archived:
-                self._store(_not_among(messages, archived).distinct(), batch_id)
-            # The index goes last. Replayed before it, a batch replaces its folders; after it, it has nothing to add.
-            self._index.upsert(arrived, batch_id)
+        dated = batch.withColumn("slice", bucket_number(F.col("arrived_at"), HOUR))
+        with cached(dated) as messages, cached(present_blocks(messages, ["slice"])) as arrived:
+            indexed = self._index.read_slices(touched_slices(arrived), batch_id - 1)
+            merged = indexed.join(arrived, list(BLOCK_KEY), "semi").groupBy(*BLOCK_KEY)
+            with Lookup(merged.agg(F.bit_or("present").alias("present")), BLOCK_KEY) as archived:
+                unseen = _marked(messages, archived).where("NOT is_among")
+                self._store(unseen.select(*MESSAGES.names).distinct(), batch_id)
+            self._index.write(batch_id, arrived)
+
+    def _apply_pruning(self, entry: Folder) -> None:
+        names = (row.name for row in (entry / "folders").read(schema_of(name=STRING)).toLocalIterator())
+        staying = (entry / "staying").read(FILED_MESSAGES).hint("rebalance", *ARCHIVE_FOLDERS.names)
+        self._staging.replace(names, staying, *ARCHIVE_FOLDERS.names)
 
     def _store(self, messages: DataFrame, batch_id: int) -> None:
         folders = [safe_name(F.col("topic")), F.col("arrival_date"), F.lit(batch_id)]
@@ -76,13 +113,12 @@ class MessageArchive(StreamJob):
             .withColumns(dict(zip(ARCHIVE_FOLDERS.names, folders, strict=True)))
             .sortWithinPartitions(*ARCHIVE_FOLDERS.names, "partition_id", "msg_offset")
         )
-        replace_partitions(filed, self.archive.path, *ARCHIVE_FOLDERS.names)
+        self._staging.publish(filed, *ARCHIVE_FOLDERS.names)
 
 
-def _not_among(messages: DataFrame, archived: Lookup) -> DataFrame:
+def _marked(messages: DataFrame, bitmaps: Lookup) -> DataFrame:
+    """Add whether each message ``is_among`` the offsets that are ``present`` in the bitmaps."""
     offset = F.col("msg_offset")
-    return (
-        archived.attach(messages.withColumn("block", blocks.block_of(offset)), "left")
-        .where(~blocks.has_slot(F.zeroifnull("present"), blocks.slot_of(offset)))
-        .select(*MESSAGES.names)
-    )
+    placed = bitmaps.attach(messages.withColumn("block", blocks.block_of(offset)), "left")
+    is_among = blocks.has_slot(F.zeroifnull("present"), blocks.slot_of(offset))
+    return placed.select(*messages.columns, is_among.alias("is_among"))

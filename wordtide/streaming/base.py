@@ -70,9 +70,8 @@ class StreamJob(ABC):
         return self
 
     def drain_log(self, data_dir: str) -> Self:
-        """Work through the captured message log of a data folder from its beginning, as a job's only run."""
-        with replay_table(self.spark, data_dir, "topic_messages", self.columns) as log:
-            return self.drain(log)
+        """Work through what the job has not yet read of the captured message log in a data folder."""
+        return self.drain(replay_table(self.spark, data_dir, "topic_messages", self.checkpoint / "spool", self.columns))
 
     def table_path(self, name: str) -> str:
         """Where one of the job's tables lies."""

@@ -1,33 +1,19 @@
 """Count each message once, however far apart its copies come.
 
-No watermark can bound that distance, so Spark's state store remembers one digest per message for good.
-It is a point lookup per row, which keeps a batch's cost independent of the history.
+No watermark can bound that distance, so a table remembers one digest per message for good. Copies share their
+sender's time, or their arrival time if they have none, so a batch consults only the hours that its rows name.
 """
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.functions.clock import HOUR, bucket_number
 from wordtide.functions.text import has_words
 from wordtide.operators.counts import count_words
-from wordtide.schemas import MESSAGE_KEY, PARTITION_KEY
+from wordtide.schemas import BINARY, MESSAGES, PARTITION_KEY, schema_of
 from wordtide.sinks.counts import TopicCountsTable
-from wordtide.streaming.base import StreamJob
-
-
-def drop_copies(stream: DataFrame, identity: Sequence[Column | str], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of the first row with each identity, in which nulls equal each other."""
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            yield rows.take(pc.index_in(pc.unique(rows["digest"]), rows["digest"]))
-
-    digested = stream.select(*keep, F.unhex(F.sha2(F.to_json(F.struct(*identity)), 256)).alias("digest"))
-    # A stream's dropDuplicates combines nothing before its shuffle, so a flood of copies would hit one task.
-    return digested.mapInArrow(drop_nearby_copies, digested.schema).dropDuplicates(["digest"]).drop("digest")
+from wordtide.sinks.sliced import SlicedTable, touched_slices
+from wordtide.streaming.base import StreamJob, cached
 
 
 class DeduplicatedCounts(StreamJob):
@@ -37,17 +23,28 @@ class DeduplicatedCounts(StreamJob):
     One without is known by its offset alone.
     """
 
-    columns = (*MESSAGE_KEY, "ts", "msg_key", "payload")
+    columns = tuple(MESSAGES.names)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.counts = TopicCountsTable(spark, self.table_path("counts"))
+        self._seen = SlicedTable(spark, self.table_path("digests"), schema_of(digest=BINARY))
 
     def prepare(self, source: DataFrame) -> DataFrame:
         sent = F.unix_micros("ts").alias("sent")
         undated_offset = F.when(F.col("ts").isNull(), F.col("msg_offset")).alias("offset")
-        identity = [*PARTITION_KEY, sent, undated_offset, "msg_key", "payload"]
-        return drop_copies(source.where(has_words(F.col("payload"))), identity, ["topic", "payload"])
+        identity = F.struct(*PARTITION_KEY, sent, undated_offset, "msg_key", "payload")
+        return source.where(has_words(F.col("payload"))).select(
+            bucket_number(F.coalesce("ts", "arrived_at"), HOUR).alias("slice"),
+            F.unhex(F.sha2(F.to_json(identity), 256)).alias("digest"),
+            "topic",
+            "payload",
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.append(batch_id, count_words(batch, ["topic"]))
+        # Each task drops its own copies before the shuffle, so a flood of them overloads none.
+        with cached(batch.distinct()) as messages:
+            earlier = self._seen.read_slices(touched_slices(messages), batch_id - 1)
+            with cached(messages.join(earlier, "digest", "anti")) as unseen:
+                self.counts.append(batch_id, count_words(unseen, ["topic"]))
+                self._seen.write(batch_id, unseen)

@@ -1,31 +1,30 @@
-"""Run a table of deployments on one message stream, which is read and split once for all of them."""
+"""Run a table of deployments on one message stream, each as a job with its own position and its own fate."""
 
 import logging
 import re
-from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wordtide.folder import Folder
 from wordtide.functions.text import safe_name
-from wordtide.operators.tally import tallied_ranges, tallied_words, tally_batch
-from wordtide.schemas import MESSAGE_KEY, STRING, WORD_COUNTS
-from wordtide.settings import MAX_FILES_PER_BATCH, JobSettings, SettingsError
+from wordtide.operators.lookup import Lookup
+from wordtide.schemas import STRING, WORD_COUNTS
+from wordtide.settings import JobSettings, SettingsError
 from wordtide.sinks.catalog import CatalogBatchTable, create_database
-from wordtide.sinks.counts import as_stored_counts
-from wordtide.sinks.ledger import Ledger
-from wordtide.sinks.writing import replace_partitions
-from wordtide.streaming.base import StreamJob, cached, with_batch_time
+from wordtide.streaming.base import UnsafeStartError
+from wordtide.streaming.word_count import WordCountJob
 
 log = logging.getLogger(__name__)
 
-# Settings are configuration and are held in memory. A table with more rows than this is refused whole.
-MAX_DEPLOYMENTS = 10_000
+JOBS_AT_ONCE = 8
 PLAIN_NAME = re.compile(r"[A-Za-z0-9_]{1,64}")
+JOB_FAILURES = (PySparkException, Py4JJavaError, UnsafeStartError, OSError, ValueError)
 
 
 @dataclass(frozen=True)
@@ -36,87 +35,59 @@ class Outcome:
     message: str = ""
 
 
-class Deployments(StreamJob):
+class Deployments:
     """Counts the words of each valid job's topics into a table of its own in the job's database.
 
-    Invalid jobs are refused before anything is read and do not hold the others up; ``outcomes`` says how
-    each job fared. With a ``namespace`` the databases get that prefix and lie in this job's folder, which
-    keeps a trial run away from the real ones.
+    Invalid jobs are refused before anything is read, and a job that fails holds no other up; ``outcomes`` says how
+    each fared. Every job has its own checkpoint and ledger, so one that is added or mended later, and a topic that
+    is added to a job, is read from the beginning. With a ``namespace`` the databases get that prefix and lie in
+    ``folder``, which keeps a trial run away from the real ones.
     """
 
-    columns = (*MESSAGE_KEY, "payload")
-
     def __init__(self, spark: SparkSession, folder: str, settings: DataFrame, namespace: str | None = None):
-        super().__init__(spark, folder)
+        self.spark = spark
+        self.folder = Folder(spark, folder)
         self.outcomes: dict[str, Outcome] = {}
-        self.tables: dict[str, CatalogBatchTable] = {}
-        self.ledger = Ledger(spark, self.table_path("ledger"))
+        self.jobs: dict[str, WordCountJob] = {}
         self._namespace = namespace
-        self._counts = Folder(spark, self.table_path("counts")).create()
-        self._subscribers: dict[str, list[str]] = defaultdict(list)
+        self._counts = (self.folder / "tables" / "counts").create()
         self._settings = settings.withColumns(
             {"job": safe_name(F.col("job_name")), "safe_db_name": safe_name(F.col("db_name"))}
         )
-        jobs = self._settings.take(MAX_DEPLOYMENTS + 1)
-        if len(jobs) > MAX_DEPLOYMENTS:
-            raise ValueError(f"more than {MAX_DEPLOYMENTS} deployments; split them over several runs")
-        for job in jobs:
+        for job in self._settings.toLocalIterator():
             self._admit(job)
 
-    def run(self, source: DataFrame) -> dict[str, Outcome]:
-        """Drain the source and report every job's outcome. If the stream fails, all jobs on it have failed."""
-        try:
-            if self.tables:
-                self.drain(source)
-        except PySparkException as error:
-            for job_name in self.tables:
+    def run(self, source: DataFrame, jobs_at_once: int = JOBS_AT_ONCE) -> dict[str, Outcome]:
+        """Let every admitted job drain its topics of the source, and report all outcomes."""
+
+        def drain(job_name: str) -> None:
+            try:
+                self.jobs[job_name].drain(source)
+                self.outcomes[job_name] = Outcome("ok")
+            except JOB_FAILURES as error:
                 self._report(job_name, "failed", error)
+
+        with ThreadPoolExecutor(jobs_at_once) as pool:
+            list(pool.map(drain, self.jobs))
         return self.outcomes
 
     def totals(self) -> DataFrame:
         """The ``total`` of each word for each job, read from the jobs' tables."""
         stored = self._counts.read(StructType([StructField("job", STRING), *WORD_COUNTS]))
-        # One short row per deployment, whose number was checked.
-        names = F.broadcast(self._settings.select("job", "job_name", "db_name"))
-        totals = stored.groupBy("job", "word").agg(F.sum("count").alias("total"))
-        return totals.join(names, "job").select("job_name", "db_name", "word", "total")
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return with_batch_time(source.where(F.col("topic").isin(list(self._subscribers))))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(tally_batch(batch, by_topic=True)) as tally:
-            self._write_counts(tallied_words(tally), batch_id)
-            self.ledger.commit(batch_id, tallied_ranges(tally))
-
-    def _write_counts(self, topic_totals: DataFrame, batch_id: int) -> None:
-        # One shuffle both adds up each job's topics and deals its words out to a bounded number of files.
-        totals = (
-            topic_totals.withColumn("job", F.explode(self._jobs_of(F.col("topic"))))
-            .withColumn("file", F.pmod(F.xxhash64("word"), F.lit(MAX_FILES_PER_BATCH)))
-            .repartition("job", "file")
-            .groupBy("job", "file", "word")
-            .agg(F.sum("total").alias("total"))
-            .select("job", F.lit(batch_id).alias("batch_id"), "word", "total")
-        )
-        replace_partitions(as_stored_counts(totals, WORD_COUNTS), self._counts.path, "job", "batch_id")
-        for table in self.tables.values():
-            table.register(batch_id)
+        names = Lookup(self._settings.select("job", "job_name", "db_name"), ["job"], stored=True)
+        return names.attach(stored).groupBy("job_name", "db_name", "word").agg(F.sum("count").alias("total"))
 
     def _admit(self, job: Row) -> None:
         try:
             settings = JobSettings(job.brokers, job.topics, job.db_name)
-            location = (self._counts / f"job={job.job}").path
+            location, state = (self._counts / f"job={job.job}").path, (self.folder / "jobs" / job.job).path
             table = CatalogBatchTable(self.spark, self._database(job), job.job, WORD_COUNTS, location)
+            self.jobs[job.job_name] = WordCountJob(self.spark, state, table, topics=settings.topic_names)
+            self.outcomes[job.job_name] = Outcome("ok")
         except SettingsError as error:
             self._report(job.job_name, "refused", error)
-        except (PySparkException, ValueError) as error:
+        except JOB_FAILURES as error:
             self._report(job.job_name, "failed", error)
-        else:
-            self.tables[job.job_name] = table
-            self.outcomes[job.job_name] = Outcome("ok")
-            for topic in settings.topic_names:
-                self._subscribers[topic].append(job.job)
 
     def _database(self, job: Row) -> str:
         name = job.db_name if PLAIN_NAME.fullmatch(job.db_name) else job.safe_db_name
@@ -127,7 +98,3 @@ class Deployments(StreamJob):
     def _report(self, job_name: str, status: str, error: Exception) -> None:
         log.error("job %r %s: %s", job_name, status, error)
         self.outcomes[job_name] = Outcome(status, str(error))
-
-    def _jobs_of(self, topic: Column) -> Column:
-        subscribers = F.array(*(F.lit(jobs) for jobs in self._subscribers.values()))
-        return F.map_from_arrays(F.lit(list(self._subscribers)), subscribers)[topic]

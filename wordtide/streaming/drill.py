@@ -1,10 +1,11 @@
-"""A recovery drill: prove on a cluster's own storage that a crash loses and doubles no count."""
+"""Recovery drills: prove on a cluster's own storage that a crash or a lost batch loses and doubles no count."""
 
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.ledger import Ledger
 from wordtide.streaming.word_count import WordCountJob
 
@@ -42,3 +43,10 @@ def run_recovery_drill(new_job: Callable[[], WordCountJob], source: DataFrame, b
     """Crash one job in that batch, and let a second one, which shares only its saved state, finish."""
     crash_before_commit(new_job(), source, batch_id)
     return new_job().drain(source)
+
+
+def lose_a_batch(table: BatchTable) -> None:
+    """Remove the middle one of the batches that this run wrote to the table, if it wrote any."""
+    written = [folder for folder in table.folder.glob(f"{table.partition_column}=*") if folder.is_own()]
+    if written:
+        written[len(written) // 2].discard()

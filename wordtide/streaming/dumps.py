@@ -8,28 +8,35 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from wordtide.operators.counts import count_words
 from wordtide.operators.lookup import Lookup
 from wordtide.schemas import LONG, PARTITION_KEY, STRING, schema_of
 from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.counts import TopicCountsTable
+from wordtide.sinks.sliced import SlicedTable, touched_slices
 from wordtide.sources import dumps
 from wordtide.sources.files import stream_lines
+from wordtide.sources.replay import origin_of
 from wordtide.streaming.base import StreamJob, cached
 
 QUARANTINE = schema_of(batch_id=LONG, file_name=STRING, raw_line=STRING, reason=STRING)
-LOADED_MESSAGES = StructType([StructField("batch_id", LONG), *dumps.DUMP_MESSAGES])
+# A slice of the loaded messages holds 2^20 offsets of one topic.
+SLICE_BITS = 20
 
 
 class DumpJob(StreamJob):
-    """Validates every line, sets the bad ones aside in ``quarantine``, and passes the good ones on."""
+    """Validates every line, sets the bad ones aside in ``quarantine``, and passes the good ones on.
+
+    A bad line is kept with its text and the path of its file. For files that ``land_lines`` delivered, ``origins``
+    gives the captured file's name instead.
+    """
 
     columns = ("file_name", "raw_line")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, origins: Lookup | None = None):
         super().__init__(spark, folder)
+        self._origins = origins
         self.quarantine = BatchTable(spark, self.table_path("quarantine"), QUARANTINE)
 
     def load(self, landing: str) -> Self:
@@ -42,20 +49,30 @@ class DumpJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(dumps.parse_lines(batch)) as parsed:
-            self.quarantine.write(batch_id, dumps.rejected_lines(parsed).hint("rebalance"))
+            self.quarantine.write(batch_id, self._named(dumps.rejected_lines(parsed)).hint("rebalance"))
             self.accept(dumps.good_messages(parsed), batch_id)
 
+    def _named(self, lines: DataFrame) -> DataFrame:
+        if self._origins is None:
+            return lines
+        traced = self._origins.attach(lines.withColumn("origin", origin_of(F.col("file_name"))), "left")
+        return traced.withColumn("file_name", F.coalesce("captured_name", "file_name"))
+
 
 class DumpIngest(DumpJob):
-    """Loads into ``messages`` every message that it does not hold yet. Messages are equal if all fields are."""
+    """Loads into ``messages`` every message that it does not hold yet. Messages are equal if all fields are.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.messages = BatchTable(spark, self.table_path("messages"), LOADED_MESSAGES)
+    The table is sliced by topic and offset, so a batch reads only the earlier messages near its own.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, origins: Lookup | None = None):
+        super().__init__(spark, folder, origins)
+        self.messages = SlicedTable(spark, self.table_path("messages"), dumps.DUMP_MESSAGES)
 
     def accept(self, messages: DataFrame, batch_id: int) -> None:
         ends = [F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")]
-        earlier = self.messages.read().where(F.col("batch_id") < batch_id)
+        messages = messages.withColumn("slice", F.xxhash64("topic", F.shiftright("msg_offset", SLICE_BITS)))
+        earlier = self.messages.read_slices(touched_slices(messages), batch_id - 1)
         with Lookup(messages.groupBy(*PARTITION_KEY).agg(*ends), PARTITION_KEY) as spans:
             # Only earlier messages within the offsets that this batch spans can equal one of it, and are shuffled.
             nearby = spans.attach(earlier).where(F.col("msg_offset").between(F.col("lowest"), F.col("highest")))
@@ -65,8 +82,8 @@ class DumpIngest(DumpJob):
 class DumpWordCount(DumpJob):
     """Appends to ``counts`` the words of every good line, repeated ones too."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, origins: Lookup | None = None):
+        super().__init__(spark, folder, origins)
         self.counts = TopicCountsTable(spark, self.table_path("counts"))
 
     def accept(self, messages: DataFrame, batch_id: int) -> None:

@@ -1,26 +1,40 @@
-"""The main job as it is deployed: on a catalog table, and on live broker topics."""
+"""The main job as it is deployed: on a catalog table, and on a source that can seek."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wordtide.folder import Folder
+from wordtide.operators.lookup import Lookup
 from wordtide.schemas import WORD_COUNTS
-from wordtide.settings import Subscription
+from wordtide.settings import DEFAULT_INTERVAL_SECONDS
 from wordtide.sinks.catalog import CatalogBatchTable, create_database
 from wordtide.sinks.counts import PlainCountsTable
-from wordtide.sources import kafka
 from wordtide.streaming.word_count import WordCountJob
 from wordtide.workspace import shared_folder
 
 
+class MessageSource(Protocol):
+    """Where messages come from: broker topics, or a captured log."""
+
+    def poll(self) -> DataFrame | None:
+        """The earliest and the latest offset of every partition, in the layout of broker polls."""
+
+    def open(self, start: Lookup | None, checkpoint: Folder) -> DataFrame:
+        """The messages from the start positions on. The source may keep files of its own in the checkpoint."""
+
+
 def deployed_job(
     spark: SparkSession,
     database: str,
     table: str,
     folder: str | None = None,
     *,
+    topics: Sequence[str] | None = None,
     initial_positions: DataFrame | None = None,
+    record_reads: bool = False,
     plain: bool = False,
 ) -> WordCountJob:
     """The job that writes to that database and table, which are created if need be.
@@ -35,21 +49,30 @@ def deployed_job(
     else:
         counts = CatalogBatchTable(spark, database, table, WORD_COUNTS)
     folder = folder or f"{shared_folder(spark)}/jobs/{database.lower()}.{table.lower()}"
-    return WordCountJob(spark, folder, counts, initial_positions=initial_positions)
+    return WordCountJob(
+        spark, folder, counts, topics=topics, initial_positions=initial_positions, record_reads=record_reads
+    )
+
+
+def connect(job: WordCountJob, source: MessageSource) -> DataFrame:
+    """The source's stream from the job's saved positions, or without any from the latest offsets."""
+    job.recover(source.poll())
+    return source.open(job.start_positions, job.checkpoint)
 
 
 def start_live(
-    job: WordCountJob,
-    subscription: Subscription,
-    partitions: DataFrame | None = None,
-    connect: Callable[[SparkSession, Mapping[str, str]], DataFrame] = kafka.open_stream,
+    job: WordCountJob, source: MessageSource, interval_seconds: int = DEFAULT_INTERVAL_SECONDS
 ) -> StreamingQuery:
-    """Subscribe and run without end, from the saved positions or else from the latest offsets.
+    """Connect the job to the source and run without end."""
+    return job.start(connect(job, source), interval_seconds)
 
-    ``partitions`` lists the broker's partitions. It only matters without a checkpoint, where it lets the
-    source seek to the saved positions instead of reading up to them.
-    """
-    job.recover()
-    positions = job.start_positions.table if job.start_positions else None
-    options = kafka.stream_options(subscription, kafka.starting_offsets(subscription, positions, partitions))
-    return job.start(kafka.to_messages(connect(job.spark, options)), subscription.interval_seconds)
+
+def stop_after(query: StreamingQuery, n_messages: int) -> None:
+    """Stop a running word count once its finished batches hold so many messages, without waiting for a trigger."""
+    counted: dict[int, int] = {}
+    try:
+        while sum(counted.values()) < n_messages and not query.awaitTermination(0.1):
+            finished = [progress for progress in query.recentProgress if progress.numInputRows]
+            counted |= {progress.batchId: progress.observedMetrics["batch"].n_messages for progress in finished}
+    finally:
+        query.stop()

@@ -28,6 +28,6 @@ class PositionCommits(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(offset_ranges(batch, by=["batch_ts"])) as ranges:
-            self.ledger.commit(batch_id, ranges)
+            self.ledger.commit(batch_id, ranges.repartition(1))
             moved = ranges.withColumnsRenamed({"from_offset": "first_offset", "until_offset": "next_offset"})
             self.positions.upsert(moved, batch_id)

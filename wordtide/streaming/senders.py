@@ -1,10 +1,11 @@
 """Jobs that follow each message key. Rows with a null key are left out; the empty key is a key."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import MICROS_PER_SECOND, MINUTE, bucket_number, micros_between
+from wordtide.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, bucket_number, micros_between
 from wordtide.functions.text import word_total
+from wordtide.operators.chunked_window import ChunkedWindow
 from wordtide.operators.counts import each_word
 from wordtide.operators.lookup import Lookup
 from wordtide.schemas import LONG, PARTITION_KEY, STRING, TIMESTAMP, schema_of
@@ -40,14 +41,14 @@ class KeySessions(StreamJob):
         self.activity = UpsertTable(spark, self.table_path("activity"), ACTIVITY, self._merge)
 
     def sessions(self) -> DataFrame:
-        """One row per session, unfinished ones included."""
-        by_time = Window.partitionBy("msg_key").orderBy("slice")
-        pause = micros_between(F.lag("last_at").over(by_time), F.col("first_at"))
+        """One row per session, unfinished ones included. A key's history is walked day by day, in many tasks."""
+        by_time = ChunkedWindow(["msg_key"], ["slice"], bucket_number(F.col("first_at"), DAY))
+        paused = by_time.max_before(self.activity.read(), F.col("last_at"), "last_before")
+        goes_on = micros_between(F.col("last_before"), F.col("first_at")) <= self._gap_seconds * MICROS_PER_SECOND
+        opening = F.when(goes_on, None).otherwise(F.col("slice"))
         return (
-            self.activity.read()
-            .withColumn("after_pause", pause > self._gap_seconds * MICROS_PER_SECOND)
-            .withColumn("session", F.count_if("after_pause").over(by_time))
-            .groupBy("msg_key", "session")
+            by_time.max_before(paused, opening, "last_opening")
+            .groupBy("msg_key", F.coalesce(opening, "last_opening").alias("session"))
             .agg(*(value.alias(name) for name, value in self._merge.items()))
             .drop("session")
         )

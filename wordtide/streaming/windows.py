@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wordtide.functions.clock import MINUTE, bucket_start
+from wordtide.folder import Folder
+from wordtide.functions.clock import MINUTE, bucket_number, bucket_start
 from wordtide.functions.numbers import at_least_zero
-from wordtide.operators.counts import each_word
+from wordtide.operators.counts import count_words, each_word
 from wordtide.schemas import DOUBLE, LONG, MESSAGES, STRING, TIMESTAMP, schema_of
 from wordtide.sinks.batch_table import BatchTable
-from wordtide.sinks.versioned import SnapshotTable, UpsertTable
+from wordtide.sinks.sliced import SlicedTable, touched_slices
+from wordtide.sinks.staging import Staging
+from wordtide.sinks.versioned import UpsertTable
 from wordtide.streaming.base import StreamJob, cached
 
 UNTIMELY_MESSAGES = StructType([StructField("batch_id", LONG), *MESSAGES, StructField("timing", STRING)])
@@ -99,7 +102,8 @@ class SpikeAlerts(StreamJob):
     """Keeps in ``alerts`` the words whose share of a window is ``min_ratio`` times their share of the history.
 
     The history's share is (H + 1) / (G + 1) for the word's stored total H and the grand total G, so an unknown
-    word has one too. Each batch judges the span of windows that it touched anew, which may withdraw alerts.
+    word has one too. Each batch judges the windows that it touched anew, which may withdraw alerts. The counts and
+    alerts of all other windows are neither read nor written.
     """
 
     columns = ("arrived_at", "payload")
@@ -114,24 +118,28 @@ class SpikeAlerts(StreamJob):
         min_ratio: int = 10,
     ):
         super().__init__(spark, folder)
-        self.counts = WindowCounts(spark, self.table_path("counts"), "window_start", window_seconds)
-        self.alerts = SnapshotTable(spark, self.table_path("alerts"), ALERTS)
+        self.counts = SlicedTable(spark, self.table_path("counts"), schema_of(word=STRING, total=LONG))
+        self._alerts = Staging(Folder(spark, self.table_path("alerts")).create())
+        self._window_seconds = window_seconds
         stored_totals = stored.groupBy("word").agg(F.sum("word_count").alias("stored"))
         self._history = self.frozen_lookup("history", stored_totals, ["word"])
         self._grand_total = self._history.table.agg(at_least_zero(F.sum("stored"))).first()[0]
         self._min_total = min_total
         self._min_ratio = min_ratio
 
+    def alerts(self) -> DataFrame:
+        """The alerts that stand."""
+        return self._alerts.table.read(ALERTS).select(*ALERTS.names)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        start = F.unix_seconds(bucket_start(F.col("arrived_at"), self.counts.seconds))
-        with cached(batch):
-            span = batch.agg(F.min(start), F.max(start)).first()
-            if None in tuple(span):
-                return
-            self.counts.add(batch, "arrived_at", batch_id)
-        touched = F.col("window_start").between(*(F.timestamp_seconds(F.lit(second)) for second in span))
-        judged = self._spikes(self.counts.read().where(touched))
-        self.alerts.replace(judged.unionByName(self.alerts.read().where(~touched)), batch_id)
+        window = bucket_number(F.col("arrived_at"), self._window_seconds).alias("slice")
+        with cached(count_words(batch, [window])) as added:
+            touched = touched_slices(added)
+            self.counts.write(batch_id, added)
+        start = F.timestamp_seconds(F.col("slice") * self._window_seconds).alias("window_start")
+        counts = self.counts.read_slices(touched, batch_id).groupBy(start, "word").agg(F.sum("total").alias("total"))
+        spikes = self._spikes(counts).withColumn("slice", bucket_number(F.col("window_start"), self._window_seconds))
+        self._alerts.replace([f"slice={number}" for number in touched], spikes.hint("rebalance", "slice"), "slice")
 
     def _spikes(self, counts: DataFrame) -> DataFrame:
         sizes = counts.groupBy("window_start").agg(F.sum("total").alias("n_words"))

@@ -1,18 +1,24 @@
 """The main job: count each batch's words, append the counts to a table, then save the read position."""
 
+import json
 import logging
 import reprlib
+from collections.abc import Sequence
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.folder import Folder
 from wordtide.operators.lookup import Lookup
-from wordtide.operators.positions import from_positions, ledger_positions, with_idle_ranges
-from wordtide.operators.tally import tallied_ranges, tallied_words, tally_batch
-from wordtide.schemas import MESSAGE_KEY, PARTITION_KEY, POSITIONS
+from wordtide.operators.positions import checked_positions, from_positions, last_polls, with_idle_ranges
+from wordtide.operators.tally import tallied_ranges, tallied_reads, tallied_words, tally_batch
+from wordtide.schemas import BATCH_READS, MESSAGE_KEY, PARTITION_KEY, POSITIONS
 from wordtide.settings import MAX_FILES_PER_BATCH, PREVIEW_ROWS
+from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.counts import CountsTable, add_up_batches, as_stored_counts
 from wordtide.sinks.ledger import Ledger
+from wordtide.sinks.staging import Journal
 from wordtide.sinks.versioned import SnapshotTable
 from wordtide.streaming.base import StreamJob, UnsafeStartError, cached, with_batch_time
 
@@ -20,15 +26,21 @@ log = logging.getLogger(__name__)
 
 
 class WordCountJob(StreamJob):
-    """Appends each batch's own word counts to ``counts`` and then its offset ranges to ``ledger``.
+    """Appends each batch's own word counts to ``counts``, and then a range for every known partition to ``ledger``.
 
     ``counts`` has one of the layouts in ``wordtide.schemas``; with a ``topic`` column, topics are counted
     apart. The job starts from the first of these that exists: its checkpoint, the ledger's positions,
     ``initial_positions``, or wherever the source begins.
 
+    With ``topics``, no others are counted. When they change, the job takes a new checkpoint and goes on from the
+    ledger, so an added topic is read from its beginning and a removed one keeps its position.
+
     Without a checkpoint it refuses a table with batches newer than the ledger, whose messages it might count
     again. ``trust_ledger`` starts it all the same, which is meant for taking over another job's tables.
 
+    A broker hands over whole ranges. Files may repeat rows and hold them out of order, and then only
+    ``record_reads``, which saves every offset read in ``reads``, lets a lost batch be recounted exactly.
+
     Spark's progress reports carry each batch's messages and payloads as the observed metric 'batch'.
     """
 
@@ -41,41 +53,74 @@ class WordCountJob(StreamJob):
         counts: CountsTable,
         ledger: Ledger | None = None,
         *,
+        topics: Sequence[str] | None = None,
         initial_positions: DataFrame | None = None,
         trust_ledger: bool = False,
+        record_reads: bool = False,
         max_files: int = MAX_FILES_PER_BATCH,
     ):
         super().__init__(spark, folder)
         self.counts = counts
         self.ledger = ledger or Ledger(spark, self.table_path("ledger"))
+        self.reads = BatchTable(spark, f"{self.ledger.folder.path}_reads", BATCH_READS)
+        self.folds = Journal(Folder(spark, f"{self.ledger.folder.path}_folds"), self._apply_fold)
         self.first_batch_id = 0
         self.start_positions: Lookup | None = None
+        self._topics = None if topics is None else sorted(set(topics))
         self._initial_positions = initial_positions
         self._trust_ledger = trust_ledger
+        self._record_reads = record_reads
         self._max_files = max_files
+        self._is_recovered = False
+        self._last_saved_id: int | None = None
+        if topics is not None:
+            self.checkpoint = self._checkpoint_for_topics()
 
     def totals(self) -> DataFrame:
         """The counts of all batches added up: ``total`` per word, or per topic and word."""
+        self.folds.finish()
         return add_up_batches(self.counts)
 
-    def recover(self) -> None:
+    def stored_counts(self) -> DataFrame:
+        """The counts with their batches' times from the ledger, in the layout that audits and reports take."""
+        self.folds.finish()
+        times = Lookup(self.ledger.read().groupBy("batch_id").agg(F.min("batch_ts").alias("cut_at")), ["batch_id"])
+        names = self.counts.schema.names
+        time, count = F.col("batch_ts" if "batch_ts" in names else "cut_at"), F.col(names[-1])
+        timed = times.attach(self.counts.read(), "left")
+        return timed.select("batch_id", time.alias("batch_ts"), "word", count.alias("word_count"))
+
+    def last_folded_id(self) -> int:
+        """The batch that the latest fold ended with, or -1 before the first fold."""
+        return max(map(_folded_id, self.folds.applied()), default=-1)
+
+    def recover(self, polls: DataFrame | None = None, skip_backlog: bool = True) -> None:
         """Settle the first batch id and the start positions.
 
         They are chosen when a checkpoint is new and then kept with it, because a replayed batch must get the
         same id and the same rows although the ledger has moved on.
+
+        With the source's ``polls``, a position that it no longer holds is reset to its earliest offset. A job
+        without any position then starts at the latest offsets, unless ``skip_backlog`` is off.
         """
+        if self._is_recovered:
+            return
+        self.folds.finish()
         origin = SnapshotTable(self.spark, (self.checkpoint / "origin").path, POSITIONS)
         if not self.has_checkpoint():
-            first_batch_id, positions = self._choose_origin()
-            if positions is not None:
-                origin.replace(positions, first_batch_id)
+            first_batch_id, positions = self._choose_origin(polls, skip_backlog)
+            if positions is not None or first_batch_id:
+                origin.replace(origin.read().limit(0) if positions is None else positions, first_batch_id)
         if (version := origin.version()) is not None:
             self.first_batch_id = version
             self.start_positions = Lookup(origin.read(), PARTITION_KEY, stored=True)
+        self._log_positions()
+        self._is_recovered = True
 
     def prepare(self, source: DataFrame) -> DataFrame:
+        subscribed = source if self._topics is None else source.where(F.col("topic").isin(self._topics))
         sizes = [F.count("*").alias("n_messages"), F.count("payload").alias("n_payloads")]
-        return with_batch_time(source).observe("batch", *sizes)
+        return with_batch_time(subscribed).observe("batch", *sizes)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stored_id = self.first_batch_id + batch_id
@@ -83,35 +128,87 @@ class WordCountJob(StreamJob):
             return
         if self.start_positions is not None:
             batch = from_positions(batch, self.start_positions)
-        with cached(tally_batch(batch, by_topic="topic" in self.counts.schema.names)) as tally:
+        with cached(tally_batch(batch, "topic" in self.counts.schema.names, self._record_reads)) as tally:
             self._write_counts(tallied_words(tally), stored_id)
+            if self._record_reads:
+                self.reads.write(stored_id, tallied_reads(tally))
             self._save_position(tallied_ranges(tally), stored_id)
 
-    def _choose_origin(self) -> tuple[int, DataFrame | None]:
+    def _checkpoint_for_topics(self) -> Folder:
+        """Each list of topics in turn leaves a numbered mark, and has the checkpoint of that number."""
+        marks, digest = self.folder / "subscriptions", sha256(json.dumps(self._topics).encode()).hexdigest()
+        earlier = marks.glob("*")
+        number = len(earlier) - 1 if earlier and earlier[-1].name.endswith(digest) else len(earlier)
+        (marks / f"{number:06d}_{digest}").create()
+        return self.folder / f"checkpoint_{number}" if number else self.checkpoint
+
+    def _choose_origin(self, polls: DataFrame | None, skip_backlog: bool) -> tuple[int, DataFrame | None]:
         last_counted, last_read = self.counts.last_batch_id(), self.ledger.last_batch_id()
         unaccounted = last_counted is not None and (last_read is None or last_counted > last_read)
         if unaccounted and not self._trust_ledger:
             raise UnsafeStartError(f"the table holds batch {last_counted}, but no saved position accounts for it")
-        first_batch_id = 1 + max(last for last in (-1, last_counted, last_read) if last is not None)
-        if last_read is None and self._initial_positions is not None:
-            return first_batch_id, self._initial_positions
-        if last_read is None and last_counted is None:
-            return first_batch_id, None
-        return first_batch_id, ledger_positions(self.ledger.read())
+        next_id = 1 + max(last for last in (-1, last_counted, last_read) if last is not None)
+        saved = self.ledger.positions()
+        start = self._initial_positions if saved is None else saved
+        if polls is not None:
+            start = _start_within(polls, start, skip_backlog)
+        if start is saved:
+            return next_id, saved
+        # Entered as a batch that read nothing, the start holds even if the checkpoint is lost before any message.
+        self.ledger.commit(next_id, with_idle_ranges(None, start))
+        if not self.ledger.has_written(next_id):
+            return next_id, None
+        self._last_saved_id = next_id
+        return next_id + 1, self.ledger.positions_after(next_id)
+
+    def _log_positions(self) -> None:
+        if self._topics is None and not log.isEnabledFor(logging.INFO):
+            return
+        positions, unplaced = self.ledger.positions(), set(self._topics or ())
+        for topic, partition_id, next_offset in () if positions is None else positions.toLocalIterator():
+            log.info("loaded the position of %r partition %d: offset %d", topic, partition_id, next_offset)
+            unplaced.discard(topic)
+        for topic in sorted(unplaced):
+            log.warning("topic %r has no saved position and is read from its beginning", topic)
 
     def _write_counts(self, totals: DataFrame, batch_id: int) -> None:
         # The preview fills the cache with all cores, so the cap on files does not slow the counting.
-        preview = totals.orderBy(F.desc("total"), "word").take(PREVIEW_ROWS)
+        preview = totals.orderBy(F.desc("total"), "word", "topic").take(PREVIEW_ROWS)
         if not preview:
             log.info("batch %d has no words", batch_id)
             return
         self.counts.write(batch_id, as_stored_counts(totals, self.counts.schema).coalesce(self._max_files))
-        lines = [f"{row.total:>12} {reprlib.repr(row.word)}" for row in preview]
-        print(f"batch {batch_id}", *lines, sep="\n", flush=True)
+        print("\n".join([f"batch {batch_id}", *map(_preview_line, preview)]), flush=True)
 
     def _save_position(self, ranges: DataFrame, batch_id: int) -> None:
-        if self.start_positions is not None and batch_id == 0:
-            # From then on the ledger alone says where every partition goes on, also one that was idle.
-            ranges = with_idle_ranges(ranges, self.start_positions.table)
-        self.ledger.commit(batch_id, ranges)
-        log.info("saved the position after batch %d", batch_id)
+        if self._last_saved_id == batch_id - 1 and self.ledger.has_written(batch_id - 1):
+            known = self.ledger.positions_after(batch_id - 1)
+        else:
+            known = self.ledger.positions()
+        self.ledger.commit(batch_id, with_idle_ranges(ranges, known))
+        self._last_saved_id = batch_id
+
+    def _apply_fold(self, entry: Folder) -> None:
+        for name, table in (("counts", self.counts), ("ledger", self.ledger)):
+            table.retire_through(_folded_id(entry))
+            table.write(_folded_id(entry), (entry / name).read(table.schema))
+        self.reads.retire_through(_folded_id(entry))
+
+
+def _start_within(polls: DataFrame, saved: DataFrame | None, skip_backlog: bool) -> DataFrame:
+    latest = last_polls(polls).select(*PARTITION_KEY, F.col("latest_offset").alias("next_offset"))
+    if skip_backlog and (saved is None or saved.isEmpty()):
+        return latest
+    checked = checked_positions(latest.limit(0) if saved is None else saved, polls)
+    for row in checked.where(F.col("saved_offset") != F.col("next_offset")).toLocalIterator():
+        n_lost = max(row.next_offset - row.saved_offset, 0)
+        log.warning("%r partition %d no longer holds offset %d and is reset to %d; %d offsets are lost", *row, n_lost)
+    return checked
+
+
+def _folded_id(entry: Folder) -> int:
+    return int(entry.name.partition("_")[0])
+
+
+def _preview_line(row: Row) -> str:
+    return f"{row.total:>12} {reprlib.repr(row.word)}" + ("" if row.topic is None else f" in {row.topic!r}")
