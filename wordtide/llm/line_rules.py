@@ -118,8 +118,9 @@ def _n_repeat_words(words: Column, width: int) -> Column:
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(_let(_let(F.sort_array(entries), repeated_starts), n_covered))
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
+    # Within a lambda, ``slice`` would copy all the words for every window.
+    starts = F.sequence(F.lit(0), F.size(words) - width)
+    windows = F.transform(starts, lambda start: F.concat_ws(" ", *(F.get(words, start + n) for n in range(width))))
     return F.when(F.size(words) > width, _let(windows, count)).otherwise(0)
 
 
