@@ -48,7 +48,7 @@ ODD_TEXTS = [
     "one",
     "twice the same",
     "twice the same",
-    "no break　wide\x85next \x00 \x1c\x1f é é 😀  漢字\r\n\n <|endoftext|> it's \x01 ~ 12 ",
+    "no\u00a0break\u3000wide\x85next \x00 \x1c\x1f é e\u0301 😀  漢字\r\n\n <|endoftext|> it's \x01 ~ 12 ",
     "x" * 3000,
     "la " * 400,
     LONG_TEXT,

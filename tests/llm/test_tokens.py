@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tests.llm.corpus import ODD_TEXTS, plain_ids, plain_tokenizer
 from wordtide.llm.tokens import DocumentEncoder, tokenizer_file
 
-PIECES = [*"aZé1.,'~!\x01\x1c  \n\t  　́Σİ漢😀", "'s", "ll", " the", "<|endoftext|>"]
+PIECES = [*"aZé1.,'~!\x01\x1c  \n\t\u00a0\u2003\u3000\u0301Σİ漢😀", "'s", "ll", " the", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=5)
 
 

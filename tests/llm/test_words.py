@@ -11,7 +11,7 @@ from tests.llm.corpus import words_of
 from wordtide.llm.arrays import slices
 from wordtide.llm.words import Words
 
-PIECES = ["a", "b", "é", "\x00", "\x08", "\x0e", " ", "abcdefgh", " ", " ", "\t", "\n", "\r"]
+PIECES = ["a", "b", "é", "\x00", "\x08", "\x0e", "\u00a0", "abcdefgh", " ", " ", "\t", "\n", "\r"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), max_size=6)
 
 
