@@ -22,7 +22,8 @@ TOKENIZER = "byte_bpe_50k.json"
 def sequences(texts_by_id):
     doc_ids = sorted(texts_by_id)
     encoded = plain_ids(TOKENIZER, map(texts_by_id.get, doc_ids), 2)
-    return list(zip(doc_ids, accumulate(map(len, encoded), initial=0), encoded))
+    checksums = [zlib.crc32(np.array(ids, "<u4")) for ids in encoded]
+    return list(zip(doc_ids, accumulate(map(len, encoded), initial=0), map(len, encoded), checksums, encoded))
 
 
 def with_checksum(data):
@@ -47,13 +48,12 @@ def written(spark, encoder, tmp_path_factory):
 
 def test_the_corpus_comes_back_as_the_tokenizer_encodes_it(spark, small_dir):
     expected = sequences({doc.doc_id: doc.text for doc in read_rows(small_dir, "documents")})
-    described = [(doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for doc_id, start, ids in expected]
-    assert_rows(queries.token_records(spark, small_dir), described)
+    assert_rows(queries.token_records(spark, small_dir), [row[:-1] for row in expected])
 
 
 def test_the_parts_hold_the_documented_frames_in_order_of_id(written):
     folder, expected = written
-    payloads = [struct.pack(f"<qB{len(ids)}H", doc_id, 2, *ids) for doc_id, _, ids in expected]
+    payloads = [struct.pack(f"<qB{len(ids)}H", doc_id, 2, *ids) for doc_id, *_, ids in expected]
     frames = [with_checksum(struct.pack("<Q", len(payload))) + with_checksum(payload) for payload in payloads]
     parts = sorted(folder.glob("*.records"))
     assert len(parts) == 3 and b"".join(part.read_bytes() for part in parts) == b"".join(frames)
@@ -81,7 +81,7 @@ def test_a_damaged_part_fails_the_read(spark, written, tmp_path, damage):
 def test_ids_beyond_16_bits_get_wider_records(spark, tmp_path):
     encoder = DocumentEncoder(spark, tokenizer_file(TOKENIZER), end_id=70_000)
     write_records(documents(spark, ["a"]), encoder, f"{tmp_path}/wide")
-    assert_rows(read_records(spark, f"{tmp_path}/wide"), [(0, 0, [64, 70_000])])
+    assert_rows(read_records(spark, f"{tmp_path}/wide").select("token_ids"), [([64, 70_000],)])
 
 
 def test_an_empty_table_gives_an_empty_data_set_that_is_not_overwritten(spark, encoder, tmp_path):

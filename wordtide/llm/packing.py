@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from wordtide.llm.arrays import as_lists, offsets_of, ranges, rows_of
 from wordtide.llm.frames import spare_name, stored, with_fields
 from wordtide.llm.packing_plan import Pattern, plan_sequences
-from wordtide.llm.tokens import DocumentEncoder
+from wordtide.llm.tokens import DocumentEncoder, ids_crc32
 
 CAPACITY = 2048
-PIECES = "doc_id long, piece int, start long, length long, token_ids array<int>"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, token_ids array<int>"
 
 # Pieces are ranked in at most this many groups besides one per length, which bounds the broadcast of their sizes.
 MAX_RANK_GROUPS = 1 << 16
@@ -27,9 +27,9 @@ MIN_RANK_GROUP_ROWS = 128
 def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int = CAPACITY) -> DataFrame:
     """Encode each ``text`` and cut its ids into pieces of ``capacity``; only the last may be shorter.
 
-    A piece has ``doc_id``, its number ``piece``, the ``start`` of its ids in the document, ``length`` and
-    ``token_ids``. A null or empty text gives one piece with just the end id. Every row is a document, also one that
-    repeats or has no id. Other columns are ignored, and an empty table gives no pieces.
+    A piece has ``doc_id``, its number ``piece``, the ``start`` of its ids in the document, ``length``, ``token_ids``
+    and their checksum ``ids_crc32``. A null or empty text gives one piece with just the end id. Every row is a
+    document, also one that repeats or has no id. Other columns are ignored, and an empty table gives no pieces.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,6 +44,7 @@ def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int = CAPACI
                         "piece": piece.astype(np.int32),
                         "start": piece * capacity,
                         "length": np.diff(cuts),
+                        "ids_crc32": ids_crc32(ids, cuts),
                         "token_ids": as_lists(ids, cuts),
                     }
                 )

@@ -24,7 +24,7 @@ from wordtide.llm.quality_ranker import classify_quality
 from wordtide.llm.records import read_records, write_records
 from wordtide.llm.sharding import assign_shards, write_shards
 from wordtide.llm.substring_dedup import remove_repeats
-from wordtide.llm.tokens import DocumentEncoder, ids_crc32, tokenizer_file
+from wordtide.llm.tokens import DocumentEncoder, tokenizer_file
 from wordtide.workspace import new_folder
 
 N_SHARDS = 64
@@ -48,7 +48,7 @@ def quality_training_labels(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents into sequences of 2,048 word-level tokens, with a checksum in place of each piece's ids."""
     pieces = cut_pieces(docs, DocumentEncoder(docs.sparkSession, tokenizer_file("word_bpe_49k.json"), end_id=0))
-    return place_pieces(pieces.withColumn("ids_crc32", ids_crc32("token_ids")).drop("token_ids"))
+    return place_pieces(pieces.drop("token_ids"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +161,7 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids as binary records, and describe what reading the files back gives."""
     encoder, path = DocumentEncoder(spark, tokenizer_file("byte_bpe_50k.json"), end_id=2), new_folder(spark, "records")
     write_records(read_corpus_table(spark, data_dir, "documents"), encoder, path)
-    n_tokens, checksum = F.size("token_ids").cast("long"), ids_crc32("token_ids")
-    return read_records(spark, path).select("doc_id", "start", n_tokens.alias("n_tokens"), checksum.alias("ids_crc32"))
+    return read_records(spark, path).drop("token_ids")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from wordtide.folder import Folder
 from wordtide.llm.arrays import as_lists, offsets_of, slices
 from wordtide.llm.frames import one_per_id, stored
-from wordtide.llm.tokens import DocumentEncoder
+from wordtide.llm.tokens import DocumentEncoder, ids_crc32
 
 LENGTH_BYTES = 8
 CHECKSUM_BYTES = 4
@@ -40,7 +40,7 @@ MASK_DELTA = 0xA282EAD8
 
 PARTS = "part int, n_records long, n_tokens long"
 INDEX = "part int, doc_id long, byte_offset long, n_bytes long, start long"
-SEQUENCES = "doc_id long, start long, token_ids array<int>"
+SEQUENCES = "doc_id long, start long, n_tokens long, ids_crc32 long, token_ids array<int>"
 BUFFER_BYTES = 1 << 20
 
 
@@ -128,8 +128,9 @@ def _write_part(batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder, uri
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the parts frame by frame: ``doc_id``, ``start`` (the ids of all earlier documents) and ``token_ids``.
+    """Scan the parts frame by frame.
 
+    A row has ``doc_id``, ``start`` (the ids of all earlier documents), ``n_tokens``, ``ids_crc32`` and ``token_ids``.
     A damaged or shortened part fails the job with ``CorruptRecordError``.
     """
     uri = Folder(spark, path).qualified_path()
@@ -208,8 +209,9 @@ def _seek(uri: str, entries: list[dict]) -> list[Record]:
 def _as_batches(records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
     def as_batch(held: list[Record]) -> pa.RecordBatch:
         doc_ids, starts, ids = zip(*held, strict=True)
-        lists = as_lists(np.concatenate(ids).astype(np.int32), offsets_of([len(own) for own in ids]))
-        return pa.record_batch({"doc_id": doc_ids, "start": starts, "token_ids": lists})
+        flat, offsets = np.concatenate(ids).astype(np.int32), offsets_of([len(own) for own in ids])
+        described = {"n_tokens": np.diff(offsets), "ids_crc32": ids_crc32(flat, offsets)}
+        return pa.record_batch({"doc_id": doc_ids, "start": starts, **described, "token_ids": as_lists(flat, offsets)})
 
     held, n_bytes = [], 0
     for record in records:

@@ -9,8 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from wordtide.llm.arrays import as_binaries, as_lists, as_numpy, list_offsets, text_bytes, text_slices
@@ -116,13 +115,7 @@ def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> pa.ListArray:
     return as_lists(ids[~is_separator], np.append(0, np.flatnonzero(is_separator) - np.arange(len(chunks))))
 
 
-def ids_crc32(ids: Column | str) -> Column:
-    """The unsigned CRC-32 of an array of ids, taken as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy().astype("<i4", copy=False)
-        bounds = pairwise(list_offsets(lists).tolist())
-        return pa.array([zlib.crc32(values[start:end]) for start, end in bounds], pa.int64())
-
-    return checksum(ids)
+def ids_crc32(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The unsigned CRC-32 of each row of flat ids, taken as little-endian unsigned 32-bit integers."""
+    ids = ids.astype("<i4", copy=False)
+    return np.array([zlib.crc32(ids[start:end]) for start, end in pairwise(offsets.tolist())], np.int64)
