@@ -5,11 +5,13 @@ import json
 import pytest
 
 from tests.builders import at, frame, message
+from tests.streams import Feed, run_until_caught_up
 from wordtide.schemas import STORED_COUNTS
 from wordtide.sinks.sliced import SlicedTable
 from wordtide.streaming.archive import MessageArchive
 from wordtide.streaming.dedup import DeduplicatedCounts
 from wordtide.streaming.dumps import SLICE_BITS, DumpIngest
+from wordtide.streaming.senders import LatestPerKeyCounts
 from wordtide.streaming.windows import SpikeAlerts
 
 
@@ -37,3 +39,10 @@ def test_a_batch_opens_only_the_slices_that_it_touches(spark, tmp_path, monkeypa
     monkeypatch.setattr(SlicedTable, "read", lambda _table: pytest.fail("the whole history was read"))
     job.process(batch_of(spark, job, [0, 29, 30]), 1)
     assert len(opened) == 2
+
+
+def test_a_batch_touches_only_its_own_keys_among_the_current_messages(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "feed").add(*(message(offset, "a", key=f"k{offset}") for offset in range(200)))
+    feed.add(*(message(offset, "b", key="k0") for offset in range(200, 400)))
+    batches = run_until_caught_up(LatestPerKeyCounts(spark, str(tmp_path / "job")), feed.stream)
+    assert [progress.stateOperators[0].numRowsUpdated for progress in batches] == [200, 1]

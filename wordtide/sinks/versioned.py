@@ -120,10 +120,6 @@ class UpsertTable(_VersionedTable):
         live = self._live()
         return self.reduce(self._read(live)) if len(live) > 1 else self._read(live)
 
-    def dwarfs_its_batches(self) -> bool:
-        """Whether the table has grown to several times the size of its latest batches."""
-        return len(self._live()) > 2
-
     def reduce(self, changes: DataFrame) -> DataFrame:
         """Merge rows with the table's columns into one per key."""
         keys = [name for name in self.schema.names if name not in self._merge]

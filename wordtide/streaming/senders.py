@@ -1,21 +1,27 @@
 """Jobs that follow each message key. Rows with a null key are left out; the empty key is a key."""
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordtide.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, bucket_number, micros_between
 from wordtide.functions.text import word_total
 from wordtide.operators.chunked_window import ChunkedWindow
 from wordtide.operators.counts import each_word
-from wordtide.operators.lookup import Lookup
 from wordtide.schemas import LONG, PARTITION_KEY, STRING, TIMESTAMP, schema_of
 from wordtide.sinks.versioned import UpsertTable
-from wordtide.streaming.base import StreamJob, cached
+from wordtide.streaming.base import StreamJob
 
 ACTIVITY = schema_of(
     msg_key=STRING, slice=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, n_messages=LONG, n_words=LONG
 )
-CURRENT_MESSAGES = schema_of(topic=STRING, partition_id=LONG, msg_key=STRING, msg_offset=LONG, payload=STRING)
+HELD_MESSAGE = schema_of(msg_offset=LONG, payload=STRING)
+REPLACEMENTS = schema_of(topic=STRING, payload=STRING, held_payload=STRING)
 TOPIC_TOTALS = schema_of(topic=STRING, word=STRING, total=LONG)
 CURRENT_KEY = (*PARTITION_KEY, "msg_key")
 
@@ -71,38 +77,45 @@ class KeySessions(StreamJob):
 class LatestPerKeyCounts(StreamJob):
     """Keeps ``counts`` over only the message with the highest offset of each key in each partition.
 
-    A message that replaces another adds its own words and takes the other's back, so no unchanged message
-    is split again. A null payload deletes the key and is remembered, so a late older message cannot revive it.
+    Spark's state store holds each key's current message and hands over the old and the new payload when it changes,
+    so a batch touches only its own keys. The new words are added and the old ones taken back. A null payload deletes
+    the key and is remembered, so a late older message cannot revive it.
     """
 
-    columns = tuple(CURRENT_MESSAGES.names)
+    columns = (*CURRENT_KEY, *HELD_MESSAGE.names)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        newest = {"msg_offset": F.max("msg_offset"), "payload": F.max_by("payload", "msg_offset")}
-        self.current = UpsertTable(spark, self.table_path("current"), CURRENT_MESSAGES, newest)
         self.counts = UpsertTable(
             spark, self.table_path("counts"), TOPIC_TOTALS, {"total": F.sum("total")}, keep=F.col("total") != 0
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return source.where(F.col("msg_key").isNotNull())
+        def keep_newest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            last = [(name, "last", pc.ScalarAggregateOptions(skip_nulls=False)) for name in HELD_MESSAGE.names]
+            for rows in batches:
+                newest = pa.table(rows).sort_by("msg_offset").group_by(CURRENT_KEY, use_threads=False).aggregate(last)
+                yield from newest.rename_columns(rows.schema.names).to_batches()
+
+        def replace(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            messages = (pair for rows in arrivals for pair in zip(rows["msg_offset"], rows["payload"], strict=True))
+            offset, payload = max(messages, key=lambda pair: pair[0])
+            held_offset, held_payload = state.getOption or (None, None)
+            if held_offset is None or offset > held_offset:
+                state.update((offset, payload))
+                yield pd.DataFrame([(key[0], payload, held_payload)], columns=REPLACEMENTS.names)
+
+        # Keyed state combines nothing before its shuffle, so each task first thins out its own rows of a hot key.
+        thinned = source.where(F.col("msg_key").isNotNull()).mapInArrow(keep_newest, source.schema)
+        return thinned.groupBy(*CURRENT_KEY).applyInPandasWithState(
+            replace, REPLACEMENTS, HELD_MESSAGE, self.output_mode, GroupStateTimeout.NoTimeout
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        newest, held = self.current.reduce(batch), self.current.read()
-        if not self.current.dwarfs_its_batches():
-            self._replace(held, newest, batch_id)
+        if self.counts.version() == batch_id:
+            # The counts of a replayed batch are in already, but Spark saves the state only as the batch is read.
+            batch.write.format("noop").mode("overwrite").save()
             return
-        # Of a large table, only the keys that the batch brings are shuffled.
-        with cached(newest), Lookup(newest.select(*CURRENT_KEY), CURRENT_KEY) as touched:
-            self._replace(touched.attach(held, "semi") if touched.fits_broadcast else held, newest, batch_id)
-
-    def _replace(self, held: DataFrame, newest: DataFrame, batch_id: int) -> None:
-        before = held.withColumnsRenamed({"msg_offset": "held_offset", "payload": "held_payload"})
-        is_newer = F.col("held_offset").isNull() | (F.col("msg_offset") > F.col("held_offset"))
-        replacements = newest.join(before, list(CURRENT_KEY), "left").where(is_newer)
         signed = F.stack(F.lit(2), "payload", F.lit(1), "held_payload", F.lit(-1)).alias("payload", "total")
-        with cached(replacements):
-            # The counts go first: they are derived from the messages that were current before this batch.
-            self.counts.upsert(each_word(replacements.select("topic", signed), ["topic", "total"]), batch_id)
-            self.current.upsert(replacements, batch_id)
+        self.counts.upsert(each_word(batch.select("topic", signed), ["topic", "total"]), batch_id)
