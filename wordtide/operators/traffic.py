@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from wordtide.functions import blocks
 from wordtide.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, arrival_minute, bucket_number, micros_between
-from wordtide.functions.text import has_words, word_total
+from wordtide.functions.text import has_words, word_total, words
 from wordtide.operators.chunked_window import ChunkedWindow
-from wordtide.operators.counts import count_words, each_word
+from wordtide.operators.counts import each_word
 from wordtide.schemas import MESSAGE_KEY, PARTITION_KEY
 from wordtide.settings import MAX_FILES_PER_BATCH
 from wordtide.workspace import materialize
@@ -24,26 +24,23 @@ QUANTILE_ACCURACY = 10_000
 
 def minute_metrics(messages: DataFrame) -> DataFrame:
     """For each minute with a row: its messages, payloads, words, distinct words and partitions."""
-    by_message = (
-        messages.groupBy(arrival_minute(), *PARTITION_KEY)
-        .agg(F.count("*").alias("n_messages"), F.count("payload").alias("n_payloads"))
+    # Every message adds one null beside its words, so a single pass counts both.
+    items = F.concat(F.array(F.lit(None)), F.coalesce(words(F.col("payload")), F.array()))
+    is_message, total = F.col("word").isNull(), F.col("total")
+    return (
+        messages.select(arrival_minute(), *PARTITION_KEY, F.isnotnull("payload").alias("filled"), items.alias("items"))
+        .withColumn("word", F.explode_outer("items"))
+        .groupBy("minute_ts", "word", *(F.when(is_message, F.col(name)) for name in PARTITION_KEY))
+        .agg(F.count("*").alias("total"), F.count_if(is_message & F.col("filled")).alias("n_payloads"))
         .groupBy("minute_ts")
         .agg(
-            F.sum("n_messages").alias("n_messages"),
+            F.sum(F.when(is_message, total)).alias("n_messages"),
             F.sum("n_payloads").alias("n_payloads"),
-            F.count("*").cast("int").alias("n_partitions"),
+            F.sum(F.when(is_message, 0).otherwise(total)).alias("n_words"),
+            F.count("word").alias("n_distinct_words"),
+            F.count_if(is_message).cast("int").alias("n_partitions"),
         )
     )
-    by_word = (
-        count_words(messages, [arrival_minute()])
-        .groupBy("minute_ts")
-        .agg(F.sum("total").alias("n_words"), F.count("*").alias("n_distinct_words"))
-    )
-    return (
-        by_message.join(by_word, "minute_ts", "left")
-        .fillna(0)
-        .select("minute_ts", "n_messages", "n_payloads", "n_words", "n_distinct_words", "n_partitions")
-    )
 
 
 def wordless_stretches(messages: DataFrame) -> DataFrame:
