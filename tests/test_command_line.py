@@ -42,6 +42,12 @@ def test_bad_settings_are_refused_before_spark_starts(monkeypatch, capsys, topic
     assert "usage: wordtide run" in capsys.readouterr().err
 
 
+def test_counting_by_the_senders_minute_is_refused_on_a_broker(capsys, tmp_path):
+    source = [f"--brokers={BROKERS}", "--topics=t", f"--state-dir={tmp_path}"]
+    assert cli.main(["follow", "event-minute-counts", *source]) == 1
+    assert "a broker's record has only one" in capsys.readouterr().err
+
+
 def test_each_run_counts_the_new_log_files_and_a_failure_is_reported(spark, feed, database, run, tmp_path):
     for offset in range(2):
         feed.add(message(offset, "a"), message(offset, "other", topic="v"))

@@ -81,7 +81,7 @@ def test_ledger_ranges_become_a_bounded_fetch(spark):
 def test_the_live_job_starts_at_the_latest_offsets_and_seeks_to_its_ledger_later(spark, tmp_path, monkeypatch):
     feed = Feed(spark, tmp_path / "broker", StructType.fromDDL(CONNECTOR_RECORDS))
     settings, asked = JobSettings(BROKERS, "t", unique_name("test")), []
-    monkeypatch.setattr(kafka, "open_stream", lambda _, options: asked.append(options["startingOffsets"]) or feed.stream)
+    monkeypatch.setattr(kafka, "open_stream", lambda _, given: asked.append(given["startingOffsets"]) or feed.stream)
 
     def run_with_a_new_checkpoint(latest_offsets):
         polls = [("t", number, START, 0, latest) for number, latest in enumerate(latest_offsets)]
@@ -96,7 +96,7 @@ def test_the_live_job_starts_at_the_latest_offsets_and_seeks_to_its_ledger_later
 
     feed.add((None, b"a \xff", "t", 0, 41, START, 1))
     run_with_a_new_checkpoint([41, 7])
-    feed.add((b"k", b"a", "t", 0, 42, START, 1), (b"k", None, "t", 0, 43, START, 1), (None, b"old", "t", 1, 6, START, 1))
+    feed.add((b"k", b"a", "t", 0, 42, START, 1), (b"k", None, "t", 0, 43, START, 1), (None, b"x", "t", 1, 6, START, 1))
     assert_rows(run_with_a_new_checkpoint([44, 7]).totals(), [("a", 2), ("\ufffd", 1)])
     assert asked == ['{"t":{"0":41,"1":7}}', '{"t":{"0":42,"1":7}}']
 

@@ -121,7 +121,7 @@ def test_pruning_keeps_what_is_unproven_through_a_crash_and_does_nothing_again(s
 
 
 def test_exported_words_come_back_through_another_reader_and_a_day_is_replaced(spark, tmp_path):
-    words = ["", " a ", "007", "null", "\\N", "word", "#", '"', '""', 'a,"b"\\', "\r", "\r\n", "\n", "\x00", "﻿a"]
+    words = ["", " a ", "007", "null", "\\N", "word", "#", '"', '""', 'a,"b"\\', "\r", "\r\n", "\n", "\x00", "\ufeffa"]
     path, first_day, next_day = str(tmp_path / "export"), date(2024, 3, 4), date(2024, 3, 5)
     export_daily_totals(frame(spark, [(0, START, "replaced", 1), (1, at(days=1), "stays", 1)], STORED_COUNTS), path)
     exported = export_daily_totals(frame(spark, [(0, START, word, 1) for word in words * 2], STORED_COUNTS), path)
