@@ -38,6 +38,7 @@ GROUP_SUFFIXES = 1 << 21
 PARCEL_BYTES = 4 << 20
 
 PARCELS = "group int, fingerprints binary, doc_steps binary, places binary"
+MARK_PARCELS = "group int, doc_ids array<long>, marks array<array<int>>"
 LEAVES = "group int, label binary, doc_id long, starts array<int>, length int"
 REPEATS = pa.schema({"doc_id": pa.int64(), "starts": pa.list_(pa.int32()), "length": pa.int32()})
 REMOVAL = "n_words long, n_removed long, removed_spans array<struct<start: long, length: long>>, kept_text string"
@@ -61,7 +62,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, group_suffixes:
 
     docs, name = one_per_id(docs, "doc_id", "text"), spare_name()
     repeats = _find_repeats(docs.select(F.col("doc_id").cast("long"), "text"), min_words, group_suffixes)
-    by_doc = stored(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("starts", "length")).alias(name)))
+    by_doc = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("starts", "length")).alias(name))
     return with_fields(docs.join(by_doc, "doc_id", "left"), cut("text", name)).drop(name)
 
 
@@ -69,11 +70,15 @@ def _find_repeats(texts: DataFrame, min_words: int, group_suffixes: int) -> Data
     if min_words < 1:
         raise ValueError("a repeat needs at least one word")
     groups = plan_groups(texts, min_words, group_suffixes)
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(groups.n_groups, "group")
+
     parcels = texts.mapInArrow(lambda batches: _parcels(batches, groups), PARCELS)
-    marks = parcels.repartitionById(groups.n_groups, "group").mapInArrow(_mark_deep, "doc_id long, marks array<int>")
-    marks = stored(marks).groupBy("doc_id").agg(F.flatten(F.collect_list("marks")).alias("marks"))
+    mark_parcels = grouped(parcels).mapInArrow(lambda batches: _mark_deep(batches, groups), MARK_PARCELS)
+    marks = stored(grouped(mark_parcels).mapInArrow(_marks_by_document, "doc_id long, marks array<int>"))
     leaves = texts.join(marks, "doc_id").mapInArrow(lambda batches: _leaves(batches, groups), LEAVES)
-    in_order = leaves.repartitionById(groups.n_groups, "group").sortWithinPartitions("label")
+    in_order = grouped(leaves).sortWithinPartitions("label")
     return in_order.mapInArrow(lambda batches: _walk(batches, min_words), "doc_id long, starts array<int>, length int")
 
 
@@ -128,8 +133,11 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     return [np.concatenate(columns.pop(0))[order] for _ in range(3)]
 
 
-def _mark_deep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark one group's suffixes under deep nodes: twice the word's number, plus 1 if the node is left-diverse."""
+def _mark_deep(batches: Iterator[pa.RecordBatch], groups: SuffixGroups) -> Iterator[pa.RecordBatch]:
+    """Mark one group's suffixes under deep nodes: twice the word's number, plus 1 if the node is left-diverse.
+
+    A group has only a few marks of each document, so they go back in parcels, to groups of documents.
+    """
     prints, doc_ids, places = _unpacked(batches)
     nodes = run_offsets(prints >> 32)
     node = np.repeat(np.arange(len(nodes) - 1, dtype=np.int32), np.diff(nodes))
@@ -139,10 +147,27 @@ def _mark_deep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     is_diverse[node[twins[prints[twins] != prints[twins + 1]]]] = True
     is_diverse[node[places == 0]] = True
     deep = np.flatnonzero(is_shared[node] | (places & 1 == 1))
-    deep = deep[np.argsort(doc_ids[deep])]
-    runs = run_offsets(doc_ids[deep])
-    marks = as_lists(places[deep] | is_diverse[node[deep]], runs)
-    yield pa.record_batch({"doc_id": doc_ids[deep[runs[:-1]]], "marks": marks})
+    doc_ids, marks = _by_document(doc_ids[deep], places[deep] | is_diverse[node[deep]])
+    order = np.argsort(groups.deal(doc_ids))
+    homes = groups.deal(doc_ids[order])
+    runs = run_offsets(homes)
+    parcels = {"doc_ids": as_lists(doc_ids[order], runs), "marks": as_lists(marks.take(order), runs)}
+    yield pa.record_batch({"group": homes[runs[:-1]], **parcels})
+
+
+def _marks_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    doc_ids, marks = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+    for batch in batches:
+        lists = batch["marks"].flatten()
+        doc_ids.append(np.repeat(batch["doc_ids"].flatten().to_numpy(), np.diff(list_offsets(lists))))
+        marks.append(lists.flatten().to_numpy())
+    yield pa.record_batch(list(_by_document(np.concatenate(doc_ids), np.concatenate(marks))), ["doc_id", "marks"])
+
+
+def _by_document(doc_ids: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    order = np.argsort(doc_ids)
+    runs = run_offsets(doc_ids[order])
+    return doc_ids[order[runs[:-1]]], as_lists(marks[order], runs)
 
 
 def _leaves(batches: Iterator[pa.RecordBatch], groups: SuffixGroups) -> Iterator[pa.RecordBatch]:
