@@ -45,6 +45,7 @@ def find_near_vectors(
     rows = stored(rows.withColumn("digest", F.when(_is_comparable(), _digest())))
     groups = rows.dropna(subset="digest").groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
     copies = Lookup(groups.where("n > 1"), ["digest"])
+    # Rows that link with nothing get a key of their own, so that null is no hot key in the join.
     rows = rows.withColumns({"is_comparable": F.isnotnull("digest"), "digest": F.coalesce("digest", F.hex("vec_id"))})
     rows = copies.attach(rows, "left").withColumns({"id": F.coalesce("id", "vec_id"), "n": F.coalesce("n", F.lit(1))})
     vectors = rows.where("is_comparable AND id = vec_id").select("id", "n", "label", "embedding")

@@ -77,7 +77,9 @@ def _find_repeats(texts: DataFrame, min_words: int, group_suffixes: int) -> Data
     parcels = texts.mapInArrow(lambda batches: _parcels(batches, groups), PARCELS)
     mark_parcels = grouped(parcels).mapInArrow(lambda batches: _mark_deep(batches, groups), MARK_PARCELS)
     marks = stored(grouped(mark_parcels).mapInArrow(_marks_by_document, "doc_id long, marks array<int>"))
-    leaves = texts.join(marks, "doc_id").mapInArrow(lambda batches: _leaves(batches, groups), LEAVES)
+    # Which leaves combine depends on the order of the rows, and a task that is run again must combine the same.
+    marked = texts.join(marks, "doc_id").sortWithinPartitions("doc_id")
+    leaves = marked.mapInArrow(lambda batches: _leaves(batches, groups), LEAVES)
     in_order = grouped(leaves).sortWithinPartitions("label")
     return in_order.mapInArrow(lambda batches: _walk(batches, min_words), "doc_id long, starts array<int>, length int")
 
