@@ -80,8 +80,9 @@ def test_the_chosen_lost_batches_are_backfilled_from_the_archive(spark, feed, da
 
 
 def test_a_stopped_jobs_batches_are_folded_and_exported(spark, feed, database, run, tmp_path):
-    feed.add(message(0, "a")).add(message(1, "a"))
-    assert run() == 0
+    for offset in range(2):
+        feed.add(message(offset, "a"))
+        assert run() == 0
     job = [f"--database={database}", f"--state-dir={tmp_path}/state"]
     assert cli.main(["fold", *job, f"--log-dir={feed.folder}"]) == 0
     assert_rows(spark.table(f"{database}.word_counts"), [("a", 2, 1)])

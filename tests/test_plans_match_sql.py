@@ -3,8 +3,10 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql, assert_scalable_plan
+from wordtide.operators.lookup import BROADCAST_LIMIT_SETTING
 from wordtide.plans import audits, counts, ingest, jobs, monitoring, offsets, restarts, streams, upkeep, vocabulary
 
 STATEMENTS = {
@@ -99,7 +101,22 @@ def _check(query, spark, data_dir):
 
 
 @pytest.fixture(scope="module")
-def checks(request):
+def watched_writes():
+    """On the paths for large data, every plan that a query writes on its way must be scalable, not only its last."""
+    make_writer = DataFrameWriter.__init__
+
+    def checked(writer, rows):
+        if rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None) == "0":
+            assert_scalable_plan(rows)
+        make_writer(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, watched_writes):
     """The selected cases, started side by side because on small data they mostly wait for Spark's planning."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)

@@ -1,3 +1,3 @@
 """Word counts over message streams on Spark, with offset bookkeeping, audits and repairs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -52,18 +52,19 @@ def fold_closed_batches(job: WordCountJob, messages: DataFrame) -> None:
 
     The counts become one row per word, or several where a total exceeds 32 bits. The ledger keeps every position and
     one row per unbroken stretch of offsets. The job goes on with the next batch id, with or without its checkpoint.
+    The folded rows carry the time of the last batch, so daily totals must be exported before.
     """
     job.folds.finish()
     last_id = job.ledger.last_batch_id()
     if last_id is not None and last_id > job.last_folded_id():
         if wrong := miscounted_words(job, messages).first():
             raise RecountError(f"the stored counts differ from a recount: {wrong}")
-        folded_at = F.current_timestamp()
+        last_cut = job.ledger.read().agg(F.max("batch_ts")).scalar()
         ledger = join_ranges(job.ledger.read()).withColumn("next_offset", F.col("until_offset"))
         job.folds.commit(
             str(last_id),
-            counts=_folded_counts(job, last_id).withColumn("batch_ts", folded_at).hint("rebalance"),
-            ledger=ledger.withColumns({"batch_ts": folded_at, "committed_at": folded_at}).hint("rebalance"),
+            counts=_folded_counts(job, last_id).withColumn("batch_ts", last_cut).hint("rebalance"),
+            ledger=ledger.withColumns({"batch_ts": last_cut, "committed_at": F.current_timestamp()}).hint("rebalance"),
         )
     for table in (job.counts, job.ledger, job.reads):
         table.staging.clear()
