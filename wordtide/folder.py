@@ -15,6 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._opened = None
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -102,5 +103,7 @@ class Folder:
         _own_paths.discard(self.path)
 
     def _open(self):
-        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+        if self._opened is None:
+            location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+            self._opened = location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+        return self._opened
