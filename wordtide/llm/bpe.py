@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding and decoding by a file of token ranks, as column expressions."""
+"""Byte-level BPE encoding and decoding by a file of token ranks."""
 
 from base64 import b64decode
 from collections.abc import Iterator
@@ -21,14 +21,17 @@ from wordtide.llm.tokens import encode_by_chunks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 CHUNKS_PER_STEP = 1 << 16
+IDS_PER_STEP = 1 << 18
 LEAVES_PER_FOREST = 1 << 17
 
 
 class BytePairCodec:
     """Encodes and decodes by a rank file, whose lines hold a token in Base64 and its rank, which is also its id.
 
-    The file is read where the job is submitted, and broadcast. Both expressions work on each row alone and shuffle
-    nothing, so repeated rows, other columns and empty tables make no difference.
+    The file is read where the job is submitted, and broadcast. Each row is handled alone and nothing is shuffled, so
+    repeated rows, other columns and empty tables make no difference. ``encode`` and ``decode`` are column
+    expressions. A task that goes on working with the ids calls ``encode_texts`` and ``decode_ids`` instead, which
+    spares it sending them to the JVM and back.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str):
@@ -38,41 +41,44 @@ class BytePairCodec:
             raise ValueError(f"{ranks_path} must rank every single byte, and have no rank from {NO_RANK} on")
         self._ranks = spark.sparkContext.broadcast(ranks)
         self._merges = spark.sparkContext.broadcast(_merges(ranks))
+        self._encoder = self._tokens = None
+
+    def encode_texts(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """Yield the ids of all texts in order, some whole texts at a time.
+
+        A null or empty text has none. Of pairs that tie, the leftmost merges first.
+        """
+        self._encoder = self._encoder or _ChunkEncoder(self._ranks.value, self._merges.value)
+        return encode_by_chunks(texts, self._encoder.encode)
+
+    def decode_ids(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for; null if it is null or holds a null or an unknown id."""
+        if self._tokens is None:
+            by_id = {rank: token for token, rank in self._ranks.value.items()}
+            self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+        # The null that ends the tokens stands for every id beyond them and, read as unsigned, below 0.
+        ids = lists.flatten().fill_null(-1).to_numpy().astype(np.int64).view(np.uint64)
+        spelled = as_lists(self._tokens.take(np.minimum(ids, len(self._tokens) - 1)), list_offsets(lists))
+        return pc.if_else(lists.is_valid(), pc.binary_join(spelled, pa.scalar(b"")), None)
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of the whole text, none if it is null or empty. Of pairs that tie, the leftmost merges first."""
-        ranks, merges = self._ranks, self._merges
+        """``encode_texts`` as an expression."""
 
         @F.arrow_udf("array<int>")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = None
-            for texts in batches:
-                encoder = encoder or _ChunkEncoder(ranks.value, merges.value)
-                yield pa.concat_arrays(list(encode_by_chunks(texts, encoder.encode)))
+        def encode(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays(list(self.encode_texts(texts)))
 
         return encode(text)
 
     def decode(self, ids: Column | str) -> Column:
-        """The bytes that the ids stand for; null if the array is null or holds a null or an unknown id."""
-        ranks = self._ranks
+        """``decode_ids`` as an expression."""
 
         @F.arrow_udf("binary")
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in ranks.value.items()}
-            unknown = max(by_id) + 1
-            tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
-            for lists in batches:
-                parts = slices(np.diff(list_offsets(lists)), 1 << 18)
-                yield pa.concat_arrays([_decoded(lists[part], tokens) for part in parts])
-
-        return decode(F.col(ids).cast("array<int>") if isinstance(ids, str) else ids.cast("array<int>"))
-
-
-def _decoded(lists: pa.Array, tokens: pa.Array) -> pa.Array:
-    """``tokens`` ends with a null, which stands for every id beyond it and, read as unsigned, below 0."""
-    ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
-    spelled = as_lists(tokens.take(np.minimum(ids, len(tokens) - 1)), list_offsets(lists))
-    return pc.if_else(lists.is_valid(), pc.binary_join(spelled, pa.scalar(b"")), None)
+        def decode(lists: pa.Array) -> pa.Array:
+            parts = slices(np.diff(list_offsets(lists)), IDS_PER_STEP)
+            return pa.concat_arrays([self.decode_ids(lists[part]) for part in parts])
+
+        return decode(ids)
 
 
 def _merges(ranks: dict[bytes, int]) -> np.ndarray:

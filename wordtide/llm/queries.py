@@ -5,15 +5,17 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 exactly, a ``*_SQL`` constant states it for DuckDB, and the tests compare the two.
 """
 
+from collections.abc import Iterator
 from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm import arrays
+from wordtide.llm.arrays import as_lists, list_offsets, text_bytes
 from wordtide.llm.bpe import BytePairCodec
 from wordtide.llm.embedding_dedup import find_near_vectors
 from wordtide.llm.language import identify_language, train_language_model
@@ -127,29 +129,29 @@ FROM texts LEFT JOIN kept USING (doc_id)
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by byte-level BPE, decode the ids again, and digest both."""
     codec = BytePairCodec(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = read_corpus_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _decimal_sha256("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
-
-
-def _decimal_sha256(ids: str) -> Column:
-    """The SHA-256 of the ids in decimal, joined by one space. Each id is spelled once per batch, not per use."""
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        spellings = pa.array([f"{number} " for number in range(lists.flatten().to_numpy().max(initial=0) + 1)])
-        digests = []
-        for part in arrays.slices(np.diff(arrays.list_offsets(lists)), arrays.SLICE_BYTES // 4):
-            data, offsets = arrays.text_bytes(spellings.take(lists[part].flatten()))
-            bounds = pairwise(offsets[arrays.list_offsets(lists[part])].tolist())
-            digests += [sha256(data[start:end][:-1]).hexdigest() for start, end in bounds]
-        return pa.array(digests, pa.string())
-
-    return digest(ids)
+
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids = batch["doc_id"]
+            for ids in codec.encode_texts(batch["text"]):
+                digests = {"ids_sha256": _sha256(_in_decimal(ids)), "decoded_sha256": _sha256(codec.decode_ids(ids))}
+                own, doc_ids = doc_ids[: len(ids)], doc_ids[len(ids) :]
+                yield pa.record_batch({"doc_id": own, "n_tokens": np.diff(list_offsets(ids)), **digests})
+
+    texts = read_corpus_table(spark, data_dir, "documents").select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(round_trip, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def _in_decimal(lists: pa.Array) -> pa.Array:
+    """Each list of ids in decimal, joined by one space. An id is spelled once, however often it occurs."""
+    ids = lists.flatten()
+    spellings = pa.array(np.arange(ids.to_numpy().max(initial=0) + 1)).cast(pa.string())
+    return pc.binary_join(as_lists(spellings.take(ids), list_offsets(lists)), " ")
+
+
+def _sha256(values: pa.Array) -> list[str]:
+    data, offsets = text_bytes(values)
+    return [sha256(data[start:end]).hexdigest() for start, end in pairwise(offsets.tolist())]
 
 
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
