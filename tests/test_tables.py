@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, data_files, frame
 from tests.compare import assert_rows, rows_of
+from wordtide import folder
 from wordtide.folder import Folder
 from wordtide.schemas import LONG, STORED_COUNTS, STRING, WORD_COUNTS, schema_of
-from wordtide.sinks import daily_counts, versioned
+from wordtide.sinks import versioned
 from wordtide.sinks.batch_table import BatchTable
 from wordtide.sinks.catalog import CatalogBatchTable, create_database
 from wordtide.sinks.counts import PlainCountsTable
 from wordtide.sinks.daily_counts import DailyCounts
+from wordtide.sinks.staging import Staging
 from wordtide.sinks.versioned import SnapshotTable, UpsertTable, publish
 from wordtide.workspace import unique_name
 
@@ -72,6 +74,20 @@ def test_a_catalog_table_is_reopened_and_takes_over_existing_files(spark, databa
     assert_rows(CatalogBatchTable(spark, database, "second", WORD_COUNTS, location).read(), [(0, "a", 1), (1, "b", 1)])
 
 
+@pytest.mark.parametrize("external", [False, True])
+def test_rewritten_and_dropped_batches_of_an_earlier_run_are_set_aside(
+    spark, database, tmp_path, monkeypatch, external
+):
+    table = CatalogBatchTable(spark, database, "counts", WORD_COUNTS, str(tmp_path / "own") if external else None)
+    table.add_batches(frame(spark, [(1, "old", 1), (2, "old", 2), (3, "old", 3)], WORD_COUNTS))
+    earlier = {(path.name, path.read_bytes()) for path in data_files(tmp_path)}
+    monkeypatch.setattr(folder, "_own_paths", set())
+    table.replace_batches(frame(spark, [(1,), (2,)], "batch_id long"), frame(spark, [(1, "new", 5)], WORD_COUNTS))
+    assert_rows(table.read(), [(1, "new", 5), (3, "old", 3)])
+    assert table.folder.matches("*") == ["batch_id=1", "batch_id=3"]
+    assert earlier < {(path.name, path.read_bytes()) for path in data_files(tmp_path)}
+
+
 def test_a_catalog_table_of_another_layout_is_refused(spark, database):
     PlainCountsTable(spark, database, "plain")
     with pytest.raises(ValueError, match="partitioned by batch_id"):
@@ -170,18 +186,27 @@ def test_folding_replaces_closed_days_once_and_leaves_the_open_day(three_days, t
     assert rows_of(three_days.period_totals()) == before
     assert (datetime(2024, 3, 3), "a", True, (1 << 32) - 2) in before
     folded_files = data_files(tmp_path)
+    assert folded_files == data_files(tmp_path / "days")
     three_days.fold_closed_days()
     assert data_files(tmp_path) == folded_files
 
 
+def test_folding_sets_the_files_of_an_earlier_run_aside(three_days, tmp_path, monkeypatch):
+    earlier = {path.name for path in data_files(tmp_path)}
+    monkeypatch.setattr(folder, "_own_paths", set())
+    three_days.fold_closed_days()
+    assert three_days.read().count() == 8
+    assert earlier < {path.name for path in data_files(tmp_path)}
+
+
 def test_a_fold_that_dies_while_swapping_a_day_loses_nothing(spark, three_days, tmp_path, monkeypatch):
-    def empty_one_day_and_die(rows, path, *_columns):
-        rows.limit(0).drop("day").write.mode("overwrite").parquet(f"{path}/day=2024-03-03")
+    def empty_one_day_and_die(staging, *_arguments):
+        staging.retire(staging.table / "day=2024-03-03")
         raise OSError("power cut")
 
     before = rows_of(three_days.period_totals())
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(daily_counts, "replace_partitions", empty_one_day_and_die)
+        patch.setattr(Staging, "publish", empty_one_day_and_die)
         three_days.fold_closed_days()
     reopened = DailyCounts(spark, str(tmp_path))
     assert rows_of(reopened.period_totals()) == before

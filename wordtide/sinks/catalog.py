@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from wordtide.folder import Folder
 from wordtide.sinks.batch_table import BatchTable
-from wordtide.sinks.writing import replace_partitions
 from wordtide.workspace import materialize
 
 PARTITIONS_PER_STATEMENT = 1000
@@ -64,13 +63,11 @@ class CatalogBatchTable(BatchTable):
     def add_batches(self, rows: DataFrame) -> None:
         """Add any number of batches at once. Each appears whole or not at all."""
         gathered = rows.select(*self.schema.names).hint("rebalance", "batch_id")
-        replace_partitions(gathered, self.folder.path, "batch_id")
+        self.staging.publish(gathered, self.partition_column)
         self.spark.catalog.recoverPartitions(self.name)
 
     def replace_batches(self, batch_ids: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the listed batches. A listed batch without rows is dropped."""
-        if self.spark.catalog.getTable(self.name).tableType != "MANAGED":
-            raise ValueError(f"{self.name} is external, so the files of a dropped batch would stay and be found again")
         rows = materialize(rows)
         emptied = batch_ids.select("batch_id").subtract(rows.select("batch_id").distinct())
         self.add_batches(rows)
@@ -88,7 +85,10 @@ class CatalogBatchTable(BatchTable):
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {selected} FROM {self.name}")
 
     def _drop_partitions(self, batch_ids: Iterator[int]) -> None:
+        """The folders leave first: the catalog would delete a managed table's files and leave an external one's."""
         while chunk := list(islice(batch_ids, PARTITIONS_PER_STATEMENT)):
+            for batch_id in chunk:
+                self.staging.retire(self._folder_of(batch_id))
             listed = ", ".join(f"PARTITION (batch_id = {batch_id})" for batch_id in chunk)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {listed}")
 

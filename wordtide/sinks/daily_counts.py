@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wordtide.folder import Folder
 from wordtide.functions.clock import DAY, bucket_start, utc_date
 from wordtide.schemas import DATE, LONG, STRING, TIMESTAMP, schema_of
-from wordtide.sinks.writing import replace_partitions
+from wordtide.sinks.staging import Staging
 from wordtide.workspace import unique_name
 
 # A folded row has no batch_id, the start of its day as batch_ts, and a count that may exceed 32 bits.
@@ -19,6 +19,7 @@ class DailyCounts:
     def __init__(self, spark: SparkSession, path: str):
         root = Folder(spark, path)
         self.days = (root / "days").create()
+        self._staging = Staging(self.days)
         self._prepared = root / "prepared"
         self._applied = root / "applied"
 
@@ -26,7 +27,7 @@ class DailyCounts:
         """Add per-batch counts to the folders of their days."""
         self._finish_interrupted_fold()
         dated = stored.withColumn("day", utc_date(F.col("batch_ts"))).to(DAILY_COUNTS)
-        dated.write.mode("append").partitionBy("day").parquet(self.days.path)
+        self._staging.extend(dated, "day")
 
     def read(self) -> DataFrame:
         """All rows, complete even after a fold was interrupted."""
@@ -70,7 +71,7 @@ class DailyCounts:
         )
 
     def _apply(self, fold: Folder) -> None:
-        replace_partitions(fold.read(DAILY_COUNTS).hint("rebalance", "day"), self.days.path, "day")
+        self._staging.publish(fold.read(DAILY_COUNTS).hint("rebalance", "day"), "day")
         (self._applied / fold.name).create()
 
     def _unfinished_folds(self) -> list[Folder]:

@@ -24,9 +24,7 @@ class Staging:
 
     def publish(self, rows: DataFrame, *columns: str, **options: str) -> list[str]:
         """Put one folder per value of ``columns`` into the table, in the place of any that is there, and name them."""
-        draft = self.folder / "drafts" / unique_name("write")
-        draft.write(rows, *columns, **options)
-        names = draft.matches("/".join(f"{column}=*" for column in columns))
+        draft, names = self._drafted(rows, *columns, **options)
         for name in names:
             target = self.table / name
             self.retire(target)
@@ -35,6 +33,15 @@ class Staging:
         draft.discard()
         return names
 
+    def extend(self, rows: DataFrame, column: str) -> None:
+        """Add the rows to the folders of their values of ``column``. A folder that exists gains whole files."""
+        draft, names = self._drafted(rows, column)
+        for name in names:
+            is_new = not (self.table / name).exists()
+            for path in [name] if is_new else draft.matches(f"{name}/*.parquet"):
+                (draft / path).rename(self.table / path)
+        draft.discard()
+
     def replace(self, names: Iterable[str], rows: DataFrame, *columns: str) -> None:
         """Make ``rows`` the whole content of the named folders. Those that get no rows leave the table."""
         for emptied in set(names) - set(self.publish(rows, *columns)):
@@ -59,6 +66,11 @@ class Staging:
             else:
                 log.warning("%s was left by another run", draft.path)
 
+    def _drafted(self, rows: DataFrame, *columns: str, **options: str) -> tuple[Folder, list[str]]:
+        draft = self.folder / "drafts" / unique_name("write")
+        draft.write(rows, *columns, **options)
+        return draft, draft.matches("/".join(f"{column}=*" for column in columns))
+
 
 class Journal:
     """Makes a change to many folders safe against interruption.

@@ -12,13 +12,3 @@ def limit_files(rows: DataFrame, max_files: int) -> DataFrame:
     if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > max_files:
         rows = rows.hint("rebalance")
     return rows.coalesce(max_files)
-
-
-def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Write the partition folders that ``rows`` has values for, and leave all others alone.
-
-    Each folder is built aside and renamed into place, so writing it again replaces it. Without rows no
-    file is written, and no staging file stays behind.
-    """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).parquet(path)
