@@ -107,6 +107,14 @@ def test_the_known_words_stay_those_of_the_first_start(spark, feed, folder):
     assert_rows(job.new_words.read().select("word", "total", "msg_offset"), [("new", 2, 0)])
 
 
+def test_a_batch_hands_over_one_row_per_new_word_with_its_first_message(spark, folder, monkeypatch):
+    job, merged = NewWords(spark, folder, frame(spark, [("old",)], "word string")), []
+    monkeypatch.setattr(job.new_words, "upsert", lambda changes, _batch_id: merged.extend(rows_of(changes)))
+    tied = [message(7, "new new", topic="u"), message(9, "old new"), message(8, "new", partition=1)]
+    job.process(frame(spark, [message(0, "new old", arrived=at(seconds=1)), *tied]), 0)
+    assert merged == rows_of(frame(spark, [("new", 5, START, "t", 0, 9)], job.new_words.schema))
+
+
 def test_counts_follow_each_keys_current_message_after_every_batch(spark, feed, folder):
     job = LatestPerKeyCounts(spark, folder)
     steps = [

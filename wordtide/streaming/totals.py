@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.counts import count_words, each_word
+from wordtide.operators.lookup import Lookup
 from wordtide.operators.ranking import LIST_LENGTH, most_frequent
 from wordtide.schemas import INT, LONG, MESSAGE_KEY, STRING, TIMESTAMP, schema_of
 from wordtide.sinks.versioned import SnapshotTable, UpsertTable
-from wordtide.streaming.base import StreamJob
+from wordtide.streaming.base import StreamJob, cached
 
 WORD_TOTALS = schema_of(word=STRING, total=LONG, first_seen=TIMESTAMP, last_seen=TIMESTAMP)
 NEW_WORDS = schema_of(
@@ -49,12 +50,15 @@ class NewWords(StreamJob):
         self._known = self.frozen_lookup("known_words", known.select("word").distinct(), ["word"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        occurrences = each_word(batch, [F.lit(1).alias("total"), *ORIGIN])
-        if self._known.fits_broadcast:
-            unknown = self._known.attach(occurrences, "anti")
-        else:
-            unknown = self.new_words.reduce(occurrences).join(self._known.table, "word", "anti")
-        self.new_words.upsert(unknown, batch_id)
+        # Counts and times add up in a hash table. Only a new word's messages of its first instant need sorting.
+        with cached(batch) as messages:
+            occurrences = each_word(messages, ORIGIN)
+            figures = [F.count("*").alias("total"), F.min("arrived_at").alias("arrived_at")]
+            unknown = occurrences.groupBy("word").agg(*figures).join(self._known.table, "word", "anti")
+            with Lookup(unknown, ["word", "arrived_at"]) as debuts:
+                first = F.min(F.struct(*MESSAGE_KEY))
+                by_word = debuts.attach(occurrences).groupBy(*unknown.columns)
+                self.new_words.upsert(by_word.agg(*(first[name].alias(name) for name in MESSAGE_KEY)), batch_id)
 
 
 class TopicLeaderboard(StreamJob):
