@@ -184,3 +184,10 @@ def test_a_removed_topic_goes_on_where_it_stopped_when_it_comes_back(feed, new_j
         job = new_job(layout=TOPIC_WORD_COUNTS, topics=topics).drain(feed.stream)
     assert_rows(job.totals(), [("t", "a", 3), ("u", "a", 3)])
     assert "1 'a' in 'u'" in capsys.readouterr().out
+
+
+def test_a_topic_without_a_position_is_logged_once_by_the_batch_that_brings_it(spark, feed, new_job, caplog):
+    feed.add(message(5, "a")).add(message(0, "b", topic="late")).add(message(1, "c", topic="late"))
+    with caplog.at_level(logging.WARNING, logger="wordtide"):
+        new_job(initial_positions=frame(spark, [("t", 0, 5)], POSITIONS)).drain(feed.stream)
+    assert [record.args for record in caplog.records if record.name == word_count.__name__] == [("late",)]

@@ -110,9 +110,7 @@ STORE_RESUME_TOTALS_SQL = totals_sql(
 def stream_resume_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the key/value store's positions. Topics without a usable one are logged and read whole."""
     folder = new_folder(spark, "resume_from_store")
-    saved = load_positions(
-        read_table(spark, data_dir, "position_store"), expected_topics=read_table(spark, data_dir, "topic_messages")
-    )
+    saved = load_positions(read_table(spark, data_dir, "position_store"))
     counts = BatchTable(spark, f"{folder}/counts", TOPIC_WORD_COUNTS)
     job = WordCountJob(spark, folder, counts, initial_positions=saved)
     return job.drain_log(data_dir).totals()

@@ -3,7 +3,7 @@
 import json
 import logging
 import reprlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -73,6 +73,7 @@ class WordCountJob(StreamJob):
         self._max_files = max_files
         self._is_recovered = False
         self._last_saved_id: int | None = None
+        self._logged_topics: set[str] = set()
         if topics is not None:
             self.checkpoint = self._checkpoint_for_topics()
 
@@ -133,6 +134,8 @@ class WordCountJob(StreamJob):
             if self._record_reads:
                 self.reads.write(stored_id, tallied_reads(tally))
             self._save_position(tallied_ranges(tally), stored_id)
+            if self._topics is None and self.start_positions is not None:
+                self._log_unplaced(row.topic for row in tallied_ranges(tally).select("topic").distinct().collect())
 
     def _checkpoint_for_topics(self) -> Folder:
         """Each list of topics in turn leaves a numbered mark, and has the checkpoint of that number."""
@@ -162,14 +165,19 @@ class WordCountJob(StreamJob):
         return next_id + 1, self.ledger.positions_after(next_id)
 
     def _log_positions(self) -> None:
-        if self._topics is None and not log.isEnabledFor(logging.INFO):
+        if self._topics is None and self.start_positions is None and not log.isEnabledFor(logging.INFO):
             return
-        positions, unplaced = self.ledger.positions(), set(self._topics or ())
+        positions = self.ledger.positions()
         for topic, partition_id, next_offset in () if positions is None else positions.toLocalIterator():
             log.info("loaded the position of %r partition %d: offset %d", topic, partition_id, next_offset)
-            unplaced.discard(topic)
-        for topic in sorted(unplaced):
+            self._logged_topics.add(topic)
+        self._log_unplaced(self._topics or ())
+
+    def _log_unplaced(self, topics: Iterable[str]) -> None:
+        """Name each topic without a position once: at the start if it is listed, or else with its first batch."""
+        for topic in sorted(set(topics) - self._logged_topics):
             log.warning("topic %r has no saved position and is read from its beginning", topic)
+            self._logged_topics.add(topic)
 
     def _write_counts(self, totals: DataFrame, batch_id: int) -> None:
         # The preview fills the cache with all cores, so the cap on files does not slow the counting.
