@@ -91,7 +91,7 @@ def _tiles(vectors: DataFrame, tables: ProjectionTables, block_vectors: int) ->
     members = keys.select("id", "scope", F.posexplode("keys").alias("table", "key")).select(
         "id", "table", F.xxhash64("scope", "key").alias("bucket"), F.lit(1).alias("cost"), F.lit(True).alias("probes")
     )
-    dealt = deal_tiles(members, block_vectors).join(sized, "id").repartition("bucket", "tile")
+    dealt = deal_tiles(members, sized, block_vectors).repartition("bucket", "tile")
     member = F.struct("id", "n", "is_probe", "is_target", "embedding")
     tiles = dealt.groupBy("bucket", "tile", "label", "length", "table").agg(F.collect_list(member).alias("members"))
     return tiles.select("length", "table", "members")

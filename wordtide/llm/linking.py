@@ -3,20 +3,24 @@
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wordtide.llm.frames import stored_and_counted
 from wordtide.operators.lookup import Lookup
 
+# One copy of a member's content is handed on to at most this many tiles of a bucket.
+TILES_PER_COPY = 1024
 
-def deal_tiles(members: DataFrame, block_cost: int) -> DataFrame:
+
+def deal_tiles(members: DataFrame, contents: DataFrame, block_cost: int) -> DataFrame:
     """Spread each bucket over tiles, so that every probing member meets every member in exactly one tile.
 
     ``members`` has ``bucket``, ``id``, ``cost`` and ``probes``, and is evaluated more than once. A tile pairs one
     block of a bucket's probing members with one block of all its members, each of about ``block_cost``. A large
     bucket therefore takes more tasks, never a larger one. The result has a row for each member and ``tile``,
-    with its parts there: ``is_probe`` and ``is_target``. Buckets in which nobody could meet are left out.
+    with its parts there, ``is_probe`` and ``is_target``, and its id's row of ``contents``. A member of very many
+    tiles is salted, so that many tasks hand its content on. Buckets in which nobody could meet are left out.
     """
     shapes = members.groupBy("bucket").agg(
         F.ceil(F.sum(F.when(F.col("probes"), F.col("cost"))) / block_cost).alias("height"),
@@ -24,18 +28,30 @@ def deal_tiles(members: DataFrame, block_cost: int) -> DataFrame:
         F.count("*").alias("n_members"),
     )
     shapes = Lookup(shapes.where("n_members > 1 AND height > 0").drop("n_members"), ["bucket"])
-    height, width, tile = F.col("height"), F.col("width"), F.col("tile")
-    row_start, column = F.pmod(F.xxhash64("id"), height) * width, F.pmod(F.xxhash64("id"), width)
-    as_target = F.sequence(column, height * width - 1, width)
-    as_both = F.array_union(as_target, F.sequence(row_start, row_start + width - 1))
-    dealt = shapes.attach(members).withColumn("tile", F.explode(F.when(F.col("probes"), as_both).otherwise(as_target)))
-    return dealt.select(
+    height, width, copy, seat = F.col("height"), F.col("width"), F.col("copy"), F.col("seat")
+    # A member has a seat in each tile of its column, and if it probes, in each other tile of its row.
+    row, column = F.pmod(F.xxhash64("id"), height), F.pmod(F.xxhash64("id"), width)
+    n_seats = height + F.when(F.col("probes"), width - 1).otherwise(0)
+    n_copies = F.ceil(n_seats / TILES_PER_COPY)
+    seats = F.sequence(copy * TILES_PER_COPY, F.least((copy + 1) * TILES_PER_COPY, n_seats) - 1)
+    in_column, in_row = seat * width + column, row * width + (column + 1 + seat - height) % width
+    dealt = _copied(shapes.attach(members), n_copies).withColumn("seat", F.explode(seats)).select(
         *members.columns,
-        "tile",
-        (F.col("probes") & tile.between(row_start, row_start + width - 1)).alias("is_probe"),
-        (tile % width == column).alias("is_target"),
+        "copy",
+        F.when(seat < height, in_column).otherwise(in_row).alias("tile"),
+        (F.col("probes") & ((seat == row) | (seat >= height))).alias("is_probe"),
+        (seat < height).alias("is_target"),
     )
 
+    crowded = Lookup(shapes.table.where(height + width > TILES_PER_COPY), ["bucket"], stored=True)
+    salted = crowded.attach(members).where(n_copies > 1).groupBy("id").agg(F.max(n_copies).alias("n_copies"))
+    copies = _copied(Lookup(salted, ["id"]).attach(contents, "left"), F.coalesce("n_copies", F.lit(1)))
+    return dealt.join(copies.drop("n_copies"), ["id", "copy"])
+
+
+def _copied(rows: DataFrame, n_copies: Column) -> DataFrame:
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+
 
 def smallest_reachable(links: DataFrame) -> Lookup:
     """Give each ``id`` of the stored links (``id``, ``other``) its ``root``: the smallest id that it can reach.

@@ -157,7 +157,7 @@ class _Verifier:
                     found = np.array(list(_verified_links(tiles[part], similarity)), np.int64).reshape(-1, 2)
                     yield pa.record_batch({"id": found[:, 0].copy(), "other": found[:, 1].copy()})
 
-        dealt = deal_tiles(members, self.block_cost).join(self.candidates, "id").repartition("bucket", "tile")
+        dealt = deal_tiles(members, self.candidates, self.block_cost).repartition("bucket", "tile")
         member = F.struct("id", "class_id", "band", "probes", "is_probe", "is_target", "registers", "bands", "text")
         tiles = dealt.groupBy("bucket", "tile").agg(F.collect_list(member).alias("members"))
         return tiles.select("members").mapInArrow(verify, "id long, other long")
