@@ -11,7 +11,7 @@ from tests.builders import frame, read_rows
 from tests.compare import assert_rows
 from tests.llm.corpus import components, with_clashes
 from wordtide.llm import queries
-from wordtide.llm.embedding_dedup import find_near_vectors
+from wordtide.llm.embedding_dedup import MISS_CHANCE, STRAYS_PER_TABLE, find_near_vectors
 from wordtide.llm.projections import ProjectionTables, unit_vectors
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -39,7 +39,7 @@ def turned(random, units, cosine):
 
 @pytest.mark.parametrize("n_vectors", [100, 100_000])
 def test_recall_at_the_threshold_is_as_planned_at_any_size_and_strangers_rarely_meet(n_vectors):
-    random, tables = np.random.default_rng(0), ProjectionTables.sized_for(0.93, 0.01, n_vectors)
+    random, tables = np.random.default_rng(0), ProjectionTables.sized_for(0.93, 0.01, n_vectors, 1 / 8)
     units = unit_vectors(random.standard_normal((2000, 32)))
     keys = tables.keys(units)
     assert (keys == tables.keys(turned(random, units, 0.93))).any(axis=1).mean() >= 0.98
@@ -47,12 +47,23 @@ def test_recall_at_the_threshold_is_as_planned_at_any_size_and_strangers_rarely_
     assert (keys[:3] == np.vstack([tables.keys(units[[row]]) for row in range(3)])).all()
 
 
+@pytest.mark.parametrize("n_vectors", [100, 100_000, 10_000_000])
+def test_the_default_tables_find_pairs_at_the_threshold_and_bound_the_strangers_at_any_size(n_vectors):
+    random = np.random.default_rng(0)
+    tables = ProjectionTables.sized_for(0.93, MISS_CHANCE, n_vectors, STRAYS_PER_TABLE)
+    units = unit_vectors(random.standard_normal((5000, 32)))
+    keys = tables.keys(units)
+    assert (keys == tables.keys(turned(random, units, 0.93))).any(axis=1).mean() >= 0.999
+    assert (keys == tables.keys(turned(random, units, 0.0))).mean() <= 2 * STRAYS_PER_TABLE / n_vectors
+    assert (keys[:, 3:7] == tables.keys(units, range(3, 7))).all()
+
+
 def test_the_table_is_linked_like_all_pairs(spark, medium_dir):
     assert_rows(queries.near_vectors(spark, medium_dir), brute_force(read_rows(medium_dir, "embeddings")))
 
 
-@pytest.mark.parametrize("session", ["spark", "strained_spark"])
-def test_a_hot_cluster_chains_copies_and_odd_vectors_are_linked_like_all_pairs(request, session):
+@pytest.mark.parametrize(("session", "tables_per_pass"), [("spark", 4), ("strained_spark", 10)])
+def test_a_hot_cluster_chains_copies_and_odd_vectors_are_linked_like_all_pairs(request, session, tables_per_pass):
     random = np.random.default_rng(1)
     seeds = unit_vectors(random.standard_normal((20, 16)))
     cluster, chain = turned(random, np.repeat(seeds[:1], 120, axis=0), 0.97), [seeds[1:2]]
@@ -65,7 +76,8 @@ def test_a_hot_cluster_chains_copies_and_odd_vectors_are_linked_like_all_pairs(r
     labelled += [(vector, 1) for vector in odd * 2]
     rows = [(int(vec_id), *rest) for vec_id, rest in zip(random.permutation(len(labelled)) - 5, labelled, strict=True)]
     table = frame(request.getfixturevalue(session), [*rows, rows[0], (None, *labelled[0])], EMBEDDINGS)
-    assert_rows(find_near_vectors(with_clashes(table, ["n_links", "kept"]), block_vectors=16), brute_force(rows))
+    crowded = with_clashes(table, ["n_links", "kept"])
+    assert_rows(find_near_vectors(crowded, block_vectors=16, tables_per_pass=tables_per_pass), brute_force(rows))
 
 
 def test_an_empty_table_gives_no_rows(spark):

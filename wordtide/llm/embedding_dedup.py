@@ -2,9 +2,14 @@
 
 Equal vectors are hashed once and carry their number. Vectors that share a bucket meet in bounded tiles, which
 return a count and one link per vector, so the pairs of a large group of copies are never rows.
+
+A cosine within a tile costs far less than a row in a shuffle, so the tables are few and their buckets well filled.
+They are worked off a few at a time, which keeps the space for shuffles at a fixed multiple of the input, however
+many tables a large corpus needs.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -15,13 +20,16 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.arrays import as_lists, as_numpy, list_offsets, slices
 from wordtide.llm.frames import one_per_id, stored
-from wordtide.llm.linking import deal_tiles, local_roots, smallest_reachable
+from wordtide.llm.linking import local_roots, smallest_reachable
 from wordtide.llm.projections import ProjectionTables, unit_vectors
 from wordtide.operators.lookup import Lookup
 
 MIN_COSINE = 0.93
 MISS_CHANCE = 1e-4
-BLOCK_VECTORS = 256
+# A vector meets at most about this many unrelated ones in each table, at any size of the data.
+STRAYS_PER_TABLE = 128
+TABLES_PER_PASS = 3
+BLOCK_VECTORS = 512
 VECTORS_PER_STEP = 512
 
 
@@ -30,33 +38,35 @@ def find_near_vectors(
     min_cosine: float = MIN_COSINE,
     miss_chance: float = MISS_CHANCE,
     block_vectors: int = BLOCK_VECTORS,
+    tables_per_pass: int = TABLES_PER_PASS,
 ) -> DataFrame:
     """Link the rows (``vec_id``, ``embedding``, ``label``) with equal labels and a cosine of ``min_cosine`` or more.
 
     Returns ``vec_id``, ``n_links`` (vectors linked directly), ``component_id`` (the smallest id that links reach) and
     ``kept`` (it has that id). No pair below the threshold is linked. One right at it is missed with ``miss_chance``
-    at any size of the data, and closer ones far less often.
+    at any size of the data, and closer ones far less often. A tile holds up to two blocks of about ``block_vectors``,
+    and one shuffle serves ``tables_per_pass`` tables; neither changes the result.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or non-finite
     component. Vectors of different lengths never link. Rows without an id are left out, and rows that share an id
     count once, with their least vector. Other columns are ignored, and an empty table gives no rows.
     """
     rows = one_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding", "label"), "vec_id", "embedding")
-    rows = stored(rows.withColumn("digest", F.when(_is_comparable(), _digest())))
-    groups = rows.dropna(subset="digest").groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
-    copies = Lookup(groups.where("n > 1"), ["digest"])
-    # Rows that link with nothing get a key of their own, so that null is no hot key in the join.
-    rows = rows.withColumns({"is_comparable": F.isnotnull("digest"), "digest": F.coalesce("digest", F.hex("vec_id"))})
-    rows = copies.attach(rows, "left").withColumns({"id": F.coalesce("id", "vec_id"), "n": F.coalesce("n", F.lit(1))})
-    vectors = rows.where("is_comparable AND id = vec_id").select("id", "n", "label", "embedding")
+    rows = _equal_vectors(rows.where(_is_comparable())).attach(rows, "left")
+    rows = rows.withColumns({"id": F.coalesce("id", "vec_id"), "n": F.coalesce("n", F.lit(1))})
+    vectors = stored(rows.where(_is_comparable()).where("id = vec_id").select("id", "n", "label", "embedding"))
 
     largest_label = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    tables = ProjectionTables.sized_for(min_cosine, miss_chance, largest_label)
-    found = stored(_compared(_tiles(vectors, tables, block_vectors), tables, min_cosine))
+    tables = ProjectionTables.sized_for(min_cosine, miss_chance, largest_label, STRAYS_PER_TABLE)
+    numbers, passes = range(tables.n_tables), []
+    for first in numbers[::tables_per_pass]:
+        members = _members(vectors, tables, numbers[first : first + tables_per_pass])
+        passes.append(stored(_compared(_tiles(members, block_vectors), tables, min_cosine)))
+    found = reduce(DataFrame.union, passes)
     degrees = Lookup(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), ["id"])
     roots = smallest_reachable(found.select("id", "other"))
 
-    linked = roots.attach(degrees.attach(rows.select("vec_id", "id", "n"), "left"), "left")
+    linked = roots.attach(degrees.attach(stored(rows.select("vec_id", "id", "n")), "left"), "left")
     return linked.select(
         "vec_id",
         (F.zeroifnull("n_links") + F.col("n") - 1).alias("n_links"),
@@ -70,31 +80,52 @@ def _is_comparable() -> Column:
     return F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
 
 
-def _digest() -> Column:
-    return F.sha2(F.to_json(F.struct("label", "embedding")), 256)
+def _equal_vectors(rows: DataFrame) -> Lookup:
+    """For each ``vec_id`` whose label and vector other rows have too: their number ``n`` and their smallest ``id``."""
+    digests = stored(rows.select("vec_id", F.sha2(F.to_json(F.struct("label", "embedding")), 256).alias("digest")))
+    groups = digests.groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
+    with Lookup(groups.where("n > 1"), ["digest"]) as repeated:
+        return Lookup(repeated.attach(digests).drop("digest"), ["vec_id"])
 
 
-def _tiles(vectors: DataFrame, tables: ProjectionTables, block_vectors: int) -> DataFrame:
-    """Only keys are shuffled to size the buckets; a vector travels just to those that it does not have alone."""
+def _members(vectors: DataFrame, tables: ProjectionTables, numbers: range) -> DataFrame:
+    """Each vector once for each ``table`` of these numbers, with its ``length`` and its ``bucket`` there."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _by_length(batches):
-            for start in range(0, len(batch), VECTORS_PER_STEP):
-                part = batch[start : start + VECTORS_PER_STEP]
-                keys = tables.keys(_units(part["embedding"]))
-                lists = as_lists(keys.ravel(), np.arange(len(part) + 1) * tables.n_tables)
-                yield pa.record_batch({"id": part["id"], "scope": part["scope"], "keys": lists})
-
-    sized = vectors.withColumn("length", F.size("embedding"))
-    scoped = sized.select("id", F.xxhash64("label").alias("scope"), "length", "embedding")
-    keys = scoped.mapInArrow(hashed, "id long, scope long, keys array<long>")
-    members = keys.select("id", "scope", F.posexplode("keys").alias("table", "key")).select(
-        "id", "table", F.xxhash64("scope", "key").alias("bucket"), F.lit(1).alias("cost"), F.lit(True).alias("probes")
+    @F.arrow_udf("array<long>")
+    def keys(embeddings: pa.Array) -> pa.Array:
+        lengths, found = np.diff(list_offsets(embeddings)), np.empty((len(embeddings), len(numbers)), np.int64)
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            for rows in np.split(alike, range(VECTORS_PER_STEP, len(alike), VECTORS_PER_STEP)):
+                found[rows] = tables.keys(_units(embeddings.take(rows)), numbers)
+        return as_lists(found.ravel(), np.arange(len(embeddings) + 1) * len(numbers))
+
+    keyed = vectors.select("*", F.size("embedding").alias("length"), F.posexplode(keys("embedding")).alias("at", "key"))
+    return keyed.withColumns({"table": numbers.start + F.col("at"), "bucket": F.xxhash64("label", "key")})
+
+
+def _tiles(members: DataFrame, block_vectors: int) -> DataFrame:
+    """Cut each bucket into blocks, and gather a tile for each block with itself and with each later block.
+
+    A large bucket thus takes more tasks, never a larger one. In a tile, the earlier block probes the later one.
+    """
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_vectors).alias("n_blocks"))
+    sized = Lookup(sizes.where("n_blocks > 1"), ["bucket"]).attach(members, "left")
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    own, partner = F.pmod(F.xxhash64("id"), n_blocks), F.col("partner")
+    dealt = sized.withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1))).select(
+        "bucket",
+        (F.least(own, partner) * n_blocks + F.greatest(own, partner)).alias("tile"),
+        "label",
+        "length",
+        "table",
+        F.struct(
+            "id", "n", (own <= partner).alias("is_probe"), (own >= partner).alias("is_target"), "embedding"
+        ).alias("member"),
     )
-    dealt = deal_tiles(members, sized, block_vectors).repartition("bucket", "tile")
-    member = F.struct("id", "n", "is_probe", "is_target", "embedding")
-    tiles = dealt.groupBy("bucket", "tile", "label", "length", "table").agg(F.collect_list(member).alias("members"))
-    return tiles.select("length", "table", "members")
+    tiles = dealt.repartition("bucket", "tile").groupBy("bucket", "tile", "label", "length", "table")
+    gathered = tiles.agg(F.collect_list("member").alias("members"))
+    return gathered.where(F.size("members") > 1).select("length", "table", "members")
 
 
 def _compared(tiles: DataFrame, tables: ProjectionTables, min_cosine: float) -> DataFrame:
@@ -119,20 +150,31 @@ def _links(tiles: pa.RecordBatch, tables: ProjectionTables, min_cosine: float) -
         rows = start + ids[start:end].argsort()
         own = units[rows]
         probes, targets = is_probe[rows].nonzero()[0], is_target[rows].nonzero()[0]
-        left, right = ((own[probes] @ own[targets].T >= min_cosine) & (probes[:, None] < targets)).nonzero()
+        is_pair = (probes[:, None] < targets) | ~is_probe[rows[targets]]
+        left, right = ((own[probes] @ own[targets].T >= min_cosine) & is_pair).nonzero()
         if not len(left):
             continue
-        left, right = probes[left], targets[right]
-        for keys in tables.keys(own).T[:table]:
-            is_new = keys[left] != keys[right]
-            left, right = left[is_new], right[is_new]
-            if not len(left):
-                break
+        left, right = _unmet_before(table, tables, own, probes[left], targets[right])
         n_links = np.bincount(np.append(left, right), copies[rows[np.append(right, left)]], len(rows)).astype(np.int64)
         linked = n_links.nonzero()[0]
         yield ids[rows[linked]], ids[rows[local_roots(len(rows), left, right)[linked]]], n_links[linked]
 
 
+def _unmet_before(
+    table: int, tables: ProjectionTables, units: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those pairs of rows of ``units`` that share no bucket in an earlier table. Only their vectors are hashed."""
+    is_paired, earlier = np.zeros(len(units), bool), np.zeros((table, len(units)), np.int64)
+    is_paired[left] = is_paired[right] = True
+    earlier[:, is_paired] = tables.keys(units[is_paired], range(table)).T
+    for keys in earlier:
+        is_new = keys[left] != keys[right]
+        left, right = left[is_new], right[is_new]
+        if not len(left):
+            break
+    return left, right
+
+
 def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split batches so that the vectors of each have one ``length``."""
     for batch in batches:

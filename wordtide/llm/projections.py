@@ -10,8 +10,7 @@ from wordtide.llm.arrays import mix
 # The width of a cell, in distances of two vectors right at the threshold.
 CELL_DISTANCES = 4
 MIN_CELL_WIDTH = 0.01
-# Tables are made so fine that a vector meets about this many unrelated ones in each.
-STRAYS_PER_TABLE = 1 / 8
+MIN_PROJECTIONS = 4
 # On these grids every product and sum of a projection is exact, so all tasks find the same cell for a vector.
 VECTOR_GRID = 2.0**24
 DIRECTION_GRID = 2.0**12
@@ -35,21 +34,26 @@ class ProjectionTables:
     _drawn: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
-    def sized_for(cls, min_cosine: float, miss_chance: float, n_vectors: int) -> "ProjectionTables":
-        """Tables that keep buckets small among ``n_vectors``, and miss a pair at ``min_cosine`` this rarely at most."""
+    def sized_for(cls, min_cosine: float, miss_chance: float, n_vectors: int, n_strays: float) -> "ProjectionTables":
+        """Tables that miss a pair at ``min_cosine`` with ``miss_chance`` at most.
+
+        They are so fine that a vector meets at most about ``n_strays`` of ``n_vectors`` unrelated ones in each.
+        """
         if not (0 < min_cosine <= 1 and 0 < miss_chance < 1):
             raise ValueError("the cosine must be above 0 and at most 1, and the chance of a miss between 0 and 1")
         cell_width = max(CELL_DISTANCES * sqrt(2 - 2 * min_cosine), MIN_CELL_WIDTH)
         near, far = collision_chance(1, CELL_DISTANCES), collision_chance(sqrt(2), cell_width)
-        n_projections = ceil(log(STRAYS_PER_TABLE / max(n_vectors, 1)) / log(min(far, 0.5)))
+        n_projections = max(ceil(log(n_strays / max(n_vectors, 1)) / log(min(far, 0.5))), MIN_PROJECTIONS)
         return cls(cell_width, n_projections, ceil(log(miss_chance) / log(1 - near**n_projections)))
 
-    def keys(self, units: np.ndarray) -> np.ndarray:
-        """The key of each unit vector in each table."""
-        directions, shifts, multipliers = self._functions(units.shape[1])
+    def keys(self, units: np.ndarray, numbers: range | None = None) -> np.ndarray:
+        """The key of each unit vector in each table, or in those with these consecutive ``numbers``."""
+        numbers = range(self.n_tables) if numbers is None else numbers
+        own = slice(numbers.start * self.n_projections, numbers.stop * self.n_projections)
+        directions, shifts, multipliers = (drawn[..., own] for drawn in self._functions(units.shape[1]))
         projected = np.round(units * VECTOR_GRID) @ directions / (VECTOR_GRID * DIRECTION_GRID * self.cell_width)
         cells = np.floor(projected + shifts).astype(np.int64).view(np.uint64)
-        joined = ((cells + multipliers) * multipliers).reshape(len(units), self.n_projections, -1).sum(axis=1)
+        joined = ((cells + multipliers) * multipliers).reshape(len(units), len(numbers), self.n_projections).sum(axis=2)
         return mix(joined).view(np.int64)
 
     def _functions(self, n_dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
