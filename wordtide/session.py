@@ -11,10 +11,16 @@ from pyspark.sql import SparkSession
 # Spark's default for timestamps is slower to write and has no statistics by which a reader could skip.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Otherwise every session and stream gets a class loader of its own and compiles all generated code anew.
+SHARED_CODE_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 # No result depends on these, so the library also runs in a session that was built elsewhere.
 DEFAULT_SETTINGS = {
     **PARQUET_SETTINGS,
+    **SHARED_CODE_SETTINGS,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run the same plans in every batch or iteration, and by default Spark keeps only 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.folder import Folder
 from wordtide.operators.lookup import Lookup
-from wordtide.session import PARQUET_SETTINGS, is_local, overridden
+from wordtide.session import PARQUET_SETTINGS, SHARED_CODE_SETTINGS, is_local, overridden
 from wordtide.settings import DEFAULT_INTERVAL_SECONDS
 from wordtide.sinks.versioned import SnapshotTable
 from wordtide.sources.tables import replay_table
@@ -19,8 +19,7 @@ from wordtide.sources.tables import replay_table
 # Used for a job's stream wherever the session has no value of its own.
 STREAM_DEFAULTS = {
     **PARQUET_SETTINGS,
-    # Otherwise every stream gets a class loader of its own and compiles all generated code anew.
-    "spark.sql.artifact.isolation.enabled": "false",
+    **SHARED_CODE_SETTINGS,
     # A small batch that is cached for several writes is then still merged into few tasks and files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # RocksDB keeps state off the heap, and its changelog makes a commit as small as the batch.
