@@ -1,19 +1,15 @@
 """Jobs that follow each message key. Rows with a null key are left out; the empty key is a key."""
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordtide.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, bucket_number, micros_between
 from wordtide.functions.text import word_total
 from wordtide.operators.chunked_window import ChunkedWindow
 from wordtide.operators.counts import each_word
+from wordtide.operators.lookup import Lookup
 from wordtide.schemas import LONG, PARTITION_KEY, STRING, TIMESTAMP, schema_of
+from wordtide.sinks.sliced import touched_slices
 from wordtide.sinks.versioned import UpsertTable
 from wordtide.streaming.base import StreamJob
 
@@ -21,9 +17,11 @@ ACTIVITY = schema_of(
     msg_key=STRING, slice=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, n_messages=LONG, n_words=LONG
 )
 HELD_MESSAGE = schema_of(msg_offset=LONG, payload=STRING)
-REPLACEMENTS = schema_of(topic=STRING, payload=STRING, held_payload=STRING)
+COUNTED_MESSAGES = schema_of(slice=LONG, topic=STRING, partition_id=LONG, msg_key=STRING, message=HELD_MESSAGE)
 TOPIC_TOTALS = schema_of(topic=STRING, word=STRING, total=LONG)
 CURRENT_KEY = (*PARTITION_KEY, "msg_key")
+SLICED_KEY = ("slice", *CURRENT_KEY)
+N_KEY_SLICES = 1 << 12
 
 
 class KeySessions(StreamJob):
@@ -77,9 +75,12 @@ class KeySessions(StreamJob):
 class LatestPerKeyCounts(StreamJob):
     """Keeps ``counts`` over only the message with the highest offset of each key in each partition.
 
-    Spark's state store holds each key's current message and hands over the old and the new payload when it changes,
-    so a batch touches only its own keys. The new words are added and the old ones taken back. A null payload deletes
+    Spark's state store holds each key's current message and hands it over for the keys of the batch. Its words are
+    added, and those of the message that was counted for the key until then are taken back. A null payload deletes
     the key and is remembered, so a late older message cannot revive it.
+
+    The counted messages lie in a table that is sorted by slices of the keys' hashes. A batch asks only for its own
+    slices, which lets Parquet skip the rest when they are few.
     """
 
     columns = (*CURRENT_KEY, *HELD_MESSAGE.names)
@@ -90,32 +91,36 @@ class LatestPerKeyCounts(StreamJob):
         self.counts = UpsertTable(
             spark, self.table_path("counts"), TOPIC_TOTALS, {"total": F.sum("total")}, keep=F.col("total") != 0
         )
+        self._counted = UpsertTable(
+            spark, self.table_path("counted"), COUNTED_MESSAGES, {"message": F.max("message")}, sort_by="slice"
+        )
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        def keep_newest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            last = [(name, "last", pc.ScalarAggregateOptions(skip_nulls=False)) for name in HELD_MESSAGE.names]
-            for rows in batches:
-                newest = pa.table(rows).sort_by("msg_offset").group_by(CURRENT_KEY, use_threads=False).aggregate(last)
-                yield from newest.rename_columns(rows.schema.names).to_batches()
-
-        def replace(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            messages = (pair for rows in arrivals for pair in zip(rows["msg_offset"], rows["payload"], strict=True))
-            offset, payload = max(messages, key=lambda pair: pair[0])
-            held_offset, held_payload = state.getOption or (None, None)
-            if held_offset is None or offset > held_offset:
-                state.update((offset, payload))
-                yield pd.DataFrame([(key[0], payload, held_payload)], columns=REPLACEMENTS.names)
-
-        # Keyed state combines nothing before its shuffle, so each task first thins out its own rows of a hot key.
-        thinned = source.where(F.col("msg_key").isNotNull()).mapInArrow(keep_newest, source.schema)
-        return thinned.groupBy(*CURRENT_KEY).applyInPandasWithState(
-            replace, REPLACEMENTS, HELD_MESSAGE, self.output_mode, GroupStateTimeout.NoTimeout
+        keyed = source.where(F.col("msg_key").isNotNull()).select(
+            F.pmod(F.xxhash64(*CURRENT_KEY), F.lit(N_KEY_SLICES)).alias("slice"),
+            *CURRENT_KEY,
+            F.struct(*HELD_MESSAGE.names).alias("message"),
         )
+        return self._counted.reduce(keyed)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.counts.version() == batch_id:
-            # The counts of a replayed batch are in already, but Spark saves the state only as the batch is read.
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        signed = F.stack(F.lit(2), "payload", F.lit(1), "held_payload", F.lit(-1)).alias("payload", "total")
-        self.counts.upsert(each_word(batch.select("topic", signed), ["topic", "total"]), batch_id)
+        # A replayed batch is read in full too, since Spark saves the state only as the batch is read.
+        with Lookup(batch, SLICED_KEY) as current:
+            message, held = F.col("message"), F.col("held")
+            paired = current.table.join(self._held(current), list(SLICED_KEY), "left")
+            changed = paired.where(~message["msg_offset"].eqNullSafe(held["msg_offset"]))
+            signed = F.stack(F.lit(2), message["payload"], F.lit(1), held["payload"], F.lit(-1))
+            words = each_word(changed.select("topic", signed.alias("payload", "total")), ["topic", "total"])
+            # The counts go first: after a crash in between, the messages to take back must not be replaced yet.
+            self.counts.upsert(words, batch_id)
+            self._counted.upsert(current.table, batch_id)
+
+    def _held(self, current: Lookup) -> DataFrame:
+        """The messages counted so far as ``held``, narrowed to the batch's keys unless those are very many."""
+        counted = self._counted.read().withColumnRenamed("message", "held")
+        if not current.fits_broadcast:
+            return counted
+        slices = touched_slices(current.table)
+        if len(slices) < N_KEY_SLICES // 4:
+            counted = counted.where(F.col("slice").isin(slices))
+        return current.attach(counted, "semi")
