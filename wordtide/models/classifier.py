@@ -3,19 +3,31 @@
 The model is two tables, so it is the same for any number of topics and words. A topic's score for a message is what
 it would get if it had never seen any of the words, plus a gain for each word that it has seen. Only those gains are
 stored. Scores are whole numbers, which makes their sums independent of the order of the rows.
+
+A message is scored in the task that holds it, so no row per message and topic is ever shuffled. The gains of the
+common words are broadcast, and those of the rare ones are joined to their messages.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.folder import Folder
+from wordtide.functions.text import filled_words
+from wordtide.models.common_words import NO_SLOT, common_words, enlarged, locate, owners_of
 from wordtide.operators.counts import worded_messages
-from wordtide.operators.lookup import Lookup
 from wordtide.schemas import MESSAGE_KEY
 from wordtide.workspace import materialize
 
 SMOOTHING = 0.1
 UNITS_PER_NAT = 1 << 20
+BYTES_PER_GAIN = 12
+# A task holds about this many scores or gains at a time, however many topics there are.
+SCORES_PER_STEP = 1 << 20
 
 
 def train_classifier(messages: DataFrame, path: str) -> bool:
@@ -41,25 +53,66 @@ def predict_topics(messages: DataFrame, path: str) -> DataFrame:
     It is the best of the topics that have seen one of the message's words, or else the most frequent topic.
     """
     spark = messages.sparkSession
-    words = Lookup(spark.read.parquet(f"{path}/words"), ["word"], stored=True)
-    topics = Lookup(spark.read.parquet(f"{path}/topics"), ["candidate"], stored=True)
-    worded = materialize(worded_messages(messages).select(*MESSAGE_KEY, "words"))
-    known = words.attach(worded.select(*MESSAGE_KEY, F.explode("words").alias("word")))
-    gains = known.select(*MESSAGE_KEY, F.inline("gains")).groupBy(*MESSAGE_KEY, "candidate").sum("gain")
-    score = F.col("prior") + F.col("count") * F.col("unseen") + F.col("sum(gain)")
-    best = (
-        topics.attach(gains)
-        .join(known.groupBy(*MESSAGE_KEY).count(), list(MESSAGE_KEY))
-        .groupBy(*MESSAGE_KEY)
-        .agg(_best_by(score).alias("best"))
-    )
-    predicted = F.coalesce("best", topics.table.agg(_best_by(F.col("prior"))).scalar())
-    return worded.join(best, list(MESSAGE_KEY), "left").select(*MESSAGE_KEY, predicted.alias("predicted_topic"))
+    words = spark.read.parquet(f"{path}/words")
+    topics = spark.read.parquet(f"{path}/topics").toArrow().sort_by("candidate")
+    texts = materialize(worded_messages(messages).drop("words"))
+    worded = texts.select(*MESSAGE_KEY, filled_words(F.col("payload")).alias("words"))
+    unpredicted = texts.select(*MESSAGE_KEY, F.lit(None).cast("string").alias("predicted_topic"))
+    if not len(topics):
+        return unpredicted
+    common = F.broadcast(common_words(texts, BYTES_PER_GAIN * len(topics)))
+    scorer = spark.sparkContext.broadcast(_Scorer(topics, words.join(common, "word", "semi").toArrow()))
+    rare = worded.select(*MESSAGE_KEY, F.explode("words").alias("word")).join(common, "word", "anti")
+    rare_gains = rare.join(words, "word").groupBy(*MESSAGE_KEY).agg(F.collect_list("gains").alias("rare_gains"))
 
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in enlarged(batches):
+            for rows in pa.table(batch).to_batches(scorer.value.step):
+                best = scorer.value.best_topics(rows["words"], rows["rare_gains"])
+                yield rows.select(list(MESSAGE_KEY)).append_column("predicted_topic", best)
 
-def _log(value: Column) -> Column:
-    return F.floor(F.ln(value) * UNITS_PER_NAT)
+    return worded.join(rare_gains, list(MESSAGE_KEY), "left").mapInArrow(predict, unpredicted.schema)
+
+
+class _Scorer:
+    """The topics, in the order that decides ties, and the gains of the common words."""
 
+    def __init__(self, topics: pa.Table, common: pa.Table):
+        self.step = max(1, SCORES_PER_STEP // len(topics))
+        self._names = topics["candidate"].combine_chunks()
+        self._prior, self._unseen = topics["prior"].to_numpy(), topics["unseen"].to_numpy()
+        self._common = common["word"]
+        self._common_gains = self._unpacked(common["gains"].combine_chunks())
 
-def _best_by(score: Column) -> Column:
-    return F.min(F.struct(-score, "candidate"))["candidate"]
+    def best_topics(self, words: pa.ListArray, rare_gains: pa.ListArray) -> pa.Array:
+        """The topic of each message, from its words and the gains of each of its known rare words."""
+        owners, slots = locate(words, self._common)
+        is_common, rare_owners = slots != NO_SLOT, owners_of(rare_gains)
+        n_known = np.bincount(np.concatenate([owners[is_common], rare_owners]), minlength=len(words))
+        gains = self._summed(owners[is_common], slots[is_common], self._common_gains, len(words))
+        of_rare = self._unpacked(rare_gains.flatten())
+        gains += self._summed(rare_owners, np.arange(len(rare_owners)), of_rare, len(words))
+        scores = self._prior + n_known[:, None] * self._unseen + gains
+        is_eligible = (gains > 0) | (n_known[:, None] == 0)
+        return self._names.take(np.where(is_eligible, scores, np.iinfo(np.int64).min).argmax(axis=1))
+
+    def _unpacked(self, gains: pa.ListArray) -> tuple[np.ndarray, ...]:
+        """Where each word's gains start and how many it has, then the topic and amount of every gain."""
+        sizes, flat = gains.value_lengths().to_numpy(), gains.flatten()
+        topics = pc.index_in(flat.field("candidate"), value_set=self._names)
+        return np.cumsum(sizes) - sizes, sizes, topics.to_numpy(), flat.field("gain").to_numpy()
+
+    def _summed(self, owners: np.ndarray, slots: np.ndarray, gains: tuple[np.ndarray, ...], n_rows: int) -> np.ndarray:
+        """The gains of the words in ``slots``, added up in a row per owner and a column per topic."""
+        starts, sizes, topics, amounts = gains
+        sums = np.zeros(n_rows * len(self._names), np.int64)
+        for first in range(0, len(slots), self.step):
+            part = slice(first, first + self.step)
+            n_gains = sizes[slots[part]]
+            places = np.repeat(starts[slots[part]] - (np.cumsum(n_gains) - n_gains), n_gains) + np.arange(n_gains.sum())
+            np.add.at(sums, np.repeat(owners[part] * len(self._names), n_gains) + topics[places], amounts[places])
+        return sums.reshape(n_rows, len(self._names))
+
+
+def _log(value: Column) -> Column:
+    return F.floor(F.ln(value) * UNITS_PER_NAT)
