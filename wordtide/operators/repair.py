@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.counts import count_words
+from wordtide.operators.counts import count_words, each_word
 from wordtide.operators.coverage import replay_ranges, within_spans
 from wordtide.operators.lookup import Lookup
 from wordtide.sinks.batch_table import BatchTable
@@ -58,9 +58,13 @@ def batch_sizes(stored: DataFrame, rows_name: str, words_name: str) -> DataFrame
 
 
 def _differences(checked: Lookup, stored: DataFrame, ledger: DataFrame, messages: DataFrame) -> DataFrame:
+    ranges = checked.attach(ledger, "semi")
+    replayed = replay_ranges(within_spans(messages, ranges), ranges).select("batch_id", "payload")
+    # With a batch's messages side by side, its words add up before the shuffle. A large batch is still split.
+    occurrences = each_word(replayed.hint("rebalance", "batch_id"), ["batch_id"]).withColumn("total", F.lit(1))
     return (
         checked.attach(stored, "semi")
-        .unionByName(recount(messages, checked.attach(ledger, "semi")), allowMissingColumns=True)
+        .unionByName(occurrences, allowMissingColumns=True)
         .groupBy("batch_id", "word")
         .agg(
             F.zeroifnull(F.sum("word_count")).alias("stored_total"),

@@ -25,13 +25,17 @@ class Staging:
     def publish(self, rows: DataFrame, *columns: str, **options: str) -> list[str]:
         """Put one folder per value of ``columns`` into the table, in the place of any that is there, and name them."""
         draft, names = self._drafted(rows, *columns, **options)
+        self.adopt(draft, names)
+        draft.discard()
+        return names
+
+    def adopt(self, draft: Folder, names: Iterable[str]) -> None:
+        """Move the named folders of a finished write into the table, in the place of any that are there."""
         for name in names:
             target = self.table / name
             self.retire(target)
             target.parent.create()
             (draft / name).rename(target)
-        draft.discard()
-        return names
 
     def extend(self, rows: DataFrame, column: str) -> None:
         """Add the rows to the folders of their values of ``column``. A folder that exists gains whole files."""
@@ -83,11 +87,14 @@ class Journal:
         self._folder = folder
         self._apply = apply
 
-    def commit(self, label: str, **tables: DataFrame) -> None:
-        """Store the tables under their names in a new entry, whose name begins with the label, and apply it."""
+    def commit(self, label: str, *partition_by: str, **tables: DataFrame) -> None:
+        """Store the tables under their names in a new entry, whose name begins with the label, and apply it.
+
+        Each table is laid out in folders by those of the ``partition_by`` columns that it has.
+        """
         entry = self._folder / unique_name(label)
         for name, rows in tables.items():
-            (entry / name).write(rows)
+            (entry / name).write(rows, *(column for column in partition_by if column in rows.columns))
         (entry / "prepared").create()
         self.finish()
         for name in tables:

@@ -82,28 +82,42 @@ class MessageArchive(StreamJob):
             return F.zeroifnull(F.bit_or(F.when(batches, F.col("covered"))))
 
         spent = covered_by(F.col("proven")).bitwiseAND(F.bitwise_not(covered_by(~F.col("proven")))).alias("present")
-        name = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in ARCHIVE_FOLDERS.names))
+        levels = ARCHIVE_FOLDERS.names
+        name = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in levels))
         with Lookup(covered.groupBy(*BLOCK_KEY).agg(spent).where(F.col("present") != 0), BLOCK_KEY) as going:
-            filed = self.archive.read(FILED_MESSAGES).withColumn("name", name)
-            with Lookup(_marked(filed, going).where("is_among").select("name").distinct(), ["name"]) as thinned:
-                if not thinned.table.isEmpty():
-                    staying = _marked(thinned.attach(filed, "semi"), going).where("NOT is_among")
-                    self._prunings.commit("pruning", folders=thinned.table, staying=staying)
+            filed = _marked(self.archive.read(FILED_MESSAGES), going)
+            losses = filed.groupBy(*levels).agg(F.some("is_among").alias("some"), F.every("is_among").alias("all"))
+            with Lookup(losses.where(F.col("some")), levels) as thinned:
+                if thinned.table.isEmpty():
+                    return
+                staying = thinned.attach(filed.where("NOT is_among"), "semi").select(*FILED_MESSAGES.names)
+                if not going.fits_broadcast:
+                    # The join has scattered every folder over all tasks.
+                    staying = staying.hint("rebalance", *levels)
+                emptied = thinned.table.where(F.col("all")).select(name.alias("name"))
+                self._prunings.commit("pruning", *levels, emptied=emptied, staying=staying)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("slice", bucket_number(F.col("arrived_at"), HOUR))
-        with cached(dated) as messages, cached(present_blocks(messages, ["slice"])) as arrived:
+        own_bit = blocks.only_slot(blocks.slot_of(F.col("msg_offset")))
+        tallies = [F.bit_xor(own_bit).alias("odd"), F.count("*").alias("n_rows")]
+        with cached(dated) as messages, cached(present_blocks(messages, ["slice"], tallies)) as arrived:
             indexed = self._index.read_slices(touched_slices(arrived), batch_id - 1)
             merged = indexed.join(arrived, list(BLOCK_KEY), "semi").groupBy(*BLOCK_KEY)
-            with Lookup(merged.agg(F.bit_or("present").alias("present")), BLOCK_KEY) as archived:
-                unseen = _marked(messages, archived).where("NOT is_among")
-                self._store(unseen.select(*MESSAGES.names).distinct(), batch_id)
+            with (
+                Lookup(merged.agg(F.bit_or("present").alias("present")), BLOCK_KEY) as archived,
+                Lookup(_repeated(arrived), BLOCK_KEY) as repeated,
+            ):
+                unseen = _marked(_marked(messages, archived).where("NOT is_among").select(*MESSAGES.names), repeated)
+                distinct = unseen.where("NOT is_among").union(unseen.where("is_among").distinct())
+                self._store(distinct.drop("is_among"), batch_id)
             self._index.write(batch_id, arrived)
 
     def _apply_pruning(self, entry: Folder) -> None:
-        names = (row.name for row in (entry / "folders").read(schema_of(name=STRING)).toLocalIterator())
-        staying = (entry / "staying").read(FILED_MESSAGES).hint("rebalance", *ARCHIVE_FOLDERS.names)
-        self._staging.replace(names, staying, *ARCHIVE_FOLDERS.names)
+        for row in (entry / "emptied").read(schema_of(name=STRING)).toLocalIterator():
+            self._staging.retire(self.archive / row.name)
+        staying = entry / "staying"
+        self._staging.adopt(staying, staying.matches("/".join(f"{level}=*" for level in ARCHIVE_FOLDERS.names)))
 
     def _store(self, messages: DataFrame, batch_id: int) -> None:
         folders = [safe_name(F.col("topic")), F.col("arrival_date"), F.lit(batch_id)]
@@ -116,9 +130,24 @@ class MessageArchive(StreamJob):
         self._staging.publish(filed, *ARCHIVE_FOLDERS.names)
 
 
+def _repeated(arrived: DataFrame) -> DataFrame:
+    """The offsets that may have come more than once, from each block's ``n_rows`` and the offsets of ``odd`` count.
+
+    If one copy of each offset of even count explains all further rows, it is those. Otherwise it may be any.
+    """
+    merged = arrived.groupBy(*BLOCK_KEY).agg(
+        F.bit_or("present").alias("present"), F.bit_xor("odd").alias("odd"), F.sum("n_rows").alias("n_rows")
+    )
+    even, n_further = F.col("present").bitwiseXOR(F.col("odd")), F.col("n_rows") - F.bit_count("present")
+    suspects = F.when(n_further == F.bit_count(even), even).otherwise(F.col("present"))
+    return merged.where(n_further > 0).select(*BLOCK_KEY, suspects.alias("present"))
+
+
 def _marked(messages: DataFrame, bitmaps: Lookup) -> DataFrame:
     """Add whether each message ``is_among`` the offsets that are ``present`` in the bitmaps."""
     offset = F.col("msg_offset")
-    placed = bitmaps.attach(messages.withColumn("block", blocks.block_of(offset)), "left")
+    # No block holds more than 64 messages, so there are no hot keys to look for.
+    table = F.broadcast(bitmaps.table) if bitmaps.fits_broadcast else bitmaps.table
+    placed = messages.withColumn("block", blocks.block_of(offset)).join(table, list(BLOCK_KEY), "left")
     is_among = blocks.has_slot(F.zeroifnull("present"), blocks.slot_of(offset))
     return placed.select(*messages.columns, is_among.alias("is_among"))
