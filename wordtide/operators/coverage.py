Recount the log once in stream_table_upkeep

Symptom: stream_table_upkeep recounted the log to restore a lost batch, then again to check the batches before folding.
Evidence: On 2.0 million messages each recount scanned the whole log, shuffled the payloads twice (172 and 177 MB), stored them and read them back twice.
Fix: Restoring and folding can share the result of recount_batches, which scans and shuffles the messages once, packed by block as in replay_ranges, and stores only word totals and batch sizes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 863 -> 810 s, shuffle 3.11 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 7.29 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 336 -> 118 MB; at 6 GB of input CPU 3347 -> 2430 s, shuffle 23.97 -> 12.16 GB, spill 0.00 -> 0.00 GB, read 50.05 -> 42.58 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 793 -> 742 s, shuffle 3.07 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 7.29 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 336 -> 118 MB.

@@ -53,24 +53,36 @@ def within_spans(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     return spanned.where((F.col("from_offset") <= offset) & (offset < F.col("until_offset"))).select(*messages.columns)
 
 
+def pack_blocks(messages: DataFrame, content: str = "payload") -> DataFrame:
+    """One row per block, with the offset and ``content`` of its distinct ``messages``.
+
+    One shuffle both drops the copies and partitions the messages for a join by block.
+    """
+    return messages.groupBy(*PARTITION_KEY, blocks.block_of(F.col("msg_offset")).alias("block")).agg(
+        F.collect_set(F.struct("msg_offset", content)).alias("messages")
+    )
+
+
+def unpack_covered(joined: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """From packed blocks that were joined to bitmaps: each ``covered`` message, after the ``keep`` columns."""
+    return (
+        joined.select(*keep, *PARTITION_KEY, "covered", F.inline("messages"))
+        .where(blocks.has_slot(F.col("covered"), blocks.slot_of(F.col("msg_offset"))))
+        .drop("covered")
+    )
+
+
 def replay_ranges(
     messages: DataFrame, ledger: DataFrame, batch: Sequence[str] = ("batch_id",), content: str = "payload"
 ) -> DataFrame:
     """Each distinct message and its ``content``, once for every batch that covers it, after the ``batch`` columns."""
-    # Packing a block's messages drops their copies and partitions them for the join in the same shuffle.
-    packed = messages.groupBy(*PARTITION_KEY, blocks.block_of(F.col("msg_offset")).alias("block")).agg(
-        F.collect_set(F.struct("msg_offset", content)).alias("messages")
-    )
+    packed = pack_blocks(messages, content)
     covered = covered_blocks(messages, ledger, batch)
     if ledger.agg(F.approx_count_distinct(batch[0])).first()[0] <= BATCHES_PER_SHARD:
         joined = packed.join(covered, list(BLOCK_KEY))
     else:
         joined = _join_salting_crowded_blocks(packed, covered, batch)
-    return (
-        joined.select(*batch, *PARTITION_KEY, "covered", F.inline("messages"))
-        .where(blocks.has_slot(F.col("covered"), blocks.slot_of(F.col("msg_offset"))))
-        .drop("covered")
-    )
+    return unpack_covered(joined, batch)
 
 
 def times_read(messages: DataFrame, ledger: DataFrame) -> DataFrame:

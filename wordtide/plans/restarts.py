@@ -16,7 +16,7 @@ from wordtide.sources.replay import MAX_ROWS_PER_BATCH, CapturedLog
 from wordtide.sources.tables import log_topics, read_table
 from wordtide.streaming.drill import lose_a_batch
 from wordtide.streaming.live import connect
-from wordtide.streaming.upkeep import fold_closed_batches, restore_lost_batches
+from wordtide.streaming.upkeep import fold_closed_batches, recount_batches, restore_lost_batches
 from wordtide.streaming.word_count import WordCountJob
 from wordtide.workspace import new_folder
 
@@ -134,8 +134,9 @@ def stream_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, messages = new_folder(spark, "table_upkeep"), read_table(spark, data_dir, "topic_messages")
     first = _run(_job(spark, folder, "first_state", record_reads=True), rows_until(messages, RESTART_AT))
     lose_a_batch(first.counts)
-    restore_lost_batches(first, messages)
-    fold_closed_batches(first, messages)
+    recounted = recount_batches(first, messages)
+    restore_lost_batches(first, messages, recounted=recounted)
+    fold_closed_batches(first, messages, recounted=recounted)
     second = _run(_job(spark, folder, "second_state", record_reads=True), messages)
     return _totals_around_restart(second, ["word"], "folded_total", "open_total")
 

@@ -1,15 +1,15 @@
 """Look after the tables that a word count job wrote, while the job is stopped.
 
 ``messages`` is wherever the job's messages can still be had: the captured log, an archive, or a fetch from the
-broker. Every step can be interrupted and run again.
+broker. Every step can be interrupted and run again. Each recounts the messages that it needs, unless it is handed
+the result of ``recount_batches`` as ``recounted``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions import blocks
 from wordtide.operators.counts import each_word
-from wordtide.operators.coverage import covered_blocks, within_spans
+from wordtide.operators.coverage import covered_blocks, pack_blocks, unpack_covered, within_spans
 from wordtide.operators.ledger import join_ranges
 from wordtide.operators.lookup import Lookup
 from wordtide.operators.offsets import BLOCK_KEY
@@ -25,7 +25,14 @@ class RecountError(RuntimeError):
     """The messages at hand do not bear out what the job's tables say, so nothing was changed."""
 
 
-def restore_lost_batches(job: WordCountJob, messages: DataFrame, among: Column | None = None) -> DataFrame:
+def recount_batches(job: WordCountJob, messages: DataFrame) -> DataFrame:
+    """Recount all batches since the last fold, for several steps to share. It holds until the job runs or is folded."""
+    return _recount(job, unfolded_entries(job), messages)
+
+
+def restore_lost_batches(
+    job: WordCountJob, messages: DataFrame, among: Column | None = None, recounted: DataFrame | None = None
+) -> DataFrame:
     """Recount the batches that the ledger has and the counts table lacks, append them, and return the new rows.
 
     ``among`` is a condition on ``batch_id`` that narrows the search.
@@ -33,21 +40,26 @@ def restore_lost_batches(job: WordCountJob, messages: DataFrame, among: Column |
     entries = unfolded_entries(job) if among is None else unfolded_entries(job).where(among)
     lost = Lookup(entries.select("batch_id").subtract(job.counts.read().select("batch_id").distinct()), ["batch_id"])
     if not lost.table.isEmpty():
-        totals = _recount(job, lost.attach(entries, "semi"), messages)
+        if recounted is None:
+            totals = _recount(job, lost.attach(entries, "semi"), messages)
+        else:
+            totals = lost.attach(recounted, "semi")
         job.counts.add_batches(as_stored_counts(totals, job.counts.schema))
     return lost.attach(job.counts.read(), "semi")
 
 
-def miscounted_words(job: WordCountJob, messages: DataFrame) -> DataFrame:
+def miscounted_words(job: WordCountJob, messages: DataFrame, recounted: DataFrame | None = None) -> DataFrame:
     """The words whose stored count differs from a recount, by ``excess``, in the batches since the last fold."""
     entries, keys = unfolded_entries(job), ["batch_id", *_word_key(job)]
     stored = Lookup(entries.select("batch_id").distinct(), ["batch_id"]).attach(job.counts.read(), "semi")
-    recounted = _recount(job, entries, messages).select(*keys, -F.col("total"))
-    both = stored.select(*keys, F.col(job.counts.schema.names[-1]).alias("excess")).union(recounted)
+    if recounted is None:
+        recounted = _recount(job, entries, messages)
+    due = recounted.select(*keys, -F.col("total"))
+    both = stored.select(*keys, F.col(job.counts.schema.names[-1]).alias("excess")).union(due)
     return both.groupBy(*keys).agg(F.sum("excess").alias("excess")).where(F.col("excess") != 0)
 
 
-def fold_closed_batches(job: WordCountJob, messages: DataFrame) -> None:
+def fold_closed_batches(job: WordCountJob, messages: DataFrame, recounted: DataFrame | None = None) -> None:
     """Check all batches in the ledger against a recount, then merge them into the last one, and clear the staging.
 
     The counts become one row per word, or several where a total exceeds 32 bits. The ledger keeps every position and
@@ -57,7 +69,7 @@ def fold_closed_batches(job: WordCountJob, messages: DataFrame) -> None:
     job.folds.finish()
     last_id = job.ledger.last_batch_id()
     if last_id is not None and last_id > job.last_folded_id():
-        if wrong := miscounted_words(job, messages).first():
+        if wrong := miscounted_words(job, messages, recounted).first():
             raise RecountError(f"the stored counts differ from a recount: {wrong}")
         last_cut = job.ledger.read().agg(F.max("batch_ts")).scalar()
         ledger = join_ranges(job.ledger.read()).withColumn("next_offset", F.col("until_offset"))
@@ -88,20 +100,16 @@ def _recount(job: WordCountJob, entries: DataFrame, messages: DataFrame) -> Data
     unrecorded = Lookup(recorded.select("batch_id").distinct(), ["batch_id"]).attach(entries, "anti")
     held = within_spans(messages.select(*MESSAGE_KEY, "payload"), entries)
     reads = recorded.unionByName(covered_blocks(held, unrecorded).withColumn("n_copies", F.lit(1)))
-    offset = F.col("msg_offset")
-    replayed = materialize(
-        held.distinct()
-        .withColumn("block", blocks.block_of(offset))
-        .join(reads, list(BLOCK_KEY))
-        .where(blocks.has_slot(F.col("covered"), blocks.slot_of(offset)))
-        .select("batch_id", "topic", "n_copies", "payload")
-    )
-    found = replayed.groupBy("batch_id").agg(F.sum("n_copies").alias("n_found"))
+    # A bitmap stands for up to 64 messages, so hashing the bitmaps takes less memory than sorting the messages.
+    joined = pack_blocks(held).join(reads.hint("shuffle_hash"), list(BLOCK_KEY))
+    replayed, total = unpack_covered(joined, ["batch_id", "n_copies"]), F.sum("n_copies").alias("total")
+    by_word = each_word(replayed, ["batch_id", "topic", "n_copies"]).groupBy("batch_id", *_word_key(job)).agg(total)
+    # Written together, both sums share one scan and shuffle of the messages. A batch's row without a word is its size.
+    totals = materialize(by_word.unionByName(replayed.groupBy("batch_id").agg(total), allowMissingColumns=True))
+    found = totals.where(F.col("word").isNull()).select("batch_id", F.col("total").alias("n_found"))
     if wrong := batches.table.join(found, "batch_id", "left").where(F.col("n_rows") != F.zeroifnull("n_found")).first():
         raise RecountError(f"batch {wrong.batch_id} read {wrong.n_rows} rows, but {wrong.n_found or 0} were found")
-    occurrences = each_word(replayed, ["batch_id", "topic", "n_copies"])
-    totals = occurrences.groupBy("batch_id", *_word_key(job)).agg(F.sum("n_copies").alias("total"))
-    return batches.attach(totals).drop("n_rows")
+    return batches.attach(totals.where(F.col("word").isNotNull())).drop("n_rows")
 
 
 def _folded_counts(job: WordCountJob, last_id: int) -> DataFrame:
