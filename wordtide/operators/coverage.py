@@ -25,19 +25,23 @@ LEVEL_SHIFTS = list(range(SEGMENT_BITS, 64, LEVEL_BITS))
 BATCHES_PER_SHARD = 10_000
 
 
-def covered_blocks(messages: DataFrame, ledger: DataFrame, batch: Sequence[str] = ("batch_id",)) -> DataFrame:
+def covered_blocks(
+    messages: DataFrame, ledger: DataFrame, batch: Sequence[str] = ("batch_id",), n_long_ranges: int | None = None
+) -> DataFrame:
     """One row per batch and block, with the bitmap of the offsets ``covered``.
 
     Repeated and overlapping ranges of a batch fall together. Blocks without messages may be left out.
+    A caller that has counted the ranges that span more than two segments saves a scan with ``n_long_ranges``.
     """
     ranges = ledger.where(F.col("from_offset") < F.col("until_offset")).select(
         *PARTITION_KEY, *batch, F.col("from_offset").alias("first"), (F.col("until_offset") - 1).alias("last")
     )
     first, last = F.col("first"), F.col("last")
-    short = _cell(last, F.lit(SEGMENT_BITS)) - _cell(first, F.lit(SEGMENT_BITS)) <= 1
-    pieces, long_ranges = ranges.where(short), ranges.where(~short)
+    pieces, long_ranges = ranges.where(~_is_long(first, last)), ranges.where(_is_long(first, last))
     # Asking the ledger first usually saves a pass over the log.
-    if long_ranges.count():
+    if n_long_ranges is None:
+        n_long_ranges = long_ranges.count()
+    if n_long_ranges:
         pieces = pieces.unionByName(_occupied_parts(long_ranges.distinct(), messages))
     return (
         pieces.withColumn("block", F.explode(F.sequence(blocks.block_of(first), blocks.block_of(last))))
@@ -76,9 +80,11 @@ def replay_ranges(
     messages: DataFrame, ledger: DataFrame, batch: Sequence[str] = ("batch_id",), content: str = "payload"
 ) -> DataFrame:
     """Each distinct message and its ``content``, once for every batch that covers it, after the ``batch`` columns."""
-    packed = pack_blocks(messages, content)
-    covered = covered_blocks(messages, ledger, batch)
-    if ledger.agg(F.approx_count_distinct(batch[0])).first()[0] <= BATCHES_PER_SHARD:
+    start, until = F.col("from_offset"), F.col("until_offset")
+    is_long = F.when(start < until, _is_long(start, until - 1))
+    n_batches, n_long_ranges = ledger.agg(F.approx_count_distinct(batch[0]), F.count_if(is_long)).first()
+    packed, covered = pack_blocks(messages, content), covered_blocks(messages, ledger, batch, n_long_ranges)
+    if n_batches <= BATCHES_PER_SHARD:
         joined = packed.join(covered, list(BLOCK_KEY))
     else:
         joined = _join_salting_crowded_blocks(packed, covered, batch)
@@ -169,5 +175,9 @@ def _occupied_parts(long_ranges: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def _is_long(first: Column, last: Column) -> Column:
+    return _cell(last, F.lit(SEGMENT_BITS)) - _cell(first, F.lit(SEGMENT_BITS)) > 1
+
+
 def _cell(offset: Column, shift: Column) -> Column:
     return F.call_function("shiftright", offset, shift)

@@ -43,11 +43,22 @@ def rewrite_batches(table: CatalogBatchTable, ledger: DataFrame, messages: DataF
     return known.table.select("batch_id")
 
 
-def backfill_batches(table: BatchTable, ledger: DataFrame, messages: DataFrame) -> DataFrame:
-    """Append the recount of each batch that the ledger has and the table lacks, and return the new rows."""
+def missing_batches(table: BatchTable, ledger: DataFrame) -> Lookup:
+    """The id and earliest ``batch_ts`` of each batch that the ledger has and the table lacks."""
     held = _batch_ids(table.read()).withColumn("held", F.lit(True))
     lacking = _batch_times(ledger).join(held, "batch_id", "left").where(F.col("held").isNull()).drop("held")
-    missing = Lookup(lacking, ["batch_id"])
+    return Lookup(lacking, ["batch_id"])
+
+
+def backfill_batches(
+    table: BatchTable, ledger: DataFrame, messages: DataFrame, missing: Lookup | None = None
+) -> DataFrame:
+    """Append the recount of each batch that the ledger has and the table lacks, and return the new rows.
+
+    A caller that has the ``missing_batches`` of the table as it is now can pass them as ``missing``.
+    """
+    if missing is None:
+        missing = missing_batches(table, ledger)
     table.add_batches(_rebuilt(missing, table, ledger, messages))
     return missing.attach(table.read(), "semi")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wordtide.operators.coverage import times_read
 from wordtide.operators.ledger import join_ranges
 from wordtide.operators.lookup import Lookup
-from wordtide.operators.repair import backfill_batches, batch_sizes, rewrite_batches
+from wordtide.operators.repair import backfill_batches, batch_sizes, missing_batches, rewrite_batches
 from wordtide.plans.sql import DISTINCT_MESSAGES, REPLAYED_MESSAGES, bucket_sql, totals_sql, utc_sql
 from wordtide.schemas import MESSAGE_KEY, STORED_COUNTS
 from wordtide.sinks.batch_table import BatchTable
@@ -75,8 +75,10 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, ledger = read_table(spark, data_dir, "stored_counts"), read_table(spark, data_dir, "offset_ledger")
     table = BatchTable(spark, new_folder(spark, "archive_backfill"), STORED_COUNTS)
     table.add_batches(stored)
-    added = backfill_batches(table, archive.recountable(ledger), archive.messages())
-    rebuilt = Lookup(added.select("batch_id", F.lit(True).alias("rebuilt")).distinct(), ["batch_id"])
+    recountable = archive.recountable(ledger)
+    lost = missing_batches(table, recountable)
+    backfill_batches(table, recountable, archive.messages(), lost)
+    rebuilt = Lookup(lost.table.select("batch_id", F.lit(True).alias("rebuilt")), ["batch_id"])
     return rebuilt.attach(table.read(), "left").groupBy("batch_id", "word").agg(
         F.min("batch_ts").alias("batch_ts"),
         F.sum("word_count").alias("total"),
