@@ -91,11 +91,16 @@ def replay_ranges(
     return unpack_covered(joined, batch)
 
 
-def times_read(messages: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For each distinct message, ``n_reads`` by different batches and whether the position has ``passed`` it."""
+def times_read(messages: DataFrame, ledger: DataFrame, present: DataFrame | None = None) -> DataFrame:
+    """For each distinct message, ``n_reads`` by different batches and whether the position has ``passed`` it.
+
+    A caller that has the messages' ``present_blocks`` saves a scan by passing them as ``present``.
+    """
+    if present is None:
+        present = present_blocks(messages)
     per_slot = ", ".join(f"sum(bit_get(covered, {slot}))" for slot in range(blocks.BLOCK_SIZE))
     reads = covered_blocks(messages, ledger).groupBy(*BLOCK_KEY).agg(F.expr(f"array({per_slot})").alias("reads"))
-    held = position_lookup(ledger_positions(ledger)).attach(present_blocks(messages), "left")
+    held = position_lookup(ledger_positions(ledger)).attach(present, "left")
     return each_present_offset(held.join(reads, list(BLOCK_KEY), "left")).select(
         *MESSAGE_KEY,
         F.zeroifnull(F.get("reads", "slot")).alias("n_reads"),

@@ -102,9 +102,9 @@ def archive_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete from the archive the messages whose counts are proven stored, and say why each other one stays."""
     archive = MessageArchive(spark, new_folder(spark, "archive")).drain_log(data_dir)
     ledger = read_table(spark, data_dir, "offset_ledger")
-    archive.prune(ledger, read_table(spark, data_dir, "stored_counts"))
+    present = archive.prune(ledger, read_table(spark, data_dir, "stored_counts"))
     left, reason = archive.messages(), F.when(F.col("n_reads") == 0, "uncounted").otherwise("unproven").alias("reason")
-    return left.join(times_read(left, ledger), list(MESSAGE_KEY)).select(*MESSAGE_KEY, "payload", reason)
+    return left.join(times_read(left, ledger, present), list(MESSAGE_KEY)).select(*MESSAGE_KEY, "payload", reason)
 
 
 LEDGER_COMPACTION_SQL = """

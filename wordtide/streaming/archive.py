@@ -17,6 +17,7 @@ from wordtide.sinks.sliced import SlicedTable, touched_slices
 from wordtide.sinks.staging import Journal, Staging
 from wordtide.sinks.versioned import SnapshotTable
 from wordtide.streaming.base import StreamJob, cached
+from wordtide.workspace import materialize
 
 ARCHIVE_FOLDERS = schema_of(topic_folder=STRING, arrival_date=DATE, batch=LONG)
 FILED_MESSAGES = StructType([*MESSAGES, *ARCHIVE_FOLDERS])
@@ -67,11 +68,13 @@ class MessageArchive(StreamJob):
         """The ledger without the proven batches, whose messages may be gone. Repairs must use only this part."""
         return Lookup(self._proven.read(), ["batch_id"], stored=True).attach(ledger, "anti")
 
-    def prune(self, ledger: DataFrame, stored: DataFrame) -> None:
+    def prune(self, ledger: DataFrame, stored: DataFrame) -> DataFrame:
         """Take out the messages that only batches cover whose ``stored`` counts equal a recount from the archive.
 
         The proven batches are recorded first, and only folders that lose a message are written again. An interrupted
         pruning is finished by the next use of the archive, and a repeated one changes nothing.
+
+        Returns the ``present_blocks`` of the messages that are left.
         """
         messages = self.messages()
         self._proven.replace(self._proven.read().union(proven_batches(stored, self.recountable(ledger), messages)))
@@ -82,20 +85,11 @@ class MessageArchive(StreamJob):
             return F.zeroifnull(F.bit_or(F.when(batches, F.col("covered"))))
 
         spent = covered_by(F.col("proven")).bitwiseAND(F.bitwise_not(covered_by(~F.col("proven")))).alias("present")
-        levels = ARCHIVE_FOLDERS.names
-        name = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in levels))
         with Lookup(covered.groupBy(*BLOCK_KEY).agg(spent).where(F.col("present") != 0), BLOCK_KEY) as going:
-            filed = _marked(self.archive.read(FILED_MESSAGES), going)
-            losses = filed.groupBy(*levels).agg(F.some("is_among").alias("some"), F.every("is_among").alias("all"))
-            with Lookup(losses.where(F.col("some")), levels) as thinned:
-                if thinned.table.isEmpty():
-                    return
-                staying = thinned.attach(filed.where("NOT is_among"), "semi").select(*FILED_MESSAGES.names)
-                if not going.fits_broadcast:
-                    # The join has scattered every folder over all tasks.
-                    staying = staying.hint("rebalance", *levels)
-                emptied = thinned.table.where(F.col("all")).select(name.alias("name"))
-                self._prunings.commit("pruning", *levels, emptied=emptied, staying=staying)
+            filed = self.archive.read(FILED_MESSAGES)
+            held = materialize(_folder_blocks(filed, going))
+            self._thin_out(filed, held, going)
+        return held.where(F.col("staying") != 0).groupBy(*BLOCK_KEY).agg(F.bit_or("staying").alias("present"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("slice", bucket_number(F.col("arrived_at"), HOUR))
@@ -113,6 +107,25 @@ class MessageArchive(StreamJob):
                 self._store(distinct.drop("is_among"), batch_id)
             self._index.write(batch_id, arrived)
 
+    def _thin_out(self, filed: DataFrame, held: DataFrame, going: Lookup) -> None:
+        """Rewrite or retire the folders that lose a message, which the blocks ``held`` in each of them tell."""
+        levels, n_staying = ARCHIVE_FOLDERS.names, F.col("n_staying")
+        name = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in levels))
+        sizes = held.groupBy(*levels).agg(
+            F.sum(F.bit_count("present")).alias("n_present"), F.sum(F.bit_count("staying")).alias("n_staying")
+        )
+        with Lookup(sizes.where(n_staying < F.col("n_present")), levels) as thinned:
+            if thinned.table.isEmpty():
+                return
+            # Because the joined folders are filtered, Spark prunes the scan by their topics, dates and batches.
+            rewritten = thinned.attach(filed).where(n_staying > 0)
+            staying = _marked(rewritten, going).where("NOT is_among").select(*FILED_MESSAGES.names)
+            if not going.fits_broadcast:
+                # The join has scattered every folder over all tasks.
+                staying = staying.hint("rebalance", *levels)
+            emptied = thinned.table.where(n_staying == 0).select(name.alias("name"))
+            self._prunings.commit("pruning", *levels, emptied=emptied, staying=staying)
+
     def _apply_pruning(self, entry: Folder) -> None:
         for row in (entry / "emptied").read(schema_of(name=STRING)).toLocalIterator():
             self._staging.retire(self.archive / row.name)
@@ -143,11 +156,23 @@ def _repeated(arrived: DataFrame) -> DataFrame:
     return merged.where(n_further > 0).select(*BLOCK_KEY, suspects.alias("present"))
 
 
+def _folder_blocks(filed: DataFrame, going: Lookup) -> DataFrame:
+    """For each folder and block, the offsets ``present`` and those of them that are ``staying``."""
+    spent = _join_side(going).withColumnRenamed("present", "spent")
+    held = present_blocks(filed, ARCHIVE_FOLDERS.names).join(spent, list(BLOCK_KEY), "left")
+    # Messages without an arrival time lie in folders without a date, which are never rewritten.
+    leaving = F.zeroifnull(F.when(F.col("arrival_date").isNotNull(), F.col("spent")))
+    return held.withColumn("staying", F.col("present").bitwiseAND(F.bitwise_not(leaving))).drop("spent")
+
+
 def _marked(messages: DataFrame, bitmaps: Lookup) -> DataFrame:
     """Add whether each message ``is_among`` the offsets that are ``present`` in the bitmaps."""
     offset = F.col("msg_offset")
-    # No block holds more than 64 messages, so there are no hot keys to look for.
-    table = F.broadcast(bitmaps.table) if bitmaps.fits_broadcast else bitmaps.table
-    placed = messages.withColumn("block", blocks.block_of(offset)).join(table, list(BLOCK_KEY), "left")
+    placed = messages.withColumn("block", blocks.block_of(offset)).join(_join_side(bitmaps), list(BLOCK_KEY), "left")
     is_among = blocks.has_slot(F.zeroifnull("present"), blocks.slot_of(offset))
     return placed.select(*messages.columns, is_among.alias("is_among"))
+
+
+def _join_side(bitmaps: Lookup) -> DataFrame:
+    # No block holds more than 64 messages, so there are no hot keys to look for.
+    return F.broadcast(bitmaps.table) if bitmaps.fits_broadcast else bitmaps.table
